@@ -1,0 +1,65 @@
+"""A streaming source that watches drop folders.
+
+Spark's own file stream remembers paths. It would miss a file that is delivered again under its
+old name, and it never reports an empty one. This source emits a folder's listing whenever that
+listing changes, and leaves it to the store to know which files it has taken.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+from collections.abc import Iterator, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from nightaudit.session import ship_with_tasks
+from nightaudit.sources.documents import LISTING, list_folder
+
+ship_with_tasks(__name__)
+
+
+class _ListingReader(DataSourceStreamReader):
+    """An offset holds a digest of each folder's listing."""
+
+    def __init__(self, folders: Mapping[str, str]) -> None:
+        self._folders = folders
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        digests = {}
+        for file_kind, folder in self._folders.items():
+            digest = hashlib.sha256()
+            for batch in list_folder(folder, file_kind):
+                digest.update(batch.serialize())
+            digests[file_kind] = digest.hexdigest()
+        return digests
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        return [InputPartition(file_kind) for file_kind in self._folders]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        yield from list_folder(self._folders[partition.value], partition.value)
+
+
+class _DropFolderSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "drop_folders"
+
+    def schema(self) -> str:
+        return LISTING
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ListingReader(json.loads(self.options["folders"]))
+
+
+def watch(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """A stream of the listings of some folders, given as a URI per file kind."""
+    spark.dataSource.register(_DropFolderSource)
+    return spark.readStream.format(_DropFolderSource.name()).load(folders=json.dumps(folders))
