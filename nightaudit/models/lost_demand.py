@@ -1,10 +1,12 @@
 """How many rooms a hotel could have sold on the nights when it was sold out.
 
 Once a night is full, its bookings stop showing demand. The booking curve tells how many days ahead
-that happened. The hotel's nights that never filled tell how many rooms it usually still sells, net
-of cancellations, from that distance on. Those are added to what was on the books at the time.
+that happened. The hotel's nights that never filled tell how many rooms it usually has on the books
+at that distance, and how many it still gains afterwards, net of cancellations.
 
-The estimate is cautious: nights that never fill tend to be the weaker ones.
+A night that is ahead of the usual curve would also have gained more than usual, unless it is ahead
+by chance. So the usual gain is scaled by the night's lead, shrunk toward 1 the fewer rooms the lead
+rests on. This is the posterior mean for Poisson bookings whose rate varies by a gamma distribution.
 """
 
 from __future__ import annotations
@@ -25,18 +27,20 @@ _FINAL = -1
 
 
 def unconstrained_demand(
-    headers: DataFrame, segments: DataFrame, inventory: DataFrame
+    headers: DataFrame, segments: DataFrame, inventory: DataFrame, variation: float = 0.3
 ) -> DataFrame:
     """One row per hotel night whose ``occupied_rooms`` reach the hotel's ``capacity``.
 
     ``full_days_before`` is the earliest checkpoint at which the night was full, and null if it
     only filled on the day. ``estimated_demand`` is never below the rooms sold, and exceeds them by
-    ``turned_away``.
+    ``turned_away``. ``variation`` is the assumed spread of demand between nights, over its mean.
     """
     curves = materialize(_curves(headers, segments, inventory))
     last_update = headers.agg(F.to_date(F.max("updated_at"))).scalar()
-    usual = _usual_pickup(curves.where(F.col("night_of_stay") < last_update))
-    estimate = "greatest(occupied_rooms, rooms + coalesce(pickup, 0))"
+    usual = _usual_curves(curves.where(F.col("night_of_stay") < last_update))
+    prior_rooms = f"double({1 / variation**2})"
+    lead = f"(rooms + {prior_rooms}) / (usual_rooms + {prior_rooms})"
+    estimate = f"greatest(occupied_rooms, rooms + coalesce(usual_gain * {lead}, 0))"
     return (
         curves.where("occupied_rooms >= capacity and days_before = full_at")
         .join(usual, ["hotel_id", "days_before"], "left")
@@ -76,8 +80,8 @@ def _curves(headers: DataFrame, segments: DataFrame, inventory: DataFrame) -> Da
     )
 
 
-def _usual_pickup(past_curves: DataFrame) -> DataFrame:
-    """The mean rooms that a hotel gains after each checkpoint, on nights that never fill."""
+def _usual_curves(past_curves: DataFrame) -> DataFrame:
+    """A hotel's mean rooms at each checkpoint and mean gain after it, on nights that never fill."""
     rooms_at = (
         F.expr(f"struct({days} as days_before, sum(if(is_open and days_before = {days}, rooms, 0)))")
         for days in CHECKPOINTS
@@ -94,5 +98,10 @@ def _usual_pickup(past_curves: DataFrame) -> DataFrame:
             F.array(*rooms_at).alias("curve"),
         )
         .selectExpr("hotel_id", "open_nights", "sold", "inline(curve) as (days_before, booked)")
-        .selectExpr("hotel_id", "days_before", "try_divide(sold - booked, open_nights) as pickup")
+        .selectExpr(
+            "hotel_id",
+            "days_before",
+            "try_divide(booked, open_nights) as usual_rooms",
+            "try_divide(sold - booked, open_nights) as usual_gain",
+        )
     )

@@ -89,7 +89,7 @@ def group_sum(value: Column | str) -> Measure:
         in_chunk=lambda window: F.sum(value).over(_whole(window)),
         summarize=lambda order: F.sum(value),
         from_other_chunks=lambda summary, chunks: F.sum(summary).over(_whole(chunks)),
-        stitch=lambda local, whole: whole,
+        stitch=lambda local, whole: F.coalesce(whole, local),
     )
 
 

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nightaudit.jobs import current_table, kpi_table, load, maintenance, views
+from nightaudit.jobs import current_table, kpi_table, load, maintenance, tallies, views
 from nightaudit.jobs.ingest import load_deliveries
 from nightaudit.operators import rejects, validation
 from nightaudit.schemas import HEADERS, RECORD, REJECTS
-from nightaudit.sources.drop_folders import RESERVATIONS
 from nightaudit.sources.store import Deliveries, Store
 
 
@@ -24,7 +20,7 @@ def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.in_scratch(spark)
     load_deliveries(store, Store(spark, data_dir).deliveries())
     views.publish_views(store)
-    return rows_per_hotel(store)
+    return tallies.rows_per_hotel(store)
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,48 +61,3 @@ def segment_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.in_scratch(spark, history=data_dir)
     maintenance.remove_segment_copies(store)
     return store.segments.read().drop("file_id")
-
-
-def rows_per_hotel(store: Store) -> DataFrame:
-    """What a store holds for each hotel."""
-    headers, segments, inventory = (rows.groupBy("hotel_id") for rows in store.bookings())
-    counts = [
-        inventory.agg(
-            F.count("*").alias("inventory_rows"),
-            F.expr("sum(if(is_active, quantity, 0)) as active_rooms"),
-        ),
-        headers.agg(
-            F.count("*").alias("versions"), F.count_distinct("reservation_id").alias("reservations")
-        ),
-        segments.agg(F.count("*").alias("segments")),
-    ]
-    return reduce(lambda left, right: left.join(right, "hotel_id", "full"), counts).fillna(0)
-
-
-def rows_per_load_day(store: Store) -> DataFrame:
-    """What each core table gained on each day: rows, distinct hotels, and rows still active."""
-    tables = (
-        table.read().withColumn("table_name", F.lit(table.schema.name))
-        for table in store.core_tables()
-    )
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    return rows.groupBy("table_name", F.to_date("ingested_at").alias("load_day")).agg(
-        F.count("*").alias("row_count"),
-        F.expr("nullif(count(distinct hotel_id), 0) as hotels"),
-        F.expr("sum(int(is_active)) as active_rows"),
-    )
-
-
-def rows_per_poll(store: Store) -> DataFrame:
-    """Each poll's reservation files, and the rows that the tables hold from them."""
-    tables = {
-        "headers_added": store.headers,
-        "segments_added": store.segments,
-        "rejects_added": store.rejects,
-    }
-    files = store.ledger.read().where(F.col("file_kind") == RESERVATIONS).drop(*tables)
-    for name, table in tables.items():
-        held = table.read().groupBy("file_id").agg(F.count("*").alias(name))
-        files = files.join(held, "file_id", "left")
-    sums = (F.sum(name).alias(name) for name in tables)
-    return files.groupBy("polled_at").agg(F.count("*").alias("files"), *sums).fillna(0)

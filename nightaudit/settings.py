@@ -20,7 +20,7 @@ class IngestSettings:
         inventory_folder: Drop folder of the inventory CSV files.
         reservations_folder: Drop folder of the reservation JSON files.
         store_folder: Where the tables are written; created if missing.
-        history_folder: An extract of existing tables that a new store continues.
+        history_folder: A data folder whose tables a new store continues.
         manifest: For backfills, a Parquet table that says which ``file_id``, ``file_name`` and
             ``polled_at`` a drop folder's entry had when it was first received. See
             :data:`nightaudit.schemas.DELIVERY_MANIFEST`.

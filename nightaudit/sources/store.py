@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit import schemas
 from nightaudit.schemas import TableSchema
+from nightaudit.settings import SettingsError
 from nightaudit.sources.folders import Folder, scratch_folder
-from nightaudit.sources.tables import KeyedTable, SnapshotTable, Table
+from nightaudit.sources.tables import Base, KeyedTable, PlainParquet, SnapshotTable, Table
 
 _DESCRIPTION = "_store.json"
 _CORE = (schemas.INVENTORY, schemas.HEADERS, schemas.SEGMENTS, schemas.REJECTS)
+_CORE_FILES = [f"{schema.name}.parquet" for schema in _CORE]
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,9 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._is_extract = not self.folder.exists(_DESCRIPTION)
-        self._history = None
-        if not self._is_extract:
-            self._history = json.loads(self.folder.read_note(_DESCRIPTION))["history"]
+        description = {} if self._is_extract else json.loads(self.folder.read_note(_DESCRIPTION))
+        self._history = Store(spark, description["history"]) if "history" in description else None
+        self._history_through = description.get("history_through")
 
         self.inventory = SnapshotTable(
             spark, self.folder, schemas.INVENTORY, self._base(schemas.INVENTORY)
@@ -56,16 +58,19 @@ class Store:
     def create(cls, spark: SparkSession, path: str, history: str | None = None) -> Store:
         """Set up a store with its four core tables, keeping whatever it already holds.
 
-        ``history`` names an extract whose core tables the store continues, without copying them.
+        ``history`` names a data folder whose core tables a new store continues, without copying
+        them. That folder has to stay.
         """
         folder = Folder(spark, path)
-        history = history and Folder(spark, history).uri()
+        earlier = cls(spark, history) if history else None
         if not folder.exists(_DESCRIPTION):
-            _check_history(spark, folder, history)
-            folder.write_note(_DESCRIPTION, json.dumps({"history": history}))
+            if any(map(folder.exists, _CORE_FILES)):
+                raise SettingsError(f"{path} holds an extract; name it as the history instead")
+            description = earlier._describe_as_history() if earlier else {}
+            folder.write_note(_DESCRIPTION, json.dumps(description))
         store = cls(spark, path)
-        if history and history != store._history:
-            raise ValueError(f"the store in {path} was not set up to continue {history}")
+        if earlier and not (store._history and store._history.folder.path == earlier.folder.uri()):
+            raise SettingsError(f"the store in {path} was not set up to continue {history}")
         for table in store.core_tables():
             table.create()
         return store
@@ -107,19 +112,15 @@ class Store:
     def _input(self, schema: TableSchema) -> Table:
         return Table(self.spark, self.folder, schema, self._base(schema))
 
-    def _base(self, schema: TableSchema) -> str | None:
+    def _base(self, schema: TableSchema) -> Base | None:
         if self._is_extract:
-            return f"{self.folder.path}/{schema.name}.parquet"
+            path = f"{self.folder.path}/{schema.name}.parquet"
+            return Base(PlainParquet(self.spark, path, schema))
         if self._history and schema in _CORE:
-            return f"{self._history}/{schema.name}.parquet"
+            return Base(self._history.core_tables()[_CORE.index(schema)], self._history_through)
         return None
 
-
-def _check_history(spark: SparkSession, folder: Folder, history: str | None) -> None:
-    names = [f"{schema.name}.parquet" for schema in _CORE]
-    if history:
-        extract = Folder(spark, history)
-        if missing := [name for name in names if not extract.exists(name)]:
-            raise ValueError(f"{history} is not an extract: it lacks {', '.join(missing)}")
-    elif any(map(folder.exists, names)):
-        raise ValueError(f"{folder.path} holds an extract; name it as the history to continue it")
+    def _describe_as_history(self) -> dict:
+        if self._is_extract and not all(map(self.folder.exists, _CORE_FILES)):
+            raise SettingsError(f"{self.folder.path} is neither a store nor a complete extract")
+        return {"history": self.folder.uri(), "history_through": self.last_load()}

@@ -36,15 +36,37 @@ class _Write(NamedTuple):
         return f"{self.batch:08d}-{self.kind}-{self.attempt}"
 
 
-class Table:
-    """An append-only table in ``<parent>/<name>``.
+def _scan(spark: SparkSession, schema: TableSchema, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schema.ddl).parquet(*paths) if paths else schema.empty(spark)
 
-    ``base`` names existing Parquet data that the table starts with. It is read in place and never
-    changed.
-    """
+
+class PlainParquet:
+    """A Parquet file or folder that something else wrote."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+
+    def read(self, through: int | None = None) -> DataFrame:
+        return _scan(self._spark, self._schema, [self._path])
+
+    def read_stream(self) -> DataFrame:
+        # A file stream takes a single file only through a glob pattern.
+        pattern = f"{self._path[:-1]}[{self._path[-1]}]"
+        return self._spark.readStream.schema(self._schema.ddl).parquet(pattern)
+
+
+class Base(NamedTuple):
+    """Existing rows that a table starts with. They are read in place and never changed."""
+
+    rows: PlainParquet | Table
+    through: int | None = None
+
+
+class Table:
+    """An append-only table in ``<parent>/<name>``."""
 
     def __init__(
-        self, spark: SparkSession, parent: Folder, schema: TableSchema, base: str | None = None
+        self, spark: SparkSession, parent: Folder, schema: TableSchema, base: Base | None = None
     ) -> None:
         self.spark = spark
         self.schema = schema
@@ -64,23 +86,17 @@ class Table:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
-        start, added = self._parts(through)
-        return self._scan(start + [self._folder(write) for write in added])
+        return self._contents(*self._parts(through))
 
     def read_batches(self, first: int, last: int | None = None) -> DataFrame:
         """The rows that were appended in batch ``first``, or in ``first`` through ``last``."""
         writes = self._committed(first if last is None else last)
-        added = [write for write in writes if write.kind == _ADDED and write.batch >= first]
-        return self._scan([self._folder(write) for write in added])
+        return self._rows_of([w for w in writes if w.kind == _ADDED and w.batch >= first])
 
     def read_stream(self) -> DataFrame:
         """Every row that was or will be appended, as a stream. Retried batches come again."""
-        reader = self.spark.readStream.schema(self.schema.ddl)
-        stream = reader.parquet(f"{self.path}/*-{_ADDED}-*")
-        if not self._base:
-            return stream
-        # A file stream takes a single file only through a glob pattern.
-        return reader.parquet(f"{self._base[:-1]}[{self._base[-1]}]").unionByName(stream)
+        stream = self.spark.readStream.schema(self.schema.ddl).parquet(f"{self.path}/*-{_ADDED}-*")
+        return self._base.rows.read_stream().union(stream) if self._base else stream
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as the given batch, in place of any earlier attempt at that batch."""
@@ -96,8 +112,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that failed or were replaced, for a retention job to remove."""
-        start, added = self._parts(None)
-        used = {*start, *map(self._folder, added)}
+        whole, added = self._parts(None)
+        used = {self._folder(write) for write in whole + added}
         names = self._parent.glob(f"{self.schema.name}/*-*-*")
         return sorted({f"{self._parent.path}/{name}" for name in names} - used)
 
@@ -111,20 +127,24 @@ class Table:
         last = {(write.batch, write.kind): write for write in attempts}
         return [write for write in last.values() if through is None or write.batch <= through]
 
-    def _parts(self, through: int | None) -> tuple[list[str], list[_Write]]:
-        """The path of the latest whole contents, if any, and the appends since."""
-        start, added = [self._base] if self._base else [], []
+    def _parts(self, through: int | None) -> tuple[list[_Write], list[_Write]]:
+        """The latest write of the whole contents, if there is one, and the appends since."""
+        whole, added = [], []
         for write in self._committed(through):
             if write.kind == _WHOLE:
-                start, added = [self._folder(write)], []
+                whole, added = [write], []
             else:
                 added.append(write)
-        return start, added
+        return whole, added
+
+    def _rows_of(self, writes: list[_Write], schema: TableSchema | None = None) -> DataFrame:
+        return _scan(self.spark, schema or self.schema, [self._folder(write) for write in writes])
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.schema.empty(self.spark)
-        return self.spark.read.schema(self.schema.ddl).parquet(*paths)
+    def _contents(self, whole: list[_Write], added: list[_Write]) -> DataFrame:
+        if whole or not self._base:
+            return self._rows_of(whole + added)
+        base = self._base.rows.read(self._base.through)
+        return base.union(self._rows_of(added)) if added else base
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> _Write:
         earlier = self._parent.glob(f"{self.schema.name}/{batch:08d}-{kind}-*")
@@ -140,7 +160,7 @@ class Table:
         self._parent.write_note(f"{self.schema.name}/{write}/{_MARKER}")
 
     def _commit_unless_empty(self, write: _Write) -> None:
-        if not self._scan([self._folder(write)]).isEmpty():
+        if not self._rows_of([write]).isEmpty():
             self._commit(write)
 
 
@@ -155,12 +175,11 @@ class SnapshotTable(Table):
         self._commit_unless_empty(self._write(self.schema.conform(rows), batch, _ADDED))
 
     def read(self, through: int | None = None) -> DataFrame:
-        start, added = self._parts(through)
+        whole, added = self._parts(through)
+        earlier = self._contents(whole, added[:-1])
         if not added:
-            return self._scan(start)
-        *earlier, newest = map(self._folder, added)
-        retired = self._scan(start + earlier).withColumn("is_active", F.lit(False))
-        return retired.unionByName(self._scan([newest]))
+            return earlier
+        return earlier.withColumn("is_active", F.lit(False)).union(self._rows_of(added[-1:]))
 
 
 class KeyedTable(Table):
@@ -182,13 +201,13 @@ class KeyedTable(Table):
             self.replace(self.read(batch - 1), batch - 1)
 
     def read(self, through: int | None = None) -> DataFrame:
-        start, merges = self._parts(through)
+        whole, merges = self._parts(through)
         if not merges:
-            return self._scan(start)
+            return self._rows_of(whole)
         key = list(self.schema.key)
-        log = self.spark.read.schema(self._change_schema().ddl).parquet(*map(self._folder, merges))
+        log = self._rows_of(merges, self._change_schema())
         changed = first_per_key(log, key, [F.desc("merged_in")]).where("not is_deleted")
-        untouched = self._scan(start).join(log, key, "left_anti")
+        untouched = self._rows_of(whole).join(log, key, "left_anti")
         names = self.schema.names()
         return untouched.select(*names).unionByName(changed.select(*names))
 
