@@ -15,6 +15,7 @@ A check turns a field's raw variant into a typed value or into the code of its f
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
 from datetime import date, datetime
@@ -24,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightaudit.functions import numbers, temporal
-from nightaudit.functions.json_values import json_type
+from nightaudit.functions.json_values import is_string, json_type
 from nightaudit.functions.text import is_blank, strip
 from nightaudit.schemas import TIMESTAMP
 
@@ -33,6 +34,15 @@ def _text(raw: Column) -> Column:
     return raw.try_cast("string")
 
 
+def _string(raw: Column) -> Column:
+    return F.when(is_string(raw), _text(raw))
+
+
+def _text_in(form: str, raw: Column) -> Column:
+    """Text to match against a form. Only a form that looks like a number needs a type test."""
+    return _string(raw) if re.fullmatch(r"(%\w|[.\d])*", form) else _text(raw)
+
+
 def _outside(value: Column, minimum: object, maximum: object) -> list[tuple[Column, str]]:
     below = [] if minimum is None else [(value < minimum, "out_of_range")]
     above = [] if maximum is None else [(value > maximum, "out_of_range")]
@@ -49,9 +59,12 @@ class Check(ABC):
 
     json_types: ClassVar[tuple[str, ...]] = ("string",)
 
+    @abstractmethod
     def read(self, raw: Column) -> Column:
-        """The typed value before bounds and lists are applied; null if there is none."""
-        return F.when(json_type(raw).isin(*self.json_types), self._convert(raw))
+        """The typed value before bounds and lists are applied; null if there is none.
+
+        This runs for every value. The reason for a null is only worked out for the failures.
+        """
 
     def error_code(self, raw: Column, value: Column) -> Column:
         """The first failure, or null. ``value`` is the result of :meth:`read`."""
@@ -65,10 +78,6 @@ class Check(ABC):
             code = code.when(broken, name)
         return code
 
-    @abstractmethod
-    def _convert(self, raw: Column) -> Column:
-        """The typed value of a variant of an accepted JSON type, or null."""
-
     def _why_unreadable(self, raw: Column) -> Column:
         return F.lit("bad_format")
 
@@ -84,8 +93,8 @@ class StringCheck(Check):
     allow_blank: bool = False
     allowed: tuple[str, ...] | None = None
 
-    def _convert(self, raw: Column) -> Column:
-        return _text(raw)
+    def read(self, raw: Column) -> Column:
+        return _string(raw)
 
     def _limits(self, raw: Column, value: Column) -> list[tuple[Column, str]]:
         limits = [] if self.allow_blank else [(is_blank(value), "blank")]
@@ -98,8 +107,8 @@ class StringCheck(Check):
 class NumericIdCheck(Check):
     """An id that travels as a JSON string and is stored as a 64-bit integer."""
 
-    def _convert(self, raw: Column) -> Column:
-        return numbers.parse_integer(_text(raw))
+    def read(self, raw: Column) -> Column:
+        return numbers.parse_integer(_string(raw))
 
     def _why_unreadable(self, raw: Column) -> Column:
         return F.when(is_blank(_text(raw)), "blank").otherwise("not_storable")
@@ -114,9 +123,9 @@ class IntegerCheck(Check):
 
     json_types = ("number", "string")
 
-    def _convert(self, raw: Column) -> Column:
-        spelled = F.when(json_type(raw) == "string", numbers.parse_integer(_text(raw)))
-        return spelled.otherwise(raw.try_cast("bigint")).try_cast("int")
+    def read(self, raw: Column) -> Column:
+        fractional = F.when(json_type(raw) == "number", raw.try_cast("bigint"))
+        return F.coalesce(numbers.parse_integer(_text(raw)), fractional).try_cast("int")
 
     def _why_unreadable(self, raw: Column) -> Column:
         too_large = (json_type(raw) == "number") | numbers.is_integer_text(_text(raw))
@@ -136,7 +145,7 @@ class NumberCheck(Check):
 
     json_types = ("number", "string")
 
-    def _convert(self, raw: Column) -> Column:
+    def read(self, raw: Column) -> Column:
         return numbers.parse_amount(_text(raw))
 
     def _why_unreadable(self, raw: Column) -> Column:
@@ -155,7 +164,7 @@ class BooleanCheck(Check):
 
     json_types = ("boolean", "string")
 
-    def _convert(self, raw: Column) -> Column:
+    def read(self, raw: Column) -> Column:
         word = F.lower(strip(_text(raw)))
         return F.try_element_at(F.expr("map('true', true, 'false', false)"), word)
 
@@ -170,8 +179,8 @@ class DateCheck(Check):
 
     json_types = ("string", "date")
 
-    def _convert(self, raw: Column) -> Column:
-        written = (temporal.parse_date(_text(raw), form) for form in self.forms)
+    def read(self, raw: Column) -> Column:
+        written = (temporal.parse_date(_text_in(form, raw), form) for form in self.forms)
         return F.coalesce(*written, F.when(json_type(raw) == "date", raw.try_cast("date")))
 
     def _limits(self, raw: Column, value: Column) -> list[tuple[Column, str]]:
@@ -188,8 +197,8 @@ class TimestampCheck(Check):
 
     json_types = ("string", "timestamp")
 
-    def _convert(self, raw: Column) -> Column:
-        written = (temporal.parse_timestamp(_text(raw), form) for form in self.forms)
+    def read(self, raw: Column) -> Column:
+        written = (temporal.parse_timestamp(_text_in(form, raw), form) for form in self.forms)
         return F.coalesce(*written, F.when(json_type(raw) == "timestamp", raw.try_cast(TIMESTAMP)))
 
     def _limits(self, raw: Column, value: Column) -> list[tuple[Column, str]]:

@@ -45,6 +45,10 @@ def json_type(value: Column | str) -> Column:
     return F.try_element_at(F.expr(_JSON_TYPES), initials)
 
 
+def is_string(value: Column | str) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def members(value: Column) -> Column:
     """An object's keys and values as a map; null for anything but an object."""
     return value.try_cast("map<string,variant>")
@@ -58,4 +62,4 @@ def member(value: Column | str, key: str, as_type: str = "variant") -> Column:
 def string_member(value: Column | str, key: str) -> Column:
     """The value under a key if it is a JSON string, else null."""
     found = member(value, key)
-    return F.when(json_type(found) == "string", found.cast("string"))
+    return F.when(is_string(found), found.cast("string"))

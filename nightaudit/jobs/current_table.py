@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.groups import near_keys
+from nightaudit.operators.groups import key_filter
 from nightaudit.operators.versions import latest_versions
 from nightaudit.schemas import HEADERS, RESERVATION, TableSchema
 from nightaudit.sources.store import Store
@@ -37,7 +37,7 @@ def refresh(store: Store) -> DataFrame:
 
 
 def _winners(new_headers: DataFrame, current: DataFrame) -> DataFrame:
-    held = near_keys(current, new_headers, RESERVATION).select(
+    held = current.transform(key_filter(new_headers, RESERVATION)).select(
         *RESERVATION, F.struct("updated_at", "ingested_at").alias("held")
     )
     return (

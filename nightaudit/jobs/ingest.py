@@ -1,4 +1,4 @@
-"""One ingestion run: from the drop folders, through the archive, into the store.
+"""The ways into a store: from drop folders, from tables of files, or as finished rows.
 
 A poll first copies new files into the store's archive tables, and loads from there. So a load
 that broke off can be finished even if the senders have replaced or removed their files since.
@@ -6,13 +6,13 @@ that broke off can be finished even if the senders have replaced or removed thei
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.jobs.load import load_batch
 from nightaudit.operators.groups import without_known
+from nightaudit.schemas import RECORD
+from nightaudit.session import run_together
 from nightaudit.settings import IngestSettings
 from nightaudit.sources.drop_folders import DELIVERY, INVENTORY, RESERVATIONS, DropFolders
 from nightaudit.sources.folders import staging
@@ -25,19 +25,18 @@ def run_once(spark: SparkSession, settings: IngestSettings) -> DataFrame:
 
     No file is taken twice, and a bad file does not hold up the others.
     """
-    folders = DropFolders(spark, settings)
+    folders = DropFolders.from_settings(spark, settings)
     store = Store.create(spark, settings.store_folder, settings.history_folder)
     first_batch = store.last_load() + 1
-    poll(store, folders, folders.listing())
+    poll(store, folders, folders.listing(), settings.column_separator)
     return store.ledger.read_batches(first_batch, store.last_load())
 
 
-def poll(store: Store, folders: DropFolders, listing: DataFrame) -> None:
+def poll(store: Store, folders: DropFolders, listing: DataFrame, column_separator: str) -> None:
     """Finish any broken-off load; then archive and load the listed files that are new."""
-    separator = folders.settings.column_separator
-    _load_archived(store, separator)
+    _load_archived(store, column_separator)
     _archive_new_files(store, folders, listing)
-    _load_archived(store, separator)
+    _load_archived(store, column_separator)
 
 
 def load_deliveries(store: Store, deliveries: Deliveries, column_separator: str = ",") -> int:
@@ -45,7 +44,7 @@ def load_deliveries(store: Store, deliveries: Deliveries, column_separator: str
 
     Files whose ids are in the ledger are skipped, so the same tables can be passed as they grow.
     """
-    _load_archived(store, column_separator)
+    _require_no_archived_batch(store)
     ledger = store.ledger.read()
 
     def undone(files: DataFrame | None, file_kind: str) -> DataFrame | None:
@@ -61,33 +60,63 @@ def load_deliveries(store: Store, deliveries: Deliveries, column_separator: str
     return load_batch(store, waiting, column_separator)
 
 
+def import_rows(store: Store, **rows_by_table: DataFrame) -> int:
+    """Append finished rows to core tables, unchecked and as one batch, and return its number.
+
+    The keywords are table names. ``file_id`` and ``record_pos`` may be left out of the rows.
+    """
+    _require_no_archived_batch(store)
+    tables = {table.schema.name: table for table in store.core_tables()}
+    if unknown := rows_by_table.keys() - tables.keys():
+        raise ValueError(f"not core tables: {', '.join(sorted(unknown))}")
+    batch = store.begin_batch()
+    for name, rows in rows_by_table.items():
+        no_origin = {column: F.lit(None) for column in RECORD if column not in rows.columns}
+        tables[name].append(rows.withColumns(no_origin), batch)
+    store.ledger.append(store.ledger.schema.empty(store.spark), batch)
+    return batch
+
+
 def _archive_new_files(store: Store, folders: DropFolders, listing: DataFrame) -> None:
     def archived(table: Table, file_kind: str) -> DataFrame:
         return table.read().withColumn("file_kind", F.lit(file_kind)).select("file_id", *DELIVERY)
 
-    batch = store.last_load() + 1
-    taken = archived(store.inventory_files, INVENTORY).union(
-        archived(store.reservation_files, RESERVATIONS)
-    )
-    arrivals = listing.join(taken, DELIVERY, "left_anti")
-    with staging(store.spark) as stage:
-        new = folders.read(stage(folders.receipts(arrivals, datetime.now(UTC), taken)))
+    def archive_inventory() -> None:
         if new.inventory_files is not None:
             # An inventory file counts as taken only once its lines are safe.
             store.inventory_lines.append(new.inventory_lines, batch)
             store.inventory_files.append(new.inventory_files, batch)
+
+    def archive_reservations() -> None:
         if new.reservation_files is not None:
             store.reservation_files.append(new.reservation_files, batch)
 
+    batch = store.last_load() + 1
+    taken = archived(store.inventory_files, INVENTORY).union(
+        archived(store.reservation_files, RESERVATIONS)
+    )
+    with staging(store.spark) as stage:
+        new = folders.read(stage(folders.receipts(listing, taken)))
+        run_together(store.spark, archive_inventory, archive_reservations)
+
 
-def _load_archived(store: Store, column_separator: str) -> None:
-    """Load the archived batch that the ledger lacks, if there is one."""
+def _archived_batch(store: Store) -> Deliveries | None:
+    """The files that are archived but not loaded yet, if there are any."""
     batch = store.last_load() + 1
+    inventory_files, inventory_lines, reservation_files = (
+        table.read_batches(batch) if table.last_batch() == batch else None
+        for table in (store.inventory_files, store.inventory_lines, store.reservation_files)
+    )
+    if inventory_files is None and reservation_files is None:
+        return None
+    return Deliveries(inventory_files, inventory_lines, reservation_files)
 
-    def archived(table: Table) -> DataFrame | None:
-        return table.read_batches(batch) if table.last_batch() == batch else None
 
-    inventory, reservations = archived(store.inventory_files), archived(store.reservation_files)
-    if inventory is not None or reservations is not None:
-        waiting = Deliveries(inventory, archived(store.inventory_lines), reservations)
+def _load_archived(store: Store, column_separator: str) -> None:
+    if waiting := _archived_batch(store):
         load_batch(store, waiting, column_separator)
+
+
+def _require_no_archived_batch(store: Store) -> None:
+    if _archived_batch(store):
+        raise RuntimeError(f"a load into {store.folder.path} broke off; run the ingestion first")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import total
 from nightaudit.operators import kpi, nights
-from nightaudit.operators.groups import near_keys
+from nightaudit.operators.groups import key_filter
 from nightaudit.schemas import HOTEL_NIGHT, RESERVATION, TOTAL, TableSchema
 from nightaudit.sources.folders import staging
 from nightaudit.sources.store import Store
@@ -59,7 +59,7 @@ def refresh(store: Store) -> DataFrame:
         return RESTATEMENTS.empty(store.spark)
 
     # A new snapshot can make any night count or not, and changes every occupancy figure.
-    new_inventory = (store.inventory.last_batch(now) or 0) > before
+    new_inventory = not store.inventory.read_batches(before + 1, now).isEmpty()
     old = figures.read(before)
     with staging(store.spark) as stage:
         differences = stage(_differences(store, before, now, everything=new_inventory))
@@ -83,13 +83,11 @@ def _differences(store: Store, before: int, now: int, everything: bool) -> DataF
         .select(*RESERVATION)
         .union(store.segments.read_batches(before + 1, now).select(*RESERVATION))
     )
+    narrow = (lambda rows: rows) if everything else key_filter(touched, RESERVATION)
 
     def contribution(batch: int, sign: int) -> DataFrame:
         headers, segments, inventory = store.bookings(batch)
-        if not everything:
-            headers = near_keys(headers, touched, RESERVATION)
-            segments = near_keys(segments, touched, RESERVATION)
-        return nights.counted_stays(headers, segments, inventory).selectExpr(
+        return nights.counted_stays(narrow(headers), narrow(segments), inventory).selectExpr(
             "hotel_id", "start_date", "end_date", "revenue_net_amount", f"{sign} as sign"
         )
 
@@ -105,7 +103,7 @@ def _differences(store: Store, before: int, now: int, everything: bool) -> DataF
 
 
 def _restatements(old: DataFrame, differences: DataFrame) -> DataFrame:
-    affected = near_keys(old, differences, HOTEL_NIGHT).selectExpr(
+    affected = old.transform(key_filter(differences, HOTEL_NIGHT)).selectExpr(
         *HOTEL_NIGHT, "occupied_rooms as old_rooms", "total_net_revenue as old_revenue"
     )
     change_kind = (

@@ -1,70 +1,63 @@
 """Loading a batch of delivered files into a store.
 
-A load writes inventory, segments, headers and rejects under one batch number, and then the file
-ledger, which alone makes the files count as done. Each step compares only with earlier batches
-and replaces its own earlier attempt, so a load that broke off is simply run again.
-
-Segments are written before headers. Segments without a header affect no report, whereas a header
-without its segments would erase a stay until the load is finished.
+A load writes inventory, then headers, segments and rejects, all under one batch number. Last it
+writes the file ledger. That one write makes the batch visible in all four tables and its files
+count as done. Each step compares only with earlier batches and replaces its own earlier attempt,
+so a load that broke off is simply run again.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators import inventory_files, validation
 from nightaudit.operators.versions import unstored
+from nightaudit.session import run_together
 from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS
-from nightaudit.sources.folders import staging
+from nightaudit.sources.folders import Stage, staging
 from nightaudit.sources.store import Deliveries, Store
 
 _log = logging.getLogger(__name__)
 
 
 def load_batch(store: Store, deliveries: Deliveries, column_separator: str = ",") -> int:
-    """Load files as the store's next batch, inventory first, and return the batch number.
+    """Load files as the store's next batch, and return the batch number.
 
     The result is that of loading the files one by one, by ``polled_at`` and then ``file_id``.
     """
-    batch = store.last_load() + 1
-    entries = [store.ledger.schema.empty(store.spark)]
-    with staging(store.spark) as stage:
-        if (files := deliveries.inventory_files) is not None:
-            lines = inventory_files.scan_lines(files, deliveries.inventory_lines, column_separator)
-            verdicts = stage(inventory_files.judge_files(files, lines))
-            store.inventory.append(inventory_files.snapshot_rows(verdicts, lines), batch)
-            entries.append(_inventory_entries(verdicts))
-        if (files := deliveries.reservation_files) is not None:
-            prepared = stage(validation.prepare(files))
-            append_segments(store, prepared, batch)
-            append_headers(store, prepared, batch)
-            append_rejects(store, prepared, batch)
-            entries.append(_reservation_entries(store, prepared, batch))
-        store.ledger.append(_union(entries).fillna(0), batch)
+    spark, batch, files = store.spark, store.begin_batch(), deliveries.reservation_files
+    with staging(spark) as stage:
+        prepared, entries = run_together(
+            spark,
+            lambda: None if files is None else stage(validation.prepare(files)),
+            lambda: _load_inventory(store, deliveries, column_separator, stage, batch),
+        )
+        if prepared is not None:
+            steps = (append_segments, append_headers, append_rejects)
+            run_together(spark, *(partial(step, store, prepared, batch) for step in steps))
+            entries = _union([entries, _reservation_entries(store, prepared, batch)])
+        store.ledger.append(entries.fillna(0), batch)
     _log.info("loaded batch %d into %s", batch, store.folder.path)
     return batch
 
 
 def append_segments(store: Store, prepared: DataFrame, batch: int) -> None:
     """Append the segments that their version lacks, whether or not its header is stored."""
-    new = unstored(
-        validation.segment_rows(prepared),
-        store.segments.read(through=batch - 1),
-        ["reservation_hash", "stay_date_hash"],
-    )
-    store.segments.append(new, batch)
+    stored = store.segments.read(through=batch - 1)
+    hashes = ["reservation_hash", "stay_date_hash"]
+    store.segments.append(unstored(validation.segment_rows(prepared), stored, hashes), batch)
 
 
 def append_headers(store: Store, prepared: DataFrame, batch: int) -> None:
     """Append the versions whose content is not stored, even if a newer version is."""
     stored = store.headers.read(through=batch - 1)
-    new = unstored(validation.header_rows(prepared), stored, ["reservation_hash"])
-    store.headers.append(new, batch)
+    hashes = ["reservation_hash"]
+    store.headers.append(unstored(validation.header_rows(prepared), stored, hashes), batch)
 
 
 def append_rejects(store: Store, prepared: DataFrame, batch: int) -> None:
@@ -72,24 +65,18 @@ def append_rejects(store: Store, prepared: DataFrame, batch: int) -> None:
     store.rejects.append(validation.reject_rows(prepared), batch)
 
 
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-
-def _entries(files: DataFrame, file_kind: str, finding: str, passed: str) -> DataFrame:
-    """Ledger rows for files whose column ``finding`` is ``passed``, 'ignored' or a reason."""
-    outcome = f"decode({finding}, '{passed}', 'success', 'ignored', 'ignored', 'error')"
-    return files.selectExpr(
-        "*",
-        f"'{file_kind}' as file_kind",
-        f"{outcome} as outcome",
-        f"if({outcome} = 'error', {finding}, null) as reason",
-    )
-
-
-def _inventory_entries(verdicts: DataFrame) -> DataFrame:
+def _load_inventory(
+    store: Store, deliveries: Deliveries, separator: str, stage: Stage, batch: int
+) -> DataFrame:
+    """Append the snapshots of the valid inventory files, and return all files' ledger rows."""
+    files, no_entries = deliveries.inventory_files, store.ledger.schema.empty(store.spark)
+    if files is None:
+        return no_entries
+    lines = stage(inventory_files.scan_lines(files, deliveries.inventory_lines, separator))
+    verdicts = stage(inventory_files.judge_files(files, lines))
+    store.inventory.append(inventory_files.snapshot_rows(verdicts, lines), batch)
     counted = verdicts.withColumn("inventory_added", F.expr("if(verdict = 'valid', data_lines, 0)"))
-    return _entries(counted, INVENTORY, "verdict", passed="valid")
+    return _union([no_entries, _entries(counted, INVENTORY, "verdict", passed="valid")])
 
 
 def _reservation_entries(store: Store, prepared: DataFrame, batch: int) -> DataFrame:
@@ -107,3 +94,18 @@ def _reservation_entries(store: Store, prepared: DataFrame, batch: int) -> DataF
     )
     added = _union(written).groupBy("file_id").agg(*(F.count(name).alias(name) for name in tables))
     return _entries(files.join(added, "file_id", "left"), RESERVATIONS, "file_status", "readable")
+
+
+def _entries(files: DataFrame, file_kind: str, finding: str, passed: str) -> DataFrame:
+    """Ledger rows for files whose column ``finding`` is ``passed``, 'ignored' or a reason."""
+    outcome = f"decode({finding}, '{passed}', 'success', 'ignored', 'ignored', 'error')"
+    return files.selectExpr(
+        "*",
+        f"'{file_kind}' as file_kind",
+        f"{outcome} as outcome",
+        f"if({outcome} = 'error', {finding}, null) as reason",
+    )
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators import nights, versions
-from nightaudit.schemas import RESERVATION
+from nightaudit.schemas import RESERVATION, VERSION
 from nightaudit.sources.folders import materialize
 
 _FEATURES = {
@@ -29,10 +29,9 @@ _FEATURES = {
 
 def booking_features(headers: DataFrame, segments: DataFrame) -> DataFrame:
     """Per reservation: features of its first version, and whether it ``is_cancelled`` by now."""
-    bookings = materialize(versions.first_versions(headers))
     rooms = (
-        nights.stays_of(bookings, segments)
-        .groupBy(*RESERVATION)
+        nights.distinct_segments(segments)
+        .groupBy(*VERSION)
         .agg(
             F.avg("revenue_net_amount").alias("mean_rate"),
             F.max("number_of_adults").alias("adults"),
@@ -43,8 +42,9 @@ def booking_features(headers: DataFrame, segments: DataFrame) -> DataFrame:
         *RESERVATION, versions.has_status("cancelled").alias("is_cancelled")
     )
     return (
-        bookings.withColumn("channel", versions.channel())
-        .join(rooms, RESERVATION, "left")
+        versions.first_versions(headers)
+        .withColumn("channel", versions.channel())
+        .join(rooms, VERSION, "left")
         .join(labels, RESERVATION)
         .selectExpr(
             *RESERVATION,
@@ -61,6 +61,7 @@ def score_bookings(features: DataFrame, split_date: date) -> DataFrame:
     The model is a logistic regression. Channels are free text, so they are hashed instead of
     listed. A unit normal prior on the weights keeps rare channels near the average.
     """
+    features = materialize(features)
     is_past = F.col("arrival_date") < split_date
     past, upcoming = features.where(is_past), features.where(~is_past)
     bookings, cancelled = past.agg(F.count("*"), F.count_if("is_cancelled")).first()

@@ -9,49 +9,49 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import total
 from nightaudit.operators import nights
-from nightaudit.operators.groups import exact_median
+from nightaudit.operators.groups import exact_median, lookup_table
 from nightaudit.operators.versions import has_status, latest_versions, live_versions
 from nightaudit.schemas import RESERVATION, ROOM_TYPE, SEGMENT, VERSION
 from nightaudit.sources.folders import materialize
 
 
-def _coverage_steps(stays: DataFrame) -> DataFrame:
-    """Each segment as two steps: up on its first night, and down on the day after its last."""
+def _coverage_steps(segments: DataFrame) -> DataFrame:
+    """Per version and day, the change in how many segments cover it and in their summed price.
+
+    A segment steps ``depth`` and ``rate`` up on its first night, and down on the day after its
+    last. So the work does not grow with the length of a stay, and the calendar bounds the rows.
+    """
     steps = F.expr(
         """stack(2, start_date, 1, revenue_net_amount,
                     date_add(end_date, 1), -1, -revenue_net_amount)"""
     )
-    return stays.where("start_date <= end_date").select(
-        *RESERVATION, steps.alias("first_night", "depth", "rate")
+    return (
+        nights.distinct_segments(segments)
+        .where("start_date <= end_date")
+        .select(*VERSION, steps.alias("first_night", "depth", "rate"))
+        .groupBy(*VERSION, "first_night")
+        .agg(F.sum("depth").alias("depth"), F.sum("rate").alias("rate"))
     )
 
 
 def _coverage_spans(steps: DataFrame) -> DataFrame:
-    """Cut each reservation's calendar at its steps, into spans of ``nights`` from ``first_night``.
-
-    ``depth`` is how many segments cover the span and ``rate`` is their summed price. The work does
-    not grow with the length of a stay, and the window sees at most one row per day.
-    """
-    days = steps.groupBy(*RESERVATION, "first_night").agg(
-        F.sum("depth").alias("depth"), F.sum("rate").alias("rate")
-    )
-    calendar = Window.partitionBy(*RESERVATION).orderBy("first_night")
-    return days.select(
-        *RESERVATION,
+    """Cut each version's calendar at its steps, into spans of ``nights`` from ``first_night``."""
+    calendar = Window.partitionBy(*VERSION).orderBy("first_night")
+    return steps.select(
+        *VERSION,
         "first_night",
         F.datediff(F.lead("first_night").over(calendar), "first_night").alias("nights"),
         F.sum("depth").over(calendar).alias("depth"),
         F.sum("rate").over(calendar).alias("rate"),
-    ).where("nights is not null")
+    ).where("nights > 0")
 
 
 def overlapping_reservations(headers: DataFrame, segments: DataFrame) -> DataFrame:
     """The current reservations in which a night is covered twice, with what is at stake."""
-    stays = nights.stays_of(latest_versions(headers), segments)
     return (
-        _coverage_spans(_coverage_steps(stays))
+        _coverage_spans(_coverage_steps(segments).join(latest_versions(headers), VERSION))
         .where("depth > 0")
-        .groupBy("hotel_id", "reservation_id")
+        .groupBy("hotel_id", "reservation_id", "reservation_hash")
         .agg(
             F.sum("nights").alias("nights"),
             F.expr("sum(if(depth > 1, nights, 0)) as repeated_nights"),
@@ -59,22 +59,22 @@ def overlapping_reservations(headers: DataFrame, segments: DataFrame) -> DataFra
             total(F.expr("rate * nights")).alias("net_revenue"),
         )
         .where("repeated_nights > 0")
+        .drop("reservation_hash")
     )
 
 
 def stay_coverage_gaps(headers: DataFrame, segments: DataFrame) -> DataFrame:
     """The runs of nights between arrival and departure of live reservations that have no segment."""
     live = live_versions(headers).where("arrival_date < departure_date")
-    within_stay = nights.stays_of(live, segments).withColumns(
-        {
-            "start_date": F.greatest("start_date", "arrival_date"),
-            "end_date": F.least("end_date", F.date_sub("departure_date", 1)),
-        }
+    within_stay = (
+        _coverage_steps(segments)
+        .join(live, VERSION)
+        .withColumn("first_night", F.least(F.greatest("first_night", "arrival_date"), "departure_date"))
     )
     stay_bounds = live.selectExpr(
-        *RESERVATION, "explode(array(arrival_date, departure_date)) as first_night", "0 as depth"
+        *VERSION, "explode(array(arrival_date, departure_date)) as first_night", "0 as depth"
     )
-    steps = _coverage_steps(within_stay).unionByName(stay_bounds, allowMissingColumns=True)
+    steps = within_stay.unionByName(stay_bounds, allowMissingColumns=True)
     return (
         _coverage_spans(steps)
         .where("depth = 0")
@@ -94,7 +94,7 @@ def inventory_mismatches(
     """The booked room types that the active inventory lacks, with the ``cause`` and the loss."""
     is_active = F.bool_or("is_active")
     room_types = inventory.groupBy(*ROOM_TYPE).agg(is_active.alias("type_is_active"))
-    hotels = inventory.groupBy("hotel_id").agg(is_active.alias("hotel_is_active"))
+    hotels = lookup_table(inventory, ["hotel_id"], is_active.alias("hotel_is_active"))
     cause = (
         F.when(F.col("was_listed"), "retired")
         .when(F.col("hotel_is_active"), "unknown_room_type")
@@ -129,13 +129,22 @@ def revenue_reconciliation(
     'counted'. A hotel's counted revenue is the total of its daily figures.
     """
     night_count, revenue = nights.night_count(), nights.over_all_nights()
-    stored = segments.groupBy(*SEGMENT).agg(
-        F.count("*").alias("all_rows"),
-        F.sum(night_count).alias("all_nights"),
-        total(revenue).alias("all_revenue"),
-        F.max_by(night_count, "ingested_at").cast("bigint").alias("kept_nights"),
-        F.max_by(revenue, "ingested_at").alias("kept_revenue"),
-        F.max_by("room_type_id", "ingested_at").alias("room_type_id"),
+    measures = {
+        "all_rows": F.count("*"),
+        "all_nights": F.sum(night_count),
+        "all_revenue": total(revenue),
+        "kept_rows": F.lit(1),
+        "kept_nights": F.max_by(night_count, "ingested_at"),
+        "kept_revenue": F.max_by(revenue, "ingested_at"),
+    }
+    stored = (
+        segments.groupBy(*SEGMENT)
+        .agg(
+            F.max_by("room_type_id", "ingested_at").alias("room_type_id"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+        .groupBy(*VERSION, "room_type_id")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
     overlaps = overlapping_reservations(headers, segments).select(*RESERVATION, "repeated_nights")
     current = latest_versions(headers).join(overlaps, RESERVATION, "left")
@@ -144,10 +153,10 @@ def revenue_reconciliation(
         .distinct()
         .join(current.select(*VERSION, "status", "repeated_nights"), VERSION, "left")
     )
-    listed = inventory.where("is_active").select(*ROOM_TYPE, "is_active").distinct()
     kept_and_copies = F.expr(
-        """stack(2, false, bigint(1), kept_nights, kept_revenue,
-                    true, all_rows - 1, all_nights - kept_nights, all_revenue - kept_revenue)"""
+        """stack(2, false, kept_rows, kept_nights, kept_revenue,
+                    true, all_rows - kept_rows, all_nights - kept_nights,
+                          all_revenue - kept_revenue)"""
     ).alias("is_copy", "segments", "room_nights", "net_revenue")
     fate = (
         F.when(F.isnull("has_header"), "no_header")
@@ -155,12 +164,12 @@ def revenue_reconciliation(
         .when(F.col("is_copy"), "copy")
         .when(F.isnotnull("repeated_nights"), "overlap")
         .when(has_status("cancelled"), "cancelled")
-        .when(F.isnull("is_active"), "mismatched")
+        .when(F.isnull("is_listed"), "mismatched")
         .otherwise("counted")
     )
     return (
         stored.join(versions, VERSION, "left")
-        .join(listed, ROOM_TYPE, "left")
+        .join(nights.listed_room_types(inventory), ROOM_TYPE, "left")
         .select("*", kept_and_copies)
         .where("segments > 0")
         .groupBy("hotel_id", fate.alias("fate"))

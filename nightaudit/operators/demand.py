@@ -68,8 +68,8 @@ def stays_on_the_books(headers: DataFrame, segments: DataFrame, inventory: DataF
     )
     replaced_on = F.lead("booked_on").over(Window.partitionBy(*RESERVATION).orderBy("booked_on"))
     in_force = daily.withColumn("replaced_on", replaced_on).where(~has_status("cancelled"))
-    stays = nights.drop_overlapping(nights.stays_of(in_force, segments, key), key)
-    return nights.in_active_inventory(stays, inventory)
+    stays = nights.sound_stays(in_force, segments)
+    return stays.join(nights.listed_room_types(inventory), ROOM_TYPE)
 
 
 def booking_pace(booked_stays: DataFrame, days_before: Sequence[int] = PACE_DAYS) -> DataFrame:
@@ -97,7 +97,7 @@ def cancellation_report(headers: DataFrame, segments: DataFrame) -> DataFrame:
         F.count_if(has_status("no_show")).alias("no_shows"),
     )
     lost = (
-        nights.drop_overlapping(nights.stays_of(current.where(has_status("cancelled")), segments))
+        nights.sound_stays(current.where(has_status("cancelled")), segments)
         .groupBy(*_ARRIVAL_MONTH)
         .agg(
             F.sum(nights.night_count()).alias("nights"),

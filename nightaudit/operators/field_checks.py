@@ -66,7 +66,7 @@ class Checklist:
     def apply_each(self, rows: DataFrame, source: str, target: str) -> DataFrame:
         """Add the array of results for the array of variants ``source``."""
         rows = rows.withColumn(self._WORK, F.col(source))
-        return evaluated_once(rows, target, self._steps_on_array).drop(self._WORK)
+        return rows.withColumn(target, self._steps_on_array).drop(self._WORK)
 
     def report(self, rows: DataFrame, source: str, keys: Sequence[str]) -> DataFrame:
         """One row per input row and check: ``field_name``, ``error_code`` and ``parsed_value``.

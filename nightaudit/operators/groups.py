@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from nightaudit.sources.folders import materialize
 
-MAX_WINDOW_ROWS_SETTING = "spark.nightaudit.maxWindowRows"
-DEFAULT_MAX_WINDOW_ROWS = 100_000
+# Session settings, and their defaults.
+MAX_WINDOW_ROWS = "spark.nightaudit.maxWindowRows"
+MAX_BROADCAST_ROWS = "spark.nightaudit.maxBroadcastRows"
+_DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 100_000, MAX_BROADCAST_ROWS: 2_000_000}
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
 def first_per_key(
@@ -27,14 +33,36 @@ def first_per_key(
     return rows.withColumn("_place", place).where(f"_place <= {keep:d}").drop("_place")
 
 
-def near_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows with the keys of ``wanted``, and rarely all rows of some other key as well.
+def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with the given aggregates, to be joined to rows in which a key may be hot.
+
+    Spark broadcasts such a table while its size allows. Beyond that it splits the hot keys of the
+    join, but only if both sides come straight from the join's own shuffle. Grouping by the keys'
+    hash as well sees to that.
+    """
+    grouped = rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+    return grouped.agg(F.lit(0).alias("_any"), *aggregates).drop("_key_hash", "_any")
+
+
+def _is_few(rows: DataFrame) -> bool:
+    return rows.count() <= _limit(rows, MAX_BROADCAST_ROWS)
+
+
+def broadcast_if_few(rows: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if ``sized_by``, which has at least as many, is small."""
+    return F.broadcast(rows) if _is_few(sized_by) else rows
+
+
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops rows whose keys are not in ``wanted``, without shuffling them.
 
-    Keys are matched by hash. That keeps ``wanted`` small enough to broadcast for longer, and
-    leaves Spark free to split a hot key before the next step groups by it.
+    It broadcasts the hashes of the keys while they are few, and otherwise lets everything pass.
+    So other keys may remain, but always with all their rows, and the same ones in every table.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    if not _is_few(wanted):
+        return lambda rows: rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_key_hash")))
+    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
 def without_known(
@@ -42,12 +70,11 @@ def without_known(
 ) -> DataFrame:
     """The rows whose keys are not in ``known``, a table that may be far larger.
 
-    A plain anti join would shuffle all of ``known``. Looking the new keys up first lets Spark
-    broadcast them while they are few, and then ``known`` is only scanned. ``keys_from`` may offer
-    the same keys as ``rows`` at a lower cost.
+    A plain anti join would shuffle all of ``known``; for a small batch it is only scanned here.
+    ``keys_from`` may offer the same keys as ``rows`` at a lower cost.
     """
-    repeats = near_keys(known, rows if keys_from is None else keys_from, keys)
-    return rows.join(repeats.select(*keys).distinct(), list(keys), "left_anti")
+    narrow = key_filter(rows if keys_from is None else keys_from, keys)
+    return rows.join(narrow(known).select(*keys).distinct(), list(keys), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -136,8 +163,7 @@ class OrderedGroups:
 
     def __init__(self, keys: Sequence[str], sized_by: DataFrame) -> None:
         self._keys = list(keys)
-        settings = sized_by.sparkSession.conf
-        self._limit = int(settings.get(MAX_WINDOW_ROWS_SETTING, str(DEFAULT_MAX_WINDOW_ROWS)))
+        self._limit = _limit(sized_by, MAX_WINDOW_ROWS)
         sizes = sized_by.groupBy(*keys).count()
         self._all_fit = sizes.where(F.col("count") > self._limit).isEmpty()
 
@@ -191,4 +217,4 @@ def exact_median(
         counts, [value], through=running_sum("times"), size=group_sum("times")
     )
     middle = ranked.where("2 * through >= size and 2 * (through - times) <= size")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    return lookup_table(middle, keys, F.avg(value).alias("median"))

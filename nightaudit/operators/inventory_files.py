@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import parse_integer
 from nightaudit.functions.text import is_blank, split_fields, unquote
+from nightaudit.operators.groups import broadcast_if_few
 
 FILE_SUFFIX = ".csv"
 REQUIRED_COLUMNS = ("hotel_id", "room_type_id", "quantity")
@@ -51,7 +52,7 @@ def scan_lines(files: DataFrame, lines: DataFrame, separator: str = ",") -> Data
     """
     return (
         _filled_lines(lines)
-        .join(_layouts(files, lines, separator), "file_id")
+        .join(broadcast_if_few(_layouts(files, lines, separator), sized_by=files), "file_id")
         .withColumn("fields", split_fields("line_text", separator))
         .select(
             "file_id",

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import ratio, rounded_ratio, total
 from nightaudit.functions.temporal import wall_clock
 from nightaudit.operators import capacity, nights
-from nightaudit.operators.groups import first_per_key
-from nightaudit.operators.versions import live_versions
-from nightaudit.schemas import HOTEL_NIGHT, ROOM_TYPE
+from nightaudit.operators.groups import lookup_table
+from nightaudit.schemas import HOTEL_NIGHT, ROOM_TYPE, VERSION
 
 FIGURES = ["occupancy_percentage", "total_net_revenue", "adr"]
 
@@ -87,12 +86,14 @@ def daily_kpi_all_snapshots(
     A night comes once per inventory row of its room type. A room type that is listed twice thus
     looks like an overlap and removes its reservations. Use this only to reconcile old reports.
     """
-    listings = first_per_key(inventory, ROOM_TYPE, ["quantity"], keep=2)
-    stays = nights.stays_of(live_versions(headers), segments).join(
-        listings.select(*ROOM_TYPE, "quantity"), ROOM_TYPE, "left"
+    listings = lookup_table(inventory, ROOM_TYPE, F.count("*").alias("listings"))
+    stays = (
+        nights.live_stays(headers, segments)
+        .join(listings, ROOM_TYPE)
+        .withColumn("listings", F.max("listings").over(Window.partitionBy(*VERSION)))
+        .where("listings = 1")
     )
-    totals = nightly_totals(nights.drop_overlapping(stays).where("quantity is not null"))
-    return with_figures(totals, inventory).select(*HOTEL_NIGHT, *FIGURES)
+    return with_figures(nightly_totals(stays), inventory).select(*HOTEL_NIGHT, *FIGURES)
 
 
 def loaded_before(rows: DataFrame, moment: datetime) -> DataFrame:

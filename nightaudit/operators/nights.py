@@ -9,13 +9,11 @@ older version back, and a date filter before the overlap test would hide overlap
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.temporal import days_through, each_day, month_of
-from nightaudit.operators.groups import first_per_key
+from nightaudit.operators.groups import first_per_key, lookup_table
 from nightaudit.operators.versions import has_status, latest_versions, live_versions
 from nightaudit.schemas import RESERVATION, ROOM_TYPE, SEGMENT, SEGMENT_VALUES, VERSION
 
@@ -35,68 +33,63 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return first_per_key(segments, SEGMENT, [F.desc("ingested_at")])
 
 
-def _with_segment_copies(versions: DataFrame, segments: DataFrame) -> DataFrame:
-    columns = [*SEGMENT, *SEGMENT_VALUES, "ingested_at as segment_ingested_at"]
-    return segments.selectExpr(*columns).join(versions, VERSION)
-
-
-def stays_of(
-    versions: DataFrame, segments: DataFrame, key: Sequence[str] = RESERVATION
-) -> DataFrame:
-    """The segments of the given versions, copies collapsed, with their headers' columns.
-
-    ``key`` identifies a row of ``versions``. It should not include the hash: copies are then
-    collapsed in a later shuffle than the join, which lets Spark split a hot version in the join.
-    """
-    copies = _with_segment_copies(versions, segments)
-    return first_per_key(copies, [*key, "stay_date_hash"], [F.desc("segment_ingested_at")])
+def stays_of(versions: DataFrame, segments: DataFrame) -> DataFrame:
+    """The segments of the given versions, copies collapsed, with their headers' columns."""
+    return distinct_segments(segments).select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
 
 
 def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
     """The segments of every current version, each with the number of its stored ``copies``."""
-    values = F.struct(
-        "reservation_hash", "status", "arrival_date", "departure_date", *SEGMENT_VALUES
-    )
-    key = ["hotel_id", "reservation_id", "stay_date_hash"]
+    last_copy = F.max_by(F.struct(*SEGMENT_VALUES), "ingested_at")
     return (
-        _with_segment_copies(latest_versions(headers), segments)
-        .groupBy(*reversed(key))
-        .agg(F.max_by(values, "segment_ingested_at").alias("kept"), F.count("*").alias("copies"))
-        .select(*key, "kept.*", "copies")
+        segments.groupBy(*SEGMENT)
+        .agg(last_copy.alias("last_copy"), F.count("*").alias("copies"))
+        .join(latest_versions(headers), VERSION)
+        .select(
+            "hotel_id",
+            "reservation_id",
+            "stay_date_hash",
+            "reservation_hash",
+            "status",
+            "arrival_date",
+            "departure_date",
+            "last_copy.*",
+            "copies",
+        )
     )
 
 
-def drop_overlapping(stays: DataFrame, key: Sequence[str] = RESERVATION) -> DataFrame:
-    """Remove every reservation in which a night occurs twice, and segments without nights."""
+def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
+    """Like :func:`stays_of`, without versions in which a night occurs twice or reversed segments."""
+    forward = distinct_segments(segments).where("start_date <= end_date")
     # Two segments with the same first night already prove an overlap. Keeping no more than that
-    # changes no result, and bounds the window below by the calendar.
-    trimmed = first_per_key(
-        stays.where("start_date <= end_date"), [*key, "start_date"], ["end_date"], keep=2
-    )
-    reservation = Window.partitionBy(*key)
-    clashes = F.lag("end_date").over(reservation.orderBy("start_date")) >= F.col("start_date")
+    # changes no result, and lets the calendar bound what a version brings to the join and window.
+    trimmed = first_per_key(forward, [*VERSION, "start_date"], ["end_date"], keep=2)
+    version = Window.partitionBy(*VERSION)
+    clashes = F.lag("end_date").over(version.orderBy("start_date")) >= F.col("start_date")
     return (
-        trimmed.withColumn("_clashes", clashes)
-        .withColumn("_clashes", F.max("_clashes").over(reservation))
+        trimmed.select(*VERSION, *SEGMENT_VALUES)
+        .join(versions, VERSION)
+        .withColumn("_clashes", clashes)
+        .withColumn("_clashes", F.max("_clashes").over(version))
         .where("_clashes is not true")
         .drop("_clashes")
     )
 
 
-def in_active_inventory(stays: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The stays in a room type that the hotel's active inventory lists, even with no rooms."""
-    listed = inventory.where("is_active").select(*ROOM_TYPE).distinct()
-    return stays.join(listed, ROOM_TYPE)
+def listed_room_types(inventory: DataFrame) -> DataFrame:
+    """The room types that the active inventory lists, even with no rooms, marked ``is_listed``."""
+    return lookup_table(inventory.where("is_active"), ROOM_TYPE, F.lit(True).alias("is_listed"))
 
 
 def live_stays(headers: DataFrame, segments: DataFrame) -> DataFrame:
     """The stays of current versions that are neither cancelled nor overlapping."""
-    return drop_overlapping(stays_of(live_versions(headers), segments))
+    return sound_stays(live_versions(headers), segments)
 
 
 def counted_stays(headers: DataFrame, segments: DataFrame, inventory: DataFrame) -> DataFrame:
     """The stays that count as occupied rooms. No-shows and provisional bookings do count."""
-    return in_active_inventory(live_stays(headers, segments), inventory)
+    return live_stays(headers, segments).join(listed_room_types(inventory), ROOM_TYPE)
 
 
 def by_night(stays: DataFrame) -> DataFrame:
@@ -120,9 +113,8 @@ def reservation_nights(headers: DataFrame, segments: DataFrame, inventory: DataF
 
     Cancelled nights and nights in unlisted room types stay, and are flagged.
     """
-    listed = inventory.where("is_active").select(*ROOM_TYPE, "is_active").distinct()
-    stays = drop_overlapping(stays_of(latest_versions(headers), segments))
-    return stays.join(listed, ROOM_TYPE, "left").select(
+    stays = sound_stays(latest_versions(headers), segments)
+    return stays.join(listed_room_types(inventory), ROOM_TYPE, "left").select(
         "reservation_hash",
         "hotel_id",
         "reservation_id",
@@ -136,6 +128,6 @@ def reservation_nights(headers: DataFrame, segments: DataFrame, inventory: DataF
         "ingested_at",
         each_day("start_date", "end_date").alias("stay_night"),
         *SEGMENT_VALUES,
-        F.isnull("is_active").alias("is_inventory_mismatched"),
+        F.isnull("is_listed").alias("is_inventory_mismatched"),
         has_status("cancelled").alias("is_cancelled"),
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions import json_values
 from nightaudit.functions.fingerprints import canonical_json, fingerprint
 from nightaudit.functions.json_values import LIST
+from nightaudit.operators.groups import lookup_table
 from nightaudit.schemas import RECORD
 from nightaudit.sources.folders import materialize
 
@@ -16,20 +17,23 @@ RECORDS_KEY = "data"
 SEGMENTS_KEY = "stay_dates"
 
 
+def is_json() -> Column:
+    return F.endswith("file_name", F.lit(FILE_SUFFIX))
+
+
 def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     """Like :func:`scan_records`, but a file without records keeps a row with null ``record_pos``.
 
     ``file_status`` is 'ignored', 'unreadable' or 'readable'. One pass thus accounts for all files.
     """
     json_values.allow_repeated_keys(files.sparkSession)
-    is_json = F.endswith("file_name", F.lit(FILE_SUFFIX))
-    text = F.when(is_json, F.col("file_text"))
+    text = F.when(is_json(), F.col("file_text"))
     lists = {"record": json_values.read_json(text, RECORDS_KEY, LIST)}
     if with_text:
         # A variant prints 2.0 as 2, which would change the record's hash. This reader does not.
         lists["record_json"] = F.from_json(text, f"{RECORDS_KEY} array<string>")[RECORDS_KEY]
     file_status = (
-        F.when(~is_json, "ignored").when(F.isnull("record"), "unreadable").otherwise("readable")
+        F.when(~is_json(), "ignored").when(F.isnull("record"), "unreadable").otherwise("readable")
     )
     records = (
         files.withColumns(lists)
@@ -92,7 +96,7 @@ def fingerprint_records(records: DataFrame) -> DataFrame:
     hashed = materialize(
         records.select(*RECORD, fingerprint(canonical_json("record_json")).alias("fingerprint"))
     )
-    copies = hashed.groupBy("fingerprint").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = lookup_table(hashed, ["fingerprint"], F.count("*").alias("copies")).where("copies > 1")
     return hashed.join(copies, "fingerprint", "left").selectExpr(
         *RECORD, "fingerprint", "coalesce(copies, 1) as copies"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import ratio, total
 from nightaudit.functions.temporal import each_day, month_of
+from nightaudit.operators.groups import lookup_table
 from nightaudit.operators.kpi import average_daily_rate
 from nightaudit.operators.nights import by_month, by_night, night_count, over_all_nights
 from nightaudit.operators.versions import channel
@@ -173,7 +174,9 @@ def top_nights(totals: DataFrame, count: int = 10) -> DataFrame:
 
 def portfolio_rate_index(totals: DataFrame) -> DataFrame:
     """Each hotel's mean rate per night against that of all other hotels, where 100 is parity."""
-    market = totals.groupBy("night_of_stay").agg(
+    market = lookup_table(
+        totals,
+        ["night_of_stay"],
         (F.count("*") - 1).alias("other_hotels"),
         F.sum("occupied_rooms").alias("market_rooms"),
         total("total_net_revenue").alias("market_revenue"),

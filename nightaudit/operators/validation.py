@@ -173,7 +173,7 @@ def prepare(files: DataFrame) -> DataFrame:
     :func:`header_rows`, :func:`segment_rows` and :func:`reject_rows` take it apart. Files without
     records keep a placeholder row, as in :func:`nightaudit.operators.records.scan_files`.
     """
-    records = scan_files(files, with_text=True).withColumn(
+    records = validate(scan_files(files, with_text=True)).withColumn(
         "canonical", canonical_parts("record_json", SEGMENTS_KEY, _CHANNEL_FIELDS)
     )
     # A version is identified by what was accepted of it, so bad segments don't enter its hash.
@@ -190,7 +190,7 @@ def prepare(files: DataFrame) -> DataFrame:
         .withField("stay_date_hash", fingerprint(_segment_json(segment))),
     )
     goes_on = F.expr("outcome != 'rejected'")
-    return validate(records).select(
+    return records.select(
         *_ORIGIN,
         "file_status",
         "outcome",

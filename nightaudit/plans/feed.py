@@ -1,4 +1,7 @@
-"""What is in the delivered files, and what validation makes of it. Nothing is loaded."""
+"""What is in the delivered files, and what validation makes of it. Nothing is loaded.
+
+Here ``data_dir`` may also be a plain folder of CSV or JSON files, to check them before delivery.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,13 @@ from nightaudit.functions.json_values import string_member
 from nightaudit.operators import inventory_files, records, validation
 from nightaudit.operators.field_checks import Checklist, convert_temporal_columns
 from nightaudit.schemas import HEADERS, RECORD, SEGMENTS, TIMESTAMP
-from nightaudit.sources.store import Store
+from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
 
 _SEGMENT = [*RECORD, "segment_pos"]
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Store(spark, data_dir).reservation_files.read()
+    return open_deliveries(spark, data_dir, RESERVATIONS).reservation_files
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,18 +36,27 @@ def _check_segments(spark: SparkSession, data_dir: str, kind: type[checks.Check]
     return Checklist(*rules).report(segments, "segment", _SEGMENT)
 
 
-def inventory_csv_scan(spark: SparkSession, data_dir: str, separator: str = ",") -> DataFrame:
+def _inventory(
+    spark: SparkSession, data_dir: str, column_separator: str, row_separator: str
+) -> tuple[DataFrame, DataFrame]:
+    found = open_deliveries(spark, data_dir, INVENTORY, row_separator=row_separator)
+    files = found.inventory_files
+    return files, inventory_files.scan_lines(files, found.inventory_lines, column_separator)
+
+
+def inventory_csv_scan(
+    spark: SparkSession, data_dir: str, column_separator: str = ",", row_separator: str = "\n"
+) -> DataFrame:
     """The data lines of the inventory files, as text columns found by header name."""
-    files = Store(spark, data_dir).deliveries()
-    scanned = inventory_files.scan_lines(files.inventory_files, files.inventory_lines, separator)
+    _, scanned = _inventory(spark, data_dir, column_separator, row_separator)
     return inventory_files.data_lines(scanned)
 
 
-def inventory_file_verdict(spark: SparkSession, data_dir: str, separator: str = ",") -> DataFrame:
+def inventory_file_verdict(
+    spark: SparkSession, data_dir: str, column_separator: str = ",", row_separator: str = "\n"
+) -> DataFrame:
     """Whether each inventory file may load, and if not, why."""
-    store = Store(spark, data_dir)
-    files = store.inventory_files.read()
-    scanned = inventory_files.scan_lines(files, store.inventory_lines.read(), separator)
+    files, scanned = _inventory(spark, data_dir, column_separator, row_separator)
     return inventory_files.judge_files(files, scanned).drop("file_name", "polled_at")
 
 

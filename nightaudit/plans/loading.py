@@ -1,4 +1,7 @@
-"""What loading an extract's delivered files gives. The loads run in a scratch store."""
+"""Dry runs: what loading delivered files gives. The loads write to a scratch store.
+
+The files are those archived in the data folder, or else those that lie in ``files_dir``.
+"""
 
 from __future__ import annotations
 
@@ -6,30 +9,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.jobs import current_table, kpi_table, load, maintenance, tallies, views
 from nightaudit.jobs.ingest import load_deliveries
-from nightaudit.operators import rejects, validation
+from nightaudit.operators import kpi, rejects, validation
 from nightaudit.schemas import HEADERS, RECORD, REJECTS
-from nightaudit.sources.store import Deliveries, Store
+from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
+from nightaudit.sources.folders import materialize
+from nightaudit.sources.store import Store
 
+_FIRST_BATCH = 1
 
-def _reservation_files(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries(reservation_files=Store(spark, data_dir).reservation_files.read())
 
+def _prepared(spark: SparkSession, path: str) -> DataFrame:
+    return validation.prepare(open_deliveries(spark, path, RESERVATIONS).reservation_files)
+
+
+def inventory_snapshot_load(
+    spark: SparkSession,
+    data_dir: str,
+    files_dir: str | None = None,
+    column_separator: str = ",",
+    row_separator: str = "\n",
+) -> DataFrame:
+    """The inventory table after each valid CSV file has retired all rows before it."""
+    store = Store.in_scratch(spark, history=data_dir)
+    files = open_deliveries(spark, files_dir or data_dir, INVENTORY, row_separator=row_separator)
+    load_deliveries(store, files, column_separator)
+    return store.inventory.read().drop("file_id")
+
+
+def reservation_header_load(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
+    """The rows that the reservation files add to the header table: versions not stored yet."""
+    store = Store.in_scratch(spark, history=data_dir)
+    load.append_headers(store, materialize(_prepared(spark, files_dir or data_dir)), _FIRST_BATCH)
+    return store.headers.read_batches(_FIRST_BATCH)
 
-def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a store from nothing, backfill it from all files, and count its rows per hotel."""
-    store = Store.in_scratch(spark)
-    load_deliveries(store, Store(spark, data_dir).deliveries())
-    views.publish_views(store)
-    return tallies.rows_per_hotel(store)
+
+def stay_segment_load(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
+    """The rows that the reservation files add to the segment table."""
+    store = Store.in_scratch(spark, history=data_dir)
+    load.append_segments(store, materialize(_prepared(spark, files_dir or data_dir)), _FIRST_BATCH)
+    return store.segments.read_batches(_FIRST_BATCH)
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_quarantine(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """The rows that the reservation files add to the reject table, with payload and errors."""
     store = Store.in_scratch(spark, history=data_dir)
-    batch = store.last_load() + 1
-    files = _reservation_files(spark, data_dir).reservation_files
-    load.append_rejects(store, validation.prepare(files), batch)
-    return rejects.describe_rejects(store.rejects.read_batches(batch)).select(
+    load.append_rejects(store, _prepared(spark, files_dir or data_dir), _FIRST_BATCH)
+    return rejects.describe_rejects(store.rejects.read_batches(_FIRST_BATCH)).select(
         *RECORD,
         "outcome",
         *REJECTS.names(without=RECORD),
@@ -39,20 +70,39 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_reservations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a store from nothing, backfill it from all files, and count its rows per hotel."""
+    store = Store.in_scratch(spark)
+    load_deliveries(store, open_deliveries(spark, data_dir, INVENTORY, RESERVATIONS))
+    views.publish_views(store)
+    return tallies.rows_per_hotel(store)
+
+
+def files_to_kpi(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The daily figures of the written tables, after all CSV and JSON files are loaded."""
+    store = Store.in_scratch(spark, history=data_dir)
+    load_deliveries(store, open_deliveries(spark, files_dir or data_dir, INVENTORY, RESERVATIONS))
+    return kpi.daily_kpi(*store.bookings())
+
+
+def current_reservations_upsert(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """The table of current reservations after the files are merged in, with each row's fate."""
     store = Store.in_scratch(spark, history=data_dir)
     current_table.refresh(store)
-    load_deliveries(store, _reservation_files(spark, data_dir))
+    load_deliveries(store, open_deliveries(spark, files_dir or data_dir, RESERVATIONS))
     values = HEADERS.names(without=[*RECORD, "source_filename", "reservation_hash"])
     return current_table.refresh(store).select(*values, "merge_action")
 
 
-def kpi_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_incremental_refresh(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None
+) -> DataFrame:
     """The nights whose figures the reservation files restate, with their old and new values."""
     store = Store.in_scratch(spark, history=data_dir)
     kpi_table.refresh(store)
-    load_deliveries(store, _reservation_files(spark, data_dir))
+    load_deliveries(store, open_deliveries(spark, files_dir or data_dir, RESERVATIONS))
     return kpi_table.refresh(store)
 
 

@@ -6,25 +6,22 @@ modification time, so a sender may use a name again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightaudit import schemas
 from nightaudit.functions.temporal import wall_clock
 from nightaudit.operators.groups import OrderedGroups, position
-from nightaudit.schemas import (
-    DELIVERY_MANIFEST,
-    INVENTORY_FILES,
-    INVENTORY_LINES,
-    RESERVATION_FILES,
-)
+from nightaudit.operators.inventory_files import is_csv
+from nightaudit.operators.records import is_json
 from nightaudit.settings import IngestSettings, SettingsError
 from nightaudit.sources.documents import LISTING, list_folder, read_document
 from nightaudit.sources.folders import Folder, materialize
-from nightaudit.sources.store import Deliveries
+from nightaudit.sources.store import Deliveries, Store
 
 INVENTORY = "inventory"
 RESERVATIONS = "reservations"
@@ -40,18 +37,27 @@ _PLAIN_LOCAL_FILES = {
 
 
 class DropFolders:
-    """The inventory folder and the reservations folder of some settings. Both must exist."""
-
-    def __init__(self, spark: SparkSession, settings: IngestSettings) -> None:
-        self._spark = spark
-        self.settings = settings
-        paths = {INVENTORY: settings.inventory_folder, RESERVATIONS: settings.reservations_folder}
+    """An existing folder for each of some file kinds. The options are as in the settings."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Mapping[str, str],
+        row_separator: str = "\n",
+        manifest: str | None = None,
+    ) -> None:
+        self._spark, self._row_separator, self._manifest = spark, row_separator, manifest
         folders = {kind: Folder(spark, path) for kind, path in paths.items()}
         for kind, folder in folders.items():
             if not folder.exists():
                 raise SettingsError(f"the {kind} folder {folder.path} does not exist")
         self.uris = {kind: folder.uri() for kind, folder in folders.items()}
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, settings: IngestSettings) -> DropFolders:
+        paths = {INVENTORY: settings.inventory_folder, RESERVATIONS: settings.reservations_folder}
+        return cls(spark, paths, settings.row_separator, settings.manifest)
+
     def listing(self) -> DataFrame:
         """The ``file_kind``, name, size and modification time of every file, empty ones too."""
         folders = list(self.uris.items())
@@ -65,33 +71,36 @@ class DropFolders:
         one_task_each = self._spark.range(len(folders), numPartitions=len(folders))
         return one_task_each.mapInArrow(list_folders, LISTING)
 
-    def receipts(self, arrivals: DataFrame, polled_at: datetime, taken: DataFrame) -> DataFrame:
-        """Give listed files their ``file_id``, ``file_name`` and ``polled_at``.
+    def receipts(self, listing: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+        """Give the listed files that are not ``taken`` a ``file_id``, ``file_name``, ``polled_at``.
 
-        Files in the manifest keep what it says. The others get ids in name order, above all in the
-        manifest and in ``taken``. The ids are only settled once the result is written.
+        Files in the manifest keep what it says. The others are polled now, and get ids in name
+        order above all ids in use. The ids are only settled once the result is written.
         """
-        manifest = DELIVERY_MANIFEST.empty(self._spark)
-        if self.settings.manifest:
-            manifest = self._spark.read.schema(manifest.schema).parquet(self.settings.manifest)
-        used_ids = taken.select("file_id").union(manifest.select("file_id"))
+        manifest = schemas.DELIVERY_MANIFEST.empty(self._spark)
+        if self._manifest:
+            manifest = self._spark.read.schema(manifest.schema).parquet(self._manifest)
+        used_ids = manifest.select("file_id")
+        if taken is not None:
+            listing = listing.join(taken, DELIVERY, "left_anti")
+            used_ids = used_ids.union(taken.select("file_id"))
         next_id = used_ids.agg(F.expr("coalesce(max(file_id), 0) + 1")).scalar()
         return (
-            arrivals.orderBy("file_kind", "entry_name")
+            listing.orderBy("file_kind", "entry_name")
             .withColumn("place", F.monotonically_increasing_id())
             .join(manifest, ["file_kind", "entry_name"], "left")
             .select(
                 *DELIVERY,
                 F.coalesce("file_id", next_id + F.col("place")).alias("file_id"),
                 F.coalesce("file_name", "entry_name").alias("file_name"),
-                F.coalesce("polled_at", wall_clock(polled_at)).alias("polled_at"),
+                F.coalesce("polled_at", wall_clock(datetime.now(UTC))).alias("polled_at"),
             )
         )
 
     def read(self, receipts: DataFrame) -> Deliveries:
-        """The contents of the files that have these written :meth:`receipts`."""
+        """The files that have these written :meth:`receipts`. Those of other types stay unread."""
         per_kind = receipts.groupBy("file_kind").agg(
-            F.sum("size_bytes").alias("size_bytes"), F.min("modified_ns").alias("oldest_ns")
+            F.sum("size_bytes").alias("size"), F.min("modified_ns").alias("oldest_ns")
         )
         arrived = {row.file_kind: row for row in per_kind.take(len(self.uris))}
         contents = {}
@@ -101,33 +110,19 @@ class DropFolders:
             contents["inventory_lines"] = self._read_lines(files, arrived[INVENTORY].oldest_ns)
         if RESERVATIONS in arrived:
             files = receipts.where(F.col("file_kind") == RESERVATIONS)
-            contents["reservation_files"] = self._read_whole(files, arrived[RESERVATIONS].size_bytes)
+            contents["reservation_files"] = self._read_whole(files, arrived[RESERVATIONS].size)
         return Deliveries(**contents)
 
-    def read_all(self) -> Deliveries:
-        """Everything that lies in the folders now, to look at without a store."""
-        no_reservations, no_inventory, no_lines = (
-            schema.empty(self._spark)
-            for schema in (RESERVATION_FILES, INVENTORY_FILES, INVENTORY_LINES)
-        )
-        receipts = self.receipts(self.listing(), datetime.now(UTC), taken=no_inventory)
-        found = self.read(materialize(receipts))
-        return Deliveries(
-            found.inventory_files or no_inventory,
-            found.inventory_lines or no_lines,
-            found.reservation_files or no_reservations,
-        )
-
     def _read_whole(self, files: DataFrame, size_bytes: int) -> DataFrame:
         tasks = max(self._spark.sparkContext.defaultParallelism, size_bytes // _BYTES_PER_TASK)
-        file_text = read_document(self.uris[RESERVATIONS], "entry_name")
+        file_text = read_document(self.uris[RESERVATIONS], F.when(is_json(), F.col("entry_name")))
         return files.repartition(tasks, "file_id").withColumn("file_text", file_text)
 
     def _read_lines(self, files: DataFrame, oldest_ns: int) -> DataFrame:
         """Numbered lines. Large files are split, and files older than the new ones stay closed."""
         lines = (
             self._spark.read.options(**_PLAIN_LOCAL_FILES)
-            .text(self.uris[INVENTORY], lineSep=self.settings.row_separator)
+            .text(self.uris[INVENTORY], lineSep=self._row_separator)
             .where(f"_metadata.file_modification_time >= timestamp_seconds({oldest_ns // 10**9})")
             .selectExpr(
                 "url_decode(replace(_metadata.file_name, '+', '%2B')) as entry_name",
@@ -135,8 +130,29 @@ class DropFolders:
                 "monotonically_increasing_id() as place_in_split",
                 "make_valid_utf8(value) as line_text",
             )
+            .join(files.where(is_csv()).select("entry_name", "file_id"), "entry_name")
         )
-        numbered = OrderedGroups(["entry_name"], sized_by=lines).annotate(
+        numbered = OrderedGroups(["file_id"], sized_by=lines).annotate(
             lines, ["split_start", "place_in_split"], line_no=position()
         )
-        return numbered.join(files, "entry_name").select("file_id", "line_no", "line_text")
+        return numbered.select("file_id", "line_no", "line_text")
+
+
+def open_deliveries(
+    spark: SparkSession, path: str, *kinds: str, row_separator: str = "\n"
+) -> Deliveries:
+    """The delivered files of some kinds: a data folder's archive, or a plain folder's own files."""
+    store, contents = Store(spark, path), {}
+    tables = {
+        INVENTORY: [store.inventory_files, store.inventory_lines],
+        RESERVATIONS: [store.reservation_files],
+    }
+    wanted = [table for kind in kinds for table in tables[kind]]
+    if store.exists():
+        return Deliveries(**{table.schema.name: table.read() for table in wanted})
+    folders = DropFolders(spark, dict.fromkeys(kinds, path), row_separator)
+    found = folders.read(materialize(folders.receipts(folders.listing())))
+    for table in wanted:
+        rows = getattr(found, table.schema.name)
+        contents[table.schema.name] = table.schema.empty(spark) if rows is None else rows
+    return Deliveries(**contents)

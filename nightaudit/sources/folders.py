@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """A folder on any file system that the session can read and write."""
@@ -108,7 +110,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Provide a :func:`materialize` whose files are removed when the block ends."""
     folder = _ScratchFolder(spark, "staging")
     try:

@@ -42,17 +42,15 @@ class Store:
         self._history = Store(spark, description["history"]) if "history" in description else None
         self._history_through = description.get("history_through")
 
-        self.inventory = SnapshotTable(
-            spark, self.folder, schemas.INVENTORY, self._base(schemas.INVENTORY)
-        )
-        self.headers = self._input(schemas.HEADERS)
-        self.segments = self._input(schemas.SEGMENTS)
-        self.rejects = self._input(schemas.REJECTS)
+        self.ledger = self.table(schemas.FILE_LEDGER)
+        self.inventory = self._core_table(schemas.INVENTORY, SnapshotTable)
+        self.headers = self._core_table(schemas.HEADERS)
+        self.segments = self._core_table(schemas.SEGMENTS)
+        self.rejects = self._core_table(schemas.REJECTS)
         self.inventory_files = self._input(schemas.INVENTORY_FILES)
         self.inventory_lines = self._input(schemas.INVENTORY_LINES)
         self.reservation_files = self._input(schemas.RESERVATION_FILES)
         self.report_requests = self._input(schemas.REPORT_REQUESTS)
-        self.ledger = self.table(schemas.FILE_LEDGER)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, history: str | None = None) -> Store:
@@ -80,6 +78,10 @@ class Store:
         """A new store in scratch space: a place to try loads without changing ``history``."""
         return cls.create(spark, scratch_folder(spark, "store"), history)
 
+    def exists(self) -> bool:
+        """Whether the folder is a store or an extract at all."""
+        return not self._is_extract or bool(self.folder.glob("*.parquet"))
+
     def table(self, schema: TableSchema) -> Table:
         """A further append-only table in this store."""
         return Table(self.spark, self.folder, schema)
@@ -95,8 +97,17 @@ class Store:
         """The batch number of the last finished load; 0 before the first."""
         return self.ledger.last_batch() or 0
 
+    def begin_batch(self) -> int:
+        """The number of the next load. Whatever a broken-off load left under it is voided."""
+        batch = self.last_load() + 1
+        for table in self.core_tables():
+            if table.last_batch() == batch:
+                table.append(table.schema.empty(self.spark), batch)
+        return batch
+
     def bookings(self, through: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Headers, segments and inventory: what every occupancy and revenue figure is made of."""
+        through = self.last_load() if through is None else through
         return self.headers.read(through), self.segments.read(through), self.inventory.read(through)
 
     def deliveries(self) -> Deliveries:
@@ -109,6 +120,9 @@ class Store:
         """Where a stream that writes to this store saves its progress."""
         return f"{self.folder.path}/checkpoints/{stream_name}"
 
+    def _core_table(self, schema: TableSchema, kind: type[Table] = Table) -> Table:
+        return kind(self.spark, self.folder, schema, self._base(schema), self.ledger)
+
     def _input(self, schema: TableSchema) -> Table:
         return Table(self.spark, self.folder, schema, self._base(schema))
 

@@ -18,6 +18,7 @@ from nightaudit.schemas import TableSchema
 from nightaudit.sources.folders import Folder
 
 _MARKER = "_COMMITTED"
+_EMPTY = "_EMPTY"
 _ADDED = "added"
 _WHOLE = "whole"
 
@@ -63,16 +64,26 @@ class Base(NamedTuple):
 
 
 class Table:
-    """An append-only table in ``<parent>/<name>``."""
+    """An append-only table in ``<parent>/<name>``.
+
+    With a ``ledger``, a batch stays out of :meth:`read` until that table has reached it too. Tables
+    that share a ledger thus change together.
+    """
 
     def __init__(
-        self, spark: SparkSession, parent: Folder, schema: TableSchema, base: Base | None = None
+        self,
+        spark: SparkSession,
+        parent: Folder,
+        schema: TableSchema,
+        base: Base | None = None,
+        ledger: Table | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.path = f"{parent.path}/{schema.name}"
         self._parent = parent
         self._base = base
+        self._ledger = ledger
 
     def create(self, rows: DataFrame | None = None, batch: int = 0) -> None:
         """Write the table's first contents, by default no rows, unless it exists."""
@@ -80,9 +91,9 @@ class Table:
             rows = self.schema.empty(self.spark) if rows is None else self.schema.conform(rows)
             self._commit(self._write(rows, batch, _WHOLE))
 
-    def last_batch(self, through: int | None = None) -> int | None:
-        """The greatest batch number written, up to ``through``; None if there is none."""
-        return max((write.batch for write in self._committed(through)), default=None)
+    def last_batch(self) -> int | None:
+        """The greatest batch number written, or None."""
+        return max((write.batch for write in self._committed()), default=None)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
@@ -107,12 +118,14 @@ class Table:
 
         The rows may derive from the table itself. Without any rows, the table stays as it was.
         """
-        batch = (self.last_batch() or 0) if through is None else through
-        self._commit_unless_empty(self._write(self.schema.conform(rows), batch, _WHOLE))
+        batch = ((self._ledger or self).last_batch() or 0) if through is None else through
+        write = self._write(self.schema.conform(rows), batch, _WHOLE)
+        if not self._rows_of([write]).isEmpty():
+            self._commit(write)
 
     def unused_folders(self) -> list[str]:
         """Folders that failed or were replaced, for a retention job to remove."""
-        whole, added = self._parts(None)
+        whole, added = self._parts(self.last_batch())
         used = {self._folder(write) for write in whole + added}
         names = self._parent.glob(f"{self.schema.name}/*-*-*")
         return sorted({f"{self._parent.path}/{name}" for name in names} - used)
@@ -129,6 +142,8 @@ class Table:
 
     def _parts(self, through: int | None) -> tuple[list[_Write], list[_Write]]:
         """The latest write of the whole contents, if there is one, and the appends since."""
+        if through is None and self._ledger:
+            through = self._ledger.last_batch() or 0
         whole, added = [], []
         for write in self._committed(through):
             if write.kind == _WHOLE:
@@ -156,31 +171,34 @@ class Table:
         rows.write.parquet(self._folder(write))
         return write
 
-    def _commit(self, write: _Write) -> None:
-        self._parent.write_note(f"{self.schema.name}/{write}/{_MARKER}")
+    def _note(self, write: _Write, name: str) -> str:
+        return f"{self.schema.name}/{write}/{name}"
 
-    def _commit_unless_empty(self, write: _Write) -> None:
-        if not self._rows_of([write]).isEmpty():
-            self._commit(write)
+    def _commit(self, write: _Write) -> None:
+        self._parent.write_note(self._note(write, _MARKER))
 
 
 class SnapshotTable(Table):
-    """A table in which each appended batch retires all rows before it.
+    """A table in which each appended batch that has rows retires all rows before it.
 
     ``is_active`` is cleared on read, so retiring and appending are a single write, and a query
     for active rows never opens the history.
     """
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        self._commit_unless_empty(self._write(self.schema.conform(rows), batch, _ADDED))
-
     def read(self, through: int | None = None) -> DataFrame:
         whole, added = self._parts(through)
+        while added and self._parent.exists(self._note(added[-1], _EMPTY)):
+            added.pop()
         earlier = self._contents(whole, added[:-1])
         if not added:
             return earlier
         return earlier.withColumn("is_active", F.lit(False)).union(self._rows_of(added[-1:]))
 
+    def _commit(self, write: _Write) -> None:
+        if write.kind == _ADDED and self._rows_of([write]).isEmpty():
+            self._parent.write_note(self._note(write, _EMPTY))
+        super()._commit(write)
+
 
 class KeyedTable(Table):
     """A table with one row per ``schema.key`` that takes inserts, updates and deletes.

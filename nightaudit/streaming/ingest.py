@@ -21,11 +21,11 @@ def start_ingestion(
     A bad file is recorded in the ledger, and polling goes on. The query may be stopped at any
     moment: a restart finishes the interrupted load first.
     """
-    folders = DropFolders(spark, settings)
+    folders = DropFolders.from_settings(spark, settings)
     store = Store.create(spark, settings.store_folder, settings.history_folder)
     return batches.start(
         arrivals.watch(spark, folders.uris),
-        lambda listing, _: poll(store, folders, listing),
+        lambda listing, _: poll(store, folders, listing, settings.column_separator),
         store,
         "ingestion",
         interval_minutes,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightaudit.operators import activity
-from nightaudit.operators.groups import first_per_key, near_keys
+from nightaudit.operators.groups import first_per_key, key_filter
 from nightaudit.operators.versions import winning_version
 from nightaudit.schemas import HEADERS, RESERVATION, TIMESTAMP, TableSchema
 from nightaudit.sources.folders import staging
@@ -102,7 +102,7 @@ def start_booking_pickup(
     def add_to_counts(events: DataFrame, batch: int) -> None:
         with staging(store.spark) as stage:
             gains = stage(activity.booking_pickup(events))
-            both = near_keys(table.read(batch - 1), gains, key).unionByName(gains)
+            both = table.read(batch - 1).transform(key_filter(gains, key)).unionByName(gains)
             sums = (F.sum(name).alias(name) for name in BOOKING_PICKUP.names(without=key))
             table.merge(both.groupBy(*key).agg(*sums), batch)
 
@@ -127,10 +127,9 @@ def start_edit_bursts(
 
     def revise(new_edits: DataFrame, batch: int) -> None:
         edits.append(new_edits, batch)
-        touched = edits.read_batches(batch)
-        old = near_keys(bursts.read(batch - 1), touched, RESERVATION)
-        history = near_keys(edits.read(batch), touched, RESERVATION)
-        found = activity.edit_bursts(history, gap, min_versions)
+        touched = key_filter(edits.read_batches(batch), RESERVATION)
+        old = touched(bursts.read(batch - 1))
+        found = activity.edit_bursts(touched(edits.read(batch)), gap, min_versions)
         both = found.withColumn("is_deleted", F.lit(False)).unionByName(
             old.withColumn("is_deleted", F.lit(True))
         )

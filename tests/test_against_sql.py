@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from nightaudit.operators.groups import MAX_WINDOW_ROWS_SETTING
+from nightaudit.operators.groups import MAX_WINDOW_ROWS
 from nightaudit.plans import catalog, figures, sql
 from tests.support import extracts
 from tests.support.compare import assert_same_rows
@@ -34,7 +34,7 @@ def test_query_gives_the_rows_of_its_statement(spark, tables, extract, name):
     ],
 )
 def test_splitting_large_groups_changes_no_result(spark, configure, tables, extract, name):
-    configure(MAX_WINDOW_ROWS_SETTING, 3)
+    configure(MAX_WINDOW_ROWS, 3)
     assert_same_rows(QUERIES[name](spark, extract), extracts.run_sql(name, tables))
 
 

@@ -13,10 +13,10 @@ import pytest
 from nightaudit import IngestSettings, Store
 from nightaudit.jobs import tallies
 from nightaudit.jobs.ingest import run_once
-from nightaudit.plans import figures
+from nightaudit.plans import feed, figures
 from nightaudit.schemas import DELIVERY_MANIFEST
 from nightaudit.settings import SettingsError
-from nightaudit.sources.drop_folders import DropFolders
+from nightaudit.sources.drop_folders import INVENTORY, open_deliveries
 from nightaudit.sources.tables import Table
 from nightaudit.streaming.ingest import start_ingestion
 from tests.support.compare import tuples_of
@@ -91,7 +91,7 @@ def test_files_become_figures_and_every_file_is_accounted_for(spark, settings):
 
 def test_a_load_that_breaks_off_at_any_write_is_finished_later(spark, settings, monkeypatch):
     drop(settings, "rooms.csv", ROOMS)
-    feed = drop(settings, "feed.json", WORKED_EXAMPLE)
+    file = drop(settings, "feed.json", WORKED_EXAMPLE)
     commit = Table._commit
 
     for failing in ("reservation_imports", "file_ledger"):
@@ -105,10 +105,10 @@ def test_a_load_that_breaks_off_at_any_write_is_finished_later(spark, settings,
             outage.setattr(Table, "_commit", commit_unless_failing)
             run_once(spark, settings)
         store = Store(spark, settings.store_folder)
-        assert store.ledger.read().isEmpty()
-        assert store.headers.read().isEmpty() == (failing == "reservation_imports")
+        assert store.segments.last_batch() == 1
+        assert all(table.read().isEmpty() for table in (store.ledger, *store.core_tables()))
 
-    feed.unlink()
+    file.unlink()
     ledger = run_once(spark, settings)
     assert tuples_of(ledger, *COUNTS) == [(0, 9, 11, 2), (4, 0, 0, 0)]
     assert row_counts(spark, settings) == [4, 9, 11, 2]
@@ -174,10 +174,19 @@ def test_a_large_inventory_file_is_split_and_keeps_its_line_numbers(spark, setti
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.nightaudit.maxWindowRows", 100)
     drop(settings, "rooms.csv", "".join(f"line {number}\n" for number in range(1, 1001)))
-    lines = DropFolders(spark, settings).read_all().inventory_lines
+    lines = open_deliveries(spark, settings.inventory_folder, INVENTORY).inventory_lines
     assert tuples_of(lines, "line_no", "line_text") == [(n, f"line {n}") for n in range(1, 1001)]
 
 
+def test_files_in_a_plain_folder_can_be_checked_without_a_store(spark, tmp_path):
+    (tmp_path / "rooms.csv").write_text("quantity;hotel_id|2;7")
+    (tmp_path / "feed.json").write_text(WORKED_EXAMPLE)
+    errors = feed.header_rules(spark, str(tmp_path))
+    assert tuples_of(errors, "record_pos", "error_code") == [(9, "not_allowed")]
+    lines = feed.inventory_csv_scan(spark, str(tmp_path), column_separator=";", row_separator="|")
+    assert tuples_of(lines.drop("file_id")) == [(2, 2, "7", None, "2")]
+
+
 def test_empty_folders_leave_readable_empty_tables(spark, settings):
     assert run_once(spark, settings).isEmpty()
     assert row_counts(spark, settings) == [0, 0, 0, 0]

@@ -124,3 +124,13 @@ def test_streamed_feed_quality_counts_every_file_and_record(spark, tables, extra
         rate = counts["rejected_records"] / counts["records"] if counts["records"] else None
         counts["poll_day"], counts["reject_rate"] = day, rate
     assert_same_rows(streams.stream_feed_quality(spark, extract), days.values())
+
+
+def test_dry_runs_give_what_the_whole_load_gives(spark, extract, one_by_one):
+    for query, expected in [
+        (loading.inventory_snapshot_load, one_by_one.tables["inventory"]),
+        (loading.reservation_header_load, one_by_one.added["reservation_imports"]),
+        (loading.stay_segment_load, one_by_one.added["reservation_stay_dates"]),
+        (loading.files_to_kpi, one_by_one.figures()),
+    ]:
+        assert_same_rows(query(spark, extract), expected)

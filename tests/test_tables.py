@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from nightaudit import Store
 from nightaudit.jobs import maintenance
+from nightaudit.jobs.ingest import import_rows
 from nightaudit.schemas import HEADERS, INVENTORY, TableSchema
 from nightaudit.sources.folders import scratch_folder, staging
 from tests.support import extracts, samples
@@ -81,9 +82,9 @@ def test_merges_insert_update_and_delete_across_rewrites(store, pairs):
 
 
 def test_a_snapshot_retires_earlier_rows_unless_it_is_empty(spark, store):
-    for batch, names in enumerate([["A"], ["B", "C"], []], 1):
+    for names in (["A"], ["B", "C"], []):
         rows = [samples.rooms(room=name) for name in names]
-        store.inventory.append(samples.frame(spark, INVENTORY, rows), batch)
+        import_rows(store, inventory=samples.frame(spark, INVENTORY, rows).drop("file_id"))
     assert tuples_of(store.inventory.read(), "room_type_id", "is_active") == [
         ("A", False),
         ("B", True),
@@ -93,13 +94,21 @@ def test_a_snapshot_retires_earlier_rows_unless_it_is_empty(spark, store):
 
 
 def test_setting_up_again_and_compacting_keep_all_rows(spark, store, tmp_path):
-    store.headers.append(samples.frame(spark, HEADERS, [samples.header("B")]), 1)
+    import_rows(store, reservation_imports=samples.frame(spark, HEADERS, [samples.header("B")]))
     reopened = Store.create(spark, store.folder.path)
     maintenance.compact(reopened)
     assert tuples_of(reopened.headers.read(), "reservation_id") == [("A",), ("B",)]
     assert extracts.read(tmp_path / "earlier")["reservation_imports"] == [samples.header("A")]
 
 
+def test_what_a_broken_off_load_wrote_never_shows(spark, store):
+    leftover = samples.frame(spark, HEADERS, [samples.header("B")])
+    store.headers.append(leftover, store.begin_batch())
+    assert tuples_of(store.headers.read(), "reservation_id") == [("A",)]
+    import_rows(store)
+    assert tuples_of(store.headers.read(), "reservation_id") == [("A",)]
+
+
 def test_wrong_folders_are_errors_and_not_empty_tables(spark, store, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Store(spark, str(tmp_path / "typo")).headers.read()
