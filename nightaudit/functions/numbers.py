@@ -66,9 +66,16 @@ def rounded_ratio(numerator: Column, denominator: Column, decimals: int = 0) ->
     """
     unit = 10**decimals
     divisor = F.nullif(F.abs(denominator), F.lit(0))
-    steps = F.call_function("div", F.abs(numerator) * (2 * unit) + divisor, divisor * 2)
-    negative = (numerator < 0) != (denominator < 0)
-    return F.when(negative, -steps).otherwise(steps) / unit
+
+    def rounded(doubled: Column) -> Column:
+        half_step = F.when(doubled < 0, -divisor).otherwise(divisor)
+        return F.call_function("div", doubled + half_step, F.nullif(denominator, F.lit(0)) * 2)
+
+    # Dividing 64-bit integers is many times faster than dividing decimals, and the fraction that
+    # the cast cuts off cannot change the result.
+    doubled = numerator * (2 * unit)
+    fits = doubled.between(-(2**62), 2**62)
+    return F.when(fits, rounded(doubled.try_cast("bigint"))).otherwise(rounded(doubled)) / unit
 
 
 def two_decimals(number: Column) -> Column:

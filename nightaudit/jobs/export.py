@@ -54,8 +54,10 @@ def export_report(
     if checked.bad_argument:
         raise BadReportRequest(f"bad {checked.bad_argument}: {arguments[checked.bad_argument]!r}")
 
-    # This filter reaches the scans of both large tables.
-    figures = kpi.daily_kpi(*store.bookings()).where(F.col("hotel_id") == checked.hotel_id)
+    # Inventory stays whole, because the standard occupancy divides by the rows of all hotels.
+    headers, segments, inventory = store.bookings()
+    hotel = F.col("hotel_id") == checked.hotel_id
+    figures = kpi.daily_kpi(headers.where(hotel), segments.where(hotel), inventory)
     document = _render(request, figures, checked.export_type, report_time)
     folder = Folder(store.spark, export_folder)
     write_documents(document.withColumnRenamed("file_name", "entry_name"), folder.uri())

@@ -20,6 +20,12 @@ def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than a window should take. Runs a job over the key columns."""
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    return sizes.where(F.col("count") > _limit(rows, MAX_WINDOW_ROWS)).first() is not None
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: int = 1
 ) -> DataFrame:
@@ -164,8 +170,7 @@ class OrderedGroups:
     def __init__(self, keys: Sequence[str], sized_by: DataFrame) -> None:
         self._keys = list(keys)
         self._limit = _limit(sized_by, MAX_WINDOW_ROWS)
-        sizes = sized_by.groupBy(*keys).count()
-        self._all_fit = sizes.where(F.col("count") > self._limit).isEmpty()
+        self._all_fit = not has_large_group(sized_by, keys)
 
     def annotate(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add a column per measure, walking each group in ascending ``order``."""

@@ -5,6 +5,10 @@ are expanded into nights.
 
 The order matters. A filter on status or dates before the current version is chosen would bring an
 older version back, and a date filter before the overlap test would hide overlaps outside it.
+
+Usually the segments are shuffled once, by version, and that shuffle serves the join, the removal of
+copies and the overlap test. If a count shows a version too large for one task, the segments are
+condensed first. That costs further shuffles and gives the same rows.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.temporal import days_through, each_day, month_of
-from nightaudit.operators.groups import first_per_key, lookup_table
+from nightaudit.operators.groups import first_per_key, has_large_group, lookup_table
 from nightaudit.operators.versions import has_status, latest_versions, live_versions
 from nightaudit.schemas import RESERVATION, ROOM_TYPE, SEGMENT, SEGMENT_VALUES, VERSION
 
@@ -33,9 +37,27 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return first_per_key(segments, SEGMENT, [F.desc("ingested_at")])
 
 
+def _has_large_version(segments: DataFrame) -> bool:
+    # The ids are far cheaper to read than the hashes, and nearly always settle the question.
+    return has_large_group(segments, RESERVATION) and has_large_group(segments, VERSION)
+
+
+def _join_then_collapse(versions: DataFrame, segments: DataFrame) -> DataFrame:
+    copies = Window.partitionBy(*VERSION).orderBy("stay_date_hash", F.desc("_loaded_at"))
+    return (
+        segments.selectExpr(*SEGMENT, *SEGMENT_VALUES, "ingested_at as _loaded_at")
+        .join(versions, VERSION)
+        .withColumn("_hash_before", F.lag("stay_date_hash").over(copies))
+        .where("stay_date_hash is distinct from _hash_before")
+        .drop("_loaded_at", "_hash_before")
+    )
+
+
 def stays_of(versions: DataFrame, segments: DataFrame) -> DataFrame:
     """The segments of the given versions, copies collapsed, with their headers' columns."""
-    return distinct_segments(segments).select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
+    if _has_large_version(segments):
+        return distinct_segments(segments).select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
+    return _join_then_collapse(versions, segments)
 
 
 def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
@@ -61,16 +83,19 @@ def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
 
 def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
     """Like :func:`stays_of`, without versions in which a night occurs twice or reversed segments."""
-    forward = distinct_segments(segments).where("start_date <= end_date")
-    # Two segments with the same first night already prove an overlap. Keeping no more than that
-    # changes no result, and lets the calendar bound what a version brings to the join and window.
-    trimmed = first_per_key(forward, [*VERSION, "start_date"], ["end_date"], keep=2)
+    has_nights = F.expr("start_date <= end_date")
+    if _has_large_version(segments):
+        # Two segments with the same first night already prove an overlap. Keeping no more than
+        # that changes no result, and lets the calendar bound the rows of a version.
+        distinct = distinct_segments(segments).where(has_nights)
+        trimmed = first_per_key(distinct, [*VERSION, "start_date"], ["end_date"], keep=2)
+        stays = trimmed.select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
+    else:
+        stays = _join_then_collapse(versions, segments).where(has_nights)
     version = Window.partitionBy(*VERSION)
     clashes = F.lag("end_date").over(version.orderBy("start_date")) >= F.col("start_date")
     return (
-        trimmed.select(*VERSION, *SEGMENT_VALUES)
-        .join(versions, VERSION)
-        .withColumn("_clashes", clashes)
+        stays.withColumn("_clashes", clashes)
         .withColumn("_clashes", F.max("_clashes").over(version))
         .where("_clashes is not true")
         .drop("_clashes")

@@ -95,6 +95,7 @@ def test_unknown_directives_are_refused(spark):
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-(10**13), 10**13), st.integers(-9, 10**6)), min_size=50))
 @example([(230000, 4000), (-57500, 1000), (-1, 1000), (5, 0), (10**13 - 1, 2 * 10**13)])
+@example([(-(10**20) - 5 * 10**8, 10**9), (10**20 + 5 * 10**8 - 1, -(10**9))])
 def test_ratios_round_exactly_and_half_away_from_zero(spark, pairs):
     def exact(cents: int, divisor: int) -> str:
         if not divisor:

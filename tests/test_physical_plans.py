@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from nightaudit import Store
-from nightaudit.operators import groups, kpi
+from nightaudit.operators import groups, kpi, nights
 from nightaudit.plans import feed, figures, reporting
 from tests.support.compare import tuples_of
 
@@ -35,7 +35,15 @@ def test_a_hotel_filter_reaches_both_large_scans_which_read_few_columns(spark, e
     assert not re.search("source_name|room_type_name|fnb_|number_of_", plan)
 
 
-def test_versions_copies_and_first_nights_are_trimmed_before_their_shuffles(spark, extract, plan_of):
+def test_one_shuffle_of_the_segments_serves_all_rules(spark, configure, extract, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    headers, segments, _ = Store(spark, extract).bookings()
+    plan = plan_of(nights.live_stays(headers, segments))
+    assert len(re.findall(r"Exchange\nInput .*start_date", plan)) == 1
+
+
+def test_large_groups_are_trimmed_before_their_shuffles(spark, configure, extract, plan_of):
+    configure(groups.MAX_WINDOW_ROWS, 3)
     plan = plan_of(figures.reservation_nights(spark, extract))
     assert len(re.findall(r"row_number\(\), \d, Partial", plan)) == 3
 
