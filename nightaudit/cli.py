@@ -22,6 +22,7 @@ _MAINTENANCE = {
     "refresh-current": current_table.refresh,
     "version-history": maintenance.write_version_history,
     "daily-activity": maintenance.write_daily_activity,
+    "recover-rejects": ingest.recover_rejects,
     "remove-copies": maintenance.remove_segment_copies,
     "compact": maintenance.compact,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.groups import key_filter
-from nightaudit.operators.versions import latest_versions
+from nightaudit.operators.versions import PRECEDENCE, latest_versions
 from nightaudit.schemas import HEADERS, RESERVATION, TableSchema
 from nightaudit.sources.store import Store
 
@@ -30,7 +30,10 @@ def refresh(store: Store) -> DataFrame:
         table.create(latest_versions(store.headers.read(now)).withColumns(unmerged), now)
         return table.read()
     if before < now:
-        changes = _winners(store.headers.read_batches(before + 1, now), table.read())
+        headers = store.headers
+        compacted = headers.replaced_after(before)
+        new = headers.read(now) if compacted else headers.read_batches(before + 1, now)
+        changes = _winners(new, table.read())
         table.merge(changes.withColumn("merged_batch", F.lit(now)), now)
     just_merged = F.when(F.col("merged_batch") > before, F.col("merge_action"))
     return table.read().withColumn("merge_action", just_merged.otherwise("kept"))
@@ -38,11 +41,11 @@ def refresh(store: Store) -> DataFrame:
 
 def _winners(new_headers: DataFrame, current: DataFrame) -> DataFrame:
     held = current.transform(key_filter(new_headers, RESERVATION)).select(
-        *RESERVATION, F.struct("updated_at", "ingested_at").alias("held")
+        *RESERVATION, F.struct(*PRECEDENCE).alias("held")
     )
     return (
         latest_versions(new_headers)
         .join(held, RESERVATION, "left")
-        .where("held is null or struct(updated_at, ingested_at) >= held")
+        .where(F.isnull("held") | (F.struct(*PRECEDENCE) > F.col("held")))
         .withColumn("merge_action", F.expr("if(held is null, 'inserted', 'updated')"))
     )

@@ -6,18 +6,20 @@ that broke off can be finished even if the senders have replaced or removed thei
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.jobs.load import load_batch
 from nightaudit.operators.groups import without_known
+from nightaudit.operators.rejects import redeliveries
 from nightaudit.schemas import RECORD
 from nightaudit.session import run_together
 from nightaudit.settings import IngestSettings
-from nightaudit.sources.drop_folders import DELIVERY, INVENTORY, RESERVATIONS, DropFolders
+from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, DropFolders
 from nightaudit.sources.folders import staging
 from nightaudit.sources.store import Deliveries, Store
-from nightaudit.sources.tables import Table
 
 
 def run_once(spark: SparkSession, settings: IngestSettings) -> DataFrame:
@@ -60,10 +62,20 @@ def load_deliveries(store: Store, deliveries: Deliveries, column_separator: str
     return load_batch(store, waiting, column_separator)
 
 
+def recover_rejects(store: Store) -> int:
+    """Load the quarantined records whose headers were refused only for their ISO timestamps.
+
+    Returns the batch number. The quarantine keeps its rows.
+    """
+    with staging(store.spark) as stage:
+        files = stage(redeliveries(store.rejects.read(), datetime.now(UTC)))
+        return load_deliveries(store, Deliveries(reservation_files=files))
+
+
 def import_rows(store: Store, **rows_by_table: DataFrame) -> int:
     """Append finished rows to core tables, unchecked and as one batch, and return its number.
 
-    The keywords are table names. ``file_id`` and ``record_pos`` may be left out of the rows.
+    The keywords are table names. The rows get no ``file_id`` or ``record_pos``.
     """
     _require_no_archived_batch(store)
     tables = {table.schema.name: table for table in store.core_tables()}
@@ -71,16 +83,12 @@ def import_rows(store: Store, **rows_by_table: DataFrame) -> int:
         raise ValueError(f"not core tables: {', '.join(sorted(unknown))}")
     batch = store.begin_batch()
     for name, rows in rows_by_table.items():
-        no_origin = {column: F.lit(None) for column in RECORD if column not in rows.columns}
-        tables[name].append(rows.withColumns(no_origin), batch)
+        tables[name].append(rows.withColumns(dict.fromkeys(RECORD, F.lit(None))), batch)
     store.ledger.append(store.ledger.schema.empty(store.spark), batch)
     return batch
 
 
 def _archive_new_files(store: Store, folders: DropFolders, listing: DataFrame) -> None:
-    def archived(table: Table, file_kind: str) -> DataFrame:
-        return table.read().withColumn("file_kind", F.lit(file_kind)).select("file_id", *DELIVERY)
-
     def archive_inventory() -> None:
         if new.inventory_files is not None:
             # An inventory file counts as taken only once its lines are safe.
@@ -92,11 +100,8 @@ def _archive_new_files(store: Store, folders: DropFolders, listing: DataFrame) -
             store.reservation_files.append(new.reservation_files, batch)
 
     batch = store.last_load() + 1
-    taken = archived(store.inventory_files, INVENTORY).union(
-        archived(store.reservation_files, RESERVATIONS)
-    )
     with staging(store.spark) as stage:
-        new = folders.read(stage(folders.receipts(listing, taken)))
+        new = folders.read(stage(folders.receipts(listing, taken=store.ledger.read())))
         run_together(store.spark, archive_inventory, archive_reservations)
 
 
@@ -104,7 +109,7 @@ def _archived_batch(store: Store) -> Deliveries | None:
     """The files that are archived but not loaded yet, if there are any."""
     batch = store.last_load() + 1
     inventory_files, inventory_lines, reservation_files = (
-        table.read_batches(batch) if table.last_batch() == batch else None
+        table.read_batches(batch) if table.has_batch(batch) else None
         for table in (store.inventory_files, store.inventory_lines, store.reservation_files)
     )
     if inventory_files is None and reservation_files is None:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.functions.numbers import total
 from nightaudit.operators import kpi, nights
-from nightaudit.operators.groups import key_filter
+from nightaudit.operators.groups import Filter, key_filter
 from nightaudit.schemas import HOTEL_NIGHT, RESERVATION, TOTAL, TableSchema
 from nightaudit.sources.folders import staging
 from nightaudit.sources.store import Store
@@ -53,17 +52,21 @@ def refresh(store: Store) -> DataFrame:
     before, now = figures.last_batch(), store.last_load()
     active_inventory = store.inventory.read(now).where("is_active")
     if before is None:
-        totals = kpi.nightly_totals(nights.counted_stays(*store.bookings(now)))
-        figures.create(kpi.with_figures(totals, active_inventory), now)
+        figures.create(kpi.with_figures(_totals(store, now), active_inventory), now)
     if before in (None, now):
         return RESTATEMENTS.empty(store.spark)
 
     # A new snapshot can make any night count or not, and changes every occupancy figure.
     new_inventory = not store.inventory.read_batches(before + 1, now).isEmpty()
     old = figures.read(before)
+    tables = (store.headers, store.segments, store.inventory)
+    if new_inventory or any(table.replaced_after(before) for table in tables):
+        gains = kpi.nightly_gains(old, _totals(store, now))
+    else:
+        touched = _touched(store, before + 1, now)
+        gains = kpi.nightly_gains(_totals(store, before, touched), _totals(store, now, touched))
     with staging(store.spark) as stage:
-        differences = stage(_differences(store, before, now, everything=new_inventory))
-        log.append(_restatements(old, differences), now)
+        log.append(_restatements(old, stage(gains)), now)
     restated = log.read_batches(now)
 
     changes = restated.selectExpr(
@@ -76,34 +79,22 @@ def refresh(store: Store) -> DataFrame:
     return restated
 
 
-def _differences(store: Store, before: int, now: int, everything: bool) -> DataFrame:
-    """The ``rooms`` and ``revenue`` that each hotel night gained between two batches."""
-    touched = (
-        store.headers.read_batches(before + 1, now)
-        .select(*RESERVATION)
-        .union(store.segments.read_batches(before + 1, now).select(*RESERVATION))
+def _touched(store: Store, first: int, last: int) -> Filter:
+    """A filter for the reservations that gained a header or a segment in some batches."""
+    headers, segments = (
+        table.read_batches(first, last).select(*RESERVATION)
+        for table in (store.headers, store.segments)
     )
-    narrow = (lambda rows: rows) if everything else key_filter(touched, RESERVATION)
+    return key_filter(headers.union(segments), RESERVATION)
 
-    def contribution(batch: int, sign: int) -> DataFrame:
-        headers, segments, inventory = store.bookings(batch)
-        return nights.counted_stays(narrow(headers), narrow(segments), inventory).selectExpr(
-            "hotel_id", "start_date", "end_date", "revenue_net_amount", f"{sign} as sign"
-        )
 
-    return (
-        nights.by_night(contribution(before, -1).union(contribution(now, +1)))
-        .groupBy(*HOTEL_NIGHT)
-        .agg(
-            F.sum("sign").alias("rooms"),
-            total(F.expr("sign * revenue_net_amount")).alias("revenue"),
-        )
-        .where("rooms != 0 or revenue != 0")
-    )
+def _totals(store: Store, batch: int, narrow: Filter = lambda rows: rows) -> DataFrame:
+    headers, segments, inventory = store.bookings(batch)
+    return kpi.nightly_totals(nights.counted_stays(narrow(headers), narrow(segments), inventory))
 
 
-def _restatements(old: DataFrame, differences: DataFrame) -> DataFrame:
-    affected = old.transform(key_filter(differences, HOTEL_NIGHT)).selectExpr(
+def _restatements(old: DataFrame, gains: DataFrame) -> DataFrame:
+    affected = old.transform(key_filter(gains, HOTEL_NIGHT)).selectExpr(
         *HOTEL_NIGHT, "occupied_rooms as old_rooms", "total_net_revenue as old_revenue"
     )
     change_kind = (
@@ -111,9 +102,9 @@ def _restatements(old: DataFrame, differences: DataFrame) -> DataFrame:
         .when(F.isnull("new_rooms"), "removed")
         .otherwise("changed")
     )
-    new_revenue = F.expr("if(new_rooms is null, null, coalesce(old_revenue, 0) + revenue)")
+    new_revenue = F.expr("if(new_rooms is null, null, coalesce(old_revenue, 0) + revenue_gained)")
     return (
-        differences.join(affected, HOTEL_NIGHT, "left")
-        .withColumn("new_rooms", F.expr("nullif(coalesce(old_rooms, 0) + rooms, 0)"))
+        gains.join(affected, HOTEL_NIGHT, "left")
+        .withColumn("new_rooms", F.expr("nullif(coalesce(old_rooms, 0) + rooms_gained, 0)"))
         .withColumns({"new_revenue": new_revenue, "change_kind": change_kind})
     )

@@ -40,7 +40,7 @@ def load_batch(store: Store, deliveries: Deliveries, column_separator: str = ","
         if prepared is not None:
             steps = (append_segments, append_headers, append_rejects)
             run_together(spark, *(partial(step, store, prepared, batch) for step in steps))
-            entries = _union([entries, _reservation_entries(store, prepared, batch)])
+            entries = _union([entries, _reservation_entries(store, files, prepared, batch)])
         store.ledger.append(entries.fillna(0), batch)
     _log.info("loaded batch %d into %s", batch, store.folder.path)
     return batch
@@ -79,21 +79,20 @@ def _load_inventory(
     return _union([no_entries, _entries(counted, INVENTORY, "verdict", passed="valid")])
 
 
-def _reservation_entries(store: Store, prepared: DataFrame, batch: int) -> DataFrame:
-    tables = {
-        "headers_added": store.headers,
-        "segments_added": store.segments,
-        "rejects_added": store.rejects,
-    }
-    files = prepared.where("coalesce(record_pos, 0) = 0").selectExpr(
-        "file_id", "source_filename as file_name", "ingested_at as polled_at", "file_status"
-    )
+def _reservation_entries(
+    store: Store, files: DataFrame, prepared: DataFrame, batch: int
+) -> DataFrame:
+    """Each file's ledger row, with the rows that the written tables hold from it."""
+    tables = store.reservation_tables()
+    statuses = prepared.where("coalesce(record_pos, 0) = 0").select("file_id", "file_status")
     written = (
         table.read_batches(batch).selectExpr("file_id", f"1 as {name}")
         for name, table in tables.items()
     )
-    added = _union(written).groupBy("file_id").agg(*(F.count(name).alias(name) for name in tables))
-    return _entries(files.join(added, "file_id", "left"), RESERVATIONS, "file_status", "readable")
+    counts = (F.count(name).alias(f"{name}_added") for name in tables)
+    added = _union(written).groupBy("file_id").agg(*counts)
+    findings = files.join(statuses, "file_id").join(added, "file_id", "left")
+    return _entries(findings, RESERVATIONS, "file_status", passed="readable")
 
 
 def _entries(files: DataFrame, file_kind: str, finding: str, passed: str) -> DataFrame:

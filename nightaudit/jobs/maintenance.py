@@ -36,14 +36,16 @@ def remove_segment_copies(store: Store) -> None:
 
 
 def compact(store: Store) -> None:
-    """Rewrite the reservation tables' many small batches as large files, each for few hotels.
+    """Rewrite the many small batches of the tables that loads read as a few large files.
 
-    A report for one hotel then skips most files. A large hotel is spread over several.
+    Headers and segments are gathered by hotel, so that a report for one hotel skips most files. A
+    large hotel is spread over several.
     """
     done = store.last_load()
     for table in (store.headers, store.segments):
-        by_hotel = table.read(done).repartitionByRange("hotel_id", "reservation_hash", "ingested_at")
-        table.replace(by_hotel, done)
+        table.replace(table.read(done).hint("rebalance", "hotel_id"), done)
+    for table in (store.rejects, store.ledger):
+        table.replace(table.read(done).hint("rebalance"), done)
 
 
 def write_version_history(store: Store) -> DataFrame:

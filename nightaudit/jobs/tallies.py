@@ -43,11 +43,7 @@ def rows_per_load_day(store: Store) -> DataFrame:
 
 def rows_per_poll(store: Store) -> DataFrame:
     """Each poll's reservation files, and the rows that the tables hold from them."""
-    tables = {
-        "headers_added": store.headers,
-        "segments_added": store.segments,
-        "rejects_added": store.rejects,
-    }
+    tables = {f"{name}_added": table for name, table in store.reservation_tables().items()}
     files = store.ledger.read().where(F.col("file_kind") == RESERVATIONS).drop(*tables)
     for name, table in tables.items():
         held = table.read().groupBy("file_id").agg(F.count("*").alias(name))

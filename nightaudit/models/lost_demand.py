@@ -83,7 +83,7 @@ def _curves(headers: DataFrame, segments: DataFrame, inventory: DataFrame) -> Da
 def _usual_curves(past_curves: DataFrame) -> DataFrame:
     """A hotel's mean rooms at each checkpoint and mean gain after it, on nights that never fill."""
     rooms_at = (
-        F.expr(f"struct({days} as days_before, sum(if(is_open and days_before = {days}, rooms, 0)))")
+        F.expr(f"struct({days}, sum(if(is_open and days_before = {days}, rooms, 0)))")
         for days in CHECKPOINTS
     )
     # Nights without any booking have no curve, but they count as open nights.

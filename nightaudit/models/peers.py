@@ -24,7 +24,7 @@ def weekday_profiles(stays: DataFrame) -> DataFrame:
 
 
 def cluster_hotels(stays: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """Assign each hotel a ``cluster`` by k-means on its weekday profile; the best of several starts.
+    """Assign each hotel a ``cluster`` by the best of several k-means fits on weekday profiles.
 
     Sampling in k-means follows the partitioning, so that is fixed too and reruns agree.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import ratio
-from nightaudit.functions.temporal import seconds_between, wall_clock
+from nightaudit.functions.temporal import days_through, seconds_between, wall_clock
 from nightaudit.operators.records import scan_files
 from nightaudit.operators.validation import validate
 from nightaudit.operators.versions import has_status
@@ -41,6 +41,32 @@ def reservations_touched(sketches: DataFrame) -> DataFrame:
     )
 
 
+def feed_silences(headers: DataFrame, min_expected: float = 10) -> DataFrame:
+    """The runs of days in which a hotel sent nothing, though it should have sent something.
+
+    A run is listed if the hotel's mean rate would have brought ``min_expected`` reservations in
+    it. It ``is_ongoing`` if it lasts until the latest load of any hotel.
+    """
+    calendar = Window.partitionBy("hotel_id").orderBy("load_day")
+    hotel = Window.partitionBy("hotel_id")
+    span = days_through(F.min("load_day").over(hotel), F.max("load_day").over(hotel))
+    return (
+        headers.groupBy("hotel_id", F.to_date("ingested_at").alias("load_day"))
+        .agg(F.count_distinct("reservation_id").alias("reservations"))
+        .withColumn("per_day", F.sum("reservations").over(hotel) / span)
+        .withColumn("next_load", F.lead("load_day").over(calendar))
+        .withColumn("latest_load", headers.agg(F.to_date(F.max("ingested_at"))).scalar())
+        .selectExpr(
+            "hotel_id",
+            "load_day + 1 as first_day",
+            "coalesce(next_load - 1, latest_load) as last_day",
+            "datediff(coalesce(next_load - 1, latest_load), load_day) * per_day as expected",
+            "next_load is null as is_ongoing",
+        )
+        .where((F.col("expected") >= min_expected) & (F.col("first_day") <= F.col("last_day")))
+    )
+
+
 def feed_quality(files: DataFrame) -> DataFrame:
     """Per ``poll_day``: files by status and records by outcome. The files may be a stream."""
     outcomes = ("accepted", "partial", "rejected")
@@ -59,7 +85,7 @@ def feed_quality(files: DataFrame) -> DataFrame:
 
 
 def booking_events(headers: DataFrame) -> DataFrame:
-    """What headers attest: a booking on the day of creation, a cancellation on the day of update."""
+    """Each header's booking on the day of creation, and any cancellation on the day of update."""
     events = F.expr("stack(2, date(created_at), false, date(updated_at), true)")
     return (
         headers.select(*RESERVATION, "status", events.alias("activity_day", "is_cancellation"))

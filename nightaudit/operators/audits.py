@@ -63,7 +63,7 @@ def overlapping_reservations(headers: DataFrame, segments: DataFrame) -> DataFra
 
 
 def stay_coverage_gaps(headers: DataFrame, segments: DataFrame) -> DataFrame:
-    """The runs of nights between arrival and departure of live reservations that have no segment."""
+    """The runs of nights within live reservations' stays that no segment covers."""
     live = live_versions(headers).where("arrival_date < departure_date")
     within_stay = nights.stays_of(live, segments).withColumns(
         {
@@ -226,6 +226,7 @@ def rate_outliers(headers: DataFrame, segments: DataFrame, factor: float = 3) ->
     )
     return (
         priced.join(medians, ROOM_TYPE, "left")
-        .select(*columns, rate, median.cast("double").alias("median_rate"), finding.alias("finding"))
+        .withColumn("finding", finding)
         .where("finding is not null")
+        .select(*columns, rate, median.cast("double").alias("median_rate"), "finding")
     )

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import ratio, total
-from nightaudit.functions.temporal import month_of
+from nightaudit.functions.temporal import each_day, month_of, wall_clock
 from nightaudit.operators import nights, versions
 from nightaudit.operators.capacity import active_rooms
-from nightaudit.operators.kpi import nightly_totals
+from nightaudit.operators.groups import key_filter
+from nightaudit.operators.kpi import loaded_before, nightly_gains, nightly_totals
 from nightaudit.operators.versions import has_status
 from nightaudit.schemas import RESERVATION, ROOM_TYPE
 
@@ -86,6 +88,55 @@ def booking_pace(booked_stays: DataFrame, days_before: Sequence[int] = PACE_DAYS
     )
 
 
+def pickup_since(
+    headers: DataFrame, segments: DataFrame, inventory: DataFrame, moment: datetime
+) -> DataFrame:
+    """The rooms and revenue that each hotel night gained or lost by the loads from ``moment`` on.
+
+    Both states are judged by today's inventory, and only for the reservations loaded since.
+    """
+    recent_headers, recent_segments = (
+        rows.where(F.col("ingested_at") >= wall_clock(moment)).select(*RESERVATION)
+        for rows in (headers, segments)
+    )
+    touched = key_filter(recent_headers.union(recent_segments), RESERVATION)
+    now = touched(headers), touched(segments)
+    then = (loaded_before(rows, moment) for rows in now)
+    return nightly_gains(
+        old=nightly_totals(nights.counted_stays(*then, inventory)),
+        new=nightly_totals(nights.counted_stays(*now, inventory)),
+    )
+
+
+def guest_movements(headers: DataFrame) -> DataFrame:
+    """Per hotel and ``day``: the reservations that arrive, depart and stay over.
+
+    This is what the front desk and housekeeping plan by, so cancellations, no-shows and the waiting
+    list are left out. Stay-overs follow from a running balance, without expanding any stay.
+    """
+    moves = F.expr("stack(2, arrival_date, 1, 0, departure_date, 0, 1)")
+    calendar = Window.partitionBy("hotel_id").orderBy("move_day")
+    return (
+        versions.live_versions(headers)
+        .where(~has_status("no_show") & ~has_status("waiting_list"))
+        .where("arrival_date < departure_date")
+        .select("hotel_id", moves.alias("move_day", "arrivals", "departures"))
+        .groupBy("hotel_id", "move_day")
+        .agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+        .withColumn("in_house", F.expr("sum(arrivals - departures)").over(calendar))
+        .withColumn("next_move", F.lead("move_day").over(calendar))
+        .withColumn("quiet_until", F.expr("if(in_house > 0, next_move - 1, move_day)"))
+        .withColumn("day", each_day("move_day", "quiet_until"))
+        .selectExpr(
+            "hotel_id",
+            "day",
+            "if(day = move_day, arrivals, 0) as arrivals",
+            "if(day = move_day, departures, 0) as departures",
+            "in_house - if(day = move_day, arrivals, 0) as stay_overs",
+        )
+    )
+
+
 def cancellation_report(headers: DataFrame, segments: DataFrame) -> DataFrame:
     """Cancellations and no-shows per hotel and arrival month, with what the former still carry."""
     current = versions.latest_versions(headers).withColumn(

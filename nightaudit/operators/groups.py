@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from nightaudit.sources.folders import materialize
 
+Filter = Callable[[DataFrame], DataFrame]
+
 # Session settings, and their defaults.
 MAX_WINDOW_ROWS = "spark.nightaudit.maxWindowRows"
 MAX_BROADCAST_ROWS = "spark.nightaudit.maxBroadcastRows"
@@ -59,7 +61,7 @@ def broadcast_if_few(rows: DataFrame, sized_by: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_few(sized_by) else rows
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Filter:
     """A filter that drops rows whose keys are not in ``wanted``, without shuffling them.
 
     It broadcasts the hashes of the keys while they are few, and otherwise lets everything pass.

@@ -15,6 +15,7 @@ from nightaudit.operators.groups import broadcast_if_few
 
 FILE_SUFFIX = ".csv"
 REQUIRED_COLUMNS = ("hotel_id", "room_type_id", "quantity")
+LINE_FINDINGS = ("data_lines", "bad_lines", "first_bad_line")
 
 
 def is_csv() -> Column:
@@ -36,11 +37,11 @@ def _layouts(files: DataFrame, lines: DataFrame, separator: str) -> DataFrame:
         .join(files.where(is_csv()).select("file_id"), "file_id")
     )
     names = F.transform(split_fields("header", separator), unquote)
+    places = (
+        f"int(nullif(array_position(names, '{name}'), 0)) as {name}" for name in REQUIRED_COLUMNS
+    )
     return first_lines.withColumn("names", names).selectExpr(
-        "file_id",
-        "header_no",
-        "size(names) as header_width",
-        *(f"int(nullif(array_position(names, '{name}'), 0)) as {name}" for name in REQUIRED_COLUMNS),
+        "file_id", "header_no", "size(names) as header_width", *places
     )
 
 
@@ -117,13 +118,11 @@ def judge_files(files: DataFrame, scanned: DataFrame) -> DataFrame:
         .join(findings, "file_id", "left")
         .withColumn("verdict", verdict)
         .selectExpr(
-            "file_id",
-            "file_name",
-            "polled_at",
+            *files.columns,
             "verdict",
             *(
                 f"if(verdict in ('bad_row', 'valid'), {name}, null) as {name}"
-                for name in ("data_lines", "bad_lines", "first_bad_line")
+                for name in LINE_FINDINGS
             ),
         )
     )

@@ -35,6 +35,22 @@ def nightly_totals(stays: DataFrame, *further_keys: str) -> DataFrame:
     )
 
 
+def nightly_gains(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``rooms_gained`` and ``revenue_gained`` wherever two :func:`nightly_totals` differ."""
+    lost, won = (
+        totals.selectExpr(
+            *HOTEL_NIGHT, f"{sign}occupied_rooms as rooms", f"{sign}total_net_revenue as revenue"
+        )
+        for sign, totals in (("-", old), ("+", new))
+    )
+    return (
+        lost.union(won)
+        .groupBy(*HOTEL_NIGHT)
+        .agg(F.sum("rooms").alias("rooms_gained"), total("revenue").alias("revenue_gained"))
+        .where("rooms_gained != 0 or revenue_gained != 0")
+    )
+
+
 def average_daily_rate(rooms: str = "occupied_rooms") -> Column:
     """Net revenue per occupied room, rounded to a whole number."""
     return rounded_ratio(F.col("total_net_revenue"), F.col(rooms)).alias("adr")

@@ -82,7 +82,7 @@ def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
-    """Like :func:`stays_of`, without versions in which a night occurs twice or reversed segments."""
+    """:func:`stays_of` without reversed segments, and without versions that have a night twice."""
     has_nights = F.expr("start_date <= end_date")
     if _has_large_version(segments):
         # Two segments with the same first night already prove an overlap. Keeping no more than

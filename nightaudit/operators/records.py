@@ -72,6 +72,19 @@ def scan_records(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     return scan_files(files, with_text=with_text).where("record_pos is not null")
 
 
+def judge_files(files: DataFrame) -> DataFrame:
+    """Each file's ``verdict`` and ``records``, and the first earlier file with the same text."""
+    counts = (
+        scan_files(files)
+        .groupBy("file_id", F.expr("file_status as verdict"))
+        .agg(F.count("record_pos").alias("records"))
+    )
+    texts = files.where(is_json()).withColumn("text", F.sha2("file_text", 256))
+    first = F.min_by("file_id", F.struct("polled_at", "file_id")).alias("copy_of")
+    copies = texts.join(lookup_table(texts, ["text"], first), "text").where("file_id != copy_of")
+    return counts.join(copies.select("file_id", "copy_of"), "file_id", "left")
+
+
 def describe_records(records: DataFrame) -> DataFrame:
     """Records that were scanned with their text, as plain columns."""
     record_kind = F.when(F.isnull("raw_segments"), json_values.json_type("record"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from nightaudit.functions.json_values import (
     allow_repeated_keys,
     json_type,
     member,
+    members,
     read_json,
     string_member,
 )
 from nightaudit.functions.numbers import parse_integer
-from nightaudit.functions.temporal import TIMESTAMP_FORM, month_of
+from nightaudit.functions.temporal import TIMESTAMP_FORM, format_temporal, month_of, wall_clock
 from nightaudit.operators.field_checks import evaluated_once
-from nightaudit.operators.records import SEGMENTS_KEY
+from nightaudit.operators.records import FILE_SUFFIX, RECORDS_KEY, SEGMENTS_KEY
 from nightaudit.operators.validation import validate
 from nightaudit.schemas import RESERVATION
 
@@ -123,10 +125,8 @@ def unresolved_rejects(rejects: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def revalidate(
-    rejects: DataFrame, timestamp_forms: Sequence[str] = WITH_ISO_TIMESTAMPS
-) -> DataFrame:
-    """The wholly rejected records whose headers pass once further timestamp forms are allowed."""
+def _recoverable(rejects: DataFrame, timestamp_forms: Sequence[str]) -> DataFrame:
+    """Each distinct wholly rejected payload that now has a good header, restored and validated."""
 
     def unwrap(entry: Column) -> Column:
         return F.coalesce(member(entry, "stay_date"), member(entry, "row"))
@@ -135,18 +135,49 @@ def revalidate(
     restored = evaluated_once(payloads, "record", read_json("rejected_row")).withColumn(
         "raw_segments", F.transform(member("record", SEGMENTS_KEY, LIST), unwrap)
     )
-    return (
-        validate(restored, timestamp_forms)
-        .where("outcome != 'rejected'")
-        .selectExpr(
-            "header.hotel_id",
-            "header.reservation_id",
-            "header.status",
-            "header.arrival_date",
-            "header.departure_date",
-            "header.created_at",
-            "header.updated_at",
-            "size(good_segments) as good_segments",
-            "size(bad_segments) as bad_segments",
+    return validate(restored, timestamp_forms).where("outcome != 'rejected'")
+
+
+def revalidate(
+    rejects: DataFrame, timestamp_forms: Sequence[str] = WITH_ISO_TIMESTAMPS
+) -> DataFrame:
+    """The wholly rejected records whose headers pass once further timestamp forms are allowed."""
+    return _recoverable(rejects, timestamp_forms).selectExpr(
+        "header.hotel_id",
+        "header.reservation_id",
+        "header.status",
+        "header.arrival_date",
+        "header.departure_date",
+        "header.created_at",
+        "header.updated_at",
+        "size(good_segments) as good_segments",
+        "size(bad_segments) as bad_segments",
+    )
+
+
+def redeliveries(
+    rejects: DataFrame, moment: datetime, timestamp_forms: Sequence[str] = WITH_ISO_TIMESTAMPS
+) -> DataFrame:
+    """The records of :func:`revalidate` as reservation files, with their times in standard form.
+
+    Each file's id is negative and follows from the payload, so a record is loaded only once.
+    """
+
+    def standard(name: str) -> Column:
+        return format_temporal(F.col("header")[name], TIMESTAMP_FORM).cast("variant")
+
+    def repair(key: Column, value: Column) -> Column:
+        return (
+            F.when(key == SEGMENTS_KEY, F.to_variant_object("raw_segments"))
+            .when(key == "created_at", standard("created_at"))
+            .when(key == "updated_at", standard("updated_at"))
+            .otherwise(value)
         )
+
+    record = F.transform_values(members(F.col("record")), repair)
+    return _recoverable(rejects, timestamp_forms).select(
+        F.xxhash64("rejected_row").bitwiseOR(-(2**63)).alias("file_id"),
+        F.lit(f"recovered{FILE_SUFFIX}").alias("file_name"),
+        wall_clock(moment).alias("polled_at"),
+        F.to_json(F.create_map(F.lit(RECORDS_KEY), F.array(record))).alias("file_text"),
     )

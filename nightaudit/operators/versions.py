@@ -75,7 +75,10 @@ def unstored(candidates: DataFrame, stored: DataFrame, hashes: Sequence[str]) ->
     Within that file the last is kept, so it still outranks the records before it.
     """
     firsts = first_per_key(candidates, hashes, ["ingested_at", "file_id", F.desc("record_pos")])
-    return without_known(firsts, stored, hashes, keys_from=candidates)
+    # A hash made here covers the update time, so Parquet's statistics can rule out older loads.
+    oldest = candidates.agg(F.min("updated_at")).scalar()
+    possible = stored.where(F.isnull("file_id") | (F.col("updated_at") >= oldest))
+    return without_known(firsts, possible, hashes, keys_from=candidates)
 
 
 def version_history(headers: DataFrame) -> DataFrame:

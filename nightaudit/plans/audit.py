@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightaudit.operators import audits, rejects
+from nightaudit.operators import activity, audits, rejects
 from nightaudit.sources.store import Store
 
 
@@ -52,6 +52,11 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.store_integrity(store.headers.read(), store.segments.read())
 
 
+def feed_silences(spark: SparkSession, data_dir: str, min_expected: float = 10.0) -> DataFrame:
+    """The periods in which a hotel's feed was silent for suspiciously long."""
+    return activity.feed_silences(Store(spark, data_dir).headers.read(), min_expected)
+
+
 def rate_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
     """Nightly prices that are zero, negative, or far from their room type's usual price."""
     store = Store(spark, data_dir)

@@ -57,7 +57,13 @@ def inventory_file_verdict(
 ) -> DataFrame:
     """Whether each inventory file may load, and if not, why."""
     files, scanned = _inventory(spark, data_dir, column_separator, row_separator)
-    return inventory_files.judge_files(files, scanned).drop("file_name", "polled_at")
+    verdicts = inventory_files.judge_files(files, scanned)
+    return verdicts.select("file_id", "verdict", *inventory_files.LINE_FINDINGS)
+
+
+def reservation_file_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reservation files are ignored, unreadable, or mere copies of an earlier file."""
+    return records.judge_files(_files(spark, data_dir))
 
 
 def reservation_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

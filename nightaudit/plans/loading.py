@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.jobs import current_table, kpi_table, load, maintenance, tallies, views
-from nightaudit.jobs.ingest import load_deliveries
+from nightaudit.jobs.ingest import load_deliveries, recover_rejects
 from nightaudit.operators import kpi, rejects, validation
 from nightaudit.schemas import HEADERS, RECORD, REJECTS
 from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
@@ -70,6 +70,13 @@ def reject_quarantine(
     )
 
 
+def reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that the store gains when rejects with ISO timestamps are repaired and loaded."""
+    store = Store.in_scratch(spark, history=data_dir)
+    recovered = store.headers.read_batches(recover_rejects(store))
+    return recovered.drop(*RECORD, "source_filename", "ingested_at")
+
+
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store from nothing, backfill it from all files, and count its rows per hotel."""
     store = Store.in_scratch(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.operators import demand, kpi, nights, revenue
@@ -62,6 +64,18 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.booking_pace(demand.stays_on_the_books(*Store(spark, data_dir).bookings()))
 
 
+def pickup_report(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 2, 1)
+) -> DataFrame:
+    """The rooms and revenue that each hotel night has gained or lost since an earlier report."""
+    return demand.pickup_since(*Store(spark, data_dir).bookings(), since)
+
+
+def guest_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals, departures and stay-overs per hotel and day."""
+    return demand.guest_movements(Store(spark, data_dir).headers.read())
+
+
 def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation and no-show rates per hotel and arrival month."""
     store = Store(spark, data_dir)

@@ -3,7 +3,8 @@
 WITH matched AS (
     SELECT *, count(*) OVER (PARTITION BY hotel_id, reservation_id, stay_night) AS times
     FROM current_nights
-    LEFT JOIN (SELECT hotel_id, room_type_id, quantity FROM inventory) USING (hotel_id, room_type_id)
+    LEFT JOIN (SELECT hotel_id, room_type_id, quantity FROM inventory)
+        USING (hotel_id, room_type_id)
 ), kept AS (
     FROM matched QUALIFY max(times) OVER (PARTITION BY hotel_id, reservation_id) = 1
 )

@@ -3,7 +3,8 @@
 WITH calendar AS (
     SELECT hotel_id,
            min(night_of_stay)
-               + unnest(range(max(night_of_stay) - min(night_of_stay) + 1))::INTEGER AS night_of_stay
+               + unnest(range(max(night_of_stay) - min(night_of_stay) + 1))::INTEGER
+               AS night_of_stay
     FROM nightly_totals
     GROUP BY hotel_id
 ), series AS (

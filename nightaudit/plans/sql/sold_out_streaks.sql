@@ -4,7 +4,8 @@ SELECT hotel_id, room_type_id, min(night_of_stay) AS first_night, max(night_of_s
        count(*)::INTEGER AS nights, max(occupied_rooms - quantity) AS max_overbooked,
        sum(net_revenue) AS net_revenue
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY hotel_id, room_type_id ORDER BY night_of_stay) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY hotel_id, room_type_id ORDER BY night_of_stay) AS place
     FROM room_type_occupancy
     WHERE rooms_left <= 0
 )

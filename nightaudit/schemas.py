@@ -174,9 +174,7 @@ FILE_LEDGER = TableSchema(
     "file_ledger",
     {
         "file_kind": "string",
-        "file_id": "bigint",
-        "file_name": "string",
-        "polled_at": TIMESTAMP,
+        **_RECEIPT,
         "outcome": "string",
         "reason": "string",
         "inventory_added": "bigint",

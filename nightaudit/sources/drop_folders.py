@@ -25,8 +25,8 @@ from nightaudit.sources.store import Deliveries, Store
 
 INVENTORY = "inventory"
 RESERVATIONS = "reservations"
-DELIVERY = ["entry_name", "file_kind", "size_bytes", "modified_ns"]
 
+_DELIVERY = ["entry_name", "file_kind", "size_bytes", "modified_ns"]
 _BYTES_PER_TASK = 64 << 20
 
 # Hadoop's checksumming local file system cannot open a file with a colon in its name.
@@ -82,7 +82,7 @@ class DropFolders:
             manifest = self._spark.read.schema(manifest.schema).parquet(self._manifest)
         used_ids = manifest.select("file_id")
         if taken is not None:
-            listing = listing.join(taken, DELIVERY, "left_anti")
+            listing = listing.join(taken, _DELIVERY, "left_anti")
             used_ids = used_ids.union(taken.select("file_id"))
         next_id = used_ids.agg(F.expr("coalesce(max(file_id), 0) + 1")).scalar()
         return (
@@ -90,7 +90,7 @@ class DropFolders:
             .withColumn("place", F.monotonically_increasing_id())
             .join(manifest, ["file_kind", "entry_name"], "left")
             .select(
-                *DELIVERY,
+                *_DELIVERY,
                 F.coalesce("file_id", next_id + F.col("place")).alias("file_id"),
                 F.coalesce("file_name", "entry_name").alias("file_name"),
                 F.coalesce("polled_at", wall_clock(datetime.now(UTC))).alias("polled_at"),
@@ -105,11 +105,11 @@ class DropFolders:
         arrived = {row.file_kind: row for row in per_kind.take(len(self.uris))}
         contents = {}
         if INVENTORY in arrived:
-            files = receipts.where(F.col("file_kind") == INVENTORY)
+            files = receipts.where(F.col("file_kind") == INVENTORY).drop("file_kind")
             contents["inventory_files"] = files
             contents["inventory_lines"] = self._read_lines(files, arrived[INVENTORY].oldest_ns)
         if RESERVATIONS in arrived:
-            files = receipts.where(F.col("file_kind") == RESERVATIONS)
+            files = receipts.where(F.col("file_kind") == RESERVATIONS).drop("file_kind")
             contents["reservation_files"] = self._read_whole(files, arrived[RESERVATIONS].size)
         return Deliveries(**contents)
 

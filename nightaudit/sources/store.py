@@ -93,6 +93,9 @@ class Store:
     def core_tables(self) -> list[Table]:
         return [self.inventory, self.headers, self.segments, self.rejects]
 
+    def reservation_tables(self) -> dict[str, Table]:
+        return {"headers": self.headers, "segments": self.segments, "rejects": self.rejects}
+
     def last_load(self) -> int:
         """The batch number of the last finished load; 0 before the first."""
         return self.ledger.last_batch() or 0
@@ -101,7 +104,7 @@ class Store:
         """The number of the next load. Whatever a broken-off load left under it is voided."""
         batch = self.last_load() + 1
         for table in self.core_tables():
-            if table.last_batch() == batch:
+            if table.has_batch(batch):
                 table.append(table.schema.empty(self.spark), batch)
         return batch
 

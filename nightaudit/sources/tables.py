@@ -95,6 +95,14 @@ class Table:
         """The greatest batch number written, or None."""
         return max((write.batch for write in self._committed()), default=None)
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether rows were appended under this batch number."""
+        return bool(self._parent.glob(f"{self.schema.name}/{batch:08d}-{_ADDED}-*/{_MARKER}"))
+
+    def replaced_after(self, batch: int) -> bool:
+        """Whether later contents replaced this batch, so that its files may be gone."""
+        return any(write.kind == _WHOLE and write.batch > batch for write in self._committed())
+
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
         return self._contents(*self._parts(through))

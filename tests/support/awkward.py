@@ -18,9 +18,10 @@ from tests.support.samples import ABSENT, may, raw_record, raw_segment
 HOTELS = [1, 2, 3, -4, 2**63 - 1]
 NAMES = ["A", "a", "A ", "é", "", "7", *(f"R{number}" for number in range(14))]
 ROOMS = ["DBL", "DBL", "DBL", "SGL", "dbl", "DBL ", "001", "OLD"]
+SPACES = "\N{NO-BREAK SPACE}\N{EM SPACE}\N{LINE SEPARATOR}\x85\t\n"
 
 # In these lists, "<1e2>" stands for the JSON number 1e2, spelled exactly so.
-_ANYTHING = [ABSENT, None, True, 0, "", " \t ", [], ["x"], {}, {"b": 1.0, "a": "ü\n"}]
+_ANYTHING = [ABSENT, None, True, 0, "", SPACES, [], ["x"], {}, {"b": 1.0, "a": "ü\n"}]
 _DATES = ["2026-5-1", "2026-05-04", "2026-04-30", "2026-05-09", "2026-02-30", "2024-02-29"]
 _DATES += ["0000-01-01", "1582-10-10", "2026", "01.05.2026", "2026-05-01\n", " 2026-05-01"]
 _DATES += ["2026-05-01 00:00:00", "２０２６-05-01", "2026-005-01", "+2026-05-01", 20260501]
@@ -28,17 +29,18 @@ _TIMES = ["2026-03-29 02:30:00.1", "2026-4-2 9:0:0.5", "2026-04-02 09:00:00", "0
 _TIMES += ["2026-04-02 24:00:00.0", "2026-04-02 09:00:60.0", "2026-04-02 09:00:00.1234567"]
 _TIMES += ["2026-04-02T09:00:00Z", "2026-04-02T09:00:00.25Z", "2026-04-02T09:00:00.25"]
 _TIMES += ["2026-04-02 09:00:00.25Z", "2026-04-02  09:00:00.0", "2026-04-02 09:00:00.0\n"]
-_COUNTS = [" 2 ", "+3", "-0", "007", " 2", "2.7", "1_0", "٢", "2147483648", "9" * 30, 2.7]
+_COUNTS = [" 2 ", "+3", "-0", "007", f"{SPACES}2", "2.7", "1_0", "٢", "2147483648", "9" * 30, 2.7]
 _COUNTS += [-0.5, -1, 2**31 - 1, 2**31, 10**30, "<2e0>", "<0.99999999999999999999>", "<1e30>"]
 _COUNTS += ["<2147483647.9>", "\x1c2"]
-_AMOUNTS = ["1e2", ".5", "5.", "+.5e+1", " -1.005 ", "NaN", "inf", "1d", "1,5", ".", "1e", "0x10"]
+_AMOUNTS = ["1e2", ".5", "5.", "+.5e+1", f"{SPACES}-1.005 ", "NaN", "inf", "1d", "1,5", "."]
 _AMOUNTS += ["9999999999999999.994", "9999999999999999.995", "1e16", "1e-999999999", "0e999999"]
-_AMOUNTS += ["1e99999999999", "-0.004", "5e-3", 1.005, -2.675, 100, 2.0, "<1.50>", "<1E2>", "<-0.0>"]
-_AMOUNTS += ["<1.00499999999999999999>", "<123456789012345.675>", 10**16, 1e-7, "<-0>"]
+_AMOUNTS += ["1e99999999999", "-0.004", "5e-3", 1.005, -2.675, 100, 2.0, "<1.50>", "<1E2>"]
+_AMOUNTS += ["1e", "0x10", "1\x1c"]
+_AMOUNTS += ["<1.00499999999999999999>", "<123456789012345.675>", 10**16, 1e-7, "<-0>", "<-0.0>"]
 
 _ODD_HEADER_VALUES = {
     "hotel_id": [" 002 ", "+3", "-4", str(2**63 - 1), str(2**63), "H-1", "1.0", "١", 1],
-    "reservation_id": [" A", "​", "\x1f", 7, '"\\/\b\f\r\x01\x7f😀 '],
+    "reservation_id": [" A", "\u200b", "\x1f", 7, '"\\/\b\f\r\x01\x7f😀 '],
     "status": ["cancelled", "Confirmed", " confirmed", "provisioned", "no_show"],
     "arrival_date": _DATES,
     "departure_date": _DATES,
@@ -46,15 +48,15 @@ _ODD_HEADER_VALUES = {
     "updated_at": _TIMES,
     "source_name": [" Phone ", 11, 11.0, "<1e2>", "null", [1, {"z": None, "y": "é"}]],
     "source_id": ["11", 11, False],
-    "is_refundable": [False, " TRUE ", "False ", "yes", "0", 1, "t"],
+    "is_refundable": [False, " TRUE ", f"False{SPACES}", "yes", "0", 1, "t"],
     "stay_dates": ["[]", [None], [7, raw_segment()], [[raw_segment()]], raw_segment()],
-    "notes": ['"stay_dates": NaN', "x" * 5000, {"stay_dates": [1], "￿": 1, "😀": 2, "Z": 3}],
+    "notes": ['"stay_dates": NaN', "x" * 5000, {"stay_dates": [1], "\uffff": 1, "😀": 2, "Z": 3}],
 }
 _ODD_SEGMENT_VALUES = {
     "start_date": _DATES,
     "end_date": _DATES,
     "room_type_id": ["001", 1, "NA"],
-    "room_type_name": ['Suite "A", top', "　"],
+    "room_type_name": ['Suite "A", top', "\u3000"],
     "number_of_adults": _COUNTS,
     "number_of_children": _COUNTS,
     "room_revenue_gross_amount": _AMOUNTS,
@@ -113,10 +115,11 @@ def _reservation_files(random: Random) -> list[dict]:
     one = samples.document(raw_record("W"))
     texts += [None, "", " ", "null", "[]", "{}", '{"data": []}', '{"data": {}}', '{"Data": [1]}']
     texts += [one[:-1], one + one, one + "]", one + ",1", one + ',"0"] x', f"\n\t{one}\r\n"]
-    texts += ["﻿" + one, one.replace('"', "'"), '{"data": [NaN]}', '{"data": [1,]}']
+    texts += ["\ufeff" + one, one.replace('"', "'"), '{"data": [NaN]}', '{"data": [1,]}']
     texts += ['{"data": [01]}', '{"data": ["\t"]}', '{"data": "[1]"}', '{"data": [1]} // note']
     texts += ['{"data": [1], ' + one[1:], '{"data": 1, ' + one[1:], one[:-1] + ', "data": null}']
-    texts += [one.replace('"status": ', '"status": 1, "status": '), one.replace("data", "d\\u0061ta")]
+    texts += [one.replace('"status": ', '"status": 1, "status": ')]
+    texts += [one.replace("data", "d\\u0061ta")]
     names = ["feed.json"] * len(texts) + ["a.JSON", "a.json.tmp", ".json", "_a: b/ü%41.json"]
     texts += [one] * 4
     ids = random.sample(range(900_000, 900_100), len(texts))
@@ -128,15 +131,17 @@ def _reservation_files(random: Random) -> list[dict]:
 
 def _inventory_deliveries(random: Random) -> Tables:
     head = "hotel_id,room_type_id,quantity"
-    bad_lines = ["1,DBL", "1,,2", "1,  ,2", "x,DBL,2", "1,DBL,-1", "1,DBL,2147483648"]
+    bad_lines = ["1,DBL", "1,,2", "1,\N{EM SPACE},2", "x,DBL,2", "1,DBL,-1", "1,DBL,2147483648"]
     bad_lines += ["1,DBL,2.0", f"{2**63},DBL,1", ",,"]
     contents = [[head, "1,DBL,1", line, "1,SGL,1", line] for line in bad_lines]
-    contents += [[], ["", " "], [head.upper()], ["hotel_id, room_type_id,quantity", "1,A,1"]]
-    contents += [["﻿" + head, "1,A,1"], [head + ",note", "1,A,1"]]
+    contents += [[], ["", "\N{NO-BREAK SPACE}"], [head.upper()]]
+    contents += [["hotel_id, room_type_id,quantity", "1,A,1"]]
+    contents += [["\ufeff" + head, "1,A,1"], [head + ",note", "1,A,1"]]
+    listed = [f"{hotel},{room},{random.randint(0, 3)}" for hotel in HOTELS for room in ROOMS[2:]]
     contents += [
         ["", " \r", '"quantity","a,""b",room_type_id,hotel_id,quantity\r', '2,,"A,""B""",3,x\r'],
         [head, " +1 , DBL ,-0", "1,001,007,extra", "1,NA,2147483647", "1,NA,1", "2,a\rb,1\r"],
-        [head, *(f"{hotel},{room},{random.randint(0, 3)}" for hotel in HOTELS for room in ROOMS[2:])],
+        [head, *listed],
         [head],
     ]
     polls = list(range(len(contents))) + [50, 50, 51]
@@ -197,7 +202,7 @@ def _stored_reservations(random: Random) -> tuple[list[dict], list[dict]]:
             "status": random.choice(["confirmed"] * 4 + ["cancelled", "CANCELLED", "No_Show"]),
             "arrival_date": may(random.randint(-1, 3)),
             "departure_date": may(random.randint(2, 9)),
-            "source_name": random.choice([None, "", " ", "Phone", " phone\t", "ÉCO", "éco"]),
+            "source_name": random.choice([None, "", SPACES, f"{SPACES}ÉCO", f"éco{SPACES}"]),
             "created_at": random.choice([*moments, datetime(2026, 5, 2)]),
             "updated_at": updated_at,
             "ingested_at": random.choice([updated_at, *moments]) + random.choice(steps),
@@ -206,7 +211,8 @@ def _stored_reservations(random: Random) -> tuple[list[dict], list[dict]]:
         if random.random() < 0.1:
             reloaded = header["ingested_at"] + timedelta(seconds=1)
             moved = updated_at + random.choice([-1, 0, 1]) * timedelta(days=1)
-            headers.append(header | {"ingested_at": reloaded, "updated_at": moved, "source_id": "2"})
+            other = {"ingested_at": reloaded, "updated_at": moved, "source_id": "2"}
+            headers.append(header | other)
         for place in range(random.choice([0, 1, 1, 1, 2, 2, 4])):
             first = random.randint(-1, 8)
             last = first + random.choice([-2, 0, 0, 0, 1, 1, 2, 40])
@@ -219,8 +225,8 @@ def _stored_reservations(random: Random) -> tuple[list[dict], list[dict]]:
             segments += [segment] * random.choice([1, 1, 1, 3])
             if random.random() < 0.15:
                 reloaded = segment["ingested_at"] + random.choice([-1, 1]) * timedelta(seconds=1)
-                other = {"start_date": may(first + 1), "room_type_id": "SGL", "fnb_net_amount": None}
-                segments.append(segment | other | {"ingested_at": reloaded})
+                other = {"start_date": may(first + 1), "room_type_id": "SGL"}
+                segments.append(segment | other | {"ingested_at": reloaded, "fnb_net_amount": None})
     return headers, segments
 
 

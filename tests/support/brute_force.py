@@ -17,6 +17,8 @@ import regex
 from tests.support.extracts import Tables, run_sql
 
 STATUSES = "provisional waiting_list confirmed cancelled no_show checked_in checked_out".split()
+COUNTS = ("inventory_added", "headers_added", "segments_added", "rejects_added")
+LEDGER = ("file_kind", "file_id", "file_name", "polled_at", "outcome", *COUNTS)
 NOT_JSON = object()
 
 
@@ -244,6 +246,11 @@ def all_records(tables: Tables) -> list[Record]:
     return [record for file in tables["reservation_files"] for record in records_in(file) or []]
 
 
+def fields_of(line: str) -> list[str]:
+    """Python's CSV reader would end the line at a carriage return, so that is masked."""
+    return [field.replace("<CR>", "\r") for field in next(csv.reader([line.replace("\r", "<CR>")]))]
+
+
 def inventory_lines(tables: Tables, file: dict) -> tuple[list[str], list[dict]]:
     """A file's header fields and its data lines."""
     own = sorted(
@@ -251,22 +258,19 @@ def inventory_lines(tables: Tables, file: dict) -> tuple[list[str], list[dict]]:
         for line in tables["inventory_lines"]
         if line["file_id"] == file["file_id"] and trim(line["line_text"])
     )
-    split = [
-        (line_no, [field.replace("␍", "\r") for field in next(csv.reader([text.replace("\r", "␍")]))])
-        for line_no, text in own
-    ]
+    split = [(line_no, fields_of(text)) for line_no, text in own]
     names = split[0][1] if split else []
     rows = []
     for line_no, fields in split[1:]:
         by_name = dict(reversed(list(zip(names, fields))))
         row = {name: by_name.get(name) for name in ("hotel_id", "room_type_id", "quantity")}
-        rows.append(row | {"file_id": file["file_id"], "line_no": line_no, "field_count": len(fields)})
+        rows.append(file | row | {"line_no": line_no, "field_count": len(fields)})
     return names, rows
 
 
 def inventory_verdict(tables: Tables, file: dict) -> dict:
     names, rows = inventory_lines(tables, file)
-    csv_files = [other for other in tables["inventory_files"] if other["file_name"].endswith(".csv")]
+    csv_files = [f for f in tables["inventory_files"] if f["file_name"].endswith(".csv")]
     verdict = file | dict.fromkeys(["data_lines", "bad_lines", "first_bad_line"])
     if file not in csv_files:
         return verdict | {"verdict": "ignored"}
@@ -294,7 +298,11 @@ class Loader:
 
     def __init__(self, tables: Tables, *, inventory: bool = True) -> None:
         self.tables = dict(tables)
-        self.added = {"reservation_imports": [], "reservation_stay_dates": [], "rejected_imports": []}
+        self.added = {
+            "reservation_imports": [],
+            "reservation_stay_dates": [],
+            "rejected_imports": [],
+        }
         self.ledger = []
         self._known = {row["reservation_hash"] for row in tables["reservation_imports"]}
         self._known |= set(map(self._segment_key, tables["reservation_stay_dates"]))
@@ -313,7 +321,9 @@ class Loader:
         }
         ranked = {
             name: [
-                row | {"reservation_hash": ranks.get(row["reservation_hash"], row["reservation_hash"])}
+                row | {"reservation_hash": ranks[row["reservation_hash"]]}
+                if row["reservation_hash"] in ranks
+                else row
                 for row in self.tables[name]
             ]
             for name in ("reservation_imports", "reservation_stay_dates")
@@ -330,12 +340,11 @@ class Loader:
 
     def _record(self, kind: str, suffix: str, file: dict, success: bool, added: Counter) -> None:
         outcome = "success" if success else "error"
-        counts = ("inventory_added", "headers_added", "segments_added", "rejects_added")
         self.ledger.append(
             file
             | {"file_kind": kind}
             | {"outcome": outcome if file["file_name"].endswith(suffix) else "ignored"}
-            | {name: added[name] for name in counts}
+            | {name: added[name] for name in COUNTS}
         )
 
     def _load_inventory(self, file: dict) -> None:

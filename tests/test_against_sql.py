@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 
 from nightaudit.operators.groups import MAX_WINDOW_ROWS
-from nightaudit.plans import catalog, figures, sql
+from nightaudit.plans import catalog, figures, performance, sql
 from tests.support import extracts
 from tests.support.compare import assert_same_rows
 
@@ -51,3 +52,23 @@ def test_figures_as_of_a_moment_are_those_of_the_rows_loaded_before(spark, table
     ]
     expected = extracts.run_sql("daily_kpi", earlier)
     assert_same_rows(figures.kpi_as_of(spark, extract, moment), expected)
+
+
+def test_pickup_is_the_difference_between_the_totals_then_and_now(spark, tables, extract):
+    since = datetime(2026, 2, 1)
+    earlier = tables | {
+        name: [row for row in tables[name] if row["ingested_at"] < since]
+        for name in ("reservation_imports", "reservation_stay_dates")
+    }
+    gains = defaultdict(Counter)
+    for sign, state in ((-1, earlier), (1, tables)):
+        for row in extracts.run_sql("nightly_totals", state):
+            night = gains[row["hotel_id"], row["night_of_stay"]]
+            night["rooms_gained"] += sign * row["occupied_rooms"]
+            night["revenue_gained"] += sign * row["total_net_revenue"]
+    expected = [
+        {"hotel_id": hotel, "night_of_stay": day, **gain}
+        for (hotel, day), gain in gains.items()
+        if any(gain.values())
+    ]
+    assert_same_rows(performance.pickup_report(spark, extract, since), expected)

@@ -123,7 +123,8 @@ JSON_VALUES = st.recursive(
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(JSON_VALUES, min_size=25, max_size=40))
 def test_any_json_value_gets_the_hash_of_its_canonical_text(spark, values):
-    files = samples.frame(spark, RESERVATION_FILES, [samples.delivered(1, samples.document(*values))])
+    file = samples.delivered(1, samples.document(*values))
+    files = samples.frame(spark, RESERVATION_FILES, [file])
     hashed = records.fingerprint_records(records.scan_records(files, with_text=True))
     expected = list(enumerate(map(brute_force.fingerprint, values)))
     assert tuples_of(hashed, "record_pos", "fingerprint") == expected

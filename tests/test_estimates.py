@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 
 from nightaudit.plans import estimates, history, performance
+from nightaudit.schemas import HOTEL_NIGHT, RESERVATION
 from tests.support import extracts
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.samples import header, may, rooms, segment
 
 ORIGIN = datetime(2026, 2, 1)
-NIGHT = ["hotel_id", "night_of_stay"]
 
 
 def table(rows) -> pd.DataFrame:
@@ -103,7 +103,7 @@ def test_cancellation_risk_ranks_held_out_bookings_and_is_calibrated(spark, larg
     assert abs(settled.risk.mean() - settled.is_cancelled.mean()) <= 0.03
 
 
-def test_later_versions_of_a_scored_booking_do_not_inform_its_risk(spark, tables, extract, tmp_path):
+def test_later_versions_do_not_inform_a_bookings_risk(spark, tables, extract, tmp_path):
     bookings = [
         version
         for version in extracts.run_sql("version_history", tables)
@@ -115,7 +115,7 @@ def test_later_versions_of_a_scored_booking_do_not_inform_its_risk(spark, tables
     ]
     changed = tables | {"reservation_imports": tables["reservation_imports"] + cancellations}
     before, after = (
-        table(estimates.cancellation_risk(spark, folder)).sort_values(["hotel_id", "reservation_id"])
+        table(estimates.cancellation_risk(spark, folder)).sort_values(RESERVATION)
         for folder in (extract, extracts.write(tmp_path, **changed))
     )
     assert len(before) == len(bookings)
@@ -137,7 +137,7 @@ def test_the_forecast_ignores_what_was_loaded_from_the_origin_on(spark, tables,
         for name in ("reservation_imports", "reservation_stay_dates")
     }
     full, blind = (
-        table(estimates.occupancy_forecast(spark, folder)).set_index(NIGHT).sort_index()
+        table(estimates.occupancy_forecast(spark, folder)).set_index(HOTEL_NIGHT).sort_index()
         for folder in (extract, extracts.write(tmp_path, **known))
     )
     assert np.allclose(full.forecast_rooms, blind.forecast_rooms, rtol=0, atol=1e-9)
@@ -145,7 +145,7 @@ def test_the_forecast_ignores_what_was_loaded_from_the_origin_on(spark, tables,
     booked, actual = (table(extracts.run_sql("nightly_totals", rows)) for rows in (known, tables))
     assert len(full) == 28 * booked[booked.night_of_stay < ORIGIN.date()].hotel_id.nunique()
     for column, totals in (("booked_rooms", booked), ("actual_rooms", actual)):
-        expected = totals.set_index(NIGHT).occupied_rooms.reindex(full.index, fill_value=0)
+        expected = totals.set_index(HOTEL_NIGHT).occupied_rooms.reindex(full.index, fill_value=0)
         assert full[column].equals(expected)
 
 

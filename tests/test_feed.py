@@ -187,3 +187,16 @@ def test_inventory_lines_are_read_by_header_name(spark, extract, tables):
 def test_inventory_verdicts(spark, extract, tables):
     expected = [plain.inventory_verdict(tables, file) for file in tables["inventory_files"]]
     assert_same_rows(feed.inventory_file_verdict(spark, extract), expected)
+
+
+def test_reservation_file_verdicts(spark, extract, tables):
+    expected, first_with_text = [], {}
+    for file in sorted(tables["reservation_files"], key=lambda f: (f["polled_at"], f["file_id"])):
+        records, is_json = plain.records_in(file), file["file_name"].endswith(".json")
+        verdict = "ignored" if not is_json else "unreadable" if records is None else "readable"
+        copy_of = first_with_text.get(file["file_text"]) if is_json else None
+        found = {"verdict": verdict, "records": len(records or []), "copy_of": copy_of}
+        expected.append(file | found)
+        if is_json and file["file_text"] is not None:
+            first_with_text.setdefault(file["file_text"], file["file_id"])
+    assert_same_rows(feed.reservation_file_verdict(spark, extract), expected)

@@ -142,8 +142,8 @@ def test_continuous_ingestion_survives_bad_files_reused_names_and_a_restart(spar
         (4, "rooms.csv", None, 5, 0, 0, 0),
         (5, "feed.json", None, 0, 1, 1, 1),
     ]
-    per_table = tallies.rows_per_load_day(store).groupBy("table_name").sum("row_count", "active_rows")
-    assert tuples_of(per_table) == [
+    per_table = tallies.rows_per_load_day(store).groupBy("table_name")
+    assert tuples_of(per_table.sum("row_count", "active_rows")) == [
         ("inventory", 5, 5),
         ("rejected_imports", 3, None),
         ("reservation_imports", 10, None),
@@ -161,7 +161,7 @@ def test_separators_and_a_manifest_are_settings(spark, settings, tmp_path):
     settings = replace(
         settings, column_separator="||", row_separator=";", manifest=str(tmp_path / "manifest")
     )
-    drop(settings, "x.csv", '﻿quantity||hotel_id||room_type_id;;3||1||"A||B";')
+    drop(settings, "x.csv", '\ufeffquantity||hotel_id||room_type_id;;3||1||"A||B";')
     drop(settings, "y.csv", "hotel_id||room_type_id||quantity;1||001||2")
     run_once(spark, settings)
     assert tuples_of(Store(spark, settings.store_folder).inventory.read()) == [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
@@ -34,7 +35,7 @@ def store(spark, extract) -> Store:
 
 
 def test_the_ledger_accounts_for_every_file(store, one_by_one):
-    assert_same_rows(store.ledger.read().drop("reason"), one_by_one.ledger)
+    assert_same_rows(store.ledger.read().select(*plain.LEDGER), one_by_one.ledger)
 
 
 def test_inventory_keeps_its_history_and_activates_the_last_snapshot(store, one_by_one):
@@ -83,21 +84,16 @@ def test_upsert_keeps_one_current_row_per_reservation(spark, tables, extract, re
     appended = reservations_only.added["reservation_imports"]
     for row in sorted(appended, key=lambda row: (row["file_id"], row["record_pos"])):
         if key(row) not in merged or age(row) >= age(merged[key(row)]):
-            merged[key(row)] = row | {"merge_action": "updated" if key(row) in stored else "inserted"}
+            action = "updated" if key(row) in stored else "inserted"
+            merged[key(row)] = row | {"merge_action": action}
     assert_same_rows(loading.current_reservations_upsert(spark, extract), merged.values())
 
 
-def test_restatements_lead_from_the_old_figures_to_the_new(spark, tables, extract, reservations_only):
-    old, new = (
-        {
-            (row["hotel_id"], row["night_of_stay"]): (row["occupied_rooms"], row["total_net_revenue"])
-            for row in rows
-        }
-        for rows in (
-            extracts.run_sql("nightly_totals", tables),
-            reservations_only.figures("nightly_totals"),
-        )
-    )
+def test_restatements_lead_from_old_figures_to_new(spark, tables, extract, reservations_only):
+    night_of = itemgetter("hotel_id", "night_of_stay")
+    totals_of = itemgetter("occupied_rooms", "total_net_revenue")
+    old = {night_of(row): totals_of(row) for row in extracts.run_sql("nightly_totals", tables)}
+    new = {night_of(row): totals_of(row) for row in reservations_only.figures("nightly_totals")}
     result = loading.kpi_incremental_refresh(spark, extract)
     expected = []
     for night in old | new:
@@ -119,7 +115,8 @@ def test_streamed_feed_quality_counts_every_file_and_record(spark, tables, extra
         counts.update(["files", *(f"{record.outcome}_records" for record in records or [])])
         counts["records"] += len(records or [])
         if records is None:
-            counts["unreadable_files" if file["file_name"].endswith(".json") else "ignored_files"] += 1
+            is_json = file["file_name"].endswith(".json")
+            counts["unreadable_files" if is_json else "ignored_files"] += 1
     for day, counts in days.items():
         rate = counts["rejected_records"] / counts["records"] if counts["records"] else None
         counts["poll_day"], counts["reject_rate"] = day, rate

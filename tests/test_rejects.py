@@ -101,17 +101,33 @@ def test_a_reject_is_unresolved_until_a_later_version_is_loaded(spark, tables, e
     assert_same_rows(audit.unresolved_rejects(spark, extract), expected)
 
 
-def test_revalidation_recovers_records_with_iso_timestamps(spark, tables, extract):
-    expected = []
+def recoverable(tables) -> list[plain.Record]:
+    records = []
     for payload in map(plain.parse, {row["rejected_row"] for row in rejected_whole(tables)}):
         if entries := plain.get(payload, "stay_dates", list):
             payload["stay_dates"] = [
                 entry.get("stay_date", entry.get("row")) if isinstance(entry, dict) else None
                 for entry in entries
             ]
-        record = plain.Record(payload, {}, plain.as_time_or_iso)
-        if not record.errors:
-            counts = {"good_segments": len(record.good), "bad_segments": len(record.bad)}
-            expected.append(record.values | counts)
+        records.append(plain.Record(payload, {}, plain.as_time_or_iso))
+    return [record for record in records if not record.errors]
+
+
+def test_revalidation_finds_the_records_with_iso_timestamps(spark, tables, extract):
+    expected = [
+        record.values | {"good_segments": len(record.good), "bad_segments": len(record.bad)}
+        for record in recoverable(tables)
+    ]
     assert expected
     assert_same_rows(audit.reject_revalidation(spark, extract), expected)
+
+
+def test_recovery_stores_what_a_corrected_redelivery_would(spark, tables, extract):
+    corrected = {}
+    for record in recoverable(tables):
+        for name in ("created_at", "updated_at"):
+            record.raw[name] = record.values[name].isoformat(" ", "microseconds")
+        corrected[record.header_row()["reservation_hash"]] = record.header_row()
+    for row in tables["reservation_imports"]:
+        corrected.pop(row["reservation_hash"], None)
+    assert_same_rows(loading.reject_recovery(spark, extract), corrected.values())

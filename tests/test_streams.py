@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -11,9 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightaudit import Store
-from nightaudit.jobs import current_table, kpi_table
-from nightaudit.jobs.ingest import load_deliveries
-from nightaudit.schemas import HEADERS, RESERVATION_FILES, TableSchema
+from nightaudit.jobs import current_table, kpi_table, maintenance
+from nightaudit.jobs.ingest import import_rows, load_deliveries
+from nightaudit.schemas import HEADERS, RESERVATION_FILES, SEGMENTS, TableSchema
 from nightaudit.streaming import ingest, monitors
 from tests.support import awkward, extracts, samples
 from tests.support import brute_force as plain
@@ -104,7 +105,7 @@ def test_daily_figures_do_not_depend_on_batches_or_retries(store, tmp_path):
     one_by_one = plain.Loader(ODD, inventory=False)
     figures = store.keyed_table(kpi_table.DAILY_KPI).read().drop("occupied_rooms")
     assert_same_rows(figures, one_by_one.figures())
-    assert_same_rows(store.ledger.read().drop("reason"), one_by_one.ledger)
+    assert_same_rows(store.ledger.read().select(*plain.LEDGER), one_by_one.ledger)
 
 
 def test_derived_tables_follow_new_inventory_and_the_stores_own_stream(spark, store, tmp_path):
@@ -121,3 +122,21 @@ def test_derived_tables_follow_new_inventory_and_the_stores_own_stream(spark, st
     assert tuples_of(current_table.refresh(store), "merge_action") == [("kept",)] * len(merged)
     monitors.start_tracking_reservations(store.headers.read_stream(), store).awaitTermination()
     assert tuples_of(store.keyed_table(monitors.TRACKED_RESERVATIONS).read()) == merged
+
+
+def test_derived_tables_survive_the_removal_of_compacted_batches(spark, store):
+    kpi_table.refresh(store)
+    current_table.refresh(store)
+    version = samples.header("A", 9999)
+    rows = {HEADERS.name: [version], SEGMENTS.name: [samples.segment(version)]}
+    for schema in (HEADERS, SEGMENTS):
+        import_rows(store, **{schema.name: samples.frame(spark, schema, rows[schema.name])})
+    maintenance.compact(store)
+    for folder in store.headers.unused_folders() + store.segments.unused_folders():
+        shutil.rmtree(folder)
+
+    kpi_table.refresh(store)
+    expected = extracts.run_sql("daily_kpi", ODD | {name: ODD[name] + rows[name] for name in rows})
+    assert_same_rows(store.keyed_table(kpi_table.DAILY_KPI).read().drop("occupied_rooms"), expected)
+    changed = current_table.refresh(store).where("merge_action != 'kept'")
+    assert tuples_of(changed, "reservation_hash") == [(version["reservation_hash"],)]
