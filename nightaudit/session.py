@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # By measured size. This admits the active inventory of some hundred thousand hotels.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # One load compiles more classes than the default cache holds, and every poll needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
