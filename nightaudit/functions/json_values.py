@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +22,54 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def read_json(text: Column | str, member: str | None = None, as_type: str = "variant") -> Column:
-    """Parse text that is exactly one JSON value and cast it, or one member of it; else null.
+def _seal(text: Column | str) -> Column:
+    """A mark that the text cannot contain.
 
-    Spark's parser stops after the first value, so it would lose the second of two concatenated
-    documents unnoticed. The text is therefore parsed inside a list that ends with the text's own
-    hash: the hash comes back as the second element only if there was exactly one value before.
+    Spark's parsers stop after the first value, so they would lose the second of two concatenated
+    documents unnoticed. Text is therefore parsed inside a list that ends with its seal, which comes
+    back as the second element only if there was exactly one value before.
     """
-    seal = F.hex(F.xxhash64(text))
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    path = f"$[0]['{member}']" if member else "$[0]"
+    return F.hex(F.xxhash64(text))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def read_json(text: Column | str, key: str | None = None, as_type: str = "variant") -> Column:
+    """Parse text that is exactly one JSON value, and cast it or one of its members; else null."""
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]'))
+    path = f"$[0]['{key}']" if key else "$[0]"
 
     def unseal(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == seal
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _seal(text)
         return F.when(is_whole, F.try_variant_get(parsed, path, as_type))
 
-    # Passing the document through a lambda parses it once, however often it is used there.
-    return F.get(F.transform(F.array(sealed), unseal), 0)
+    return _using(F.try_parse_json(sealed), unseal)
+
+
+def read_list(text: Column | str, key: str) -> Column:
+    """The list under a key of text that is exactly one JSON object, as variants; else null.
+
+    Each element becomes a variant of its own, so the text may be larger than a variant can be.
+    """
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
+    schema = f"list array<struct<{key}: {LIST}, seal: string>>, malformed string"
+    strict = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "malformed",
+    }
+
+    def unseal(parsed: Column) -> Column:
+        document, closing = (F.get(parsed["list"], place) for place in (0, 1))
+        is_whole = F.isnull(parsed["malformed"]) & (closing["seal"] == _seal(text))
+        return F.when(is_whole, document[key])
+
+    elements = _using(F.from_json(sealed, schema, strict), unseal)
+    # The second attempt is for an object that repeats the key, with something else before the list.
+    return F.coalesce(elements, read_json(text, key, LIST))
 
 
 def json_type(value: Column | str) -> Column:

@@ -28,7 +28,7 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     """
     json_values.allow_repeated_keys(files.sparkSession)
     text = F.when(is_json(), F.col("file_text"))
-    lists = {"record": json_values.read_json(text, RECORDS_KEY, LIST)}
+    lists = {"record": json_values.read_list(text, RECORDS_KEY)}
     if with_text:
         # A variant prints 2.0 as 2, which would change the record's hash. This reader does not.
         lists["record_json"] = F.from_json(text, f"{RECORDS_KEY} array<string>")[RECORDS_KEY]

@@ -32,6 +32,7 @@ class TableSchema:
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    row_group_bytes: int = 128 << 20
 
     @property
     def ddl(self) -> str:
@@ -63,7 +64,10 @@ _RECEIPT = {
     "modified_ns": "bigint",
 }
 
-RESERVATION_FILES = TableSchema("reservation_files", {**_RECEIPT, "file_text": "string"})
+# Whole documents compress tenfold, and a reader may unpack a row group at once.
+RESERVATION_FILES = TableSchema(
+    "reservation_files", {**_RECEIPT, "file_text": "string"}, row_group_bytes=8 << 20
+)
 
 INVENTORY_FILES = TableSchema("inventory_files", _RECEIPT)
 

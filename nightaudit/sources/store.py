@@ -113,12 +113,6 @@ class Store:
         through = self.last_load() if through is None else through
         return self.headers.read(through), self.segments.read(through), self.inventory.read(through)
 
-    def deliveries(self) -> Deliveries:
-        """All raw files that this folder holds."""
-        return Deliveries(
-            self.inventory_files.read(), self.inventory_lines.read(), self.reservation_files.read()
-        )
-
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream that writes to this store saves its progress."""
         return f"{self.folder.path}/checkpoints/{stream_name}"

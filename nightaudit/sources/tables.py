@@ -132,7 +132,7 @@ class Table:
             self._commit(write)
 
     def unused_folders(self) -> list[str]:
-        """Folders that failed or were replaced, for a retention job to remove."""
+        """Folders that failed or were replaced, to be removed while nothing is running."""
         whole, added = self._parts(self.last_batch())
         used = {self._folder(write) for write in whole + added}
         names = self._parent.glob(f"{self.schema.name}/*-*-*")
@@ -176,7 +176,8 @@ class Table:
         if "hotel_id" in self.schema.columns:
             # Parquet's page statistics then let a one-hotel report skip most of each file.
             rows = rows.sortWithinPartitions("hotel_id")
-        rows.write.parquet(self._folder(write))
+        writer = rows.write.option("parquet.block.size", self.schema.row_group_bytes)
+        writer.parquet(self._folder(write))
         return write
 
     def _note(self, write: _Write, name: str) -> str:

@@ -10,6 +10,7 @@ import pytest
 from nightaudit import Store
 from nightaudit.jobs.ingest import load_deliveries
 from nightaudit.plans import figures, loading, streams
+from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
 from tests.support import brute_force as plain
 from tests.support import extracts
 from tests.support.compare import assert_same_rows
@@ -30,7 +31,7 @@ def reservations_only(tables) -> plain.Loader:
 @pytest.fixture(scope="module")
 def store(spark, extract) -> Store:
     store = Store.in_scratch(spark, history=extract)
-    load_deliveries(store, Store(spark, extract).deliveries())
+    load_deliveries(store, open_deliveries(spark, extract, INVENTORY, RESERVATIONS))
     return store
 
 

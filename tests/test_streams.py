@@ -15,6 +15,7 @@ from nightaudit import Store
 from nightaudit.jobs import current_table, kpi_table, maintenance
 from nightaudit.jobs.ingest import import_rows, load_deliveries
 from nightaudit.schemas import HEADERS, RESERVATION_FILES, SEGMENTS, TableSchema
+from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
 from nightaudit.streaming import ingest, monitors
 from tests.support import awkward, extracts, samples
 from tests.support import brute_force as plain
@@ -111,7 +112,7 @@ def test_daily_figures_do_not_depend_on_batches_or_retries(store, tmp_path):
 def test_derived_tables_follow_new_inventory_and_the_stores_own_stream(spark, store, tmp_path):
     kpi_table.refresh(store)
     current_table.refresh(store)
-    load_deliveries(store, Store(spark, str(tmp_path / "odd")).deliveries())
+    load_deliveries(store, open_deliveries(spark, str(tmp_path / "odd"), INVENTORY, RESERVATIONS))
 
     assert not kpi_table.refresh(store).isEmpty()
     assert kpi_table.refresh(store).isEmpty()
