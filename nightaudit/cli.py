@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -15,7 +17,7 @@ from nightaudit.plans import catalog
 from nightaudit.session import build_session
 from nightaudit.settings import IngestSettings, SettingsError
 from nightaudit.sources.store import Store
-from nightaudit.streaming.ingest import start_ingestion
+from nightaudit.streaming.ingest import keep_ingesting
 
 _MAINTENANCE = {
     "refresh-kpi": kpi_table.refresh,
@@ -33,6 +35,8 @@ _OPTION_TYPES = {date: date.fromisoformat, datetime: datetime.fromisoformat, int
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("nightaudit").setLevel(logging.INFO)
     try:
         options.run(options)
     except (SettingsError, export.BadReportRequest) as problem:
@@ -48,13 +52,10 @@ def _run_once(options: argparse.Namespace) -> None:
 def _schedule(options: argparse.Namespace) -> None:
     """Keep loading files as they arrive, until interrupted."""
     settings = IngestSettings.from_file(options.settings)
-    stream = start_ingestion(_session(), settings, options.interval_minutes)
-    signals = []
+    spark, stopping = _session(), threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda received, _: signals.append(received))
-    while not (stream.awaitTermination(1) or signals):
-        pass
-    stream.stop()
+        signal.signal(number, lambda *_: stopping.set())
+    keep_ingesting(spark, settings, options.interval_minutes, until=stopping)
 
 
 def _report(options: argparse.Namespace) -> None:

@@ -22,8 +22,13 @@ ship_with_tasks(__name__)
 _CANONICAL = json.JSONEncoder(sort_keys=True, ensure_ascii=False, check_circular=False)
 
 
+def _encodable(text: str) -> str:
+    """JSON can hold half of a surrogate pair and UTF-8 cannot, so such a half stays escaped."""
+    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
+
+
 def _spell(value: object) -> str:
-    return _CANONICAL.encode(value)
+    return _encodable(_CANONICAL.encode(value))
 
 
 def _cut_around(text: str | None, list_key: str, labels: Sequence[str]) -> dict | None:
@@ -41,8 +46,8 @@ def _cut_around(text: str | None, list_key: str, labels: Sequence[str]) -> dict
         "tail": tail,
     }
     for label in labels:
-        value = record.get(label)
-        parts[label] = value if value is None or isinstance(value, str) else _spell(value)
+        if (value := record.get(label)) is not None:
+            parts[label] = _encodable(value) if isinstance(value, str) else _spell(value)
     return parts
 
 

@@ -11,10 +11,9 @@ LIST = "array<variant>"
 
 # The first letters of a variant's SQL type, and the JSON type that it stands for. Dates and
 # timestamps occur only in variants that were made from typed columns.
-_JSON_TYPES = """map(
+_SCALAR_TYPES = """map(
     'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number', 'FLO', 'number',
-    'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object', 'ARR', 'array',
-    'DAT', 'date', 'TIM', 'timestamp')"""
+    'BOO', 'boolean', 'VOI', 'null', 'DAT', 'date', 'TIM', 'timestamp')"""
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -74,12 +73,18 @@ def read_list(text: Column | str, key: str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null if absent."""
+    value = F.col(value) if isinstance(value, str) else value
+    # Spelling out the schema of a deeply nested value would overflow the executor's stack.
     initials = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.try_element_at(F.expr(_JSON_TYPES), initials)
+    return (
+        F.when(F.isnotnull(value.try_cast("struct<>")), "object")
+        .when(F.isnotnull(value.try_cast("array<struct<>>")), "array")
+        .otherwise(F.try_element_at(F.expr(_SCALAR_TYPES), initials))
+    )
 
 
 def is_string(value: Column | str) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    return json_type(value) == "string"
 
 
 def members(value: Column) -> Column:

@@ -51,6 +51,7 @@ def with_snapshot_of_night(nights: DataFrame, inventory: DataFrame) -> DataFrame
     days = inventory.groupBy(F.to_date("ingested_at").alias("first_day")).agg(
         F.max("ingested_at").alias("snapshot_at")
     )
+    # At most one row per day, so this window needs no partitions.
     day_before_next = F.date_sub(F.lead("first_day").over(Window.orderBy("first_day")), 1)
     calendar = days.withColumn("last_day", F.coalesce(day_before_next, "first_day")).select(
         each_day("first_day", "last_day").alias("_day"), "snapshot_at"

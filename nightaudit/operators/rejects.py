@@ -13,14 +13,13 @@ from nightaudit.functions.json_values import (
     allow_repeated_keys,
     json_type,
     member,
-    members,
     read_json,
     string_member,
 )
 from nightaudit.functions.numbers import parse_integer
 from nightaudit.functions.temporal import TIMESTAMP_FORM, format_temporal, month_of, wall_clock
 from nightaudit.operators.field_checks import evaluated_once
-from nightaudit.operators.records import FILE_SUFFIX, RECORDS_KEY, SEGMENTS_KEY
+from nightaudit.operators.records import FILE_SUFFIX, SEGMENTS_KEY
 from nightaudit.operators.validation import validate
 from nightaudit.schemas import RESERVATION
 
@@ -163,21 +162,25 @@ def redeliveries(
     Each file's id is negative and follows from the payload, so a record is loaded only once.
     """
 
-    def standard(name: str) -> Column:
-        return format_temporal(F.col("header")[name], TIMESTAMP_FORM).cast("variant")
-
-    def repair(key: Column, value: Column) -> Column:
-        return (
-            F.when(key == SEGMENTS_KEY, F.to_variant_object("raw_segments"))
-            .when(key == "created_at", standard("created_at"))
-            .when(key == "updated_at", standard("updated_at"))
-            .otherwise(value)
-        )
-
-    record = F.transform_values(members(F.col("record")), repair)
+    def segment_json(entry: Column, segment: Column) -> Column:
+        # Objects are taken from the text, where a number keeps the type that its hash depends on.
+        wrapped = F.from_json(entry, "stay_date string, row string")
+        as_written = F.coalesce(wrapped["stay_date"], wrapped["row"])
+        is_object = json_type(segment) == "object"
+        return F.coalesce(F.when(is_object, as_written), F.to_json(segment), F.lit("null"))
+
+    entries = F.from_json("rejected_row", f"{SEGMENTS_KEY} array<string>")[SEGMENTS_KEY]
+    # The repaired values are appended to the payload, since the last of repeated keys counts.
+    file_text = F.format_string(
+        '{"data": [%s, "stay_dates": [%s], "created_at": "%s", "updated_at": "%s"}]}',
+        F.regexp_replace("rejected_row", r"\}\s*\z", ""),
+        F.array_join(F.zip_with(entries, "raw_segments", segment_json), ", "),
+        format_temporal(F.col("header.created_at"), TIMESTAMP_FORM),
+        format_temporal(F.col("header.updated_at"), TIMESTAMP_FORM),
+    )
     return _recoverable(rejects, timestamp_forms).select(
         F.xxhash64("rejected_row").bitwiseOR(-(2**63)).alias("file_id"),
         F.lit(f"recovered{FILE_SUFFIX}").alias("file_name"),
         wall_clock(moment).alias("polled_at"),
-        F.to_json(F.create_map(F.lit(RECORDS_KEY), F.array(record))).alias("file_text"),
+        file_text.alias("file_text"),
     )

@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from nightaudit.jobs.kpi_table import DAILY_KPI
 from nightaudit.schemas import RECORD
 from nightaudit.sources.store import Store
+from nightaudit.sources.tables import Table
 from nightaudit.streaming import ingest, monitors
 
 
+def _in_any_order(table: Table) -> DataFrame:
+    """A stream that works through a backlog in steps, and saves its progress after each."""
+    return table.read_stream(maxBytesPerTrigger=str(256 << 30))
+
+
 def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily figures after all reservation files have streamed in."""
     store = Store.in_scratch(spark, history=data_dir)
@@ -23,14 +29,14 @@ def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reservation's current version, tracked from the stream of headers."""
     store = Store.in_scratch(spark, history=data_dir)
-    monitors.start_tracking_reservations(store.headers.read_stream(), store).awaitTermination()
+    monitors.start_tracking_reservations(_in_any_order(store.headers), store).awaitTermination()
     return store.keyed_table(monitors.TRACKED_RESERVATIONS).read().drop(*RECORD, "source_filename")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of files, unreadable files, and accepted and rejected records."""
     store = Store.in_scratch(spark, history=data_dir)
-    files = Store(spark, data_dir).reservation_files.read_stream()
+    files = _in_any_order(Store(spark, data_dir).reservation_files)
     monitors.start_feed_quality(files, store).awaitTermination()
     return store.keyed_table(monitors.FEED_QUALITY).read()
 
@@ -38,7 +44,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """New bookings and cancellations per hotel and day, each counted once."""
     store = Store.in_scratch(spark, history=data_dir)
-    monitors.start_booking_pickup(store.headers.read_stream(), store).awaitTermination()
+    monitors.start_booking_pickup(_in_any_order(store.headers), store).awaitTermination()
     return store.keyed_table(monitors.BOOKING_PICKUP).read()
 
 
@@ -48,7 +54,7 @@ def stream_edit_bursts(
     """Bursts of rapid changes to one reservation, such as a sender caught in a loop."""
     store = Store.in_scratch(spark, history=data_dir)
     monitors.start_edit_bursts(
-        store.headers.read_stream(),
+        _in_any_order(store.headers),
         store,
         gap=timedelta(minutes=gap_minutes),
         min_versions=min_versions,

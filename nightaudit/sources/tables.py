@@ -50,10 +50,10 @@ class PlainParquet:
     def read(self, through: int | None = None) -> DataFrame:
         return _scan(self._spark, self._schema, [self._path])
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, **options: str) -> DataFrame:
         # A file stream takes a single file only through a glob pattern.
         pattern = f"{self._path[:-1]}[{self._path[-1]}]"
-        return self._spark.readStream.schema(self._schema.ddl).parquet(pattern)
+        return self._spark.readStream.schema(self._schema.ddl).options(**options).parquet(pattern)
 
 
 class Base(NamedTuple):
@@ -112,10 +112,14 @@ class Table:
         writes = self._committed(first if last is None else last)
         return self._rows_of([w for w in writes if w.kind == _ADDED and w.batch >= first])
 
-    def read_stream(self) -> DataFrame:
-        """Every row that was or will be appended, as a stream. Retried batches come again."""
-        stream = self.spark.readStream.schema(self.schema.ddl).parquet(f"{self.path}/*-{_ADDED}-*")
-        return self._base.rows.read_stream().union(stream) if self._base else stream
+    def read_stream(self, **options: str) -> DataFrame:
+        """Every row that was or will be appended, as a stream. Retried batches come again.
+
+        The options are those of Spark's file stream, such as ``maxBytesPerTrigger``.
+        """
+        reader = self.spark.readStream.schema(self.schema.ddl).options(**options)
+        stream = reader.parquet(f"{self.path}/*-{_ADDED}-*")
+        return self._base.rows.read_stream(**options).union(stream) if self._base else stream
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as the given batch, in place of any earlier attempt at that batch."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +16,8 @@ from nightaudit.sources.drop_folders import DropFolders
 from nightaudit.sources.store import Deliveries, Store
 from nightaudit.streaming import arrivals, batches
 
+_log = logging.getLogger(__name__)
+
 
 def start_ingestion(
     spark: SparkSession, settings: IngestSettings, interval_minutes: float
@@ -32,6 +38,22 @@ def start_ingestion(
     )
 
 
+def keep_ingesting(
+    spark: SparkSession, settings: IngestSettings, interval_minutes: float, until: threading.Event
+) -> None:
+    """Run :func:`start_ingestion` until an event is set. After an outage it is started again."""
+    while not until.is_set():
+        stream = start_ingestion(spark, settings, interval_minutes)
+        try:
+            while not (until.is_set() or stream.awaitTermination(1)):
+                continue
+        except StreamingQueryException:
+            _log.exception("ingestion failed; it resumes in %s minutes", interval_minutes)
+            until.wait(interval_minutes * 60)
+        finally:
+            stream.stop()
+
+
 def start_daily_kpi(
     reservation_files: DataFrame, store: Store, interval_minutes: float | None = None
 ) -> StreamingQuery:

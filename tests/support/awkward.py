@@ -233,7 +233,8 @@ def _stored_reservations(random: Random) -> tuple[list[dict], list[dict]]:
 def _stored_rejects(random: Random) -> list[dict]:
     errors = [{"message": "bad", "field_name": "status"}, {"message": 1, "field_name": None}, {}, 7]
     lists = ["[]", "{}", "[", "[1][2]", "null", *(json.dumps(errors[:n]) for n in (1, 1, 1, 2, 4))]
-    entries = [{"row": raw_segment(), "validation_errors": None}] * 3 + [None, 7, raw_segment()]
+    entries = [{"row": raw_segment(net=90.0), "validation_errors": None}] * 3
+    entries += [None, 7, raw_segment(), {"stay_date": "{}"}]
     entries += [{"stay_date": raw_segment(last=9), "validation_errors": errors}]
     entries += [{"stay_date": None, "row": raw_segment(), "validation_errors": errors[0]}]
     payloads = ["", "7", "{", json.dumps(raw_record()) * 2, json.dumps([raw_record()])]

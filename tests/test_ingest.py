@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -18,7 +19,7 @@ from nightaudit.schemas import DELIVERY_MANIFEST
 from nightaudit.settings import SettingsError
 from nightaudit.sources.drop_folders import INVENTORY, open_deliveries
 from nightaudit.sources.tables import Table
-from nightaudit.streaming.ingest import start_ingestion
+from nightaudit.streaming.ingest import keep_ingesting, start_ingestion
 from tests.support.compare import tuples_of
 from tests.support.samples import document, frame, may, raw_record, raw_segment
 
@@ -151,6 +152,21 @@ def test_continuous_ingestion_survives_bad_files_reused_names_and_a_restart(spar
     ]
 
 
+def test_ingestion_resumes_by_itself_after_an_outage(spark, settings, monkeypatch):
+    drop(settings, "feed.json", WORKED_EXAMPLE)
+    done, listings = threading.Event(), []
+
+    def poll_failing_once(store, folders, listing, column_separator):
+        listings.append(tuples_of(listing, "entry_name"))
+        if len(listings) == 1:
+            raise OSError("storage is unreachable")
+        done.set()
+
+    monkeypatch.setattr("nightaudit.streaming.ingest.poll", poll_failing_once)
+    keep_ingesting(spark, settings, interval_minutes=0.005, until=done)
+    assert listings == [[("feed.json",)]] * 2
+
+
 def test_separators_and_a_manifest_are_settings(spark, settings, tmp_path):
     received = [
         {"entry_name": "x.csv", "file_id": 70, "polled_at": datetime(2026, 3, 29, 2, 30)},

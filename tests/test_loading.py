@@ -9,11 +9,13 @@ import pytest
 
 from nightaudit import Store
 from nightaudit.jobs.ingest import load_deliveries
-from nightaudit.plans import figures, loading, streams
+from nightaudit.plans import audit, figures, loading, streams
+from nightaudit.schemas import RESERVATION_FILES
 from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
+from nightaudit.sources.store import Deliveries
 from tests.support import brute_force as plain
-from tests.support import extracts
-from tests.support.compare import assert_same_rows
+from tests.support import extracts, samples
+from tests.support.compare import assert_same_rows, tuples_of
 
 CORE_TABLES = ("inventory", "reservation_imports", "reservation_stay_dates", "rejected_imports")
 
@@ -132,3 +134,18 @@ def test_dry_runs_give_what_the_whole_load_gives(spark, extract, one_by_one):
         (loading.files_to_kpi, one_by_one.figures()),
     ]:
         assert_same_rows(query(spark, extract), expected)
+
+
+def test_no_document_can_bring_a_load_down(spark):
+    # Made up to break parsers: deep nesting, half a surrogate pair, huge numbers, long padding.
+    hostile = ["[" * 900 + "]" * 900, '{"a":' * 900 + "1" + "}" * 900, r'"\udc00"', "1e400"]
+    hostile += ["9" * 900, f'"{" " * 100_000}1{" " * 100_000}x"', "[" * 5000 + "]" * 5000]
+    segment = samples.raw_segment(net="@", number_of_adults="@", start_date="@")
+    text = samples.document(samples.raw_record("A", segment, source_name="@"), "@")
+    files = [samples.delivered(n, text.replace('"@"', value)) for n, value in enumerate(hostile)]
+
+    store = Store.in_scratch(spark)
+    load_deliveries(store, Deliveries(None, None, samples.frame(spark, RESERVATION_FILES, files)))
+    ledger = tuples_of(store.ledger.read(), "outcome", "headers_added", "rejects_added")
+    assert ledger == [("error", 0, 0)] + [("success", 1, 2)] * 6
+    assert not audit.reject_reason_summary(spark, store.folder.path).isEmpty()
