@@ -46,13 +46,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run_once(options: argparse.Namespace) -> None:
     """Load the files that are waiting in the drop folders, and show how each fared."""
     settings = IngestSettings.from_file(options.settings)
-    _deliver(ingest.run_once(_session(), settings), options)
+    _deliver(ingest.run_once(_session(options), settings), options)
 
 
 def _schedule(options: argparse.Namespace) -> None:
     """Keep loading files as they arrive, until interrupted."""
     settings = IngestSettings.from_file(options.settings)
-    spark, stopping = _session(), threading.Event()
+    spark, stopping = _session(options), threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stopping.set())
     keep_ingesting(spark, settings, options.interval_minutes, until=stopping)
@@ -61,7 +61,7 @@ def _schedule(options: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     """Write one hotel's daily figures as a CSV or HTML file."""
     path = export.export_report(
-        Store(_session(), options.data),
+        Store(_session(options), options.data),
         options.hotel_id,
         options.from_date,
         options.to_date,
@@ -74,7 +74,7 @@ def _report(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL over the tables and the views reservation_nights and daily_kpi."""
-    store = Store(_session(), options.data)
+    store = Store(_session(options), options.data)
     views.publish_tables(store)
     views.publish_views(store)
     _deliver(store.spark.sql(options.statement), options)
@@ -83,7 +83,7 @@ def _sql(options: argparse.Namespace) -> None:
 def _maintain(options: argparse.Namespace) -> None:
     """Bring a derived table up to date, or rewrite stored tables."""
     settings = IngestSettings.from_file(options.settings)
-    store = Store.create(_session(), settings.store_folder, settings.history_folder)
+    store = Store.create(_session(options), settings.store_folder, settings.history_folder)
     _MAINTENANCE[options.task](store)
 
 
@@ -91,11 +91,16 @@ def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
     query = catalog.queries()[options.name]
     extras = {parameter.name: getattr(options, parameter.name) for parameter in _extras(query)}
-    _deliver(query(_session(), options.data, **extras), options)
+    _deliver(query(_session(options), options.data, **extras), options)
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -118,6 +123,14 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write all rows to this new Parquet folder instead")
 
     parser = argparse.ArgumentParser(prog="nightaudit")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting, which also overrides the library's own",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *parents) -> argparse.ArgumentParser:

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame
 from nightaudit.operators import kpi, nights
 from nightaudit.sources.store import Store
 
+# The names under which existing SQL knows the two views.
+ALIASES = {"reservation_nights": "view_reservations", "daily_kpi": "view_kpi"}
+
 
 def _publish(name: str, rows: DataFrame) -> DataFrame:
     rows.createOrReplaceTempView(name)
+    if name in ALIASES:
+        rows.createOrReplaceTempView(ALIASES[name])
     return rows.sparkSession.table(name)
 
 

@@ -21,6 +21,8 @@ from nightaudit.operators.groups import first_per_key, has_large_group, lookup_t
 from nightaudit.operators.versions import has_status, latest_versions, live_versions
 from nightaudit.schemas import RESERVATION, ROOM_TYPE, SEGMENT, SEGMENT_VALUES, VERSION
 
+_SLICES = 4096
+
 
 def night_count() -> Column:
     """How many nights a segment covers."""
@@ -43,41 +45,51 @@ def _has_large_version(segments: DataFrame) -> bool:
 
 
 def _join_then_collapse(versions: DataFrame, segments: DataFrame) -> DataFrame:
-    copies = Window.partitionBy(*VERSION).orderBy("stay_date_hash", F.desc("_loaded_at"))
+    in_version = Window.partitionBy(*VERSION).orderBy("stay_date_hash", F.desc("_loaded_at"))
     return (
         segments.selectExpr(*SEGMENT, *SEGMENT_VALUES, "ingested_at as _loaded_at")
         .join(versions, VERSION)
-        .withColumn("_hash_before", F.lag("stay_date_hash").over(copies))
+        .withColumn("_hash_before", F.lag("stay_date_hash").over(in_version))
+        .withColumn("copies", F.count("*").over(Window.partitionBy(*SEGMENT)))
         .where("stay_date_hash is distinct from _hash_before")
         .drop("_loaded_at", "_hash_before")
     )
 
 
+def _collapse_then_join(versions: DataFrame, segments: DataFrame) -> DataFrame:
+    """Join a version in slices, repeating its header only for the slices that it has."""
+    slice_no = F.pmod(F.xxhash64("stay_date_hash"), _SLICES).alias("_slice")
+    sliced_versions = segments.select(*VERSION, slice_no).distinct().join(versions, VERSION)
+    last_values = (F.max_by(name, "ingested_at").alias(name) for name in SEGMENT_VALUES)
+    return (
+        segments.groupBy(*SEGMENT)
+        .agg(*last_values, F.count("*").alias("copies"), slice_no)
+        .join(sliced_versions, [*VERSION, "_slice"])
+        .drop("_slice")
+    )
+
+
 def stays_of(versions: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments of the given versions, copies collapsed, with their headers' columns."""
-    if _has_large_version(segments):
-        return distinct_segments(segments).select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
-    return _join_then_collapse(versions, segments)
+    """The segments of the given versions, with their headers' columns.
+
+    Of a segment's stored ``copies``, the one that was loaded last is kept.
+    """
+    join = _collapse_then_join if _has_large_version(segments) else _join_then_collapse
+    return join(versions, segments)
 
 
 def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments of every current version, each with the number of its stored ``copies``."""
-    last_copy = F.max_by(F.struct(*SEGMENT_VALUES), "ingested_at")
-    return (
-        segments.groupBy(*SEGMENT)
-        .agg(last_copy.alias("last_copy"), F.count("*").alias("copies"))
-        .join(latest_versions(headers), VERSION)
-        .select(
-            "hotel_id",
-            "reservation_id",
-            "stay_date_hash",
-            "reservation_hash",
-            "status",
-            "arrival_date",
-            "departure_date",
-            "last_copy.*",
-            "copies",
-        )
+    """The segments of every current version, whatever its status and overlaps."""
+    return stays_of(latest_versions(headers), segments).select(
+        "hotel_id",
+        "reservation_id",
+        "stay_date_hash",
+        "reservation_hash",
+        "status",
+        "arrival_date",
+        "departure_date",
+        *SEGMENT_VALUES,
+        "copies",
     )
 
 
@@ -91,7 +103,7 @@ def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
         trimmed = first_per_key(distinct, [*VERSION, "start_date"], ["end_date"], keep=2)
         stays = trimmed.select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
     else:
-        stays = _join_then_collapse(versions, segments).where(has_nights)
+        stays = _join_then_collapse(versions, segments).where(has_nights).drop("copies")
     version = Window.partitionBy(*VERSION)
     clashes = F.lag("end_date").over(version.orderBy("start_date")) >= F.col("start_date")
     return (

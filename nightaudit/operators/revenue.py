@@ -63,6 +63,7 @@ def period_rollup(stays: DataFrame) -> DataFrame:
 
 def channel_mix(stays: DataFrame) -> DataFrame:
     """Each hotel month's room nights and revenue by booking channel."""
+    # By now a hotel month has one row per channel.
     all_channels = F.sum("room_nights").over(Window.partitionBy(*HOTEL_MONTH))
     return (
         by_month(stays)

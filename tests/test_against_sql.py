@@ -27,6 +27,7 @@ def test_query_gives_the_rows_of_its_statement(spark, tables, extract, name):
     "name",
     [
         "reservation_nights",
+        "current_segments",
         "version_history",
         "version_changes",
         "status_transitions",

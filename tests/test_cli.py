@@ -56,7 +56,7 @@ def test_from_files_to_reports(spark, tmp_path, capsys):
         main([*report, "--export-type=PDF"])
     assert "bad export_type: 'PDF'" in capsys.readouterr().err
 
-    statement = "select sum(total_net_revenue) from daily_kpi join inventory using (hotel_id)"
+    statement = "select sum(total_net_revenue) from view_kpi join inventory using (hotel_id)"
     main(["sql", data, statement])
     assert "300.00" in capsys.readouterr().out
 

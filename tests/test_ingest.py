@@ -14,12 +14,14 @@ import pytest
 from nightaudit import IngestSettings, Store
 from nightaudit.jobs import tallies
 from nightaudit.jobs.ingest import run_once
-from nightaudit.plans import feed, figures
+from nightaudit.plans import feed, figures, loading
 from nightaudit.schemas import DELIVERY_MANIFEST
 from nightaudit.settings import SettingsError
 from nightaudit.sources.drop_folders import INVENTORY, open_deliveries
 from nightaudit.sources.tables import Table
 from nightaudit.streaming.ingest import keep_ingesting, start_ingestion
+from tests.support import extracts
+from tests.support.brute_force import COUNTS
 from tests.support.compare import tuples_of
 from tests.support.samples import document, frame, may, raw_record, raw_segment
 
@@ -38,8 +40,6 @@ WORKED_EXAMPLE = document(
     raw_record("I", raw_segment("DBL", 1, 1, "40.00"), status="unknown"),
 )
 
-COUNTS = ("inventory_added", "headers_added", "segments_added", "rejects_added")
-
 
 @pytest.fixture
 def settings(tmp_path: Path) -> IngestSettings:
@@ -203,6 +203,13 @@ def test_files_in_a_plain_folder_can_be_checked_without_a_store(spark, tmp_path)
     assert tuples_of(lines.drop("file_id")) == [(2, 2, "7", None, "2")]
 
 
+def test_a_dry_run_reads_both_kinds_of_file_from_one_folder(spark, tmp_path):
+    (tmp_path / "rooms.csv").write_text(ROOMS)
+    (tmp_path / "feed.json").write_text(WORKED_EXAMPLE)
+    result = loading.files_to_kpi(spark, extracts.write(tmp_path / "empty"), str(tmp_path))
+    assert tuples_of(result, "adr") == [(80.0,), (92.0,), (99.0,), (143.0,)]
+
+
 def test_empty_folders_leave_readable_empty_tables(spark, settings):
     assert run_once(spark, settings).isEmpty()
     assert row_counts(spark, settings) == [0, 0, 0, 0]
