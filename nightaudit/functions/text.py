@@ -22,7 +22,7 @@ def strip(text: Column | str) -> Column:
 
 def literal_pattern(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
-    return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in text)
+    return "".join(char if char.isalnum() else f"\\{char}" for char in text)
 
 
 def split_fields(line: Column | str, separator: str) -> Column:
@@ -32,10 +32,13 @@ def split_fields(line: Column | str, separator: str) -> Column:
     Fields keep their quotes; see :func:`unquote`.
     """
     field = rf"(?s)\G({_QUOTED_FIELD}|.*?){literal_pattern(separator)}"
-    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    has_quotes = F.contains(line, F.lit('"'))
+    return F.when(has_quotes, fields).otherwise(F.split(line, literal_pattern(separator)))
 
 
 def unquote(field: Column) -> Column:
     """The content of a double-quoted field. Any other field is returned as it is."""
     content = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"^{_QUOTED_FIELD}\z"), content).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED_FIELD}\z")
+    return F.when(is_quoted, content).otherwise(field)

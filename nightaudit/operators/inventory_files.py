@@ -23,8 +23,12 @@ def is_csv() -> Column:
 
 
 def _filled_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_blank("line_text")).withColumn(
-        "line_text", F.regexp_replace("line_text", r"\r\z", "")
+    """The non-blank lines, spread out: they compress so well that a scan has too few tasks."""
+    without_return = F.expr(r"left(line_text, length(line_text) - int(endswith(line_text, '\r')))")
+    return (
+        lines.where(~is_blank("line_text"))
+        .repartition("file_id", "line_no")
+        .withColumn("line_text", without_return)
     )
 
 
