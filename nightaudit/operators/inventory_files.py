@@ -26,7 +26,7 @@ def _filled_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines, spread out: they compress so well that a scan has too few tasks."""
     without_return = F.expr(r"left(line_text, length(line_text) - int(endswith(line_text, '\r')))")
     return (
-        lines.where(~is_blank("line_text"))
+        lines.where(F.isnull("line_text") | ~is_blank("line_text"))
         .repartition("file_id", "line_no")
         .withColumn("line_text", without_return)
     )
@@ -64,7 +64,7 @@ def scan_lines(files: DataFrame, lines: DataFrame, separator: str = ",") -> Data
             "line_no",
             F.expr("line_no = header_no as is_header"),
             "header_width",
-            F.size("fields").alias("field_count"),
+            F.array_size("fields").alias("field_count"),
             *(unquote(F.try_element_at("fields", name)).alias(name) for name in REQUIRED_COLUMNS),
         )
     )
@@ -90,7 +90,7 @@ def judge_files(files: DataFrame, scanned: DataFrame) -> DataFrame:
     ``ignored``        it is not a CSV file
     ``several_files``  the same poll found another CSV file, so their order is unknown
     ``bad_header``     it has no header with the required columns
-    ``bad_row``        a line is short, or has a blank room type, a bad id or a bad quantity
+    ``bad_row``        a line is short or not UTF-8, or has a bad room type, id or quantity
     ``valid``          otherwise, even if it has only a header
 
     For the last two, ``data_lines``, ``bad_lines`` and ``first_bad_line`` describe its lines.

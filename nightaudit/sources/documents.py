@@ -32,6 +32,14 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
+def _name_of(entry: fs.FileInfo) -> str:
+    """A name that is not UTF-8 is listed in escaped form, under which the file is unreadable."""
+    try:
+        return entry.base_name
+    except UnicodeDecodeError as problem:
+        return problem.object.decode(errors="backslashreplace")
+
+
 def list_folder(folder: str, file_kind: str) -> list[pa.RecordBatch]:
     """A folder's files in name order, with the columns of :data:`LISTING`.
 
@@ -41,11 +49,11 @@ def list_folder(folder: str, file_kind: str) -> list[pa.RecordBatch]:
     entries = [
         entry
         for entry in files.get_file_info(fs.FileSelector(path))
-        if entry.is_file and not entry.base_name.startswith((".", "_"))
+        if entry.is_file and not _name_of(entry).startswith((".", "_"))
     ]
     columns = {
         "file_kind": pa.repeat(file_kind, len(entries)),
-        "entry_name": pa.array([entry.base_name for entry in entries], pa.string()),
+        "entry_name": pa.array([_name_of(entry) for entry in entries], pa.string()),
         "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
         "modified_ns": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
     }

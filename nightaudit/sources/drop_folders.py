@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nightaudit import schemas
 from nightaudit.functions.temporal import wall_clock
 from nightaudit.operators.groups import OrderedGroups, position
-from nightaudit.operators.inventory_files import is_csv
+from nightaudit.operators.inventory_files import FILE_SUFFIX, is_csv
 from nightaudit.operators.records import is_json
 from nightaudit.settings import IngestSettings, SettingsError
 from nightaudit.sources.documents import LISTING, list_folder, read_document
@@ -119,16 +119,21 @@ class DropFolders:
         return files.repartition(tasks, "file_id").withColumn("file_text", file_text)
 
     def _read_lines(self, files: DataFrame, oldest_ns: int) -> DataFrame:
-        """Numbered lines. Large files are split, and files older than the new ones stay closed."""
+        """Numbered lines, with null for the text of those that are not UTF-8.
+
+        Large files are split, and files older than the new ones stay closed.
+        """
+        # Only a manifest can make a CSV file of an entry with another ending.
+        candidates = "*" if self._manifest else f"*{FILE_SUFFIX}"
         lines = (
-            self._spark.read.options(**_PLAIN_LOCAL_FILES)
+            self._spark.read.options(pathGlobFilter=candidates, **_PLAIN_LOCAL_FILES)
             .text(self.uris[INVENTORY], lineSep=self._row_separator)
             .where(f"_metadata.file_modification_time >= timestamp_seconds({oldest_ns // 10**9})")
             .selectExpr(
                 "url_decode(replace(_metadata.file_name, '+', '%2B')) as entry_name",
                 "_metadata.file_block_start as split_start",
                 "monotonically_increasing_id() as place_in_split",
-                "make_valid_utf8(value) as line_text",
+                "try_validate_utf8(value) as line_text",
             )
             .join(files.where(is_csv()).select("entry_name", "file_id"), "entry_name")
         )

@@ -32,8 +32,10 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [value for value in row if not isinstance(value, float | None)]
-    return [[(type(value).__name__, value) for value in exact], str(row)]
+    """Doubles are compared last, so that their final digits do not decide the order."""
+    exact = [(type(value).__name__, value) for value in row if not isinstance(value, float | None)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return [exact, [value is None for value in row], doubles]
 
 
 def _equal(left: object, right: object) -> bool:

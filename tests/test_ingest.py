@@ -62,7 +62,9 @@ def row_counts(spark, settings: IngestSettings) -> list[int]:
 
 def test_files_become_figures_and_every_file_is_accounted_for(spark, settings):
     drop(settings, "rooms 10:30+[1].csv", ROOMS)
-    drop(settings, "rooms.csv.bak", "anything")
+    drop(settings, "rooms.csv.gz", "not what its name says")
+    Path(settings.inventory_folder, "old").mkdir()
+    drop(settings, "old/rooms 10:30+[1].csv", ROOMS)
     drop(settings, "feed 10:30.json", WORKED_EXAMPLE)
     drop(settings, "cut.json", WORKED_EXAMPLE[:99])
     drop(settings, "empty.json", "")
@@ -72,7 +74,7 @@ def test_files_become_figures_and_every_file_is_accounted_for(spark, settings):
 
     assert set(tuples_of(run_once(spark, settings), "file_name", "outcome", "reason", *COUNTS)) == {
         ("rooms 10:30+[1].csv", "success", None, 4, 0, 0, 0),
-        ("rooms.csv.bak", "ignored", None, 0, 0, 0, 0),
+        ("rooms.csv.gz", "ignored", None, 0, 0, 0, 0),
         ("feed 10:30.json", "success", None, 0, 9, 11, 2),
         ("cut.json", "error", "unreadable", 0, 0, 0, 0),
         ("empty.json", "error", "unreadable", 0, 0, 0, 0),
@@ -203,6 +205,15 @@ def test_files_in_a_plain_folder_can_be_checked_without_a_store(spark, tmp_path)
     assert tuples_of(lines.drop("file_id")) == [(2, 2, "7", None, "2")]
 
 
+def test_text_and_names_that_are_not_utf8_make_bad_files(spark, tmp_path):
+    (tmp_path / "rooms.csv").write_bytes((ROOMS + "1,ÉCO,1\n").encode("latin-1"))
+    (tmp_path / os.fsdecode(b"\xe9.json")).write_text(WORKED_EXAMPLE)
+    inventory = feed.inventory_file_verdict(spark, str(tmp_path))
+    assert tuples_of(inventory, "verdict", "first_bad_line") == [("bad_row", 6), ("ignored", None)]
+    reservations = feed.reservation_file_verdict(spark, str(tmp_path))
+    assert tuples_of(reservations, "verdict") == [("ignored",), ("unreadable",)]
+
+
 def test_a_dry_run_reads_both_kinds_of_file_from_one_folder(spark, tmp_path):
     (tmp_path / "rooms.csv").write_text(ROOMS)
     (tmp_path / "feed.json").write_text(WORKED_EXAMPLE)
