@@ -77,7 +77,7 @@ def export_requests(
     files, and exporting again replaces them. Returns the documents, with their ``entry_name`` and
     with the ``content`` that their files then hold.
     """
-    figures = kpi.daily_kpi(*store.bookings())
+    figures = reports.requested_figures(requests, *store.bookings())
     documents = materialize(
         _render(reports.check_requests(requests), figures, export_type, report_time).withColumn(
             "entry_name", F.format_string("request_%s/%s", "request_id", "file_name")

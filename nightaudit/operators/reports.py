@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from nightaudit.functions.numbers import shortest_decimals, two_decimals
 from nightaudit.functions.temporal import format_temporal, parse_date
 from nightaudit.operators.field_checks import evaluated_once
-from nightaudit.operators.kpi import FIGURES
+from nightaudit.operators.groups import key_filter
+from nightaudit.operators.kpi import FIGURES, daily_kpi
 
 EXPORT_TYPES = ("CSV", "HTML")
 
@@ -97,6 +98,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_figures(
+    requests: DataFrame, headers: DataFrame, segments: DataFrame, inventory: DataFrame
+) -> DataFrame:
+    """Daily figures for the hotels that requests name. Other hotels' rows are not even shuffled.
+
+    Inventory stays whole, because the standard occupancy divides by the rows of all hotels.
+    """
+    requested = key_filter(requests, ["hotel_id"])
+    return daily_kpi(requested(headers), requested(segments), inventory)
+
+
 def _requested_nights(requests: DataFrame, figures: DataFrame) -> DataFrame:
     # Matching on the year too keeps a request from meeting its hotel's whole history.
     years = F.explode(F.sequence(F.year("from_date"), F.year("to_date")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.jobs.export import export_requests
-from nightaudit.operators import kpi, reports
+from nightaudit.operators import reports
 from nightaudit.sources.folders import scratch_folder
 from nightaudit.sources.store import Store
 
@@ -27,8 +27,9 @@ def report_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures that each valid request asks for, numbered from the newest night."""
     store = Store(spark, data_dir)
-    requests = reports.check_requests(store.report_requests.read())
-    return reports.report_lines(requests, kpi.daily_kpi(*store.bookings()))
+    requests = store.report_requests.read()
+    figures = reports.requested_figures(requests, *store.bookings())
+    return reports.report_lines(reports.check_requests(requests), figures)
 
 
 def kpi_csv_export(
