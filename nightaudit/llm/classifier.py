@@ -3,8 +3,8 @@
 All grades share one vector of weights, which gives each text a score. Ordered thresholds turn the
 score into the probability of reaching each grade, and these add up to the expected grade.
 
-The hashed features are the words that occur, the share of each word shape (``Aa,`` or ``A!!``), the
-share of words in repeated runs, and the length class.
+The hashed features are the rates of words and of their stems, the share of each word shape (``Aa,``
+or ``A!!``), the share of words in repeated runs, and the length class.
 """
 
 from __future__ import annotations
@@ -24,8 +24,14 @@ from nightaudit.llm.words import Words, hashes_of, mix, offsets_of
 
 _HASH_BITS = 40
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"
-# Shares are scaled up so that, under one penalty, they can outweigh the presence of a word.
+# Shares are scaled up so that, under one penalty, they can outweigh a word.
 _SHARE_SCALE = 20.0
+# Words count by their rate, so that a long text does not sink a grade further than a short one of
+# the same kind. The rate is damped in short texts, and capped for the commonest words.
+_RATE_SCALE, _SHORT_TEXT = 400, 100
+_STEM_CHARS = 5
+# The chi-square statistic that a feature's association with the grades has to reach.
+_LEAST_EVIDENCE = 15
 _REPEAT_WIDTHS = (2, 5)
 
 
@@ -54,11 +60,14 @@ def hashed_features(texts: pa.Array) -> SparseRows:
         hashes = hashes_of(distinct.dictionary)[distinct.indices.to_numpy()]
         return np.unique(keys(text, hashes[words.codes]), return_counts=True)
 
-    present, _ = counted(pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION)))
+    plain = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS), "", " ")
+    terms, uses = map(np.concatenate, zip(counted(plain), counted(stems)))
+    rates = uses * _RATE_SCALE / (words.counts + _SHORT_TEXT)[terms >> _HASH_BITS]
     shapes, times = counted(_shapes(words.distinct))
     length_class = mix(np.log2(2 * words.counts[filled]).astype(np.uint64))
     parts = [
-        (present, np.ones(len(present))),
+        (terms, np.minimum(rates, _RATE_SCALE / _SHORT_TEXT)),
         (shapes, times * share[shapes >> _HASH_BITS]),
         (keys(filled, length_class), np.ones(len(filled))),
     ]
@@ -191,7 +200,7 @@ def _most_telling(
     ranked = (
         entries.groupBy("hashes")
         .agg(explained.alias("explained"), F.count("*").alias("entries"))
-        .where("entries > 1 and explained > 0")
+        .where(f"entries > 1 and explained * {len(grade)} > {_LEAST_EVIDENCE}")
         .orderBy(F.desc("explained"), "hashes")
         .limit(max_features)
         .toArrow()
