@@ -2,7 +2,7 @@
 
 A new version can take back any night of its predecessor, however old. So a refresh works out
 what the touched reservations contributed before and contribute now, and applies the difference.
-Only their rows are shuffled.
+Only their rows are evaluated.
 """
 
 from __future__ import annotations

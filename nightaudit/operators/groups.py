@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightaudit.sources.folders import materialize
-
 Filter = Callable[[DataFrame], DataFrame]
 
 # Session settings, and their defaults.
@@ -17,15 +15,37 @@ MAX_WINDOW_ROWS = "spark.nightaudit.maxWindowRows"
 MAX_BROADCAST_ROWS = "spark.nightaudit.maxBroadcastRows"
 _DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 100_000, MAX_BROADCAST_ROWS: 2_000_000}
 
+# A large group is cut into at most 2 ** _SEARCH_STEPS chunks, and usually half as many.
+_SEARCH_STEPS = 11
+
 
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than a window should take. Runs a job over the key columns."""
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return sizes.where(F.col("count") > _limit(rows, MAX_WINDOW_ROWS)).first() is not None
+class LargeGroups:
+    """The keys that have more rows in ``sized_by`` than one window should take.
+
+    They are counted within the plan that uses them, so building it runs no job, and a filter on the
+    keys reaches the count too. Their broadcast has one row for each ``maxWindowRows`` rows at most.
+    Where there are none, Spark drops everything that is built on :meth:`within` at run time.
+    """
+
+    def __init__(self, keys: Sequence[str], sized_by: DataFrame) -> None:
+        self._keys = list(keys)
+        sizes = sized_by.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
+        self._sizes = sizes.where(F.col("_group_rows") > _limit(sized_by, MAX_WINDOW_ROWS))
+        self._large = F.broadcast(self._sizes.select(*keys))
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._large, self._keys, "left_anti")
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._large, self._keys, "left_semi")
+
+    def with_sizes(self, rows: DataFrame) -> DataFrame:
+        """The rows :meth:`within`, with the size of their group as ``_group_rows``."""
+        return rows.join(F.broadcast(self._sizes), self._keys)
 
 
 def first_per_key(
@@ -52,25 +72,19 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return grouped.agg(F.lit(0).alias("_any"), *aggregates).drop("_key_hash", "_any")
 
 
-def _is_few(rows: DataFrame) -> bool:
-    return rows.count() <= _limit(rows, MAX_BROADCAST_ROWS)
-
-
 def broadcast_if_few(rows: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if ``sized_by``, which has at least as many, is small."""
-    return F.broadcast(rows) if _is_few(sized_by) else rows
+    return F.broadcast(rows) if sized_by.count() <= _limit(rows, MAX_BROADCAST_ROWS) else rows
 
 
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Filter:
-    """A filter that drops rows whose keys are not in ``wanted``, without shuffling them.
+    """A filter that keeps the rows whose keys are in ``wanted``, whatever its size.
 
-    It broadcasts the hashes of the keys while they are few, and otherwise lets everything pass.
-    So other keys may remain, but always with all their rows, and the same ones in every table.
+    It is a semi join on the distinct keys, for which Spark chooses a broadcast, a Bloom filter or a
+    shuffle by their size.
     """
-    if not _is_few(wanted):
-        return lambda rows: rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_key_hash")))
-    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    distinct = lookup_table(wanted, keys)
+    return lambda rows: rows.join(distinct, list(keys), "left_semi").select(rows.columns)
 
 
 def without_known(
@@ -82,7 +96,7 @@ def without_known(
     ``keys_from`` may offer the same keys as ``rows`` at a lower cost.
     """
     narrow = key_filter(rows if keys_from is None else keys_from, keys)
-    return rows.join(narrow(known).select(*keys).distinct(), list(keys), "left_anti")
+    return rows.join(narrow(known.select(*keys)).distinct(), list(keys), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -161,34 +175,45 @@ def next_row(*columns: str) -> Measure:
 
 
 class OrderedGroups:
-    """Window functions over groups of any size. The keys must not be null.
+    """Window functions over groups of any size, in one lazy plan. The keys must not be null.
 
-    The groups of ``sized_by`` are counted once; rows passed to :meth:`annotate` may have no
-    larger groups. While none exceeds ``spark.nightaudit.maxWindowRows``, an ordinary window is
-    used. Beyond that, the rows are sorted across the cluster and cut into chunks of that size,
-    and only one summary row per chunk is brought together. The result is the same.
+    Rows passed to :meth:`annotate` may have no larger groups than ``sized_by``. Groups of up to
+    ``spark.nightaudit.maxWindowRows`` rows go through an ordinary window. Each larger one is cut into
+    chunks at sampled rows, and only one summary per chunk is brought together. The result is the same.
     """
 
     def __init__(self, keys: Sequence[str], sized_by: DataFrame) -> None:
         self._keys = list(keys)
         self._limit = _limit(sized_by, MAX_WINDOW_ROWS)
-        self._all_fit = not has_large_group(sized_by, keys)
+        self._large = LargeGroups(keys, sized_by)
 
     def annotate(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add a column per measure, walking each group in ascending ``order``."""
-        if not self._all_fit:
-            return self._annotate_in_chunks(rows, order, measures)
         group = Window.partitionBy(*self._keys).orderBy(*order)
-        return rows.withColumns({name: m.in_chunk(group) for name, m in measures.items()})
+        whole = {name: measure.in_chunk(group) for name, measure in measures.items()}
+        in_chunks = self._annotate_in_chunks(self._large.within(rows), order, measures)
+        return self._large.outside(rows).withColumns(whole).unionByName(in_chunks)
+
+    def _chunked(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``_chunk``. It depends on values alone, so a retried task finds the same again."""
+        placed = rows.withColumn("_place", F.struct(*order, F.xxhash64("*").alias("_hash")))
+        one_in = f"greatest({self._limit}, _group_rows div {2 ** (_SEARCH_STEPS - 1)})"
+        cuts = (
+            self._large.with_sizes(placed)
+            .where(f"_place._hash % {one_in} = 0")
+            .groupBy(*self._keys)
+            .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
+        )
+        steps = ", ".join(str(2**power) for power in reversed(range(_SEARCH_STEPS)))
+        binary_search = f"""aggregate(array({steps}), 0,
+            (passed, step) -> passed + if(get(_cuts, passed + step - 1) <= _place, step, 0))"""
+        joined = placed.join(F.broadcast(cuts), self._keys, "left")
+        return joined.withColumn("_chunk", F.expr(binary_search)).drop("_place", "_cuts")
 
     def _annotate_in_chunks(
         self, rows: DataFrame, order: Sequence[str], measures: dict[str, Measure]
     ) -> DataFrame:
-        # Chunk numbers depend on how the sort happened to split the rows, so they are written
-        # down before anything reads them twice or retries.
-        chunk_no = F.expr(f"monotonically_increasing_id() div {self._limit}")
-        chunked = materialize(rows.orderBy(*self._keys, *order).withColumn("_chunk", chunk_no))
-
+        chunked = self._chunked(rows, order)
         chunk_keys = ["_chunk", *self._keys]
         summaries = chunked.groupBy(*chunk_keys).agg(
             *(m.summarize(F.struct(*order)).alias(name) for name, m in measures.items())

@@ -6,9 +6,8 @@ are expanded into nights.
 The order matters. A filter on status or dates before the current version is chosen would bring an
 older version back, and a date filter before the overlap test would hide overlaps outside it.
 
-Usually the segments are shuffled once, by version, and that shuffle serves the join, the removal of
-copies and the overlap test. If a count shows a version too large for one task, the segments are
-condensed first. That costs further shuffles and gives the same rows.
+The segments are shuffled once, by version, and that shuffle serves the join, the removal of copies
+and the overlap test. Only those of a reservation too large for one task are condensed first.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.temporal import days_through, each_day, month_of
-from nightaudit.operators.groups import first_per_key, has_large_group, lookup_table
+from nightaudit.operators.groups import LargeGroups, first_per_key, lookup_table
 from nightaudit.operators.versions import has_status, latest_versions, live_versions
 from nightaudit.schemas import RESERVATION, ROOM_TYPE, SEGMENT, SEGMENT_VALUES, VERSION
 
@@ -39,11 +38,6 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return first_per_key(segments, SEGMENT, [F.desc("ingested_at")])
 
 
-def _has_large_version(segments: DataFrame) -> bool:
-    # The ids are far cheaper to read than the hashes, and nearly always settle the question.
-    return has_large_group(segments, RESERVATION) and has_large_group(segments, VERSION)
-
-
 def _join_then_collapse(versions: DataFrame, segments: DataFrame) -> DataFrame:
     in_version = Window.partitionBy(*VERSION).orderBy("stay_date_hash", F.desc("_loaded_at"))
     return (
@@ -74,8 +68,10 @@ def stays_of(versions: DataFrame, segments: DataFrame) -> DataFrame:
 
     Of a segment's stored ``copies``, the one that was loaded last is kept.
     """
-    join = _collapse_then_join if _has_large_version(segments) else _join_then_collapse
-    return join(versions, segments)
+    large = LargeGroups(RESERVATION, segments)
+    return _join_then_collapse(versions, large.outside(segments)).unionByName(
+        _collapse_then_join(large.within(versions), large.within(segments))
+    )
 
 
 def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
@@ -96,14 +92,14 @@ def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
 def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
     """:func:`stays_of` without reversed segments, and without versions that have a night twice."""
     has_nights = F.expr("start_date <= end_date")
-    if _has_large_version(segments):
-        # Two segments with the same first night already prove an overlap. Keeping no more than
-        # that changes no result, and lets the calendar bound the rows of a version.
-        distinct = distinct_segments(segments).where(has_nights)
-        trimmed = first_per_key(distinct, [*VERSION, "start_date"], ["end_date"], keep=2)
-        stays = trimmed.select(*SEGMENT, *SEGMENT_VALUES).join(versions, VERSION)
-    else:
-        stays = _join_then_collapse(versions, segments).where(has_nights).drop("copies")
+    # The ids are far cheaper to count than the hashes, and no version is larger than its reservation.
+    large = LargeGroups(RESERVATION, segments)
+    # Two segments with the same first night already prove an overlap. Keeping no more than that
+    # changes no result, and lets the calendar bound the rows of a version.
+    distinct = distinct_segments(large.within(segments)).where(has_nights)
+    trimmed = first_per_key(distinct, [*VERSION, "start_date"], ["end_date"], keep=2)
+    bounded = large.outside(segments).unionByName(trimmed)
+    stays = _join_then_collapse(versions, bounded).where(has_nights).drop("copies")
     version = Window.partitionBy(*VERSION)
     clashes = F.lag("end_date").over(version.orderBy("start_date")) >= F.col("start_date")
     return (
