@@ -18,21 +18,26 @@ from nightaudit.operators import demand, kpi, nights
 from nightaudit.schemas import HOTEL_NIGHT
 from nightaudit.sources.folders import materialize
 
-REPLAYED_WEEKS = 12
-LEVEL_WEEKS = 8
-
 
 def forecast_occupancy(
-    headers: DataFrame, segments: DataFrame, inventory: DataFrame, origin: date, days: int = 28
+    headers: DataFrame,
+    segments: DataFrame,
+    inventory: DataFrame,
+    origin: date,
+    days: int = 28,
+    replayed_weeks: int = 12,
+    level_weeks: int = 8,
 ) -> DataFrame:
     """``booked_rooms`` and ``forecast_rooms`` for each of the nights from ``origin`` on.
 
-    Hotels take part if they had a guest before the origin.
+    Hotels take part if they had a guest before the origin. The regression learns from the last
+    ``replayed_weeks``, and a hotel's level is its mean over the ``level_weeks`` before each moment.
     """
     midnight = datetime.combine(origin, time.min)
     known = (kpi.loaded_before(headers, midnight), kpi.loaded_before(segments, midnight), inventory)
     totals = materialize(kpi.nightly_totals(nights.counted_stays(*known)).drop("total_net_revenue"))
-    cases = materialize(_cases(totals, demand.stays_on_the_books(*known), origin, days))
+    booked_stays = demand.stays_on_the_books(*known)
+    cases = materialize(_cases(totals, booked_stays, origin, days, replayed_weeks, level_weeks))
     cases = cases.withColumn("features", _features())
     replayed, upcoming = cases.where("weeks_back > 0"), cases.where("weeks_back = 0")
 
@@ -56,13 +61,20 @@ def _features() -> Column:
     return array_to_vector(F.array(*signals, *(signal * distance for signal in signals)))
 
 
-def _cases(totals: DataFrame, booked_stays: DataFrame, origin: date, days: int) -> DataFrame:
+def _cases(
+    totals: DataFrame,
+    booked_stays: DataFrame,
+    origin: date,
+    days: int,
+    replayed_weeks: int,
+    level_weeks: int,
+) -> DataFrame:
     """One row per hotel, forecast moment (``weeks_back`` from the origin) and night after it."""
     before_origin = F.col("night_of_stay") < origin
     moment = F.date_sub(F.lit(origin), F.col("weeks_back") * 7)
 
     def at_each_moment(rows: DataFrame, first: int = 0) -> DataFrame:
-        weeks_back = F.explode(F.sequence(F.lit(first), F.lit(REPLAYED_WEEKS)))
+        weeks_back = F.explode(F.sequence(F.lit(first), F.lit(replayed_weeks)))
         return rows.withColumn("weeks_back", weeks_back).withColumn("moment", moment)
 
     grid = (
@@ -85,11 +97,11 @@ def _cases(totals: DataFrame, booked_stays: DataFrame, origin: date, days: int)
     )
     recent = (
         at_each_moment(totals.where(before_origin))
-        .where(f"datediff(moment, night_of_stay) between 1 and {7 * LEVEL_WEEKS}")
+        .where(f"datediff(moment, night_of_stay) between 1 and {7 * level_weeks}")
         .groupBy("hotel_id", "weeks_back")
         .agg(F.sum("occupied_rooms").alias("rooms"), F.array(*weekday_rooms).alias("by_weekday"))
     )
-    weeks_open = f"least({LEVEL_WEEKS}, greatest(datediff(moment, opened) / 7, 1))"
+    weeks_open = f"least({level_weeks}, greatest(datediff(moment, opened) / 7, 1))"
     return (
         grid.join(totals, HOTEL_NIGHT, "left")
         .join(books, [*HOTEL_NIGHT, "weeks_back"], "left")
