@@ -9,45 +9,80 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from nightaudit.functions import unusual_json
+from nightaudit.functions.unusual_json import encodable
 from nightaudit.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _CANONICAL = json.JSONEncoder(sort_keys=True, ensure_ascii=False, check_circular=False)
+_INEXACT_NUMBER = re.compile(unusual_json.INEXACT_NUMBER)
+_SAFE_NESTING = 400
 
 
-def _encodable(text: str) -> str:
-    """JSON can hold half of a surrogate pair and UTF-8 cannot, so such a half stays escaped."""
-    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
+def _spell(value: object) -> str:
+    return encodable(_CANONICAL.encode(value))
 
 
-def _spell(value: object) -> str:
-    return _encodable(_CANONICAL.encode(value))
+def _is_ordinary_object(text: str) -> bool:
+    nesting = text.count("[") + text.count("{")
+    return text[0] == "{" and nesting < _SAFE_NESTING and not _INEXACT_NUMBER.search(text)
+
+
+def _canonical_number(written: str) -> str:
+    """As Python's encoder spells it. What no double can hold stays as it is written."""
+    if written.lstrip("-").isdigit():
+        return "0" if written == "-0" else written
+    return repr(float(written)) if math.isfinite(float(written)) else written
+
+
+def _canonical(text: str) -> str:
+    if _is_ordinary_object(text):
+        return _spell(json.loads(text))
+    return unusual_json.respell(text, _canonical_number)
+
+
+def _around(spelled: str, list_key: str, entries: list[str]) -> dict:
+    """JSON input has no bare NaN, so one marks the place of the list unambiguously."""
+    opening = f"{_spell(list_key)}: "
+    head, _, tail = spelled.partition(f"{opening}NaN")
+    return {"head": head + opening, "entries": entries, "tail": tail}
+
+
+def _cut_unusual(
+    text: str, list_key: str, labels: Sequence[str], number: Callable[[str], str]
+) -> dict:
+    members = dict(unusual_json.members_of(unusual_json.respell(text, number)))
+    listed = members.get(list_key, "")
+    entries = [entry for _, entry in unusual_json.members_of(listed)] if listed[:1] == "[" else []
+    parts = _around(unusual_json.spell_object(members | {list_key: "NaN"}), list_key, entries)
+    for label in labels:
+        if (value := members.get(label, "null")) != "null":
+            parts[label] = encodable(json.loads(value)) if value[0] == '"' else value
+    return parts
 
 
 def _cut_around(text: str | None, list_key: str, labels: Sequence[str]) -> dict | None:
-    record = json.loads(text) if text else None
-    if not isinstance(record, dict):
+    if not text or text[0] != "{":
         return None
-    entries = record.get(list_key)
-    # JSON input has no bare NaN, so one marks the place of the list unambiguously.
-    record[list_key] = math.nan
-    opening = f"{_spell(list_key)}: "
-    head, _, tail = _spell(record).partition(f"{opening}NaN")
-    parts = {
-        "head": head + opening,
-        "entries": list(map(_spell, entries)) if isinstance(entries, list) else [],
-        "tail": tail,
-    }
+    if not _is_ordinary_object(text):
+        written = _cut_unusual(text, list_key, (), str)
+        return _cut_unusual(text, list_key, labels, _canonical_number) | {"written": written}
+    record = json.loads(text)
+    listed = record.get(list_key)
+    entries = list(map(_spell, listed)) if isinstance(listed, list) else []
+    parts = _around(_spell(record | {list_key: math.nan}), list_key, entries)
     for label in labels:
         if (value := record.get(label)) is not None:
-            parts[label] = _encodable(value) if isinstance(value, str) else _spell(value)
+            parts[label] = encodable(value) if isinstance(value, str) else _spell(value)
     return parts
 
 
@@ -55,8 +90,7 @@ def canonical_json(json_text: Column | str) -> Column:
     """Valid JSON text in its canonical spelling."""
 
     def respell(texts: pa.Array) -> pa.Array:
-        spelled = [text and _spell(json.loads(text)) for text in texts.to_pylist()]
-        return pa.array(spelled, pa.string())
+        return pa.array([text and _canonical(text) for text in texts.to_pylist()], pa.string())
 
     return F.arrow_udf(respell, "string")(json_text)
 
@@ -65,20 +99,17 @@ def canonical_parts(json_text: Column | str, list_key: str, labels: Sequence[str
     """An object's canonical JSON, cut so that Spark can swap the list under ``list_key``.
 
     The struct has ``head``, the list's ``entries`` and ``tail``; see :func:`with_entries`. Each
-    of ``labels`` adds that key's value as text. It is null for anything but an object.
+    of ``labels`` adds that key's value as text. If the canonical spelling may round a number,
+    ``written`` has the same three parts with all numbers as they were written. The struct is null
+    for anything but an object.
     """
-    label_fields = "".join(f", {label} string" for label in labels)
-    arrow_type = pa.struct(
-        {"head": pa.string(), "entries": pa.list_(pa.string()), "tail": pa.string()}
-        | dict.fromkeys(labels, pa.string())
-    )
+    around = {"head": pa.string(), "entries": pa.list_(pa.string()), "tail": pa.string()}
+    parts = pa.struct(around | dict.fromkeys(labels, pa.string()) | {"written": pa.struct(around)})
 
     def cut(texts: pa.Array) -> pa.Array:
-        parts = [_cut_around(text, list_key, labels) for text in texts.to_pylist()]
-        return pa.array(parts, arrow_type)
+        return pa.array([_cut_around(text, list_key, labels) for text in texts.to_pylist()], parts)
 
-    spark_type = f"head string, entries array<string>, tail string{label_fields}"
-    return F.arrow_udf(cut, spark_type)(json_text)
+    return F.arrow_udf(cut, from_arrow_type(parts))(json_text)
 
 
 def with_entries(parts: Column, entries: Column) -> Column:

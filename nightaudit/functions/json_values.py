@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from nightaudit.functions import unusual_json
+
 LIST = "array<variant>"
 
 # The first letters of a variant's SQL type, and the JSON type that it stands for. Dates and
@@ -48,13 +51,15 @@ def read_json(text: Column | str, key: str | None = None, as_type: str = "varian
     return _using(F.try_parse_json(sealed), unseal)
 
 
-def read_list(text: Column | str, key: str) -> Column:
-    """The list under a key of text that is exactly one JSON object, as variants; else null.
+def read_list(text: Column, key: str, as_text: bool = False) -> Column:
+    """The list under a key of an ordinary JSON object, as variants or as JSON texts; else null.
 
-    Each element becomes a variant of its own, so the text may be larger than a variant can be.
+    Each element becomes a value of its own, so the text may be larger than a variant can be. What
+    this refuses, or would not keep exact, is left to :func:`read_unusual_list`.
     """
     sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
-    schema = f"list array<struct<{key}: {LIST}, seal: string>>, malformed string"
+    elements = "array<string>" if as_text else LIST
+    schema = f"list array<struct<{key}: {elements}, seal: string>>, malformed string"
     strict = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
@@ -64,11 +69,28 @@ def read_list(text: Column | str, key: str) -> Column:
     def unseal(parsed: Column) -> Column:
         document, closing = (F.get(parsed["list"], place) for place in (0, 1))
         is_whole = F.isnull(parsed["malformed"]) & (closing["seal"] == _seal(text))
+        if as_text:
+            is_whole &= F.forall(document[key], lambda element: element.startswith("{"))
         return F.when(is_whole, document[key])
 
-    elements = _using(F.from_json(sealed, schema, strict), unseal)
-    # The second attempt is for an object that repeats the key, with something else before the list.
-    return F.coalesce(elements, read_json(text, key, LIST))
+    # Read as text, an element that is a string loses its quotes, and could pass for an object.
+    unusual = unusual_json.INEXACT_NUMBER + r'|[,\[]\s*+"(?:\{|\\u007[bB])' * as_text
+    return F.when(~text.rlike(unusual), _using(F.from_json(sealed, schema, strict), unseal))
+
+
+def read_unusual_list(text: Column, key: str) -> Column:
+    """Each element's ``written`` text and a ``checkable`` one, for any standard JSON object."""
+
+    def split(document: str | None) -> list[tuple[str, str]] | None:
+        elements = unusual_json.list_under(document, key) if document else None
+        return elements and [(element, unusual_json.checkable(element)) for element in elements]
+
+    def split_all(documents: pa.Array) -> pa.Array:
+        element = pa.struct({"written": pa.string(), "checkable": pa.string()})
+        return pa.array(map(split, documents.to_pylist()), pa.list_(element))
+
+    splitter = F.arrow_udf(split_all, "array<struct<written: string, checkable: string>>")
+    return splitter.asNondeterministic()(text)
 
 
 def json_type(value: Column | str) -> Column:

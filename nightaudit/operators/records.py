@@ -25,41 +25,41 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     """Like :func:`scan_records`, but a file without records keeps a row with null ``record_pos``.
 
     ``file_status`` is 'ignored', 'unreadable' or 'readable'. One pass thus accounts for all files.
+    Each document is split once, in the JVM; only those it refuses are handed to Python.
     """
     json_values.allow_repeated_keys(files.sparkSession)
     text = F.when(is_json(), F.col("file_text"))
-    lists = {"record": json_values.read_list(text, RECORDS_KEY)}
-    if with_text:
-        # A variant prints 2.0 as 2, which would change the record's hash. This reader does not.
-        lists["record_json"] = F.from_json(text, f"{RECORDS_KEY} array<string>")[RECORDS_KEY]
+    refused = F.when(F.isnull("ordinary"), text)
     file_status = (
-        F.when(~is_json(), "ignored").when(F.isnull("record"), "unreadable").otherwise("readable")
+        F.when(~is_json(), "ignored")
+        .when(F.isnull("ordinary") & F.isnull("unusual"), "unreadable")
+        .otherwise("readable")
     )
-    records = (
-        files.withColumns(lists)
-        .withColumn("file_status", file_status)
+    if with_text:
+        # A variant prints 2.0 as 2, which would change the record's hash. The texts do not.
+        elements = "coalesce(unusual, transform(ordinary, x -> (x as written, null as checkable)))"
+        columns = {
+            "record": F.expr("try_parse_json(coalesce(element.checkable, element.written))"),
+            "record_json": F.col("element.written"),
+        }
+    else:
+        elements = "coalesce(ordinary, transform(unusual, x -> try_parse_json(x.checkable)))"
+        columns = {"record": F.col("element")}
+    return (
+        files.withColumn("ordinary", json_values.read_list(text, RECORDS_KEY, with_text))
+        .withColumn("unusual", json_values.read_unusual_list(refused, RECORDS_KEY))
+        .withColumns({"file_status": file_status, "elements": F.expr(elements)})
         .select(
             "file_id",
             F.expr("file_name as source_filename"),
             F.expr("polled_at as ingested_at"),
             "file_status",
-            F.posexplode_outer(F.arrays_zip(*lists)).alias("record_pos", "element"),
+            F.posexplode_outer("elements").alias("record_pos", "element"),
         )
-        .select("*", "element.*")
+        .withColumns(columns)
         .drop("element")
-        # A document is parsed in one task, but the work on its records is spread over all.
-        .repartition(*RECORD)
         .withColumn("raw_segments", json_values.member("record", SEGMENTS_KEY, LIST))
     )
-    return _requote_scalars(records) if with_text else records
-
-
-def _requote_scalars(records: DataFrame) -> DataFrame:
-    """Restore the JSON text of records that are a mere string or null, which the reader unwraps."""
-    unwrapped = F.isnull("raw_segments") & json_values.json_type("record").isin("string", "null")
-    return records.withColumn(
-        "record_json", F.when(unwrapped, F.to_json("record")).otherwise(F.col("record_json"))
-    )
 
 
 def scan_records(files: DataFrame, *, with_text: bool = False) -> DataFrame:

@@ -64,6 +64,8 @@ SEGMENT_CHECKS = Checklist(
 
 _CHANNEL_FIELDS = ("source_name", "source_id")
 _ORIGIN = [*RECORD, "source_filename", "ingested_at"]
+_GOES_ON = "outcome != 'rejected'"
+_QUARANTINED = "outcome != 'accepted'"
 
 
 @cache
@@ -155,9 +157,21 @@ def validate(records: DataFrame, timestamp_forms: Sequence[str] = (TIMESTAMP_FOR
 
 
 def split(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that go on, and those that go to quarantine. Partial records are in both."""
-    accepted = validated.where("outcome != 'rejected'").drop("header_errors", "bad_segments")
-    return accepted, validated.where("outcome != 'accepted'")
+    """The records that go on, and those that go to quarantine. Partial records are in both.
+
+    Those that go on have only their good segments, in ``record`` and in ``raw_segments``.
+    """
+    good = "transform(good_segments, segment -> raw_segments[segment.segment_pos])"
+    record = f"""if(outcome = 'accepted', record, to_variant_object(transform_values(
+        cast(record as map<string, variant>),
+        (key, value) -> if(key = '{SEGMENTS_KEY}', to_variant_object(raw_segments), value))))"""
+    accepted = (
+        validated.where(_GOES_ON)
+        .withColumn("raw_segments", F.expr(good))
+        .withColumn("record", F.expr(record))
+        .drop("header_errors", "bad_segments", "record_json")
+    )
+    return accepted, validated.where(_QUARANTINED)
 
 
 def number_errors(rows: DataFrame, errors: str, keys: Sequence[str]) -> DataFrame:
@@ -189,28 +203,26 @@ def prepare(files: DataFrame) -> DataFrame:
         .withField("segment_pos", segment["segment_pos"])
         .withField("stay_date_hash", fingerprint(_segment_json(segment))),
     )
-    goes_on = F.expr("outcome != 'rejected'")
+    goes_on = F.expr(_GOES_ON)
     return records.select(
         *_ORIGIN,
         "file_status",
         "outcome",
         F.when(goes_on, header).alias("header"),
         F.when(goes_on, segments).alias("segments"),
-        F.when(F.expr("outcome != 'accepted'"), _reject()).alias("reject"),
+        F.when(F.expr(_QUARANTINED), _reject()).alias("reject"),
     )
 
 
 def header_rows(prepared: DataFrame) -> DataFrame:
     """One typed header per accepted or partial record."""
-    accepted, _ = split(prepared)
-    return accepted.select(*_ORIGIN, "header.*")
+    return prepared.where(_GOES_ON).select(*_ORIGIN, "header.*")
 
 
 def segment_rows(prepared: DataFrame) -> DataFrame:
     """One typed row per good segment of an accepted or partial record, with its version's keys."""
-    accepted, _ = split(prepared)
     inherited = ("hotel_id", "reservation_id", "created_at", "updated_at", "reservation_hash")
-    return accepted.select(
+    return prepared.where(_GOES_ON).select(
         *_ORIGIN,
         *(f"header.{name}" for name in inherited),
         F.inline(F.coalesce("segments", F.array())),
@@ -224,8 +236,7 @@ def segment_rows(prepared: DataFrame) -> DataFrame:
 
 def reject_rows(prepared: DataFrame) -> DataFrame:
     """One row per rejected or partial record, with its payload and its errors as JSON."""
-    _, rejects = split(prepared)
-    return rejects.select(*_ORIGIN, "outcome", "reject.*")
+    return prepared.where(_QUARANTINED).select(*_ORIGIN, "outcome", "reject.*")
 
 
 def _segment_json(segment: Column) -> Column:
@@ -252,22 +263,27 @@ def _reject() -> Column:
     """The quarantined form of a record.
 
     Its list of segments has the bad ones with their errors. The good ones follow only if the
-    record was rejected whole, since otherwise they are stored.
+    record was rejected whole, since otherwise they are stored. No number is rounded.
     """
+    spelled = F.col("canonical").dropFields("written", *_CHANNEL_FIELDS)
+    exact = F.coalesce("canonical.written", spelled)
+
+    def payload(segment: Column) -> Column:
+        return F.get(exact["entries"], segment["segment_pos"])
 
     def bad_entry(segment: Column) -> Column:
         errors = _errors_json(segment["errors"], F.get("raw_segments", segment["segment_pos"]))
         layout = '{"stay_date": %s, "validation_errors": %s}'
-        return F.format_string(layout, _segment_json(segment), errors)
+        return F.format_string(layout, payload(segment), errors)
 
     def good_entry(segment: Column) -> Column:
-        return F.format_string('{"row": %s, "validation_errors": null}', _segment_json(segment))
+        return F.format_string('{"row": %s, "validation_errors": null}', payload(segment))
 
     entries = F.concat(
         F.transform("bad_segments", bad_entry),
         F.transform(F.expr("if(outcome = 'rejected', good_segments, array())"), good_entry),
     )
     return F.struct(
-        F.coalesce(with_entries(F.col("canonical"), entries), "record_json").alias("rejected_row"),
+        F.coalesce(with_entries(exact, entries), "record_json").alias("rejected_row"),
         _errors_json(F.col("header_errors"), F.col("record")).alias("validation_errors"),
     )

@@ -140,6 +140,7 @@ def test_no_document_can_bring_a_load_down(spark):
     # Made up to break parsers: deep nesting, half a surrogate pair, huge numbers, long padding.
     hostile = ["[" * 900 + "]" * 900, '{"a":' * 900 + "1" + "}" * 900, r'"\udc00"', "1e400"]
     hostile += ["9" * 900, f'"{" " * 100_000}1{" " * 100_000}x"', "[" * 5000 + "]" * 5000]
+    hostile += ["9" * 5000, f'{{"{"k" * 50_001}": 1}}', "[" * 30_000 + "]" * 30_000]
     segment = samples.raw_segment(net="@", number_of_adults="@", start_date="@")
     text = samples.document(samples.raw_record("A", segment, source_name="@"), "@")
     files = [samples.delivered(n, text.replace('"@"', value)) for n, value in enumerate(hostile)]
@@ -147,5 +148,5 @@ def test_no_document_can_bring_a_load_down(spark):
     store = Store.in_scratch(spark)
     load_deliveries(store, Deliveries(None, None, samples.frame(spark, RESERVATION_FILES, files)))
     ledger = tuples_of(store.ledger.read(), "outcome", "headers_added", "rejects_added")
-    assert ledger == [("error", 0, 0)] + [("success", 1, 2)] * 6
+    assert ledger == [("success", 1, 2)] * len(hostile)
     assert not audit.reject_reason_summary(spark, store.folder.path).isEmpty()
