@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import parse_integer
+from nightaudit.jobs.kpi_table import DAILY_KPI
 from nightaudit.operators import kpi, reports
-from nightaudit.sources.documents import read_document, write_documents
+from nightaudit.operators.groups import key_filter
+from nightaudit.schemas import TOTAL
+from nightaudit.sources.documents import write_documents, written
 from nightaudit.sources.folders import Folder, materialize
 from nightaudit.sources.store import Store
 
@@ -75,18 +78,48 @@ def export_requests(
 
     Each file goes to ``request_<id>/<file_name>``, so requests that share a name keep their own
     files, and exporting again replaces them. Returns the documents, with their ``entry_name`` and
-    with the ``content`` that their files then hold.
+    the ``content`` that was written.
     """
     figures = reports.requested_figures(requests, *store.bookings())
-    documents = materialize(
-        _render(reports.check_requests(requests), figures, export_type, report_time).withColumn(
-            "entry_name", F.format_string("request_%s/%s", "request_id", "file_name")
-        )
+    documents = _render(reports.check_requests(requests), figures, export_type, report_time)
+    return materialize(_written_per_request(documents, export_folder))
+
+
+def reissue_reports(
+    store: Store,
+    requests: DataFrame,
+    restated: DataFrame,
+    export_folder: str,
+    report_time: datetime | None = None,
+) -> DataFrame:
+    """Export again just the reports that some restatements change, and say how each one changed.
+
+    ``restated`` is what :func:`nightaudit.jobs.kpi_table.refresh` returned for loads without new
+    inventory. The new reports come from the refreshed table, so no figure is computed twice.
+    """
+    checked = reports.check_requests(requests)
+    changed = materialize(reports.changed_reports(checked, restated, store.inventory.read()))
+    due = checked.join(changed, "request_id", "left_semi")
+    figures = store.keyed_table(DAILY_KPI).read().transform(key_filter(due, ["hotel_id"]))
+    csv, html = (_render(due, figures, kind, report_time) for kind in ("CSV", "HTML"))
+    documents = _written_per_request(csv.union(html.select(csv.columns)), export_folder)
+    files = materialize(documents.select("request_id", "file_name"))
+    lines = reports.report_lines(due, figures)
+    revenues = lines.groupBy("request_id").agg(F.sum("total_net_revenue").alias("revenue"))
+    return (
+        files.join(changed, "request_id")
+        .join(revenues, "request_id", "left")
+        .withColumn("old_revenue", F.expr("coalesce(revenue, 0) - revenue_gained").cast(TOTAL))
+        .withColumn("new_revenue", F.expr("coalesce(revenue, 0)").cast(TOTAL))
+        .drop("revenue", "revenue_gained")
     )
-    folder = Folder(store.spark, export_folder)
+
+
+def _written_per_request(documents: DataFrame, export_folder: str) -> DataFrame:
+    folder = Folder(documents.sparkSession, export_folder)
     folder.create()
-    write_documents(documents, folder.uri())
-    return documents.withColumn("content", read_document(folder.uri(), "entry_name"))
+    entry_name = F.format_string("request_%s/%s", "request_id", "file_name")
+    return written(documents.withColumn("entry_name", entry_name), folder.uri())
 
 
 def _render(

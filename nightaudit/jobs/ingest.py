@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from nightaudit.jobs.load import load_batch
 from nightaudit.operators.groups import without_known
+from nightaudit.operators.inventory_files import is_csv
+from nightaudit.operators.records import is_json
 from nightaudit.operators.rejects import redeliveries
 from nightaudit.schemas import RECORD
 from nightaudit.session import run_together
@@ -30,38 +32,48 @@ def run_once(spark: SparkSession, settings: IngestSettings) -> DataFrame:
     folders = DropFolders.from_settings(spark, settings)
     store = Store.create(spark, settings.store_folder, settings.history_folder)
     first_batch = store.last_load() + 1
-    poll(store, folders, folders.listing(), settings.column_separator)
+    poll(store, folders, settings.column_separator)
     return store.ledger.read_batches(first_batch, store.last_load())
 
 
-def poll(store: Store, folders: DropFolders, listing: DataFrame, column_separator: str) -> None:
-    """Finish any broken-off load; then archive and load the listed files that are new."""
+def poll(store: Store, folders: DropFolders, column_separator: str = ",") -> None:
+    """Finish any broken-off load; then archive and load the files that are new."""
     _load_archived(store, column_separator)
-    _archive_new_files(store, folders, listing)
+    _archive_new_files(store, folders)
     _load_archived(store, column_separator)
 
 
-def load_deliveries(store: Store, deliveries: Deliveries, column_separator: str = ",") -> int:
-    """Load files that another system collected into tables, and return the batch number.
+def take_in(store: Store, folders: DropFolders) -> None:
+    """Poll without loading, for a store that only collects files for :func:`load_deliveries`.
 
-    Files whose ids are in the ledger are skipped, so the same tables can be passed as they grow.
+    New files are archived, and enter the ledger as 'taken', or as 'ignored' by their ending.
     """
-    _require_no_archived_batch(store)
-    ledger = store.ledger.read()
+    _record_archived(store)
+    _archive_new_files(store, folders)
+    _record_archived(store)
+
 
-    def undone(files: DataFrame | None, file_kind: str) -> DataFrame | None:
-        if files is None:
-            return None
-        return without_known(files, ledger.where(F.col("file_kind") == file_kind), ["file_id"])
+def load_deliveries(store: Store, deliveries: Deliveries, column_separator: str = ",") -> int:
+    """Load files that another system collected into tables, and return the batch number.
 
+    Files that are in the ledger are skipped, so the same tables can be passed as they grow.
+    """
+    require_no_archived_batch(store)
+    inventory, reservations = deliveries.inventory_files, deliveries.reservation_files
     waiting = Deliveries(
-        undone(deliveries.inventory_files, INVENTORY),
+        None if inventory is None else not_loaded(store, inventory, INVENTORY),
         deliveries.inventory_lines,
-        undone(deliveries.reservation_files, RESERVATIONS),
+        None if reservations is None else not_loaded(store, reservations, RESERVATIONS),
     )
     return load_batch(store, waiting, column_separator)
 
 
+def not_loaded(store: Store, files: DataFrame, file_kind: str) -> DataFrame:
+    """The files that the ledger lacks. Collectors number their files each on their own."""
+    loaded = store.ledger.read().where(F.col("file_kind") == file_kind)
+    return without_known(files, loaded, ["file_id", "file_name", "polled_at"])
+
+
 def recover_rejects(store: Store) -> int:
     """Load the quarantined records whose headers were refused only for their ISO timestamps.
 
@@ -77,7 +89,7 @@ def import_rows(store: Store, **rows_by_table: DataFrame) -> int:
 
     The keywords are table names. The rows get no ``file_id`` or ``record_pos``.
     """
-    _require_no_archived_batch(store)
+    require_no_archived_batch(store)
     tables = {table.schema.name: table for table in store.core_tables()}
     if unknown := rows_by_table.keys() - tables.keys():
         raise ValueError(f"not core tables: {', '.join(sorted(unknown))}")
@@ -88,7 +100,7 @@ def import_rows(store: Store, **rows_by_table: DataFrame) -> int:
     return batch
 
 
-def _archive_new_files(store: Store, folders: DropFolders, listing: DataFrame) -> None:
+def _archive_new_files(store: Store, folders: DropFolders) -> None:
     def archive_inventory() -> None:
         if new.inventory_files is not None:
             # An inventory file counts as taken only once its lines are safe.
@@ -99,10 +111,16 @@ def _archive_new_files(store: Store, folders: DropFolders, listing: DataFrame) -
         if new.reservation_files is not None:
             store.reservation_files.append(new.reservation_files, batch)
 
+    def note_repeats() -> None:
+        repeats = receipts.where("is_repeat")
+        if not repeats.isEmpty():
+            store.repeats.append(repeats, (store.repeats.last_batch() or 0) + 1)
+
     batch = store.last_load() + 1
     with staging(store.spark) as stage:
-        new = folders.read(stage(folders.receipts(listing, taken=store.ledger.read())))
-        run_together(store.spark, archive_inventory, archive_reservations)
+        receipts = stage(folders.receipts(store.ledger.read(), store.repeats.read(), batch))
+        new = folders.read(receipts)
+        run_together(store.spark, archive_inventory, archive_reservations, note_repeats)
 
 
 def _archived_batch(store: Store) -> Deliveries | None:
@@ -122,6 +140,23 @@ def _load_archived(store: Store, column_separator: str) -> None:
         load_batch(store, waiting, column_separator)
 
 
-def _require_no_archived_batch(store: Store) -> None:
+def _record_archived(store: Store) -> None:
+    if not (waiting := _archived_batch(store)):
+        return
+    entries = store.ledger.schema.empty(store.spark)
+    undecodable = F.when(is_json() & F.isnull("file_text"), "undecodable")
+    for kind, files, is_taken, reason in (
+        (INVENTORY, waiting.inventory_files, is_csv(), F.lit(None)),
+        (RESERVATIONS, waiting.reservation_files, is_json(), undecodable),
+    ):
+        if files is not None:
+            outcome = F.when(is_taken, "taken").otherwise("ignored")
+            found = files.withColumns({"file_kind": F.lit(kind), "outcome": outcome, "reason": reason})
+            entries = entries.unionByName(found, allowMissingColumns=True)
+    store.ledger.append(entries.fillna(0), store.begin_batch())
+
+
+def require_no_archived_batch(store: Store) -> None:
+    """Refuse other work while the next batch number belongs to files that are not loaded yet."""
     if _archived_batch(store):
         raise RuntimeError(f"a load into {store.folder.path} broke off; run the ingestion first")

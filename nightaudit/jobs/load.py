@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from nightaudit.session import run_together
 from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS
 from nightaudit.sources.folders import Stage, staging
 from nightaudit.sources.store import Deliveries, Store
+from nightaudit.sources.tables import UPDATE_MONTH
 
 _log = logging.getLogger(__name__)
 
@@ -48,14 +50,14 @@ def load_batch(store: Store, deliveries: Deliveries, column_separator: str = ","
 
 def append_segments(store: Store, prepared: DataFrame, batch: int) -> None:
     """Append the segments that their version lacks, whether or not its header is stored."""
-    stored = store.segments.read(through=batch - 1)
+    stored = store.segments.read(batch - 1, _update_months(prepared))
     hashes = ["reservation_hash", "stay_date_hash"]
     store.segments.append(unstored(validation.segment_rows(prepared), stored, hashes), batch)
 
 
 def append_headers(store: Store, prepared: DataFrame, batch: int) -> None:
     """Append the versions whose content is not stored, even if a newer version is."""
-    stored = store.headers.read(through=batch - 1)
+    stored = store.headers.read(batch - 1, _update_months(prepared))
     hashes = ["reservation_hash"]
     store.headers.append(unstored(validation.header_rows(prepared), stored, hashes), batch)
 
@@ -65,6 +67,12 @@ def append_rejects(store: Store, prepared: DataFrame, batch: int) -> None:
     store.rejects.append(validation.reject_rows(prepared), batch)
 
 
+def _update_months(prepared: DataFrame) -> list[date]:
+    """The months in which stored rows can equal delivered ones. The calendar bounds their number."""
+    months = validation.header_rows(prepared).selectExpr(UPDATE_MONTH).distinct()
+    return [month for (month,) in months.collect()]
+
+
 def _load_inventory(
     store: Store, deliveries: Deliveries, separator: str, stage: Stage, batch: int
 ) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightaudit.operators import activity, nights, versions
 from nightaudit.schemas import TIMESTAMP, TableSchema
 from nightaudit.sources.store import Store
+from nightaudit.sources.tables import UPDATE_MONTH
 
 VERSION_HISTORY = TableSchema(
     "version_history",
@@ -38,12 +40,13 @@ def remove_segment_copies(store: Store) -> None:
 def compact(store: Store) -> None:
     """Rewrite the many small batches of the tables that loads read as a few large files.
 
-    Headers and segments are gathered by hotel, so that a report for one hotel skips most files. A
-    large hotel is spread over several.
+    Headers and segments are gathered by the month of their update, so that a load skips the months
+    it lacks, and then by hotel, so that a report for one hotel skips most files of every month.
     """
     done = store.last_load()
-    for table in (store.headers, store.segments):
-        table.replace(table.read(done).hint("rebalance", "hotel_id"), done)
+    layout = F.expr(UPDATE_MONTH), "hotel_id", "reservation_hash"
+    for table, finest in ((store.headers, "ingested_at"), (store.segments, "stay_date_hash")):
+        table.replace(table.read(done).repartitionByRange(*layout, finest), done)
     for table in (store.rejects, store.ledger):
         table.replace(table.read(done).hint("rebalance"), done)
 

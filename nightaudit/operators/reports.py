@@ -11,7 +11,7 @@ from nightaudit.functions.numbers import shortest_decimals, two_decimals
 from nightaudit.functions.temporal import format_temporal, parse_date
 from nightaudit.operators.field_checks import evaluated_once
 from nightaudit.operators.groups import key_filter
-from nightaudit.operators.kpi import FIGURES, daily_kpi
+from nightaudit.operators.kpi import FIGURES, daily_kpi, with_figures
 
 EXPORT_TYPES = ("CSV", "HTML")
 
@@ -101,7 +101,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def requested_figures(
     requests: DataFrame, headers: DataFrame, segments: DataFrame, inventory: DataFrame
 ) -> DataFrame:
-    """Daily figures for the hotels that requests name. Other hotels' rows are not even shuffled.
+    """Daily figures for the hotels that requests name. Other hotels' rows are dropped first.
 
     Inventory stays whole, because the standard occupancy divides by the rows of all hotels.
     """
@@ -129,6 +129,27 @@ def report_lines(requests: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def changed_reports(requests: DataFrame, restated: DataFrame, inventory: DataFrame) -> DataFrame:
+    """For each checked request in which restatements show: its nights by kind, and its gain.
+
+    A night whose rooms changed too little to move a rounded figure does not show.
+    """
+    for state in ("old", "new"):
+        totals = {
+            "occupied_rooms": F.col(f"{state}_rooms"),
+            "total_net_revenue": F.col(f"{state}_revenue"),
+        }
+        figures = with_figures(restated.withColumns(totals), inventory.where("is_active"))
+        restated = figures.withColumn(state, F.struct(*FIGURES)).drop(*FIGURES)
+    counts = (
+        F.count_if(F.col("change_kind") == kind).cast("int").alias(f"nights_{kind}")
+        for kind in ("added", "removed", "changed")
+    )
+    gain = F.expr("coalesce(sum(new_revenue), 0) - coalesce(sum(old_revenue), 0) as revenue_gained")
+    shown = restated.where("old is distinct from new")
+    return _requested_nights(requests, shown).groupBy("request_id").agg(*counts, gain)
+
+
 def _with_lines(requests: DataFrame, figures: DataFrame, line: Column) -> DataFrame:
     """Add ``lines``, newest night first. A report has at most one line per day of its range."""
     night_and_line = F.struct("night_of_stay", line.alias("line"))

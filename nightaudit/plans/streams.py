@@ -12,17 +12,19 @@ from nightaudit.sources.store import Store
 from nightaudit.sources.tables import Table
 from nightaudit.streaming import ingest, monitors
 
+_IN_STEPS = {"maxBytesPerTrigger": str(256 << 30)}
+
 
 def _in_any_order(table: Table) -> DataFrame:
     """A stream that works through a backlog in steps, and saves its progress after each."""
-    return table.read_stream(maxBytesPerTrigger=str(256 << 30))
+    return table.read_stream(**_IN_STEPS)
 
 
 def stream_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily figures after all reservation files have streamed in."""
     store = Store.in_scratch(spark, history=data_dir)
-    files = Store(spark, data_dir).reservation_files.read_stream()
-    ingest.start_daily_kpi(files, store).awaitTermination()
+    files = Store(spark, data_dir).reservation_files
+    ingest.start_daily_kpi(files, store, **_IN_STEPS).awaitTermination()
     return store.keyed_table(DAILY_KPI).read().drop("occupied_rooms")
 
 

@@ -53,17 +53,28 @@ class TableSchema:
         return spark.range(1).limit(0).selectExpr(*nulls)
 
 
-# What a poll of a drop folder notes about a file. The last three columns identify the delivery;
-# they are null for files that another system collected.
+# How a file shows in a drop folder. The name includes the dated sub-folder, if there is one.
+_SIGHTING = {
+    "sub_folder": "string",
+    "entry_name": "string",
+    "size_bytes": "bigint",
+    "modified_ns": "bigint",
+}
+
+# What a poll notes about a file. Only the first three are known of files that another system
+# collected. The hash is the SHA-256 of the bytes, and null for files of other types.
 _RECEIPT = {
     "file_id": "bigint",
     "file_name": "string",
     "polled_at": TIMESTAMP,
-    "entry_name": "string",
-    "size_bytes": "bigint",
-    "modified_ns": "bigint",
+    **_SIGHTING,
+    "poll_no": "int",
+    "content_hash": "string",
 }
 
+# Taken files that showed up again with another modification time, but with the same content.
+FILE_REPEATS = TableSchema("file_repeats", {"file_kind": "string", **_SIGHTING})
+
 # Whole documents compress tenfold, and a reader may unpack a row group at once.
 RESERVATION_FILES = TableSchema(
     "reservation_files", {**_RECEIPT, "file_text": "string"}, row_group_bytes=8 << 20
@@ -162,6 +173,10 @@ SEGMENTS = TableSchema(
     },
 )
 
+ARCHIVED_HEADERS = TableSchema("archived_reservation_imports", HEADERS.columns)
+
+ARCHIVED_SEGMENTS = TableSchema("archived_reservation_stay_dates", SEGMENTS.columns)
+
 REJECTS = TableSchema(
     "rejected_imports",
     {

@@ -1,27 +1,39 @@
 """Listing, reading and writing individually named files from within tasks.
 
-Spark's file sources cannot do three things that drop folders and exports need: report an empty
-file, read exactly the files that a DataFrame names, and choose the name of a written file. These
-helpers do them through Arrow's file systems. Folders are URIs, as from
+Spark's file sources cannot do what drop folders and exports need: report a file that is empty or
+whose name starts with ``_`` or ``.``, read exactly the files that a DataFrame names, and choose the
+name of a written file. These helpers do it through Arrow's file systems. Folders are URIs, as from
 :meth:`nightaudit.sources.folders.Folder.uri`.
+
+A file that is gone or forbidden gives null. Other errors fail the task, so that a passing outage
+is retried and not taken for a bad file.
 """
 
 from __future__ import annotations
 
+import codecs
+import hashlib
 import posixpath
-from collections.abc import Iterator
-from urllib.parse import quote
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from nightaudit.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LISTING = "file_kind string, entry_name string, size_bytes bigint, modified_ns bigint"
+Batches = Iterator[pa.RecordBatch]
+
+# The file by which a sender declares a dated sub-folder complete.
+CLOSING_MARKER = "_SUCCESS"
+
+_DATED = re.compile(r"[0-9]{4}-[0-9]{2}")
+_BLOCK_BYTES = 4 << 20
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -40,54 +52,142 @@ def _name_of(entry: fs.FileInfo) -> str:
         return problem.object.decode(errors="backslashreplace")
 
 
-def list_folder(folder: str, file_kind: str) -> list[pa.RecordBatch]:
-    """A folder's files in name order, with the columns of :data:`LISTING`.
+def list_sub_folders(folders: DataFrame) -> DataFrame:
+    """Repeat each row for the ``sub_folder`` '' and for each dated one in its ``folder``."""
 
-    As everywhere in Spark, names that begin with '.' or '_' are uploads in progress, and left out.
-    """
-    files, path = open_folder(folder)
-    entries = [
-        entry
-        for entry in files.get_file_info(fs.FileSelector(path))
-        if entry.is_file and not _name_of(entry).startswith((".", "_"))
-    ]
-    columns = {
-        "file_kind": pa.repeat(file_kind, len(entries)),
-        "entry_name": pa.array([_name_of(entry) for entry in entries], pa.string()),
-        "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-        "modified_ns": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
-    }
-    return pa.table(columns).sort_by("entry_name").to_batches(max_chunksize=10_000)
-
-
-def read_document(folder: str, entry_name: Column | str) -> Column:
-    """The whole text of a file; null if it is gone, forbidden or not UTF-8.
-
-    Other errors fail the task, so that a passing outage is retried and not taken for a bad file.
-    """
-
-    def read_one(files: fs.FileSystem, path: str) -> str | None:
+    def dated(folder: str) -> list[str]:
+        files, path = open_folder(folder)
+        entries = files.get_file_info(fs.FileSelector(path))
+        return ["", *filter(_DATED.match, (_name_of(e) for e in entries if not e.is_file))]
+
+    def list_all(uris: pa.Array) -> pa.Array:
+        return pa.array([dated(uri) for uri in uris.to_pylist()], pa.list_(pa.string()))
+
+    lister = F.arrow_udf(list_all, "array<string>").asNondeterministic()
+    return folders.withColumn("sub_folder", F.explode_outer(lister("folder")))
+
+
+def list_files(sub_folders: DataFrame) -> DataFrame:
+    """Repeat each row for the ``entry_name``, size and time of each file in its ``sub_folder``."""
+
+    def entries_of(folder: str, sub_folder: str) -> list[fs.FileInfo]:
+        files, path = open_folder(posixpath.join(folder, sub_folder))
+        # Only a marker that was there before the listing began proves the listing complete.
+        was_closed = files.get_file_info(f"{path}/{CLOSING_MARKER}").is_file
+        entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return [e for e in entries if e.is_file and (was_closed or _name_of(e) != CLOSING_MARKER)]
+
+    def list_all(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            entries = entries_of(row["folder"], row["sub_folder"])
+            for start in range(0, len(entries), 10_000):
+                part = entries[start : start + 10_000]
+                yield pa.record_batch(
+                    {
+                        "file_kind": pa.repeat(row["file_kind"], len(part)),
+                        "sub_folder": pa.repeat(row["sub_folder"], len(part)),
+                        "entry_name": [posixpath.join(row["sub_folder"], _name_of(e)) for e in part],
+                        "size_bytes": [entry.size for entry in part],
+                        "modified_ns": [entry.mtime_ns for entry in part],
+                    }
+                )
+
+    return sub_folders.mapInArrow(
+        list_all,
+        "file_kind string, sub_folder string, entry_name string, "
+        "size_bytes bigint, modified_ns bigint",
+    )
+
+
+def _from_each_file(
+    folder: Column | str,
+    entry_name: Column | str,
+    read: Callable[[pa.NativeFile], object],
+    result: pa.DataType,
+) -> Column:
+    def read_one(files: fs.FileSystem, path: str, name: str) -> object:
         try:
-            with files.open_input_stream(path, compression=None) as stream:
-                return stream.read().decode()
-        except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+            with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
+                return read(stream)
+        except (FileNotFoundError, PermissionError):
             return None
 
-    def read(names: pa.Array) -> pa.Array:
-        files, path = open_folder(folder)
-        texts = [read_one(files, f"{path}/{name}") for name in names.to_pylist()]
-        return pa.array(texts, pa.string())
+    def read_all(uris: pa.Array, names: pa.Array) -> pa.Array:
+        opened = {uri: open_folder(uri) for uri in uris.unique().to_pylist()}
+        named = zip(uris.to_pylist(), names.to_pylist())
+        return pa.array([name and read_one(*opened[uri], name) for uri, name in named], result)
 
-    return F.arrow_udf(read, "string").asNondeterministic()(entry_name)
+    return F.arrow_udf(read_all, from_arrow_type(result)).asNondeterministic()(folder, entry_name)
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to the file ``entry_name`` below a folder.
+def can_open(folder: Column | str, entry_name: Column | str) -> Column:
+    """True, or null for a file that is gone or forbidden. Nothing is read."""
+    return _from_each_file(folder, entry_name, lambda stream: True, pa.bool_())
+
+
+def content_hash(folder: Column | str, entry_name: Column | str) -> Column:
+    """The SHA-256 of a file's bytes."""
+
+    def digest(stream: pa.NativeFile) -> str:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    return _from_each_file(folder, entry_name, digest, pa.string())
+
+
+def read_document(folder: Column | str, entry_name: Column | str) -> Column:
+    """A struct of a file's ``content_hash`` and its whole ``file_text``, null unless it is UTF-8."""
+
+    def read(stream: pa.NativeFile) -> tuple[str, str | None]:
+        content = stream.read()
+        try:
+            text = content.decode()
+        except UnicodeDecodeError:
+            text = None
+        return hashlib.sha256(content).hexdigest(), text
+
+    result = pa.struct({"content_hash": pa.string(), "file_text": pa.string()})
+    return _from_each_file(folder, entry_name, read, result)
+
+
+def read_lines(files: DataFrame, folder: str, separator: str) -> DataFrame:
+    """Stream files of any size into ``file_id``, ``line_no`` (from 1) and ``line_text``.
+
+    A leading byte order mark is dropped. The text is null for a line that is not UTF-8.
+    """
+
+    def lines_of(stream: pa.NativeFile) -> Iterator[list[bytes]]:
+        rest, block = b"", stream.read(_BLOCK_BYTES).removeprefix(codecs.BOM_UTF8)
+        while block:
+            *lines, rest = (rest + block).split(separator.encode())
+            yield lines
+            block = stream.read(_BLOCK_BYTES)
+        yield [rest] if rest else []
+
+    def read(batches: Batches) -> Batches:
+        system, path = open_folder(folder)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_stream(f"{path}/{file['entry_name']}", compression=None) as stream:
+                first = 1
+                for lines in filter(None, lines_of(stream)):
+                    numbers = pa.array(range(first, first + len(lines)))
+                    columns = [pa.repeat(file["file_id"], len(lines)), numbers, pa.array(lines)]
+                    yield pa.record_batch(columns, ["file_id", "line_no", "line"])
+                    first += len(lines)
+
+    return (
+        files.select("file_id", "entry_name")
+        .mapInArrow(read, "file_id bigint, line_no bigint, line binary")
+        .selectExpr("file_id", "line_no", "try_validate_utf8(string(line)) as line_text")
+    )
+
+
+def written(documents: DataFrame, folder: str) -> DataFrame:
+    """The same rows. Computing them writes each one's ``content`` to ``entry_name`` in a folder.
 
     Missing folders are created. A file is written whole, so a retried task does no harm.
     """
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         files, root = open_folder(folder)
         for batch in batches:
             for name, content in zip(batch["entry_name"].to_pylist(), batch["content"]):
@@ -95,7 +195,12 @@ def write_documents(documents: DataFrame, folder: str) -> None:
                 files.create_dir(posixpath.dirname(path))
                 with files.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
-            yield batch.select(["entry_name"])
+            yield batch
 
-    contents = documents.selectExpr("entry_name", "binary(content) as content")
-    contents.mapInArrow(write, "entry_name string").write.format("noop").mode("append").save()
+    return documents.mapInArrow(write, documents.schema)
+
+
+def write_documents(documents: DataFrame, folder: str) -> None:
+    """Write the files as :func:`written` does, at once."""
+    contents = documents.select("entry_name", "content")
+    written(contents, folder).write.format("noop").mode("append").save()

@@ -1,40 +1,40 @@
 """The folders into which senders drop files.
 
-Delivered files are never moved or changed. A delivery is identified by its name, size and
-modification time, so a sender may use a name again.
+Delivered files are never moved or changed. A poll takes a file whose name is new, or whose content
+differs from what was last taken under that name. So a sender may use a name again, and touching an
+old file revives nothing. Content is only read if size or modification time have changed.
+
+Files may lie in dated sub-folders, such as ``2026-05-01``. These are listed in parallel, and never
+again once their ``_SUCCESS`` file is in the ledger. A poll then costs what the open ones hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit import schemas
 from nightaudit.functions.temporal import wall_clock
-from nightaudit.operators.groups import OrderedGroups, position
-from nightaudit.operators.inventory_files import FILE_SUFFIX, is_csv
+from nightaudit.operators.groups import key_filter, lookup_table
+from nightaudit.operators.inventory_files import is_csv
 from nightaudit.operators.records import is_json
 from nightaudit.settings import IngestSettings, SettingsError
-from nightaudit.sources.documents import LISTING, list_folder, read_document
+from nightaudit.sources import documents
 from nightaudit.sources.folders import Folder, materialize
 from nightaudit.sources.store import Deliveries, Store
 
 INVENTORY = "inventory"
 RESERVATIONS = "reservations"
 
-_DELIVERY = ["entry_name", "file_kind", "size_bytes", "modified_ns"]
+_SUB_FOLDER = ["file_kind", "sub_folder"]
+_ENTRY = ["file_kind", "entry_name"]
+_SIGHTING = schemas.FILE_REPEATS.names()
+_CLOSES_FOLDER = f"file_name = '{documents.CLOSING_MARKER}' and sub_folder != ''"
 _BYTES_PER_TASK = 64 << 20
 
-# Hadoop's checksumming local file system cannot open a file with a colon in its name.
-_PLAIN_LOCAL_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class DropFolders:
     """An existing folder for each of some file kinds. The options are as in the settings."""
@@ -58,89 +58,105 @@ class DropFolders:
         paths = {INVENTORY: settings.inventory_folder, RESERVATIONS: settings.reservations_folder}
         return cls(spark, paths, settings.row_separator, settings.manifest)
 
-    def listing(self) -> DataFrame:
-        """The ``file_kind``, name, size and modification time of every file, empty ones too."""
-        folders = list(self.uris.items())
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for folder_no in batch["id"].to_pylist():
-                    file_kind, folder = folders[folder_no]
-                    yield from list_folder(folder, file_kind)
-
-        one_task_each = self._spark.range(len(folders), numPartitions=len(folders))
-        return one_task_each.mapInArrow(list_folders, LISTING)
-
-    def receipts(self, listing: DataFrame, taken: DataFrame | None = None) -> DataFrame:
-        """Give the listed files that are not ``taken`` a ``file_id``, ``file_name``, ``polled_at``.
+    def receipts(self, ledger: DataFrame, repeats: DataFrame, poll_no: int) -> DataFrame:
+        """The files that neither table has seen as they are now, and whether each ``is_repeat``.
 
-        Files in the manifest keep what it says. The others are polled now, and get ids in name
-        order above all ids in use. The ids are only settled once the result is written.
+        Files in the manifest get the ``file_id``, ``file_name`` and ``polled_at`` that it gives them,
+        once. The others are polled now, and get ids in name order above all ids in use. The ids are
+        only settled once the result is written. A file that cannot be opened ``must_wait``.
         """
+        sub_folders = self._open_sub_folders(ledger)
+        in_open_folders = key_filter(sub_folders, _SUB_FOLDER)
+        taken = in_open_folders(ledger)
+        seen = taken.select(_SIGHTING).union(in_open_folders(repeats))
+        last = F.max_by(F.struct("size_bytes", "content_hash"), "poll_no").alias("last_taken")
+
         manifest = schemas.DELIVERY_MANIFEST.empty(self._spark)
         if self._manifest:
             manifest = self._spark.read.schema(manifest.schema).parquet(self._manifest)
-        used_ids = manifest.select("file_id")
-        if taken is not None:
-            listing = listing.join(taken, _DELIVERY, "left_anti")
-            used_ids = used_ids.union(taken.select("file_id"))
+        used_ids = manifest.select("file_id").union(ledger.select("file_id"))
         next_id = used_ids.agg(F.expr("coalesce(max(file_id), 0) + 1")).scalar()
+
+        is_inventory, name = F.col("file_kind") == INVENTORY, F.col("entry_name")
+        folder = F.when(is_inventory, self.uris.get(INVENTORY)).otherwise(self.uris.get(RESERVATIONS))
+        is_wanted = F.when(is_inventory, is_csv()).otherwise(is_json()) & ~_has_bad_name()
+        # Other documents are hashed as they are archived, so that they are read only once.
+        needs_hash = is_wanted & (is_inventory | F.isnotnull("last_taken"))
+        tasks = self._spark.sparkContext.defaultParallelism
         return (
-            listing.orderBy("file_kind", "entry_name")
+            documents.list_files(sub_folders.repartition(tasks, *_SUB_FOLDER))
+            .join(seen, _SIGHTING, "left_anti")
+            .join(lookup_table(taken, _ENTRY, last), _ENTRY, "left")
+            .join(manifest.join(taken, [*_ENTRY, "file_id"], "left_anti"), _ENTRY, "left")
+            .hint("rebalance")
+            .orderBy(*_ENTRY)
             .withColumn("place", F.monotonically_increasing_id())
-            .join(manifest, ["file_kind", "entry_name"], "left")
+            .repartition(tasks, *_ENTRY)
+            .withColumn("file_name", F.expr("coalesce(file_name, split_part(entry_name, '/', -1))"))
+            .withColumns(
+                {
+                    "content_hash": documents.content_hash(folder, F.when(needs_hash, name)),
+                    "can_open": documents.can_open(folder, F.when(is_wanted, name)),
+                }
+            )
             .select(
-                *_DELIVERY,
+                *_SIGHTING,
                 F.coalesce("file_id", next_id + F.col("place")).alias("file_id"),
-                F.coalesce("file_name", "entry_name").alias("file_name"),
+                "file_name",
                 F.coalesce("polled_at", wall_clock(datetime.now(UTC))).alias("polled_at"),
+                F.lit(poll_no).alias("poll_no"),
+                "content_hash",
+                F.expr("file_id is null and last_taken <=> (size_bytes, content_hash) as is_repeat"),
+                (is_wanted & F.isnull("can_open")).alias("must_wait"),
             )
         )
 
+    def _open_sub_folders(self, ledger: DataFrame) -> DataFrame:
+        kinds = (F.lit(part) for kind_and_uri in self.uris.items() for part in kind_and_uri)
+        folders = self._spark.range(1, numPartitions=1).select(
+            F.explode(F.create_map(*kinds)).alias("file_kind", "folder")
+        )
+        closed = ledger.where(_CLOSES_FOLDER)
+        return documents.list_sub_folders(folders).join(closed, _SUB_FOLDER, "left_anti")
+
     def read(self, receipts: DataFrame) -> Deliveries:
-        """The files that have these written :meth:`receipts`. Those of other types stay unread."""
-        per_kind = receipts.groupBy("file_kind").agg(
-            F.sum("size_bytes").alias("size"), F.min("modified_ns").alias("oldest_ns")
+        """The new files among these written :meth:`receipts`. Those of other types stay unread."""
+        # A folder stays open while any of its files has to wait.
+        held_open = receipts.where("must_wait").select(*_SUB_FOLDER, F.lit(True).alias("closes"))
+        new = receipts.where("not (is_repeat or must_wait)")
+        sizes = dict(new.groupBy("file_kind").sum("size_bytes").take(len(self.uris)))
+        new = new.withColumn("closes", F.expr(_CLOSES_FOLDER)).join(
+            held_open, [*_SUB_FOLDER, "closes"], "left_anti"
         )
-        arrived = {row.file_kind: row for row in per_kind.take(len(self.uris))}
         contents = {}
-        if INVENTORY in arrived:
-            files = receipts.where(F.col("file_kind") == INVENTORY).drop("file_kind")
+        if INVENTORY in sizes:
+            files = new.where(F.col("file_kind") == INVENTORY).drop("file_kind")
             contents["inventory_files"] = files
-            contents["inventory_lines"] = self._read_lines(files, arrived[INVENTORY].oldest_ns)
-        if RESERVATIONS in arrived:
-            files = receipts.where(F.col("file_kind") == RESERVATIONS).drop("file_kind")
-            contents["reservation_files"] = self._read_whole(files, arrived[RESERVATIONS].size)
+            contents["inventory_lines"] = documents.read_lines(
+                files.where("content_hash is not null"), self.uris[INVENTORY], self._row_separator
+            )
+        if RESERVATIONS in sizes:
+            files = new.where(F.col("file_kind") == RESERVATIONS).drop("file_kind")
+            contents["reservation_files"] = self._read_whole(files, sizes[RESERVATIONS])
         return Deliveries(**contents)
 
     def _read_whole(self, files: DataFrame, size_bytes: int) -> DataFrame:
         tasks = max(self._spark.sparkContext.defaultParallelism, size_bytes // _BYTES_PER_TASK)
-        file_text = read_document(self.uris[RESERVATIONS], F.when(is_json(), F.col("entry_name")))
-        return files.repartition(tasks, "file_id").withColumn("file_text", file_text)
+        name = F.when(is_json() & ~_has_bad_name(), F.col("entry_name"))
+        document = documents.read_document(F.lit(self.uris[RESERVATIONS]), name)
+        return (
+            files.drop("content_hash")
+            .repartition(tasks, "file_id")
+            .withColumn("document", document)
+            .where(F.isnull(name) | F.isnotnull("document"))
+            .select("*", "document.*")
+            .drop("document")
+        )
 
-    def _read_lines(self, files: DataFrame, oldest_ns: int) -> DataFrame:
-        """Numbered lines, with null for the text of those that are not UTF-8.
 
-        Large files are split, and files older than the new ones stay closed.
-        """
-        # Only a manifest can make a CSV file of an entry with another ending.
-        candidates = "*" if self._manifest else f"*{FILE_SUFFIX}"
-        lines = (
-            self._spark.read.options(pathGlobFilter=candidates, **_PLAIN_LOCAL_FILES)
-            .text(self.uris[INVENTORY], lineSep=self._row_separator)
-            .where(f"_metadata.file_modification_time >= timestamp_seconds({oldest_ns // 10**9})")
-            .selectExpr(
-                "url_decode(replace(_metadata.file_name, '+', '%2B')) as entry_name",
-                "_metadata.file_block_start as split_start",
-                "monotonically_increasing_id() as place_in_split",
-                "try_validate_utf8(value) as line_text",
-            )
-            .join(files.where(is_csv()).select("entry_name", "file_id"), "entry_name")
-        )
-        numbered = OrderedGroups(["file_id"], sized_by=lines).annotate(
-            lines, ["split_start", "place_in_split"], line_no=position()
-        )
-        return numbered.select("file_id", "line_no", "line_text")
+def _has_bad_name() -> Column:
+    """A name that is not UTF-8 is listed in escaped form. Waiting will not make it readable."""
+    return F.col("entry_name").rlike(r"\\x[89a-f]")
 
 
 def open_deliveries(
@@ -154,9 +170,10 @@ def open_deliveries(
     }
     wanted = [table for kind in kinds for table in tables[kind]]
     if store.exists():
-        return Deliveries(**{table.schema.name: table.read() for table in wanted})
+        return Deliveries(**{table.schema.name: table.read() for table in wanted}).spread()
     folders = DropFolders(spark, dict.fromkeys(kinds, path), row_separator)
-    found = folders.read(materialize(folders.receipts(folders.listing())))
+    nothing = schemas.FILE_LEDGER.empty(spark), schemas.FILE_REPEATS.empty(spark)
+    found = folders.read(materialize(folders.receipts(*nothing, poll_no=1)))
     for table in wanted:
         rows = getattr(found, table.schema.name)
         contents[table.schema.name] = table.schema.empty(spark) if rows is None else rows

@@ -54,12 +54,17 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, text: str = "") -> None:
-        """Create a small text file. It is an error if the file exists."""
-        stream = self._files.create(self._entry(name), False)
+        """Create a small text file, which is whole once it shows. It is an error if it exists."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        draft = self._path_class(self._entry(name).getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self._files.rename(draft, self._entry(name)):
+            raise OSError(f"cannot create {self.path}/{name}")
 
 
 class _ScratchFolder(Folder):

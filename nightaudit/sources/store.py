@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,16 @@ class Deliveries:
     inventory_lines: DataFrame | None = None
     reservation_files: DataFrame | None = None
 
+    def spread(self) -> Deliveries:
+        """Deal out whole documents if they are stored in too few pieces to occupy all cores."""
+        files = self.reservation_files
+        if files is None:
+            return self
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        if files.rdd.getNumPartitions() >= cores:
+            return self
+        return replace(self, reservation_files=files.repartition(cores, "file_id"))
+
 
 class Store:
     """Opens a data folder, which is one of two things.
@@ -43,10 +53,15 @@ class Store:
         self._history_through = description.get("history_through")
 
         self.ledger = self.table(schemas.FILE_LEDGER)
+        self.repeats = self.table(schemas.FILE_REPEATS)
         self.inventory = self._core_table(schemas.INVENTORY, SnapshotTable)
         self.headers = self._core_table(schemas.HEADERS)
         self.segments = self._core_table(schemas.SEGMENTS)
         self.rejects = self._core_table(schemas.REJECTS)
+        self.archived_headers, self.archived_segments = (
+            Table(spark, self.folder, schema, ledger=self.ledger)
+            for schema in (schemas.ARCHIVED_HEADERS, schemas.ARCHIVED_SEGMENTS)
+        )
         self.inventory_files = self._input(schemas.INVENTORY_FILES)
         self.inventory_lines = self._input(schemas.INVENTORY_LINES)
         self.reservation_files = self._input(schemas.RESERVATION_FILES)
@@ -69,7 +84,7 @@ class Store:
         store = cls(spark, path)
         if earlier and not (store._history and store._history.folder.path == earlier.folder.uri()):
             raise SettingsError(f"the store in {path} was not set up to continue {history}")
-        for table in store.core_tables():
+        for table in (*store.core_tables(), store.ledger):
             table.create()
         return store
 
@@ -103,7 +118,7 @@ class Store:
     def begin_batch(self) -> int:
         """The number of the next load. Whatever a broken-off load left under it is voided."""
         batch = self.last_load() + 1
-        for table in self.core_tables():
+        for table in (*self.core_tables(), self.archived_headers, self.archived_segments):
             if table.has_batch(batch):
                 table.append(table.schema.empty(self.spark), batch)
         return batch

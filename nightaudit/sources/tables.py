@@ -1,26 +1,45 @@
 """Parquet tables that are written in numbered batches, all or nothing.
 
-Every write goes to a folder of its own, ``<batch>-<kind>-<attempt>``, and counts once its marker
-file exists. So a failed write stays invisible, a batch that is written again replaces its earlier
-attempt, and a running query never loses a file. Nothing is renamed or deleted, which also suits
-object stores. A table takes one writer at a time.
+Every write goes to a folder of its own, ``<batch>-<kind>-<attempt>``, and counts once a marker of
+that name exists in the table's ``commits`` folder. So a failed write stays invisible, a batch that is
+written again replaces its earlier attempt, and a running query never loses a file. No data is moved
+or deleted, which also suits object stores. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.operators.groups import first_per_key
 from nightaudit.schemas import TableSchema
+from nightaudit.session import ship_with_tasks
+from nightaudit.sources.documents import open_folder
 from nightaudit.sources.folders import Folder
 
-_MARKER = "_COMMITTED"
+ship_with_tasks(__name__)
+
+Batches = Iterator[pa.RecordBatch]
+Months = list[date] | None
+
+# A hash made here covers the update time, so equal content lies in the same month. Nothing is known
+# about the hashes of an earlier system. Files hold the month as a date, which Parquet can skip by.
+UPDATE_MONTH = "if(file_id is null, null, trunc(date(updated_at), 'month'))"
+_MONTH = "update_month"
+
+_COMMITS = "commits"
 _EMPTY = "_EMPTY"
+# A batch either adds rows or overwrites all. The whole contents up to a batch may be written later.
 _ADDED = "added"
 _WHOLE = "whole"
+_OVERWRITTEN = "overwritten"
 
 
 class _Write(NamedTuple):
@@ -30,15 +49,62 @@ class _Write(NamedTuple):
 
     @classmethod
     def from_marker(cls, path: str) -> _Write:
-        batch, kind, attempt = path.split("/")[-2].split("-")
+        batch, kind, attempt = path.rpartition("/")[2].split("-")
         return cls(int(batch), kind, int(attempt))
 
     def __str__(self) -> str:
         return f"{self.batch:08d}-{self.kind}-{self.attempt}"
 
 
-def _scan(spark: SparkSession, schema: TableSchema, paths: list[str]) -> DataFrame:
-    return spark.read.schema(schema.ddl).parquet(*paths) if paths else schema.empty(spark)
+def _last_attempts(markers: Iterable[str], through: int | None) -> list[_Write]:
+    """The last committed attempt at each batch and at the whole contents up to it, in order."""
+    writes = map(_Write.from_marker, markers)
+    in_order = sorted(writes, key=lambda write: (write.batch, write.kind == _WHOLE, write.attempt))
+    last = {(write.batch, write.kind == _WHOLE): write for write in in_order}
+    return [write for write in last.values() if through is None or write.batch <= through]
+
+
+def _names_in(folder: str) -> list[str]:
+    files, path = open_folder(folder)
+    entries = files.get_file_info(fs.FileSelector(path, allow_not_found=path.endswith(_COMMITS)))
+    return [entry.base_name for entry in entries if not entry.base_name.startswith((".", "_"))]
+
+
+def _files_of_batches(table: str, log: str, through: int | None, announced: Batches) -> Batches:
+    """The data files of some batches. Whole contents stand in for the batches that they replaced."""
+    markers = (_Write.from_marker(name) for batch in announced for name in batch[0].to_pylist())
+    wanted = {marker.batch for marker in markers if marker.kind != _WHOLE or marker.batch == 0}
+    if not wanted:
+        return
+    if through is None:
+        through = max(map(_Write.from_marker, _names_in(f"{log}/{_COMMITS}"))).batch
+    chosen = []
+    for write in _last_attempts(_names_in(f"{table}/{_COMMITS}"), through):
+        if write.kind != _ADDED and write.batch >= min(wanted):
+            chosen = [write]
+        elif write.batch in wanted:
+            chosen.append(write)
+    found = [f"{table}/{write}/{name}" for write in chosen for name in _names_in(f"{table}/{write}")]
+    yield pa.record_batch({"file": pa.array(found, pa.string())})
+
+
+def _rows_of_files(named: Batches) -> Batches:
+    for uri in (uri for batch in named for uri in batch["file"].to_pylist()):
+        files, path = open_folder(uri)
+        with pq.ParquetFile(path, filesystem=files) as file:
+            for group in range(file.num_row_groups):
+                yield from file.iter_batches(8192, [group])
+
+
+def _scan(
+    spark: SparkSession, schema: TableSchema, paths: list[str], months: Months = None
+) -> DataFrame:
+    if not paths:
+        return schema.empty(spark)
+    if months is None:
+        return spark.read.schema(schema.ddl).parquet(*paths)
+    rows = spark.read.schema(f"{schema.ddl}, {_MONTH} date").parquet(*paths)
+    return rows.where(F.isnull(_MONTH) | F.col(_MONTH).isin(months)).drop(_MONTH)
 
 
 class PlainParquet:
@@ -47,10 +113,10 @@ class PlainParquet:
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema) -> None:
         self._spark, self._path, self._schema = spark, path, schema
 
-    def read(self, through: int | None = None) -> DataFrame:
+    def read(self, through: int | None = None, months: Months = None) -> DataFrame:
         return _scan(self._spark, self._schema, [self._path])
 
-    def read_stream(self, **options: str) -> DataFrame:
+    def read_stream(self, through: int | None = None, **options: str) -> DataFrame:
         # A file stream takes a single file only through a glob pattern.
         pattern = f"{self._path[:-1]}[{self._path[-1]}]"
         return self._spark.readStream.schema(self._schema.ddl).options(**options).parquet(pattern)
@@ -87,44 +153,72 @@ class Table:
 
     def create(self, rows: DataFrame | None = None, batch: int = 0) -> None:
         """Write the table's first contents, by default no rows, unless it exists."""
-        if not self._base and self.last_batch() is None:
-            rows = self.schema.empty(self.spark) if rows is None else self.schema.conform(rows)
-            self._commit(self._write(rows, batch, _WHOLE))
+        if self._base or self.last_batch() is not None:
+            return
+        if rows is None:
+            write = self._next_attempt(batch, _WHOLE)
+            Folder(self.spark, self._folder(write)).create()
+        else:
+            write = self._write(self.schema.conform(rows), batch, _WHOLE)
+        self._commit(write)
 
     def last_batch(self) -> int | None:
         """The greatest batch number written, or None."""
         return max((write.batch for write in self._committed()), default=None)
 
     def has_batch(self, batch: int) -> bool:
-        """Whether rows were appended under this batch number."""
-        return bool(self._parent.glob(f"{self.schema.name}/{batch:08d}-{_ADDED}-*/{_MARKER}"))
+        """Whether anything was written as this batch."""
+        return any(write.batch == batch and write.kind != _WHOLE for write in self._committed())
 
     def replaced_after(self, batch: int) -> bool:
         """Whether later contents replaced this batch, so that its files may be gone."""
-        return any(write.kind == _WHOLE and write.batch > batch for write in self._committed())
+        return any(write.kind != _ADDED and write.batch > batch for write in self._committed())
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after batch ``through``."""
-        return self._contents(*self._parts(through))
+    def read(self, through: int | None = None, months: Months = None) -> DataFrame:
+        """The table as it is now, or as it was after batch ``through``.
+
+        With ``months``, rows with another :data:`UPDATE_MONTH` stay unread.
+        """
+        return self._contents(*self._parts(through), months)
 
     def read_batches(self, first: int, last: int | None = None) -> DataFrame:
         """The rows that were appended in batch ``first``, or in ``first`` through ``last``."""
         writes = self._committed(first if last is None else last)
         return self._rows_of([w for w in writes if w.kind == _ADDED and w.batch >= first])
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """Every row that was or will be appended, as a stream. Retried batches come again.
+    def read_stream(
+        self, through: int | None = None, batches_per_trigger: int = 64, **options: str
+    ) -> DataFrame:
+        """The table's rows, and those of each further batch once it shows in :meth:`read`.
 
-        The options are those of Spark's file stream, such as ``maxBytesPerTrigger``.
+        Spark's file stream follows the commit markers of the ledger, and tasks read the files that
+        these stand for. A stream that is behind a compaction gets the compacted contents, so rows
+        may come again. The options, such as ``maxBytesPerTrigger``, are for a base of plain Parquet.
         """
-        reader = self.spark.readStream.schema(self.schema.ddl).options(**options)
-        stream = reader.parquet(f"{self.path}/*-{_ADDED}-*")
-        return self._base.rows.read_stream(**options).union(stream) if self._base else stream
+        uri, log = (Folder(self.spark, table.path).uri() for table in (self, self._ledger or self))
+        # Through a glob pattern, the folder need not exist yet.
+        markers = self.spark.readStream.option("maxFilesPerTrigger", batches_per_trigger).text(
+            f"{log}/{_COMMITS}*"
+        )
+        stream = (
+            markers.select("_metadata.file_name")
+            .coalesce(1)
+            .mapInArrow(lambda names: _files_of_batches(uri, log, through, names), "file string")
+            .repartition("file")
+            .mapInArrow(_rows_of_files, self.schema.ddl)
+        )
+        if not self._base:
+            return stream
+        return self._base.rows.read_stream(self._base.through, **options).union(stream)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as the given batch, in place of any earlier attempt at that batch."""
         self._commit(self._write(self.schema.conform(rows), batch, _ADDED))
 
+    def overwrite(self, rows: DataFrame, batch: int) -> None:
+        """Make rows, even none, the contents as of the given batch, in place of any earlier attempt."""
+        self._commit(self._write(self.schema.conform(rows), batch, _OVERWRITTEN))
+
     def replace(self, rows: DataFrame, through: int | None = None) -> None:
         """Put rows in place of the contents up to batch ``through``, by default of all contents.
 
@@ -137,8 +231,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that failed or were replaced, to be removed while nothing is running."""
-        whole, added = self._parts(self.last_batch())
-        used = {self._folder(write) for write in whole + added}
+        shown, written = self._parts(None), self._parts(self.last_batch())
+        used = {self._folder(write) for writes in (*shown, *written) for write in writes}
         names = self._parent.glob(f"{self.schema.name}/*-*-*")
         return sorted({f"{self._parent.path}/{name}" for name in names} - used)
 
@@ -146,11 +240,7 @@ class Table:
         return f"{self.path}/{write}"
 
     def _committed(self, through: int | None = None) -> list[_Write]:
-        """The last committed attempt of each batch and kind, in batch order."""
-        markers = self._parent.glob(f"{self.schema.name}/*/{_MARKER}")
-        attempts = sorted(map(_Write.from_marker, markers))
-        last = {(write.batch, write.kind): write for write in attempts}
-        return [write for write in last.values() if through is None or write.batch <= through]
+        return _last_attempts(self._parent.glob(f"{self.schema.name}/{_COMMITS}/[0-9]*"), through)
 
     def _parts(self, through: int | None) -> tuple[list[_Write], list[_Write]]:
         """The latest write of the whole contents, if there is one, and the appends since."""
@@ -158,7 +248,7 @@ class Table:
             through = self._ledger.last_batch() or 0
         whole, added = [], []
         for write in self._committed(through):
-            if write.kind == _WHOLE:
+            if write.kind != _ADDED:
                 whole, added = [write], []
             else:
                 added.append(write)
@@ -167,16 +257,22 @@ class Table:
     def _rows_of(self, writes: list[_Write], schema: TableSchema | None = None) -> DataFrame:
         return _scan(self.spark, schema or self.schema, [self._folder(write) for write in writes])
 
-    def _contents(self, whole: list[_Write], added: list[_Write]) -> DataFrame:
+    def _contents(self, whole: list[_Write], added: list[_Write], months: Months = None) -> DataFrame:
+        own = _scan(self.spark, self.schema, list(map(self._folder, whole + added)), months)
         if whole or not self._base:
-            return self._rows_of(whole + added)
-        base = self._base.rows.read(self._base.through)
-        return base.union(self._rows_of(added)) if added else base
+            return own
+        base = self._base.rows.read(self._base.through, months)
+        return base.union(own) if added else base
+
+    def _next_attempt(self, batch: int, kind: str) -> _Write:
+        earlier = self._parent.glob(f"{self.schema.name}/{{,{_COMMITS}/}}{batch:08d}-*")
+        attempt = max((_Write.from_marker(path).attempt for path in earlier), default=0) + 1
+        return _Write(batch, kind, attempt)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> _Write:
-        earlier = self._parent.glob(f"{self.schema.name}/{batch:08d}-{kind}-*")
-        attempt = max((int(path.rpartition("-")[2]) for path in earlier), default=0) + 1
-        write = _Write(batch, kind, attempt)
+        write = self._next_attempt(batch, kind)
+        if {"file_id", "updated_at"} <= self.schema.columns.keys():
+            rows = rows.withColumn(_MONTH, F.expr(UPDATE_MONTH))
         if "hotel_id" in self.schema.columns:
             # Parquet's page statistics then let a one-hotel report skip most of each file.
             rows = rows.sortWithinPartitions("hotel_id")
@@ -188,7 +284,7 @@ class Table:
         return f"{self.schema.name}/{write}/{name}"
 
     def _commit(self, write: _Write) -> None:
-        self._parent.write_note(self._note(write, _MARKER))
+        self._parent.write_note(f"{self.schema.name}/{_COMMITS}/{write}", "committed")
 
 
 class SnapshotTable(Table):
@@ -198,7 +294,7 @@ class SnapshotTable(Table):
     for active rows never opens the history.
     """
 
-    def read(self, through: int | None = None) -> DataFrame:
+    def read(self, through: int | None = None, months: Months = None) -> DataFrame:
         whole, added = self._parts(through)
         while added and self._parent.exists(self._note(added[-1], _EMPTY)):
             added.pop()
@@ -231,7 +327,7 @@ class KeyedTable(Table):
         if len(self._parts(batch - 1)[1]) >= self.merges_per_rewrite:
             self.replace(self.read(batch - 1), batch - 1)
 
-    def read(self, through: int | None = None) -> DataFrame:
+    def read(self, through: int | None = None, months: Months = None) -> DataFrame:
         whole, merges = self._parts(through)
         if not merges:
             return self._rows_of(whole)

@@ -5,5 +5,5 @@ input that often; with None it handles what has arrived and ends. Progress is sa
 so a stopped stream resumes where it was.
 
 There are no watermarks, because a version counts however late it is. State therefore grows with
-the reservations; :func:`nightaudit.session.build_session` keeps it in RocksDB.
+the reservations, and is kept in RocksDB unless the session names another provider.
 """

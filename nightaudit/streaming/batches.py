@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightaudit.session import STATE_SETTINGS
 from nightaudit.settings import SettingsError
 from nightaudit.sources.store import Store
 
@@ -27,11 +28,16 @@ def start(
         .foreachBatch(handle_batch)
     )
     if interval_minutes is None:
-        return writer.trigger(availableNow=True).start()
-    if not interval_minutes > 0:
+        writer = writer.trigger(availableNow=True)
+    elif interval_minutes > 0:
+        writer = writer.trigger(processingTime=f"{math.ceil(interval_minutes * 60_000)} milliseconds")
+    else:
         raise SettingsError(f"interval_minutes must be positive, not {interval_minutes!r}")
-    milliseconds = math.ceil(interval_minutes * 60_000)
-    return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
+    # State for every reservation would not fit on the heap, where Spark keeps it by default.
+    for setting, value in STATE_SETTINGS.items():
+        if stream.sparkSession.conf.get(setting, None) is None:
+            stream.sparkSession.conf.set(setting, value)
+    return writer.start()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ import threading
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightaudit.functions.temporal import wall_clock
 from nightaudit.jobs import kpi_table
-from nightaudit.jobs.ingest import load_deliveries, poll
+from nightaudit.jobs.ingest import load_deliveries, not_loaded, poll
 from nightaudit.settings import IngestSettings
-from nightaudit.sources.drop_folders import DropFolders
+from nightaudit.sources.drop_folders import RESERVATIONS, DropFolders
 from nightaudit.sources.store import Deliveries, Store
-from nightaudit.streaming import arrivals, batches
+from nightaudit.sources.tables import PlainParquet, Table
+from nightaudit.streaming import batches
 
 _log = logging.getLogger(__name__)
 
@@ -22,22 +25,36 @@ _log = logging.getLogger(__name__)
 def start_ingestion(
     spark: SparkSession, settings: IngestSettings, interval_minutes: float
 ) -> StreamingQuery:
-    """Watch both drop folders, and load what arrives as :func:`~nightaudit.jobs.ingest.run_once`.
+    """Poll both drop folders at every trigger, as :func:`~nightaudit.jobs.ingest.run_once` does.
 
     A bad file is recorded in the ledger, and polling goes on. The query may be stopped at any
-    moment: a restart finishes the interrupted load first.
+    moment: the ledger is its progress, and a restart finishes an interrupted load first.
     """
     folders = DropFolders.from_settings(spark, settings)
     store = Store.create(spark, settings.store_folder, settings.history_folder)
     return batches.start(
-        arrivals.watch(spark, folders.uris),
-        lambda listing, _: poll(store, folders, listing, settings.column_separator),
+        spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1),
+        lambda tick, number: poll(store, folders, settings.column_separator),
         store,
-        "ingestion",
+        "polls",
         interval_minutes,
     )
 
 
+def await_poll(ingestion: StreamingQuery) -> None:
+    """Wait until the files that are in the drop folders now have been polled."""
+
+    def last_finished() -> int | None:
+        progress = ingestion.lastProgress
+        return progress and progress["batchId"]
+
+    # The poll that is running may have listed the folders already.
+    for _ in range(2):
+        before = last_finished()
+        while last_finished() == before and not ingestion.awaitTermination(0.05):
+            continue
+
+
 def keep_ingesting(
     spark: SparkSession, settings: IngestSettings, interval_minutes: float, until: threading.Event
 ) -> None:
@@ -55,17 +72,37 @@ def keep_ingesting(
 
 
 def start_daily_kpi(
-    reservation_files: DataFrame, store: Store, interval_minutes: float | None = None
+    reservation_files: Table | PlainParquet,
+    store: Store,
+    interval_minutes: float | None = None,
+    files_per_step: int = 100_000,
+    **options: str,
 ) -> StreamingQuery:
-    """Load a stream of reservation files, and refresh the table of daily figures after each batch.
+    """Load a growing table of reservation files, and keep the table of daily figures current.
 
-    Files must stream in order of ``polled_at``, then ``file_id``; how they are batched is free.
+    The table streams in whatever order it is stored; the options are those of its ``read_stream``.
+    Each micro-batch moves a horizon, and all files up to it are loaded by ``polled_at``, then
+    ``file_id``, in steps of bounded size. Every step is saved in the ledger and refreshes the figures.
     """
+    place = F.struct("polled_at", "file_id")
 
-    def load_and_refresh(files: DataFrame, _: int) -> None:
-        load_deliveries(store, Deliveries(reservation_files=files))
-        kpi_table.refresh(store)
+    def load_through_horizon(arrived: DataFrame, _: int) -> None:
+        due = reservation_files.read().where(place <= arrived.agg(F.max(place)).scalar())
+        size = files_per_step
+        while size == files_per_step:
+            waiting = not_loaded(store, due, RESERVATIONS).select("polled_at", "file_id")
+            step = waiting.orderBy("polled_at", "file_id").limit(files_per_step)
+            size, first, last = step.agg(F.count("*"), F.min("polled_at"), F.max(place)).first()
+            if size:
+                until = wall_clock(last.polled_at)
+                files = reservation_files.read().where(
+                    F.col("polled_at").between(wall_clock(first), until)
+                    & ((F.col("polled_at") < until) | (F.col("file_id") <= last.file_id))
+                )
+                load_deliveries(store, Deliveries(reservation_files=files).spread())
+                kpi_table.refresh(store)
 
     kpi_table.refresh(store)
+    arrivals = reservation_files.read_stream(**options).select("polled_at", "file_id")
     name = kpi_table.DAILY_KPI.name
-    return batches.start(reservation_files, load_and_refresh, store, name, interval_minutes)
+    return batches.start(arrivals, load_through_horizon, store, name, interval_minutes)

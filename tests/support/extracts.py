@@ -22,7 +22,7 @@ _ARROW_TYPES = {
     schemas.TIMESTAMP: pa.timestamp("us"),
     schemas.AMOUNT: pa.decimal128(18, 2),
 }
-_RECEIPT = ("entry_name", "size_bytes", "modified_ns")
+_RECEIPT = ("sub_folder", "entry_name", "size_bytes", "modified_ns", "poll_no", "content_hash")
 
 # An extract lacks the columns that only this library's own jobs fill.
 SCHEMAS = {

@@ -10,16 +10,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from nightaudit import IngestSettings, Store
 from nightaudit.jobs import tallies
-from nightaudit.jobs.ingest import run_once
+from nightaudit.jobs.ingest import load_deliveries, poll, run_once, take_in
 from nightaudit.plans import feed, figures, loading
 from nightaudit.schemas import DELIVERY_MANIFEST
 from nightaudit.settings import SettingsError
-from nightaudit.sources.drop_folders import INVENTORY, open_deliveries
+from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, DropFolders, open_deliveries
 from nightaudit.sources.tables import Table
-from nightaudit.streaming.ingest import keep_ingesting, start_ingestion
+from nightaudit.streaming.ingest import await_poll, keep_ingesting, start_ingestion
 from tests.support import extracts
 from tests.support.brute_force import COUNTS
 from tests.support.compare import tuples_of
@@ -51,7 +52,8 @@ def settings(tmp_path: Path) -> IngestSettings:
 
 def drop(settings: IngestSettings, name: str, content: str | bytes) -> Path:
     folder = settings.inventory_folder if ".csv" in name else settings.reservations_folder
-    upload = Path(folder, ".upload")
+    Path(folder, name).parent.mkdir(exist_ok=True)
+    upload = Path(folder).with_name("upload")
     upload.write_bytes(content.encode() if isinstance(content, str) else content)
     return upload.rename(Path(folder, name))
 
@@ -63,14 +65,14 @@ def row_counts(spark, settings: IngestSettings) -> list[int]:
 def test_files_become_figures_and_every_file_is_accounted_for(spark, settings):
     drop(settings, "rooms 10:30+[1].csv", ROOMS)
     drop(settings, "rooms.csv.gz", "not what its name says")
-    Path(settings.inventory_folder, "old").mkdir()
     drop(settings, "old/rooms 10:30+[1].csv", ROOMS)
     drop(settings, "feed 10:30.json", WORKED_EXAMPLE)
     drop(settings, "cut.json", WORKED_EXAMPLE[:99])
     drop(settings, "empty.json", "")
     drop(settings, "latin.json", '{"data": ["é"]}'.encode("latin-1"))
     drop(settings, "none.json", document())
-    drop(settings, "_uploading.json", WORKED_EXAMPLE)
+    drop(settings, "_late.json", document(None))
+    drop(settings, "uploading.json.part", WORKED_EXAMPLE)
 
     assert set(tuples_of(run_once(spark, settings), "file_name", "outcome", "reason", *COUNTS)) == {
         ("rooms 10:30+[1].csv", "success", None, 4, 0, 0, 0),
@@ -80,6 +82,8 @@ def test_files_become_figures_and_every_file_is_accounted_for(spark, settings):
         ("empty.json", "error", "unreadable", 0, 0, 0, 0),
         ("latin.json", "error", "unreadable", 0, 0, 0, 0),
         ("none.json", "success", None, 0, 0, 0, 0),
+        ("_late.json", "success", None, 0, 0, 0, 1),
+        ("uploading.json.part", "ignored", None, 0, 0, 0, 0),
     }
     assert [tuple(row) for row in figures.daily_kpi(spark, settings.store_folder).collect()] == [
         (1, may(4), 25.0, Decimal("142.50"), 143.0),
@@ -88,8 +92,8 @@ def test_files_become_figures_and_every_file_is_accounted_for(spark, settings):
         (1, may(1), 50.0, Decimal("160.00"), 80.0),
     ]
     assert run_once(spark, settings).isEmpty()
-    assert row_counts(spark, settings) == [4, 9, 11, 2]
-    assert len(os.listdir(settings.reservations_folder)) == 6
+    assert row_counts(spark, settings) == [4, 9, 11, 3]
+    assert len(os.listdir(settings.reservations_folder)) == 7
 
 
 def test_a_load_that_breaks_off_at_any_write_is_finished_later(spark, settings, monkeypatch):
@@ -124,16 +128,16 @@ def test_continuous_ingestion_survives_bad_files_reused_names_and_a_restart(spar
     drop(settings, "feed.json", WORKED_EXAMPLE)
     stream = start_ingestion(spark, settings, interval_minutes=0.005)
     try:
-        stream.processAllAvailable()
+        await_poll(stream)
         assert row_counts(spark, settings) == [0, 9, 11, 2]
         drop(settings, "rooms.csv", ROOMS + "2,SGL,1\n")
-        stream.processAllAvailable()
+        await_poll(stream)
         stream.stop()
 
         reordered = dict(reversed(raw_record("A").items()))
         drop(settings, "feed.json", document(reordered, raw_record("J"), None))
         stream = start_ingestion(spark, settings, interval_minutes=0.005)
-        stream.processAllAvailable()
+        await_poll(stream)
     finally:
         stream.stop()
 
@@ -156,17 +160,70 @@ def test_continuous_ingestion_survives_bad_files_reused_names_and_a_restart(spar
 
 def test_ingestion_resumes_by_itself_after_an_outage(spark, settings, monkeypatch):
     drop(settings, "feed.json", WORKED_EXAMPLE)
-    done, listings = threading.Event(), []
+    done, polls = threading.Event(), []
 
-    def poll_failing_once(store, folders, listing, column_separator):
-        listings.append(tuples_of(listing, "entry_name"))
-        if len(listings) == 1:
+    def poll_failing_once(*arguments):
+        polls.append(arguments)
+        if len(polls) == 1:
             raise OSError("storage is unreachable")
+        poll(*arguments)
         done.set()
 
     monkeypatch.setattr("nightaudit.streaming.ingest.poll", poll_failing_once)
     keep_ingesting(spark, settings, interval_minutes=0.005, until=done)
-    assert listings == [[("feed.json",)]] * 2
+    assert row_counts(spark, settings) == [0, 9, 11, 2]
+
+
+def test_touching_old_files_revives_nothing(spark, settings):
+    old = [drop(settings, ".jan.csv", ROOMS), drop(settings, "feed.json", WORKED_EXAMPLE)]
+    run_once(spark, settings)
+    drop(settings, "_feb.csv", ROOMS + "3,DBL,1\n")
+    for file in old:
+        os.utime(file, (0, 4_000_000_000))
+    assert tuples_of(run_once(spark, settings), "file_name", "outcome") == [("_feb.csv", "success")]
+    assert run_once(spark, settings).isEmpty()
+    store = Store(spark, settings.store_folder)
+    assert store.inventory.read().where("is_active").count() == 5
+    assert row_counts(spark, settings) == [9, 9, 11, 2]
+    assert tuples_of(store.repeats.read(), "entry_name") == [(".jan.csv",), ("feed.json",)]
+
+
+def test_a_forbidden_file_waits_and_keeps_its_dated_folder_open(spark, settings, monkeypatch):
+    drop(settings, "2026-05-01/a.json", document())
+    drop(settings, "2026-05-02/locked.json", document(raw_record()))
+    for day in ("2026-05-01", "2026-05-02"):
+        drop(settings, f"{day}/_SUCCESS", "")
+
+    def locked_folder(uri: str):
+        class Locked(fs.LocalFileSystem):
+            def open_input_stream(self, path, **options):
+                if "locked" in path:
+                    raise PermissionError(path)
+                return super().open_input_stream(path, **options)
+
+        return Locked(), uri.removeprefix("file:")
+
+    with monkeypatch.context() as outage:
+        outage.setattr("nightaudit.sources.documents.open_folder", locked_folder)
+        first = tuples_of(run_once(spark, settings), "entry_name")
+    assert first == [("2026-05-01/_SUCCESS",), ("2026-05-01/a.json",)]
+
+    drop(settings, "2026-05-01/never listed.json", document())
+    second = tuples_of(run_once(spark, settings), "entry_name", "headers_added")
+    assert second == [("2026-05-02/_SUCCESS", 0), ("2026-05-02/locked.json", 1)]
+
+
+def test_polled_and_collected_files_with_equal_ids_both_load(spark, settings, tmp_path):
+    drop(settings, "feed.json", document(raw_record("A")))
+    run_once(spark, settings)
+    drop(settings, "feed.json", document(raw_record("B")))
+    collector = Store.create(spark, str(tmp_path / "collector"))
+    take_in(collector, DropFolders.from_settings(spark, settings))
+    assert tuples_of(collector.ledger.read(), "file_id", "outcome") == [(1, "taken")]
+
+    store = Store(spark, settings.store_folder)
+    load_deliveries(store, open_deliveries(spark, collector.folder.path, RESERVATIONS))
+    assert tuples_of(store.headers.read(), "file_id", "reservation_id") == [(1, "A"), (1, "B")]
 
 
 def test_separators_and_a_manifest_are_settings(spark, settings, tmp_path):
@@ -188,9 +245,8 @@ def test_separators_and_a_manifest_are_settings(spark, settings, tmp_path):
     ]
 
 
-def test_a_large_inventory_file_is_split_and_keeps_its_line_numbers(spark, settings, configure):
-    configure("spark.sql.files.maxPartitionBytes", 1000)
-    configure("spark.nightaudit.maxWindowRows", 100)
+def test_an_inventory_file_is_read_in_blocks_and_keeps_its_lines(spark, settings, monkeypatch):
+    monkeypatch.setattr("nightaudit.sources.documents._BLOCK_BYTES", 1000)
     drop(settings, "rooms.csv", "".join(f"line {number}\n" for number in range(1, 1001)))
     lines = open_deliveries(spark, settings.inventory_folder, INVENTORY).inventory_lines
     assert tuples_of(lines, "line_no", "line_text") == [(n, f"line {n}") for n in range(1, 1001)]

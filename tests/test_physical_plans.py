@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 
 from nightaudit import Store
-from nightaudit.operators import groups, kpi, nights
+from nightaudit.jobs import maintenance, views
+from nightaudit.jobs.ingest import load_deliveries
+from nightaudit.operators import amendments, groups, kpi, nights, records, validation, versions
 from nightaudit.plans import feed, figures, reporting
+from nightaudit.schemas import RESERVATION_FILES
+from nightaudit.sources.store import Deliveries
+from nightaudit.sources.tables import Table
+from tests.support import extracts, samples
 from tests.support.compare import tuples_of
 
 
@@ -23,23 +30,76 @@ def plan_of(capsys):
     return explain
 
 
-def scan_of(plan: str, table: str) -> str:
-    (scan,) = (part for part in plan.split("\n\n") if f"/{table}.parquet" in part)
-    return scan
+def scans_of(plan: str, table: str) -> list[str]:
+    return [part for part in plan.split("\n\n") if f"/{table}.parquet" in part]
 
 
-def test_a_hotel_filter_reaches_both_large_scans_which_read_few_columns(spark, extract, plan_of):
+def executed_nodes(rows: DataFrame) -> list:
+    """Run a query, and list the nodes of the plan that adaptive execution ended with."""
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return nodes
+
+
+def test_a_hotel_filter_reaches_all_large_scans_which_read_few_columns(spark, extract, plan_of):
     plan = plan_of(kpi.daily_kpi(*Store(spark, extract).bookings()).where("hotel_id = 1"))
     for table in ("reservation_imports", "reservation_stay_dates"):
-        assert "EqualTo(hotel_id,1)" in scan_of(plan, table)
+        assert {"EqualTo(hotel_id,1)" in scan for scan in scans_of(plan, table)} == {True}
     assert not re.search("source_name|room_type_name|fnb_|number_of_", plan)
 
 
-def test_one_shuffle_of_the_segments_serves_all_rules(spark, configure, extract, plan_of):
+def test_building_plans_and_publishing_views_runs_no_job(spark, extract):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    views.publish_views(Store(spark, extract))
+    reporting.kpi_report(spark, extract)
+    for operator in (versions.version_history, amendments.delivery_lateness):
+        operator(Store(spark, extract).headers.read())
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(spark.sparkContext.statusTracker().getJobIdsForGroup("planning"))
+
+
+def test_a_hot_reservation_does_not_reroute_the_others(spark, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    headers, segments, _ = Store(spark, extract).bookings()
-    plan = plan_of(nights.live_stays(headers, segments))
-    assert len(re.findall(r"Exchange\nInput .*start_date", plan)) == 1
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    configure(groups.MAX_WINDOW_ROWS, 100)
+    headers = [samples.header(str(number)) for number in range(500)]
+    segments = [*map(samples.segment, headers), *[samples.segment(headers[0])] * 1000]
+    extract = extracts.write(tmp_path, reservation_imports=headers, reservation_stay_dates=segments)
+    shuffled = [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in executed_nodes(nights.live_stays(*Store(spark, extract).bookings()[:2]))
+        if node.nodeName() == "Exchange" and "start_date" in node.output().toString()
+    ]
+    assert sorted(shuffled) == [1, 1, 500]
+
+
+def test_one_old_record_does_not_open_the_months_between(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    days = [date(2026, 5, 1) + timedelta(days) for days in range(365)]
+    year = [samples.raw_record(updated_at=f"{day} 09:00:00.0") for day in days]
+    store, probed = Store.create(spark, str(tmp_path)), []
+
+    def load(file_id: int, *sent: dict) -> None:
+        file = samples.delivered(file_id, samples.document(*sent))
+        load_deliveries(store, Deliveries(None, None, samples.frame(spark, RESERVATION_FILES, [file])))
+
+    def read_and_note(*arguments) -> DataFrame:
+        probed.append(Table.read(store.headers, *arguments))
+        return probed[-1]
+
+    load(1, *year[:-1])
+    maintenance.compact(store)
+    store.headers.read = read_and_note
+    load(2, year[0], *year[-2:])
+    assert store.headers.read_batches(2).count() == 1
+    (scan,) = (node for node in executed_nodes(*probed) if "Scan parquet" in node.nodeName())
+    assert scan.metrics().apply("numOutputRows").value() < 365 / 3
 
 
 def test_large_groups_are_trimmed_before_their_shuffles(spark, configure, extract, plan_of):
@@ -48,13 +108,24 @@ def test_large_groups_are_trimmed_before_their_shuffles(spark, configure, extrac
     assert len(re.findall(r"row_number\(\), \d, Partial", plan)) == 3
 
 
-@pytest.mark.parametrize(
-    "query", [reporting.kpi_report, feed.accept_reject_split, feed.inventory_file_verdict]
-)
-def test_reports_and_validation_need_no_python_and_no_cross_join(spark, extract, plan_of, query):
+@pytest.mark.parametrize("query", [reporting.kpi_report, feed.inventory_file_verdict])
+def test_reports_and_inventory_checks_need_no_python_or_cross_join(spark, extract, plan_of, query):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(query(spark, extract)))
 
 
+def test_validation_shuffles_nothing_and_splits_each_document_once(spark, extract, plan_of):
+    plan = plan_of(validation.prepare(Store(spark, extract).reservation_files.read()))
+    assert not re.search("Exchange|Cartesian|NestedLoop", plan)
+    assert plan.count("from_json") == 1
+
+
+def test_ordinary_documents_are_validated_without_python(spark, monkeypatch):
+    monkeypatch.setattr("nightaudit.functions.unusual_json.list_under", None)
+    file = samples.delivered(1, samples.document(samples.raw_record(), None))
+    scanned = records.scan_records(samples.frame(spark, RESERVATION_FILES, [file]))
+    assert tuples_of(validation.validate(scanned), "outcome") == [("accepted",), ("rejected",)]
+
+
 def test_filters_on_the_outcome_do_not_repeat_parsing_or_checks(spark, extract, plan_of):
     plan = plan_of(feed.stay_segments(spark, extract).where("hotel_id > 0"))
     assert plan.count("parseJson") == 1
@@ -73,10 +144,12 @@ def test_a_hot_key_is_split_when_its_lookup_table_cannot_be_broadcast(spark, con
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("limit", [2, 10])
-def test_known_rows_are_found_with_or_without_a_broadcast(spark, configure, plan_of, limit):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(groups.MAX_BROADCAST_ROWS, limit)
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_keys_are_filtered_with_or_without_a_broadcast(spark, configure, plan_of, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure(groups.MAX_BROADCAST_ROWS, 1)
+    narrowed = groups.key_filter(spark.range(8, 12), ["id"])(spark.range(10))
+    assert ("BroadcastExchange" in plan_of(narrowed)) == (threshold == "10m")
+    assert tuples_of(narrowed) == [(8,), (9,)]
     new = groups.without_known(spark.range(8, 12), spark.range(10), ["id"])
-    assert ("BroadcastExchange" in plan_of(new)) == (limit == 10)
     assert tuples_of(new) == [(10,), (11,)]

@@ -16,6 +16,7 @@ from nightaudit.jobs import current_table, kpi_table, maintenance
 from nightaudit.jobs.ingest import import_rows, load_deliveries
 from nightaudit.schemas import HEADERS, RESERVATION_FILES, SEGMENTS, TableSchema
 from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_deliveries
+from nightaudit.sources.tables import PlainParquet
 from nightaudit.streaming import ingest, monitors
 from tests.support import awkward, extracts, samples
 from tests.support import brute_force as plain
@@ -32,9 +33,10 @@ class Feed:
         self._store, self._folder, self._schema = store, folder, schema
         self._start = lambda stream: start(stream, store, **options)
 
-    def deliver(self, rows: list[dict]) -> None:
-        part = pa.Table.from_pylist(rows, extracts.SCHEMAS[self._schema.name])
-        pq.write_table(part, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+    def deliver(self, *parts: list[dict]) -> None:
+        for rows in parts:
+            part = pa.Table.from_pylist(rows, extracts.SCHEMAS[self._schema.name])
+            pq.write_table(part, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
         self._catch_up()
 
     def retry_last_batch(self) -> None:
@@ -96,11 +98,20 @@ def test_feed_quality_counts_no_file_twice(store, tmp_path):
     assert tuples_of(quality.drop("poll_day")) == [(4, 1, 1, 2, 0, 2, 0.5)]
 
 
-def test_daily_figures_do_not_depend_on_batches_or_retries(store, tmp_path):
+def test_daily_figures_do_not_depend_on_storage_order_steps_or_restarts(spark, store, tmp_path):
     files = sorted(ODD["reservation_files"], key=lambda file: (file["polled_at"], file["file_id"]))
     assert files[9]["polled_at"] == files[10]["polled_at"]
-    feed = Feed(store, tmp_path / "feed", RESERVATION_FILES, ingest.start_daily_kpi)
-    feed.deliver(files[:10])
+    table = PlainParquet(spark, str(tmp_path / "feed"), RESERVATION_FILES)
+
+    def start(_, store):
+        return ingest.start_daily_kpi(table, store, files_per_step=step, maxFilesPerTrigger="1")
+
+    feed, step = Feed(store, tmp_path / "feed", RESERVATION_FILES, start), 6
+    feed.deliver(files[4:10][::-1], files[:4])
+    assert [store.ledger.read_batches(batch).count() for batch in (1, 2)] == [6, 4]
+    first_step = sorted((file["file_id"],) for file in files[:6])
+    assert tuples_of(store.ledger.read_batches(1), "file_id") == first_step
+    step = 1_000
     feed.deliver(files[10:])
     feed.retry_last_batch()
     one_by_one = plain.Loader(ODD, inventory=False)
@@ -141,3 +152,32 @@ def test_derived_tables_survive_the_removal_of_compacted_batches(spark, store):
     assert_same_rows(store.keyed_table(kpi_table.DAILY_KPI).read().drop("occupied_rooms"), expected)
     changed = current_table.refresh(store).where("merge_action != 'kept'")
     assert tuples_of(changed, "reservation_hash") == [(version["reservation_hash"],)]
+
+
+def test_header_streams_see_all_committed_rows_and_no_others(spark, tmp_path, configure):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    configure(provider, "")
+    spark.conf.unset(provider)
+    store = Store.create(spark, str(tmp_path / "store"))
+
+    def headers(name: str):
+        return samples.frame(spark, HEADERS, [samples.header(name)])
+
+    def tracked(into: Store) -> list[str]:
+        stream = monitors.start_tracking_reservations(store.headers.read_stream(), into)
+        stream.awaitTermination()
+        assert "rocksdb" in str(stream.lastProgress["stateOperators"])
+        table = into.keyed_table(monitors.TRACKED_RESERVATIONS).read()
+        return [name for (name,) in tuples_of(table, "reservation_id")]
+
+    import_rows(store, reservation_imports=headers("first"))
+    store.headers.append(headers("broken off"), store.begin_batch())
+    assert tracked(store) == ["first"]
+
+    import_rows(store, reservation_imports=headers("retried"))
+    maintenance.compact(store)
+    for folder in store.headers.unused_folders() + store.ledger.unused_folders():
+        shutil.rmtree(folder)
+    import_rows(store, reservation_imports=headers("third"))
+    store.headers.append(headers("broken off"), store.begin_batch())
+    assert tracked(store) == tracked(Store.in_scratch(spark)) == ["first", "retried", "third"]
