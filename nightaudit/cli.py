@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightaudit.jobs import current_table, export, ingest, kpi_table, maintenance, views
+from nightaudit.jobs import archival, current_table, export, ingest, kpi_table, maintenance, views
 from nightaudit.plans import catalog
 from nightaudit.session import build_session
 from nightaudit.settings import IngestSettings, SettingsError
@@ -87,6 +87,13 @@ def _maintain(options: argparse.Namespace) -> None:
     _MAINTENANCE[options.task](store)
 
 
+def _archive(options: argparse.Namespace) -> None:
+    """Move the reservations that ended before a moment to the archive tables."""
+    settings = IngestSettings.from_file(options.settings)
+    store = Store.create(_session(options), settings.store_folder, settings.history_folder)
+    archival.archive_closed(store, options.cutoff)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
     query = catalog.queries()[options.name]
@@ -152,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sql", _sql, data, result).add_argument("statement")
     command("maintain", _maintain, settings).add_argument("task", choices=_MAINTENANCE)
+    archive = command("archive", _archive, settings)
+    archive.add_argument("--cutoff", required=True, type=datetime.fromisoformat)
 
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="name")
     for name, query in catalog.queries().items():

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.functions.numbers import total
+from nightaudit.operators import nights
+from nightaudit.schemas import RESERVATION
 from nightaudit.sources.drop_folders import RESERVATIONS
 from nightaudit.sources.store import Store
 
@@ -50,3 +53,24 @@ def rows_per_poll(store: Store) -> DataFrame:
         files = files.join(held, "file_id", "left")
     sums = (F.sum(name).alias(name) for name in tables)
     return files.groupBy("polled_at").agg(F.count("*").alias("files"), *sums).fillna(0)
+
+
+def rows_per_tier(store: Store) -> DataFrame:
+    """What the live tables and the archive tables hold for each hotel, and their net revenue."""
+    headers, segments, inventory = store.bookings()
+    archived = store.archived_headers.read(), store.archived_segments.read()
+    return _tier("live", headers, segments, inventory).union(_tier("archive", *archived, inventory))
+
+
+def _tier(name: str, headers: DataFrame, segments: DataFrame, inventory: DataFrame) -> DataFrame:
+    rows = headers.selectExpr(*RESERVATION, "true as is_header").union(
+        segments.selectExpr(*RESERVATION, "false")
+    )
+    counts = rows.groupBy("hotel_id", F.lit(name).alias("tier")).agg(
+        F.count_distinct("reservation_id").alias("reservations"),
+        F.count_if("is_header").alias("header_rows"),
+        F.count_if(~F.col("is_header")).alias("segment_rows"),
+    )
+    stays = nights.counted_stays(headers, segments, inventory)
+    revenues = stays.groupBy("hotel_id").agg(total(nights.over_all_nights()).alias("net_revenue"))
+    return counts.join(revenues, "hotel_id", "left").fillna(0)

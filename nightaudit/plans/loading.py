@@ -5,9 +5,11 @@ The files are those archived in the data folder, or else those that lie in ``fil
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nightaudit.jobs import current_table, kpi_table, load, maintenance, tallies, views
+from nightaudit.jobs import archival, current_table, kpi_table, load, maintenance, tallies, views
 from nightaudit.jobs.ingest import load_deliveries, recover_rejects
 from nightaudit.operators import kpi, rejects, validation
 from nightaudit.schemas import HEADERS, RECORD, REJECTS
@@ -118,3 +120,12 @@ def segment_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.in_scratch(spark, history=data_dir)
     maintenance.remove_segment_copies(store)
     return store.segments.read().drop("file_id")
+
+
+def store_archival(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 11, 1)
+) -> DataFrame:
+    """Each hotel's live and archived rows, once reservations that ended before a cutoff are moved."""
+    store = Store.in_scratch(spark, history=data_dir)
+    archival.archive_closed(store, cutoff)
+    return tallies.rows_per_tier(store)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightaudit.jobs.export import export_requests
+from nightaudit.jobs import kpi_table
+from nightaudit.jobs.export import export_requests, reissue_reports
+from nightaudit.jobs.ingest import load_deliveries
 from nightaudit.operators import reports
+from nightaudit.sources.drop_folders import RESERVATIONS, open_deliveries
 from nightaudit.sources.folders import scratch_folder
 from nightaudit.sources.store import Store
 
@@ -51,6 +54,18 @@ def kpi_html_export(
     )
 
 
+def report_reissue(
+    spark: SparkSession, data_dir: str, export_folder: str | None = None
+) -> DataFrame:
+    """Load the reservation files into a scratch store, and export again the reports they change."""
+    store = Store.in_scratch(spark, history=data_dir)
+    kpi_table.refresh(store)
+    load_deliveries(store, open_deliveries(spark, data_dir, RESERVATIONS))
+    requests = Store(spark, data_dir).report_requests.read()
+    export_folder = export_folder or scratch_folder(spark, "reports")
+    return reissue_reports(store, requests, kpi_table.refresh(store), export_folder)
+
+
 def _export(
     spark: SparkSession, data_dir: str, export_type: str, export_folder: str | None
 ) -> DataFrame:
