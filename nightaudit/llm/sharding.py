@@ -17,29 +17,34 @@ from pyspark.sql import functions as F
 from nightaudit.llm.words import mix
 
 _SPAN = ("arc", "first_place", "rows", "shard", "first_slot")
+# Times the mean arc. Chance alone hardly ever makes an arc that long.
+_CROWDED = 32
 
 
 class Ring:
-    """A shard's points depend on its number alone, so a new shard leaves the others in place."""
+    """A shard's points depend on its number alone, so a new shard leaves the others in place.
+
+    Arcs are numbered clockwise. The lanes of a crowded arc get its number plus whole turns.
+    """
 
     def __init__(self, shards: int, virtual_nodes: int) -> None:
         if shards < 1 or virtual_nodes < 1:
             raise ValueError("a ring needs at least one shard and one virtual node for each")
         node, shard = np.divmod(np.arange(shards * virtual_nodes), shards)
         points = mix(((shard + 1) << 32 | node).astype(np.uint64)).view(np.int64)
-        clockwise = np.argsort(points)
+        self._seniority = np.argsort(points)
         self.shards = shards
-        self.points, self.owners = points[clockwise], shard[clockwise]
-        # Always filling a shard from its first nodes keeps the overflow in the same few arcs.
-        self._filling_order = np.argsort(clockwise)
+        self.points, self.owners = points[self._seniority], shard[self._seniority]
 
-    def arc_of(self, key: Column | str) -> Column:
+    def arc_of(self, key: str, row_id: str, lanes: np.ndarray) -> Column:
         points = self.points
 
-        def next_point(hashes: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(points, hashes.to_numpy()) % len(points))
+        def next_point(key_hashes: pa.Array, id_hashes: pa.Array) -> pa.Array:
+            arcs = np.searchsorted(points, key_hashes.to_numpy()) % len(points)
+            return pa.array(arcs + len(points) * (id_hashes.to_numpy() % lanes[arcs]))
 
-        return F.arrow_udf(next_point, "bigint").asNondeterministic()(F.xxhash64(key))
+        locate = F.arrow_udf(next_point, "bigint").asNondeterministic()
+        return locate(F.xxhash64(key), F.xxhash64(row_id)).alias("arc")
 
     def capacities(self, rows: int, slack: float) -> list[int]:
         if slack > 0:
@@ -49,13 +54,14 @@ class Ring:
 
     def spans(self, rows_by_arc: dict[int, int], slack: float) -> list[tuple[int, ...]]:
         """Which rows of each arc go to which slots of which shard, with the fields of ``_SPAN``."""
-        capacities = self.capacities(sum(rows_by_arc.values()), slack)
+        capacities, turn = self.capacities(sum(rows_by_arc.values()), slack), len(self.points)
         loads, placed, spans = [0] * self.shards, dict.fromkeys(rows_by_arc, 0), []
-        waiting = [arc for arc in self._filling_order.tolist() if arc in rows_by_arc]
+        # Always filling a shard from its first nodes keeps the overflow in the same few arcs.
+        waiting = sorted(rows_by_arc, key=lambda arc: (self._seniority[arc % turn], arc))
         steps = 0
         while waiting:
             for arc in waiting:
-                shard = int(self.owners[(arc + steps) % len(self.owners)])
+                shard = int(self.owners[(arc + steps) % turn])
                 rows = min(rows_by_arc[arc] - placed[arc], capacities[shard] - loads[shard])
                 if rows:
                     spans.append((arc, placed[arc], rows, shard, loads[shard]))
@@ -67,26 +73,40 @@ class Ring:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", virtual_nodes: int = 512, slack: float = 0.0
+    rows: DataFrame,
+    shards: int,
+    key: str = "doc_id",
+    row_id: str = "doc_id",
+    virtual_nodes: int = 512,
+    slack: float = 0.0,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     No shard gets more than ``1 + slack`` times its even share of the rows, rounded up. Without
     slack, the counts are at most one apart; with some, fewer rows move when a shard is added.
 
-    The key is read twice, so it must not be random. Rows with equal or null keys start from the same
-    point and overflow like any others. No rows give no rows.
+    Rows with equal or null keys start from the same point and overflow like any others. If they
+    crowd an arc, ``row_id`` deals them into lanes, so that no task gets them all. Both columns are
+    read several times, and must not be random. No rows give no rows.
     """
     ring = Ring(shards, virtual_nodes)
-    arc = ring.arc_of(key).alias("arc")
-    rows_by_arc = dict(rows.select(arc).groupBy("arc").count().take(len(ring.points)))
+
+    def counted(lanes: np.ndarray) -> tuple[Column, dict[int, int]]:
+        arc = ring.arc_of(key, row_id, lanes)
+        return arc, dict(rows.select(arc).groupBy("arc").count().take(int(lanes.sum())))
+
+    arc, rows_by_arc = counted(np.ones(len(ring.points), np.int64))
+    sizes = np.array([rows_by_arc.get(number, 0) for number in range(len(ring.points))])
+    lanes = 1 + sizes // math.ceil(_CROWDED * max(sizes.mean(), 1))
+    if lanes.max() > 1:
+        arc, rows_by_arc = counted(lanes)
     columns = np.array(ring.spans(rows_by_arc, slack), np.int64).reshape(-1, len(_SPAN)).T
     spans = rows.sparkSession.createDataFrame(pa.table(dict(zip(_SPAN, columns))))
 
-    place = F.row_number().over(Window.partitionBy("arc").orderBy(F.xxhash64("key"), "key")) - 1
+    place = F.row_number().over(Window.partitionBy("arc").orderBy(F.xxhash64("key"), "id")) - 1
     return (
         rows.drop("shard", "slot")
-        .select(F.struct("*").alias("row"), F.col(key).alias("key"), arc)
+        .select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(row_id).alias("id"), arc)
         .withColumn("place", place)
         .join(F.broadcast(spans), "arc")
         .where("place >= first_place and place < first_place + rows")

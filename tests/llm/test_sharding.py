@@ -60,3 +60,13 @@ def test_hot_and_null_keys_overflow_and_other_columns_pass(spark, tmp_path):
 
 def test_no_rows_give_no_rows(spark):
     assert sharding.assign_shards(documents(spark, []), 4).count() == 0
+
+
+def test_a_hot_source_is_spread_over_tasks_and_small_ones_stay_together(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(30_000).selectExpr("id as doc_id", "if(id % 2 = 0, -1, id % 500) as source")
+    sharded = sharding.assign_shards(rows, 10, key="source")
+    assert_even_and_gapless(sharded, 10)
+    tasks = sharded.selectExpr("spark_partition_id() as task").groupBy("task").count()
+    assert max(count for _, count in tuples_of(tasks)) < 7_500
+    assert sharded.where("source >= 0").select("source", "shard").distinct().count() <= 250 + 10
