@@ -37,7 +37,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep the smallest id."""
     return near_duplicates.drop_near_duplicates(docs)
 
 

@@ -60,7 +60,8 @@ class BinPlan:
     def _fix_dominant_sets(self) -> None:
         for size in self._sizes_left():
             while self._left[size] and (partners := self._dominant_partners(size)) is not None:
-                # Removing items only removes alternatives, so the set stays dominant while it lasts.
+                # Removing items only removes alternatives, so the set stays dominant while it
+                # lasts.
                 contents = Counter([size, *partners])
                 bins = min(int(self._left[item]) // times for item, times in contents.items())
                 base = 0

@@ -50,7 +50,8 @@ def loser_tree_merge(runs: Sequence[Iterable[Any]]) -> Iterator[Any]:
     """Merge sorted runs of anything but None, with one comparison for each level of the tree."""
     sources = [iter(run) for run in runs]
     heads = [next(source, None) for source in sources]
-    # Node i remembers the run that lost there. Its children are 2i and 2i + 1; runs follow the nodes.
+    # Node i remembers the run that lost there. Its children are 2i and 2i + 1; runs follow the
+    # nodes.
     losers: list[int | None] = [None] * len(runs)
 
     def replay(run: int) -> int | None:

@@ -105,7 +105,7 @@ class GradeModel:
     def grade(
         self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5
     ) -> DataFrame:
-        """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``kept``.
+        """Add ``expected_grade``, the ``tail_probability`` from ``min_grade`` up, and ``kept``.
 
         By default the best grade is asked for. Each row is judged by its text alone, with no
         shuffle. Null texts and texts without words have the lowest grade.
@@ -127,7 +127,7 @@ class GradeModel:
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Three grades from ``quality`` and ``toxic`` flags: 0 junk, 1 well-formed but toxic, 2 clean."""
+    """Grades from ``quality`` and ``toxic`` flags: 0 junk, 1 well-formed but toxic, 2 clean."""
     grade = "case when quality = 0 then 0 when quality = 1 then 2 - toxic end as grade"
     return labels.selectExpr("doc_id", grade)
 

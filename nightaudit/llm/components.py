@@ -13,9 +13,9 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """From links in two id columns: each ``node`` that reaches a smaller one, and the ``smallest``.
 
     In every step a node takes its smallest neighbour as its parent and moves up to its grandparent,
-    and its other links are handed to the parents of both ends. Paths halve each time. Steps end when
-    only stars are left. They use partial aggregates and joins that Spark can split, so a node may
-    have any number of links.
+    and its other links are handed to the parents of both ends. Paths halve each time. Steps end
+    when only stars are left. They use partial aggregates and joins that Spark can split, so a node
+    may have any number of links.
     """
     edges = _downwards(links.toDF("one", "other").withColumn("moved", F.lit(True)))
     while not edges.where("moved").isEmpty():

@@ -33,14 +33,17 @@ _ENDS = {
 _ENDS_BLOCKS = _BLOCKS | _UNSEEN | {"a"}
 # Tag names and attribute tokens, in groups that the model sees as one cue each.
 CUES = {
-    "furniture": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar "
-    "topbar masthead banner footer foot contentinfo copyright legal colophon aside sidebar side rail "
-    "widget widgets complementary related recommended recommendations popular trending teaser ad "
-    "ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion "
-    "cookie cookies consent gdpr notice alert popup modal overlay dialog alertdialog paywall "
-    "disclaimer form fieldset search login signup subscribe subscription newsletter cta share "
-    "sharing social tags byline meta bio skip comment comments commentlist reply replies respond "
-    "responses discussion feedback",
+    "furniture": (
+        "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar skip "
+        "topbar masthead banner footer foot contentinfo copyright legal colophon "
+        "aside sidebar side rail widget widgets complementary "
+        "related recommended recommendations popular trending teaser "
+        "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion "
+        "cookie cookies consent gdpr notice alert popup modal overlay dialog alertdialog "
+        "paywall disclaimer form fieldset search login signup subscribe subscription newsletter "
+        "cta share sharing social tags byline meta bio "
+        "comment comments commentlist reply replies respond responses discussion feedback"
+    ),
     "header": "header head top",
     "main": "article main",
     "content": "content post entry story body text prose blog",

@@ -62,8 +62,9 @@ class Band:
     """The values of a measure that pass.
 
     A fitted band reaches ``deviations`` robust standard deviations to both sides of the median, and
-    at least ``least_share`` of the median plus ``least_reach``. So a flood of equal documents cannot
-    narrow it. Where there is too little to fit, ``low`` and ``high`` hold for the covered scripts.
+    at least ``least_share`` of the median plus ``least_reach``. So a flood of equal documents
+    cannot narrow it. Where there is too little to fit, ``low`` and ``high`` hold for the covered
+    scripts.
     """
 
     measure: str
@@ -155,10 +156,11 @@ def measure(
 ) -> DataFrame:
     """Add counts and fertility measures of each whole text. All are 0 for null and empty texts.
 
-    Counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
-    an earlier one), ``n_repeat_words`` (words in runs of eight that occur twice) and ``n_pieces``.
-    Measures: ``chars_per_piece``, ``fallback_share`` and ``token_entropy`` (in bits) by the
-    SentencePiece model, ``chars_per_token`` by the byte-level ranks, and the main ``script``.
+    Counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
+    equal an earlier one), ``n_repeat_words`` (words in runs of eight that occur twice) and
+    ``n_pieces``. Measures: ``chars_per_piece``, ``fallback_share`` and ``token_entropy`` (in bits)
+    by the SentencePiece model, ``chars_per_token`` by the byte-level ranks, and the main
+    ``script``.
     """
     meter = PerWorker(
         docs.sparkSession,
@@ -178,10 +180,11 @@ def judge(
 ) -> DataFrame:
     """Add ``base_failed``, the measures that are ``out_of_band``, and ``kept``.
 
-    Takes the rows of :func:`measure` with a ``lang`` column. They are staged, so drop the text first.
-    Too few words or too many repeated ones fail the base rules. The others are held against their
-    peers: the documents of the same language and script that have up to twice or half as many words.
-    A null language is one of its own. With fewer than ``min_peers``, the script's fixed band holds.
+    Takes the rows of :func:`measure` with a ``lang`` column. They are staged, so drop the text
+    first. Too few words or too many repeated ones fail the base rules. The others are held against
+    their peers: the documents of the same language and script that have up to twice or half as many
+    words. A null language is one of its own. With fewer than ``min_peers``, the script's fixed band
+    holds.
     """
     cell = ["lang", "script", "length_class"]
     rows = staged(measured.drop("base_failed", "out_of_band", "kept")).select(
@@ -212,7 +215,7 @@ def judge(
 def _fitted_bands(
     rows: DataFrame, cell: list[str], bands: tuple[Band, ...], min_peers: int
 ) -> DataFrame:
-    """For each cell with enough different documents, a struct of ``low`` and ``high`` per measure."""
+    """For each cell with enough different documents, the ``low`` and ``high`` of each measure."""
     measures = [band.measure for band in bands]
     different = rows.select(*cell, "row.word_chars", *(f"row.{m}" for m in measures)).distinct()
     # Spark's exact percentile counts each distinct value, so rounding bounds its state.

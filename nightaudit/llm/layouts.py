@@ -1,8 +1,8 @@
 """Made-up web pages with known articles, on which the default extractor is trained.
 
 The node features say nothing about a text but its length, so random words will do. What varies is
-the layout: semantic tags, named divisions, meaningless names or tables, and the furniture around and
-within the article.
+the layout: semantic tags, named divisions, meaningless names or tables, and the furniture around
+and within the article.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ class _Layout:
         return f"<{tag}{attribute}>{inner}</{tag}>"
 
     def _link_list(self, most_words: int) -> str:
-        links = [f'<a href="/">{self._words(1, most_words)}</a>' for _ in range(self._between(2, 9))]
+        count = self._between(2, 9)
+        links = [f'<a href="/">{self._words(1, most_words)}</a>' for _ in range(count)]
         if self._maybe(0.3):
             return " | ".join(links)
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"

@@ -4,8 +4,9 @@ Documents that share a MinHash band are candidates. Odd sketches verify the cand
 those that pass have their texts fetched, to confirm the link on the full shingle sets.
 
 No step lists the pairs of a bucket. Equal sets are collapsed first. Then every document is compared
-with the first one of its buckets, which joins even a huge family of near copies in linear work. What
-that leaves apart is compared exhaustively, in *meetings* of bounded size that emit spanning links.
+with the first one of its buckets, which joins even a huge family of near copies in linear work.
+What that leaves apart is compared exhaustively, in *meetings* of bounded size that emit spanning
+links.
 """
 
 from __future__ import annotations
@@ -43,9 +44,10 @@ def duplicate_groups(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are split at ASCII white space, and A-Z is lowered. The component is the smallest id that
-    can be reached through links, and the document with that id is kept. Null texts and texts without
-    words link to nothing. Rows without an id take no part: they are kept, with a null component.
-    Repeated rows give repeated results. A task compares about twice ``meeting_shingles`` at a time.
+    can be reached through links, and the document with that id is kept. Null texts and texts
+    without words link to nothing. Rows without an id take no part: they are kept, with a null
+    component. Repeated rows give repeated results. A task compares about twice ``meeting_shingles``
+    at a time.
     """
     with staging(docs.sparkSession) as stage:
         texts = docs.selectExpr("bigint(doc_id) as doc_id", "xxhash64(text) as text_hash", "text")

@@ -35,7 +35,7 @@ def fit(
     grade = np.r_[grade, np.arange(grades)].astype(np.int64)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Thresholds are held as the first one and the logarithms of the gaps, so they stay ordered."""
+        """To keep the thresholds in order, all but the first are held as logarithms of gaps."""
         return point[:columns], np.r_[point[columns], np.exp(point[columns + 1 :].clip(-30, 30))]
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:

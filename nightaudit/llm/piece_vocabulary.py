@@ -45,7 +45,7 @@ class Vocabulary:
         self._can_cut[tuple(zip(*inside))] = False
 
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` with its ``id``, its ``score``, and the keys of the ``merges`` it takes."""
+        """Each ``piece`` with its ``id``, its ``score``, and the keys of its ``merges``."""
         ids, scores = zip(*self._scored.values())
         ranks = np.unique(-np.array(scores), return_inverse=True)[1].tolist()
         rank_of = dict(zip(self._scored, ranks))
@@ -75,9 +75,10 @@ class Vocabulary:
         return pa.array(ids, ID_LISTS)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Null lists give null. Null and unknown ids give nothing, and broken UTF-8 gives U+FFFD."""
+        """Null lists give null, null and unknown ids nothing, and broken UTF-8 gives U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        pieces = self._surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._surfaces))))
+        unknown = (flat < 0) | (flat >= len(self._surfaces))
+        pieces = self._surfaces.take(pa.array(flat, mask=unknown))
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy()).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, pieces.fill_null(b""), mask=ids.is_null())
         texts = [

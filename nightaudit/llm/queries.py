@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the tables of a data folder, as a function of (spark, data_dir)."""
+"""Each corpus operator applied to the tables of a data folder."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, from 0 (junk) to 2 (clean), and whether it is likely clean."""
+    """Each document's expected grade, from 0 (junk) to 2 (clean), and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     ratings = classifier.ratings_from_labels(read_table(spark, data_dir, "labels"))
     return classifier.fit(docs, ratings).grade(docs.select("doc_id", "text")).drop("text")
@@ -108,7 +108,8 @@ def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     judged = fertility.judge(fertility.measure(docs).drop("text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select(*dict.fromkeys(["doc_id", *counts, "base_failed", "kept", *judged.columns]))
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

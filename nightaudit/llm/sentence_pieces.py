@@ -1,12 +1,13 @@
 """SentencePiece encoding on a relational lattice, and decoding.
 
-Each distinct word of the corpus is segmented once, in SQL: its substrings are exploded and joined to
-the piece table, the edges are grouped by word, and ``aggregate`` folds Viterbi over them.
+Each distinct word of the corpus is segmented once, in SQL: its substrings are exploded and joined
+to the piece table, the edges are grouped by word, and ``aggregate`` folds Viterbi over them.
 
 For a unigram model the best path has the greatest sum of scores. A BPE model is not defined that
-way, but it always takes the best-ranked merge that is left, leftmost first. So its result is the path
-whose merges, sorted, come first in lexicographic order. That order survives adding the same merges
-to two paths, which is all that Viterbi needs, and the same fold yields exactly the ids of BPE.
+way, but it always takes the best-ranked merge that is left, leftmost first. So its result is the
+path whose merges, sorted, come first in lexicographic order. That order survives adding the same
+merges to two paths, which is all that Viterbi needs, and the same fold yields exactly the ids of
+BPE.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ def segment(words: DataFrame, vocabulary: Vocabulary, algorithm: Algorithm = "bp
     )
 
     def extended(path: str) -> str:
-        return f"struct({joint_gain.format(path=path)} as gain, concat({path}.ids, edge.ids) as ids)"
+        gain = joint_gain.format(path=path)
+        return f"struct({gain} as gain, concat({path}.ids, edge.ids) as ids)"
 
     # best[k] is the best path that ends k characters back. The edge of one character comes first
     # at each position and opens it; longer edges then compete with what is there.
@@ -101,9 +103,10 @@ def encode(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``; with ``verify``, also whether they decode to its text.
 
-    The ids of the most used words are broadcast, up to ``broadcast_bytes``. Those of all other words
-    are joined to the documents that have them. The fold's cost grows with the square of a word's
-    length, so SentencePiece itself encodes words of more than ``max_word_chars``, to the same ids.
+    The ids of the most used words are broadcast, up to ``broadcast_bytes``. Those of all other
+    words are joined to the documents that have them. The fold's cost grows with the square of a
+    word's length, so SentencePiece itself encodes words of more than ``max_word_chars``, to the
+    same ids.
 
     A null text gives null, and an empty one no ids. Null and repeated ids are passed on. As in
     SentencePiece, the character ``▁`` is read as a space, so a text that has it does not verify.
@@ -119,9 +122,8 @@ def encode(
         lexicon = stage(segment(words.repartition(tasks, "word"), Vocabulary(model), algorithm))
 
         is_common = F.col("uses") >= _least_uses(lexicon, broadcast_bytes)
-        entries = lexicon.mapInArrow(_hashed, "word string, uses bigint, hash bigint, ids array<int>")
-        common = entries.where(is_common).select("hash", "ids").toArrow().combine_chunks()
-        steps.common = PerWorker(spark, _lexicon_of, common)
+        common = lexicon.where(is_common).mapInArrow(_hashed, "hash bigint, ids array<int>")
+        steps.common = PerWorker(spark, _lexicon_of, common.toArrow().combine_chunks())
         rare = staged(
             texts.mapInArrow(steps.list_rare_words, "key bigint, word string")
             .join(lexicon.where(~is_common).drop("uses"), "word")
@@ -139,8 +141,8 @@ def encode(
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for.
 
-    Null gives null. Control ids and ids outside the model give nothing, and bytes that are not UTF-8
-    give U+FFFD.
+    Null gives null. Control ids and ids outside the model give nothing, and bytes that are not
+    UTF-8 give U+FFFD.
     """
     model = vocabulary_file(model_path, _DEFAULT_MODEL)
     vocabulary = PerWorker(rows.sparkSession, Vocabulary, model)
@@ -167,11 +169,13 @@ def _least_uses(lexicon: DataFrame, budget: int) -> float:
 
 def _hashed(batches: Batches) -> Batches:
     for batch in batches:
-        yield batch.add_column(2, "hash", pa.array(hashes_of(batch["word"]).view(np.int64)))
+        hashes = hashes_of(batch["word"]).view(np.int64)
+        yield pa.record_batch({"hash": hashes, "ids": batch["ids"]})
 
 
 def _lexicon_of(entries: pa.Table) -> Lexicon:
-    return Lexicon().add(entries["hash"].to_numpy().view(np.uint64), entries["ids"].combine_chunks())
+    hashes = entries["hash"].to_numpy().view(np.uint64)
+    return Lexicon().add(hashes, entries["ids"].combine_chunks())
 
 
 def _compress(batches: Batches) -> Batches:
@@ -231,8 +235,8 @@ class _Steps:
         joined = Lexicon().add(hashes_of(rare.field("word")), rare.field("ids"))
 
         def of_uncommon(places: np.ndarray) -> pa.ListArray:
-            uncommon = words.distinct.take(places)
-            return joined.ids(hashes[places], lambda i: vocabulary.encode_directly(uncommon.take(i)))
+            rest = words.distinct.take(places)
+            return joined.ids(hashes[places], lambda i: vocabulary.encode_directly(rest.take(i)))
 
         ids = words.joined(self.common.get().ids(hashes, of_uncommon))
         return pa.ListArray.from_arrays(ids.offsets, ids.values, ID_LISTS, mask=texts.is_null())

@@ -101,9 +101,9 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-    Every candidate is scored, with 0 if it shares no term with the query. Ties go to the smaller id.
-    Scores are exact as long as they fit in 64 bits. Rows with a null column take no part, a repeated
-    id counts once, and an empty side gives no rows.
+    Every candidate is scored, with 0 if it shares no term with the query. Ties go to the smaller
+    id. Scores are exact as long as they fit in 64 bits. Rows with a null column take no part, a
+    repeated id counts once, and an empty side gives no rows.
     """
     queries, query_blocks = _in_blocks(queries, block_postings)
     candidates, candidate_blocks = _in_blocks(candidates, block_postings)

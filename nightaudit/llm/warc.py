@@ -103,7 +103,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def fetch_records(captures: DataFrame) -> DataFrame:
-    """As :func:`read_archives`, for just the records at some ``archive``, ``offset``, ``length``."""
+    """As :func:`read_archives`, for the records at some ``archive``, ``offset``, ``length``."""
 
     def read(batches: Batches) -> Iterator[dict]:
         for place in (row for batch in batches for row in batch.to_pylist()):

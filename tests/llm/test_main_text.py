@@ -99,7 +99,7 @@ def test_odd_pages_and_an_empty_table(spark, extractor):
     paragraphs = [prose(i, 20) for i in range(3_000)]
     long_page = f"<article><p>{'<p>'.join(paragraphs)}</article>"
     pages = [long_page, long_page, None, "", "<div>" * 5_000 + FIRST, "<<a <", *ODD_TEXTS]
-    rows = with_clashing_columns(spark.createDataFrame(list(enumerate(pages)), "n int, html string"))
+    rows = with_clashing_columns(spark.createDataFrame([*enumerate(pages)], "n int, html string"))
     found = tuples_of(extractor.extract(rows), "n", "text", "row")
     assert [text for _, text, _ in found[:4]] == ["\n\n".join(paragraphs)] * 2 + ["", ""]
     assert len(found) == len(pages) and all(text is not None for _, text, _ in found)

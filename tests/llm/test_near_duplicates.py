@@ -60,7 +60,7 @@ def test_families_around_the_threshold_equal_all_pairs_in_small_meetings(spark,
 def test_odd_sketches_estimate_high_similarities_and_pass_true_links(shared):
     similarity, own = Similarity(), (1000 - shared) // 2
     unions = np.random.default_rng(shared).integers(0, 2**64, (300, 1000), np.uint64)
-    ones, others = (similarity.minhashes(list(sets)) for sets in (unions[:, own:], unions[:, :-own]))
+    ones, others = (similarity.minhashes([*sets]) for sets in (unions[:, own:], unions[:, :-own]))
     estimates = similarity.estimate(differing_bits(*map(similarity.odd_sketches, (ones, others))))
     assert estimates.mean() == pytest.approx(shared / 1000, abs=0.005)
     assert estimates.std() < 0.06 * (1 - shared / 1000) ** 0.5

@@ -34,7 +34,7 @@ def test_the_query_gives_the_ids_of_the_library(spark, data_root, library):
 def test_joined_words_give_the_same_ids_and_decode_again(spark, library, broadcast_bytes):
     chance = random.Random(2)
     alphabets = ["al ", "es", " \t", "=-", "   x", ".)", "in\r;", "0f", "äß日🦜 "]
-    overlapping = ["".join(chance.choices(some, k=size)) for some in alphabets for size in range(70)]
+    overlapping = ["".join(chance.choices(some, k=n)) for some in alphabets for n in range(70)]
     runs = [" " * size + ending for size in range(1, 52) for ending in ("", "a", "\n")]
     texts = [*ODD_TEXTS, *overlapping, *runs, prose(0, 20_000)]
     docs = with_clashing_columns(documents(spark, texts))
@@ -50,7 +50,8 @@ def test_unigram_scoring_finds_the_greatest_sum_of_scores(spark, model, library)
         heads = ((library.piece_to_id(word[:n]), word[n:]) for n in range(1, len(word) + 1))
         return max((library.get_score(i) + best(rest) for i, rest in heads if i), default=0)
 
-    words = spark.createDataFrame([(word, 1) for word in set(prose(0, 300).split())], ["word", "uses"])
+    uses = [(word, 1) for word in set(prose(0, 300).split())]
+    words = spark.createDataFrame(uses, ["word", "uses"])
     found = sentence_pieces.segment(words, Vocabulary(model), "unigram")
     for word, ids in tuples_of(found, "word", "ids"):
         assert "".join(library.id_to_piece(ids)) == word
