@@ -141,7 +141,7 @@ def members_of(text: str) -> list[tuple[str | None, str]]:
 
 
 def list_under(document: str, key: str) -> list[str] | None:
-    """The written elements of the list under a key of text that is exactly one object; else None."""
+    """The written elements of the list under a key, if the text is one object; else None."""
     try:
         found = dict(members_of(document)).get(key, "")
         return [element for _, element in members_of(found)] if found.startswith("[") else None
@@ -161,7 +161,7 @@ def checkable(text: str) -> str:
 
 
 def _checkable_number(written: str) -> str:
-    """A plain decimal, which a variant keeps exact; beyond any column's range, the nearest double."""
+    """A plain decimal, which a variant keeps exact; beyond all columns' range, a near double."""
     if len(written) <= 38 and "e" not in written.lower():
         return written
     rough = float(written)

@@ -1,7 +1,7 @@
 """Moving finished reservations out of the tables that every load and report reads.
 
-A move is one batch of the store. It shows in the live tables and in the archive tables at once, when
-the ledger reaches it. So a move that broke off has changed nothing, and is simply run again.
+A move is one batch of the store. It shows in the live tables and in the archive tables at once,
+when the ledger reaches it. So a move that broke off has changed nothing, and is simply run again.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def closed_reservations(headers: DataFrame, segments: DataFrame, cutoff: datetim
 def archive_closed(store: Store, cutoff: datetime) -> None:
     """Move all rows of the :func:`closed_reservations`, copies included, to the archive tables.
 
-    The figures of nights from ``cutoff`` on stay the same. Loads compare only with the live tables, so
-    choose a cutoff before which nothing is delivered again.
+    The figures of nights from ``cutoff`` on stay the same. Loads compare only with the live tables,
+    so choose a cutoff before which nothing is delivered again.
     """
     require_no_archived_batch(store)
     batch = store.begin_batch()

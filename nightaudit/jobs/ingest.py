@@ -151,8 +151,8 @@ def _record_archived(store: Store) -> None:
     ):
         if files is not None:
             outcome = F.when(is_taken, "taken").otherwise("ignored")
-            found = files.withColumns({"file_kind": F.lit(kind), "outcome": outcome, "reason": reason})
-            entries = entries.unionByName(found, allowMissingColumns=True)
+            findings = {"file_kind": F.lit(kind), "outcome": outcome, "reason": reason}
+            entries = entries.unionByName(files.withColumns(findings), allowMissingColumns=True)
     store.ledger.append(entries.fillna(0), store.begin_batch())
 
 

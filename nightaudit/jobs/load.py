@@ -68,7 +68,7 @@ def append_rejects(store: Store, prepared: DataFrame, batch: int) -> None:
 
 
 def _update_months(prepared: DataFrame) -> list[date]:
-    """The months in which stored rows can equal delivered ones. The calendar bounds their number."""
+    """The months in which stored rows can equal delivered ones. The calendar bounds them."""
     months = validation.header_rows(prepared).selectExpr(UPDATE_MONTH).distinct()
     return [month for (month,) in months.collect()]
 

@@ -178,8 +178,9 @@ class OrderedGroups:
     """Window functions over groups of any size, in one lazy plan. The keys must not be null.
 
     Rows passed to :meth:`annotate` may have no larger groups than ``sized_by``. Groups of up to
-    ``spark.nightaudit.maxWindowRows`` rows go through an ordinary window. Each larger one is cut into
-    chunks at sampled rows, and only one summary per chunk is brought together. The result is the same.
+    ``spark.nightaudit.maxWindowRows`` rows go through an ordinary window. Each larger one is cut
+    into chunks at sampled rows, and only one summary per chunk is brought together. The result is
+    the same.
     """
 
     def __init__(self, keys: Sequence[str], sized_by: DataFrame) -> None:

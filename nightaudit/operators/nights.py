@@ -92,7 +92,8 @@ def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
 def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
     """:func:`stays_of` without reversed segments, and without versions that have a night twice."""
     has_nights = F.expr("start_date <= end_date")
-    # The ids are far cheaper to count than the hashes, and no version is larger than its reservation.
+    # The ids are far cheaper to count than the hashes, and no version is larger than its
+    # reservation.
     large = LargeGroups(RESERVATION, segments)
     # Two segments with the same first night already prove an overlap. Keeping no more than that
     # changes no result, and lets the calendar bound the rows of a version.

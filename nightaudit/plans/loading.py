@@ -125,7 +125,7 @@ def segment_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_archival(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 11, 1)
 ) -> DataFrame:
-    """Each hotel's live and archived rows, once reservations that ended before a cutoff are moved."""
+    """Each hotel's live and archived rows, once what ended before a cutoff is moved."""
     store = Store.in_scratch(spark, history=data_dir)
     archival.archive_closed(store, cutoff)
     return tallies.rows_per_tier(store)

@@ -82,11 +82,12 @@ def list_files(sub_folders: DataFrame) -> DataFrame:
             entries = entries_of(row["folder"], row["sub_folder"])
             for start in range(0, len(entries), 10_000):
                 part = entries[start : start + 10_000]
+                names = [posixpath.join(row["sub_folder"], _name_of(entry)) for entry in part]
                 yield pa.record_batch(
                     {
                         "file_kind": pa.repeat(row["file_kind"], len(part)),
                         "sub_folder": pa.repeat(row["sub_folder"], len(part)),
-                        "entry_name": [posixpath.join(row["sub_folder"], _name_of(e)) for e in part],
+                        "entry_name": names,
                         "size_bytes": [entry.size for entry in part],
                         "modified_ns": [entry.mtime_ns for entry in part],
                     }
@@ -135,7 +136,7 @@ def content_hash(folder: Column | str, entry_name: Column | str) -> Column:
 
 
 def read_document(folder: Column | str, entry_name: Column | str) -> Column:
-    """A struct of a file's ``content_hash`` and its whole ``file_text``, null unless it is UTF-8."""
+    """A struct of a file's ``content_hash`` and whole ``file_text``, null unless it is UTF-8."""
 
     def read(stream: pa.NativeFile) -> tuple[str, str | None]:
         content = stream.read()
@@ -166,7 +167,8 @@ def read_lines(files: DataFrame, folder: str, separator: str) -> DataFrame:
     def read(batches: Batches) -> Batches:
         system, path = open_folder(folder)
         for file in (row for batch in batches for row in batch.to_pylist()):
-            with system.open_input_stream(f"{path}/{file['entry_name']}", compression=None) as stream:
+            name = file["entry_name"]
+            with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
                 first = 1
                 for lines in filter(None, lines_of(stream)):
                     numbers = pa.array(range(first, first + len(lines)))

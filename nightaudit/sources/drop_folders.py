@@ -61,9 +61,9 @@ class DropFolders:
     def receipts(self, ledger: DataFrame, repeats: DataFrame, poll_no: int) -> DataFrame:
         """The files that neither table has seen as they are now, and whether each ``is_repeat``.
 
-        Files in the manifest get the ``file_id``, ``file_name`` and ``polled_at`` that it gives them,
-        once. The others are polled now, and get ids in name order above all ids in use. The ids are
-        only settled once the result is written. A file that cannot be opened ``must_wait``.
+        Files in the manifest get the ``file_id``, ``file_name`` and ``polled_at`` that it gives
+        them, once. The others are polled now, and get ids in name order above all ids in use. The
+        ids are only settled once the result is written. A file that cannot be opened ``must_wait``.
         """
         sub_folders = self._open_sub_folders(ledger)
         in_open_folders = key_filter(sub_folders, _SUB_FOLDER)
@@ -78,16 +78,18 @@ class DropFolders:
         next_id = used_ids.agg(F.expr("coalesce(max(file_id), 0) + 1")).scalar()
 
         is_inventory, name = F.col("file_kind") == INVENTORY, F.col("entry_name")
-        folder = F.when(is_inventory, self.uris.get(INVENTORY)).otherwise(self.uris.get(RESERVATIONS))
+        folder = self._uri_by_kind()[F.col("file_kind")]
         is_wanted = F.when(is_inventory, is_csv()).otherwise(is_json()) & ~_has_bad_name()
         # Other documents are hashed as they are archived, so that they are read only once.
         needs_hash = is_wanted & (is_inventory | F.isnotnull("last_taken"))
+        is_repeat = F.expr("file_id is null and last_taken <=> (size_bytes, content_hash)")
         tasks = self._spark.sparkContext.defaultParallelism
         return (
             documents.list_files(sub_folders.repartition(tasks, *_SUB_FOLDER))
             .join(seen, _SIGHTING, "left_anti")
             .join(lookup_table(taken, _ENTRY, last), _ENTRY, "left")
             .join(manifest.join(taken, [*_ENTRY, "file_id"], "left_anti"), _ENTRY, "left")
+            # The sort samples its input. Behind a shuffle, that lists no folder twice.
             .hint("rebalance")
             .orderBy(*_ENTRY)
             .withColumn("place", F.monotonically_increasing_id())
@@ -106,15 +108,17 @@ class DropFolders:
                 F.coalesce("polled_at", wall_clock(datetime.now(UTC))).alias("polled_at"),
                 F.lit(poll_no).alias("poll_no"),
                 "content_hash",
-                F.expr("file_id is null and last_taken <=> (size_bytes, content_hash) as is_repeat"),
+                is_repeat.alias("is_repeat"),
                 (is_wanted & F.isnull("can_open")).alias("must_wait"),
             )
         )
 
+    def _uri_by_kind(self) -> Column:
+        return F.create_map(*(F.lit(part) for pair in self.uris.items() for part in pair))
+
     def _open_sub_folders(self, ledger: DataFrame) -> DataFrame:
-        kinds = (F.lit(part) for kind_and_uri in self.uris.items() for part in kind_and_uri)
         folders = self._spark.range(1, numPartitions=1).select(
-            F.explode(F.create_map(*kinds)).alias("file_kind", "folder")
+            F.explode(self._uri_by_kind()).alias("file_kind", "folder")
         )
         closed = ledger.where(_CLOSES_FOLDER)
         return documents.list_sub_folders(folders).join(closed, _SUB_FOLDER, "left_anti")

@@ -1,9 +1,9 @@
 """Parquet tables that are written in numbered batches, all or nothing.
 
 Every write goes to a folder of its own, ``<batch>-<kind>-<attempt>``, and counts once a marker of
-that name exists in the table's ``commits`` folder. So a failed write stays invisible, a batch that is
-written again replaces its earlier attempt, and a running query never loses a file. No data is moved
-or deleted, which also suits object stores. A table takes one writer at a time.
+that name exists in the table's ``commits`` folder. So a failed write stays invisible, a batch that
+is written again replaces its earlier attempt, and a running query never loses a file. No data is
+moved or deleted, which also suits object stores. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def _names_in(folder: str) -> list[str]:
 
 
 def _files_of_batches(table: str, log: str, through: int | None, announced: Batches) -> Batches:
-    """The data files of some batches. Whole contents stand in for the batches that they replaced."""
+    """The data files of some batches. Whole contents stand in for those they replaced."""
     markers = (_Write.from_marker(name) for batch in announced for name in batch[0].to_pylist())
     wanted = {marker.batch for marker in markers if marker.kind != _WHOLE or marker.batch == 0}
     if not wanted:
@@ -84,7 +84,8 @@ def _files_of_batches(table: str, log: str, through: int | None, announced: Batc
             chosen = [write]
         elif write.batch in wanted:
             chosen.append(write)
-    found = [f"{table}/{write}/{name}" for write in chosen for name in _names_in(f"{table}/{write}")]
+    folders = (f"{table}/{write}" for write in chosen)
+    found = [f"{folder}/{name}" for folder in folders for name in _names_in(folder)]
     yield pa.record_batch({"file": pa.array(found, pa.string())})
 
 
@@ -193,7 +194,8 @@ class Table:
 
         Spark's file stream follows the commit markers of the ledger, and tasks read the files that
         these stand for. A stream that is behind a compaction gets the compacted contents, so rows
-        may come again. The options, such as ``maxBytesPerTrigger``, are for a base of plain Parquet.
+        may come again. The options, such as ``maxBytesPerTrigger``, are for a base of plain
+        Parquet.
         """
         uri, log = (Folder(self.spark, table.path).uri() for table in (self, self._ledger or self))
         # Through a glob pattern, the folder need not exist yet.
@@ -216,7 +218,7 @@ class Table:
         self._commit(self._write(self.schema.conform(rows), batch, _ADDED))
 
     def overwrite(self, rows: DataFrame, batch: int) -> None:
-        """Make rows, even none, the contents as of the given batch, in place of any earlier attempt."""
+        """Make rows, even none, the contents as of a batch, in place of any earlier attempt."""
         self._commit(self._write(self.schema.conform(rows), batch, _OVERWRITTEN))
 
     def replace(self, rows: DataFrame, through: int | None = None) -> None:
@@ -257,7 +259,9 @@ class Table:
     def _rows_of(self, writes: list[_Write], schema: TableSchema | None = None) -> DataFrame:
         return _scan(self.spark, schema or self.schema, [self._folder(write) for write in writes])
 
-    def _contents(self, whole: list[_Write], added: list[_Write], months: Months = None) -> DataFrame:
+    def _contents(
+        self, whole: list[_Write], added: list[_Write], months: Months = None
+    ) -> DataFrame:
         own = _scan(self.spark, self.schema, list(map(self._folder, whole + added)), months)
         if whole or not self._base:
             return own

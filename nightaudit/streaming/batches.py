@@ -30,7 +30,8 @@ def start(
     if interval_minutes is None:
         writer = writer.trigger(availableNow=True)
     elif interval_minutes > 0:
-        writer = writer.trigger(processingTime=f"{math.ceil(interval_minutes * 60_000)} milliseconds")
+        milliseconds = math.ceil(interval_minutes * 60_000)
+        writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
     else:
         raise SettingsError(f"interval_minutes must be positive, not {interval_minutes!r}")
     # State for every reservation would not fit on the heap, where Spark keeps it by default.

@@ -82,7 +82,8 @@ def start_daily_kpi(
 
     The table streams in whatever order it is stored; the options are those of its ``read_stream``.
     Each micro-batch moves a horizon, and all files up to it are loaded by ``polled_at``, then
-    ``file_id``, in steps of bounded size. Every step is saved in the ledger and refreshes the figures.
+    ``file_id``, in steps of bounded size. Every step is saved in the ledger and refreshes the
+    figures.
     """
     place = F.struct("polled_at", "file_id")
 

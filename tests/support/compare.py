@@ -3,9 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+# The columns that the users of each query rely on.
+_COLUMNS = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
+
+def run(query: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """A query's result, once the names, order and types of its columns are checked."""
+    result = query(*arguments)
+    declared = StructType.fromDDL(_COLUMNS[query.__name__])
+    assert result.schema.simpleString() == declared.simpleString()
+    return result
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

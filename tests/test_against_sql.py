@@ -10,7 +10,7 @@ import pytest
 from nightaudit.operators.groups import MAX_WINDOW_ROWS
 from nightaudit.plans import catalog, figures, performance, sql
 from tests.support import extracts
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run
 
 QUERIES = catalog.queries()
 
@@ -18,7 +18,7 @@ QUERIES = catalog.queries()
 @pytest.mark.parametrize("name", [name for name in sql.names() if name in QUERIES])
 def test_query_gives_the_rows_of_its_statement(spark, tables, extract, name):
     expected = extracts.run_sql(name, tables)
-    result = QUERIES[name](spark, extract)
+    result = run(QUERIES[name], spark, extract)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
 
@@ -38,7 +38,7 @@ def test_query_gives_the_rows_of_its_statement(spark, tables, extract, name):
 )
 def test_splitting_large_groups_changes_no_result(spark, configure, tables, extract, name):
     configure(MAX_WINDOW_ROWS, 3)
-    assert_same_rows(QUERIES[name](spark, extract), extracts.run_sql(name, tables))
+    assert_same_rows(run(QUERIES[name], spark, extract), extracts.run_sql(name, tables))
 
 
 @pytest.mark.parametrize("moment", [datetime(2025, 12, 15), datetime(2024, 1, 1)])
@@ -52,7 +52,7 @@ def test_figures_as_of_a_moment_are_those_of_the_rows_loaded_before(spark, table
         row | {"is_active": row["ingested_at"] == newest} for row in earlier["inventory"]
     ]
     expected = extracts.run_sql("daily_kpi", earlier)
-    assert_same_rows(figures.kpi_as_of(spark, extract, moment), expected)
+    assert_same_rows(run(figures.kpi_as_of, spark, extract, moment), expected)
 
 
 def test_pickup_is_the_difference_between_the_totals_then_and_now(spark, tables, extract):
@@ -72,4 +72,4 @@ def test_pickup_is_the_difference_between_the_totals_then_and_now(spark, tables,
         for (hotel, day), gain in gains.items()
         if any(gain.values())
     ]
-    assert_same_rows(performance.pickup_report(spark, extract, since), expected)
+    assert_same_rows(run(performance.pickup_report, spark, extract, since), expected)

@@ -12,7 +12,7 @@ import pytest
 from nightaudit.plans import estimates, history, performance
 from nightaudit.schemas import HOTEL_NIGHT, RESERVATION
 from tests.support import extracts
-from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.compare import assert_same_rows, rows_of, run, tuples_of
 from tests.support.samples import header, may, rooms, segment
 
 ORIGIN = datetime(2026, 2, 1)
@@ -43,7 +43,8 @@ def test_distinct_reservations_are_within_five_percent(spark, tables, extract):
     days = headers.ingested_at.dt.strftime("%Y-%m-%d")
     periods = pd.concat(headers.assign(period=period) for period in (days, days.str[:7], "all"))
     exact = periods.drop_duplicates(["period", "hotel_id", "reservation_id"]).period.value_counts()
-    found = table(history.approx_distinct_reservations(spark, extract)).set_index("load_period")
+    estimated = run(history.approx_distinct_reservations, spark, extract)
+    found = table(estimated).set_index("load_period")
     assert found.header_rows.to_dict() == periods.period.value_counts().to_dict()
     assert ((found.reservations - exact).abs().le(np.maximum(0.05 * exact, 2))).all()
 
@@ -51,7 +52,7 @@ def test_distinct_reservations_are_within_five_percent(spark, tables, extract):
 def test_rate_quantiles_are_within_half_a_point_of_rank(spark, tables, extract):
     nights = table(extracts.run_sql("counted_nights", tables))
     rates = nights.revenue_net_amount.astype(float).groupby(nights.stay_month)
-    found = tuples_of(performance.approx_rate_quantiles(spark, extract))
+    found = tuples_of(run(performance.approx_rate_quantiles, spark, extract))
     assert len(found) == 6 * len(rates)
     for month, level, room_nights, rate in found:
         amounts = rates.get_group(month)
@@ -71,7 +72,7 @@ def test_rate_decomposition_follows_the_alternating_means(spark, tables, extract
         night_factor=np.exp(night),
         residual_factor=np.exp(log_rate - hotel - night),
     )
-    assert_same_rows(estimates.rate_decomposition(spark, extract), expected.to_dict("records"))
+    assert_same_rows(run(estimates.rate_decomposition, spark, extract), expected.to_dict("records"))
 
 
 def test_clusters_are_tight_and_repeatable(spark, configure, data_root, large):
@@ -115,7 +116,7 @@ def test_later_versions_do_not_inform_a_bookings_risk(spark, tables, extract, tm
     ]
     changed = tables | {"reservation_imports": tables["reservation_imports"] + cancellations}
     before, after = (
-        table(estimates.cancellation_risk(spark, folder)).sort_values(RESERVATION)
+        table(run(estimates.cancellation_risk, spark, folder)).sort_values(RESERVATION)
         for folder in (extract, extracts.write(tmp_path, **changed))
     )
     assert len(before) == len(bookings)
@@ -137,7 +138,7 @@ def test_the_forecast_ignores_what_was_loaded_from_the_origin_on(spark, tables,
         for name in ("reservation_imports", "reservation_stay_dates")
     }
     full, blind = (
-        table(estimates.occupancy_forecast(spark, folder)).set_index(HOTEL_NIGHT).sort_index()
+        table(run(estimates.occupancy_forecast, spark, folder)).set_index(HOTEL_NIGHT).sort_index()
         for folder in (extract, extracts.write(tmp_path, **known))
     )
     assert np.allclose(full.forecast_rooms, blind.forecast_rooms, rtol=0, atol=1e-9)

@@ -13,7 +13,7 @@ from nightaudit import Store
 from nightaudit.jobs.export import BadReportRequest, export_report
 from nightaudit.plans import reporting
 from tests.support import extracts
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, run
 from tests.support.samples import header, may, rooms, segment
 
 
@@ -99,7 +99,7 @@ def test_every_html_request_gets_its_own_document(spark, tables, extract, tmp_pa
         for request in extracts.run_sql("typed_requests", tables)
         if request["export_type"] == "HTML" and not request["bad_argument"]
     }
-    documents = rows_of(reporting.kpi_html_export(spark, extract, str(tmp_path)))
+    documents = rows_of(run(reporting.kpi_html_export, spark, extract, str(tmp_path)))
     assert sorted(row["request_id"] for row in documents) == sorted(requests)
     for row in documents:
         request, table = requests[row["request_id"]], cells[row["request_id"]]

@@ -10,7 +10,7 @@ import pytest
 
 from nightaudit.plans import feed
 from tests.support import brute_force as plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def numbered(origin: dict, errors: list[tuple[str, str]]):
 
 
 def test_scan_keeps_every_record_with_its_json_types(spark, extract, records):
-    scanned = rows_of(feed.reservation_json_scan(spark, extract))
+    scanned = rows_of(run(feed.reservation_json_scan, spark, extract))
     for row in scanned:
         row["record_json"] = plain.canonical(json.loads(row["record_json"]))
     expected = [
@@ -70,7 +70,7 @@ def test_scan_keeps_every_record_with_its_json_types(spark, extract, records):
 )
 def test_checks_of_record_fields(spark, extract, records, query, readers):
     expected = [row for r in records for row in field_results(r.origin, r.raw, readers)]
-    assert_same_rows(query(spark, extract), expected)
+    assert_same_rows(run(query, spark, extract), expected)
 
 
 @pytest.mark.parametrize(
@@ -83,7 +83,7 @@ def test_checks_of_segment_fields(spark, extract, records, query, word):
         for origin, segment in segments_of(records)
         for row in field_results(origin, segment.raw, readers)
     ]
-    assert_same_rows(query(spark, extract), expected)
+    assert_same_rows(run(query, spark, extract), expected)
 
 
 def test_temporal_columns_convert_without_a_zone(spark, extract, records):
@@ -98,19 +98,19 @@ def test_temporal_columns_convert_without_a_zone(spark, extract, records):
             "updated_text": update and f"{update:%d.%m}.{update.year:04} {update:%H:%M:%S}",
         }
 
-    assert_same_rows(feed.normalize_temporal_columns(spark, extract), map(expected, records))
+    assert_same_rows(run(feed.normalize_temporal_columns, spark, extract), map(expected, records))
 
 
 def test_header_errors(spark, extract, records):
     expected = [row for record in records for row in numbered(record.origin, record.errors)]
-    assert_same_rows(feed.header_rules(spark, extract), expected)
+    assert_same_rows(run(feed.header_rules, spark, extract), expected)
 
 
 def test_segment_errors(spark, extract, records):
     expected = [
         row for origin, segment in segments_of(records) for row in numbered(origin, segment.errors)
     ]
-    assert_same_rows(feed.segment_rules(spark, extract), expected)
+    assert_same_rows(run(feed.segment_rules, spark, extract), expected)
 
 
 def test_every_record_gets_an_outcome(spark, extract, records):
@@ -124,7 +124,7 @@ def test_every_record_gets_an_outcome(spark, extract, records):
         }
         for record in records
     ]
-    assert_same_rows(feed.accept_reject_split(spark, extract), expected)
+    assert_same_rows(run(feed.accept_reject_split, spark, extract), expected)
 
 
 def test_fingerprints_and_their_copies(spark, extract, records):
@@ -134,11 +134,11 @@ def test_fingerprints_and_their_copies(spark, extract, records):
         record.origin | {"fingerprint": value, "copies": copies[value]}
         for record, value in zip(records, hashes)
     ]
-    assert_same_rows(feed.record_fingerprint(spark, extract), expected)
+    assert_same_rows(run(feed.record_fingerprint, spark, extract), expected)
 
 
 def test_typed_headers_and_their_agreement_with_stored_hashes(spark, extract, tables, records):
-    headers = rows_of(feed.reservation_headers(spark, extract))
+    headers = rows_of(run(feed.reservation_headers, spark, extract))
     assert_same_rows(headers, [record.header_row() for record in records if not record.errors])
     stored = {row["reservation_hash"] for row in tables["reservation_imports"]}
     assert stored & {row["reservation_hash"] for row in headers}
@@ -146,7 +146,7 @@ def test_typed_headers_and_their_agreement_with_stored_hashes(spark, extract, ta
 
 def test_typed_segments(spark, extract, records):
     expected = [row for record in records if not record.errors for row in record.segment_rows()]
-    assert_same_rows(feed.stay_segments(spark, extract), expected)
+    assert_same_rows(run(feed.stay_segments, spark, extract), expected)
 
 
 def test_field_profile(spark, extract, records):
@@ -171,7 +171,7 @@ def test_field_profile(spark, extract, records):
         }
         for (level, name, kind), origins in sightings.items()
     ]
-    assert_same_rows(feed.feed_field_profile(spark, extract), expected)
+    assert_same_rows(run(feed.feed_field_profile, spark, extract), expected)
 
 
 def test_inventory_lines_are_read_by_header_name(spark, extract, tables):
@@ -181,12 +181,12 @@ def test_inventory_lines_are_read_by_header_name(spark, extract, tables):
         if file["file_name"].endswith(".csv")
         for row in plain.inventory_lines(tables, file)[1]
     ]
-    assert_same_rows(feed.inventory_csv_scan(spark, extract), expected)
+    assert_same_rows(run(feed.inventory_csv_scan, spark, extract), expected)
 
 
 def test_inventory_verdicts(spark, extract, tables):
     expected = [plain.inventory_verdict(tables, file) for file in tables["inventory_files"]]
-    assert_same_rows(feed.inventory_file_verdict(spark, extract), expected)
+    assert_same_rows(run(feed.inventory_file_verdict, spark, extract), expected)
 
 
 def test_reservation_file_verdicts(spark, extract, tables):
@@ -199,4 +199,4 @@ def test_reservation_file_verdicts(spark, extract, tables):
         expected.append(file | found)
         if is_json and file["file_text"] is not None:
             first_with_text.setdefault(file["file_text"], file["file_id"])
-    assert_same_rows(feed.reservation_file_verdict(spark, extract), expected)
+    assert_same_rows(run(feed.reservation_file_verdict, spark, extract), expected)

@@ -15,7 +15,7 @@ from nightaudit.sources.drop_folders import INVENTORY, RESERVATIONS, open_delive
 from nightaudit.sources.store import Deliveries
 from tests.support import brute_force as plain
 from tests.support import extracts, samples
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_same_rows, run, tuples_of
 
 CORE_TABLES = ("inventory", "reservation_imports", "reservation_stay_dates", "rejected_imports")
 
@@ -72,7 +72,7 @@ def test_a_first_load_starts_from_nothing(spark, tables, extract):
     for row in loaded["reservation_stay_dates"]:
         hotels[row["hotel_id"]].update(segments=1)
     expected = [Counter({**counts, "hotel_id": hotel}) for hotel, counts in hotels.items()]
-    assert_same_rows(loading.ingest_first_load(spark, extract), expected)
+    assert_same_rows(run(loading.ingest_first_load, spark, extract), expected)
 
 
 def test_upsert_keeps_one_current_row_per_reservation(spark, tables, extract, reservations_only):
@@ -89,7 +89,7 @@ def test_upsert_keeps_one_current_row_per_reservation(spark, tables, extract, re
         if key(row) not in merged or age(row) >= age(merged[key(row)]):
             action = "updated" if key(row) in stored else "inserted"
             merged[key(row)] = row | {"merge_action": action}
-    assert_same_rows(loading.current_reservations_upsert(spark, extract), merged.values())
+    assert_same_rows(run(loading.current_reservations_upsert, spark, extract), merged.values())
 
 
 def test_restatements_lead_from_old_figures_to_new(spark, tables, extract, reservations_only):
@@ -97,7 +97,7 @@ def test_restatements_lead_from_old_figures_to_new(spark, tables, extract, reser
     totals_of = itemgetter("occupied_rooms", "total_net_revenue")
     old = {night_of(row): totals_of(row) for row in extracts.run_sql("nightly_totals", tables)}
     new = {night_of(row): totals_of(row) for row in reservations_only.figures("nightly_totals")}
-    result = loading.kpi_incremental_refresh(spark, extract)
+    result = run(loading.kpi_incremental_refresh, spark, extract)
     expected = []
     for night in old | new:
         if old.get(night) != new.get(night):
@@ -108,7 +108,7 @@ def test_restatements_lead_from_old_figures_to_new(spark, tables, extract, reser
 
 
 def test_streamed_figures_equal_a_full_recomputation(spark, extract, reservations_only):
-    assert_same_rows(streams.stream_daily_kpi(spark, extract), reservations_only.figures())
+    assert_same_rows(run(streams.stream_daily_kpi, spark, extract), reservations_only.figures())
 
 
 def test_streamed_feed_quality_counts_every_file_and_record(spark, tables, extract):
@@ -123,7 +123,7 @@ def test_streamed_feed_quality_counts_every_file_and_record(spark, tables, extra
     for day, counts in days.items():
         rate = counts["rejected_records"] / counts["records"] if counts["records"] else None
         counts["poll_day"], counts["reject_rate"] = day, rate
-    assert_same_rows(streams.stream_feed_quality(spark, extract), days.values())
+    assert_same_rows(run(streams.stream_feed_quality, spark, extract), days.values())
 
 
 def test_dry_runs_give_what_the_whole_load_gives(spark, extract, one_by_one):
@@ -133,7 +133,7 @@ def test_dry_runs_give_what_the_whole_load_gives(spark, extract, one_by_one):
         (loading.stay_segment_load, one_by_one.added["reservation_stay_dates"]),
         (loading.files_to_kpi, one_by_one.figures()),
     ]:
-        assert_same_rows(query(spark, extract), expected)
+        assert_same_rows(run(query, spark, extract), expected)
 
 
 def test_no_document_can_bring_a_load_down(spark):

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from nightaudit.plans import audit, loading
 from tests.support import brute_force as plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run
 
 
 def rejected_whole(tables) -> list[dict]:
@@ -29,7 +29,7 @@ def test_quarantine_keeps_each_payload_and_every_error(spark, tables, extract):
         for record in plain.all_records(tables)
         if record.outcome != "accepted"
     }
-    rows = rows_of(loading.reject_quarantine(spark, extract))
+    rows = rows_of(run(loading.reject_quarantine, spark, extract))
     assert sorted((row["file_id"], row["record_pos"]) for row in rows) == sorted(refused)
 
     for row in rows:
@@ -73,7 +73,7 @@ def test_reasons_are_counted_by_month_level_field_and_message(spark, tables, ext
         }
         for key, rows in groups.items()
     ]
-    assert_same_rows(audit.reject_reason_summary(spark, extract), expected)
+    assert_same_rows(run(audit.reject_reason_summary, spark, extract), expected)
 
 
 def test_a_reject_is_unresolved_until_a_later_version_is_loaded(spark, tables, extract):
@@ -98,7 +98,7 @@ def test_a_reject_is_unresolved_until_a_later_version_is_loaded(spark, tables, e
                     "last_accepted_at": max(loads[key], default=None),
                 }
             )
-    assert_same_rows(audit.unresolved_rejects(spark, extract), expected)
+    assert_same_rows(run(audit.unresolved_rejects, spark, extract), expected)
 
 
 def recoverable(tables) -> list[plain.Record]:
@@ -119,7 +119,7 @@ def test_revalidation_finds_the_records_with_iso_timestamps(spark, tables, extra
         for record in recoverable(tables)
     ]
     assert expected
-    assert_same_rows(audit.reject_revalidation(spark, extract), expected)
+    assert_same_rows(run(audit.reject_revalidation, spark, extract), expected)
 
 
 def test_recovery_stores_what_a_corrected_redelivery_would(spark, tables, extract):
@@ -130,4 +130,4 @@ def test_recovery_stores_what_a_corrected_redelivery_would(spark, tables, extrac
         corrected[record.header_row()["reservation_hash"]] = record.header_row()
     for row in tables["reservation_imports"]:
         corrected.pop(row["reservation_hash"], None)
-    assert_same_rows(loading.reject_recovery(spark, extract), corrected.values())
+    assert_same_rows(run(loading.reject_recovery, spark, extract), corrected.values())

@@ -33,7 +33,8 @@ def test_splitting_and_respelling_agree_with_the_standard_library(values):
 @pytest.mark.parametrize("depth", [0, 20_000])
 @pytest.mark.parametrize("value", ["1,", "NaN", "01", "{1: 2}", '"\n"', "[}", "1 2", "'a'", "tru"])
 def test_what_is_not_standard_json_is_refused_at_any_depth(value, depth):
-    assert unusual_json.list_under(f'{{"data": [{"[" * depth}{value}{"]" * depth}]}}', "data") is None
+    nested = "[" * depth + value + "]" * depth
+    assert unusual_json.list_under(f'{{"data": [{nested}]}}', "data") is None
 
 
 def test_an_extreme_value_costs_neither_its_record_nor_its_neighbours(spark):

@@ -6,13 +6,12 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import StructType
 
 from nightaudit import Store
 from nightaudit.jobs import archival, tallies
 from nightaudit.plans import audit, catalog, reporting
 from tests.support import extracts
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_same_rows, run, tuples_of
 from tests.support.samples import (
     APRIL,
     delivered,
@@ -27,7 +26,6 @@ from tests.support.samples import (
 )
 
 DECEMBER, JANUARY, MAY = datetime(2025, 12, 1), datetime(2026, 1, 1), may(1)
-MONEY = "decimal(38,2)"
 
 # A's first version was loaded two days late, after its second. C is cancelled, D has a night twice,
 # E is in a retired room type, F has no segments, and the header of G is missing.
@@ -61,164 +59,95 @@ TABLES = {
 
 EXPECTED = {
     "daily_kpi": (
-        f"night_of_stay date, occupancy_percentage double, total_net_revenue {MONEY}, adr double",
         [(1, may(1), 25, 100, 100), (1, may(2), 50, 121, 61), (1, may(3), 25, 100, 100)]
-        + [(2, may(1), 25, 50, 50)],
+        + [(2, may(1), 25, 50, 50)]
     ),
     "daily_kpi_all_snapshots": (
-        f"night_of_stay date, occupancy_percentage double, total_net_revenue {MONEY}, adr double",
-        [(1, may(day), 16.67, 0, 0) for day in (1, 2, 3)] + [(2, may(1), 16.67, 50, 50)],
+        [(1, may(day), 16.67, 0, 0) for day in (1, 2, 3)] + [(2, may(1), 16.67, 50, 50)]
     ),
     "daily_kpi_by_rooms": (
-        "night_of_stay date, occupied_rooms bigint, capacity bigint, occupancy_percentage double, "
-        f"total_net_revenue {MONEY}, adr double, revpar double",
         [(1, may(day), 1, 8, 12.5, 100, 100, 12.5) for day in (1, 3)]
-        + [(1, may(2), 2, 8, 25, 121, 61, 15.125), (2, may(1), 1, 0, None, 50, 50, None)],
+        + [(1, may(2), 2, 8, 25, 121, 61, 15.125), (2, may(1), 1, 0, None, 50, 50, None)]
     ),
     "kpi_by_historic_capacity": (
-        "night_of_stay date, snapshot_at timestamp_ntz, occupied_rooms bigint, capacity bigint, "
-        f"occupancy_percentage double, total_net_revenue {MONEY}",
         [(1, may(day), JANUARY, 1, 8, 12.5, 100) for day in (1, 3)]
-        + [(1, may(2), JANUARY, 2, 8, 25, 121), (2, may(1), JANUARY, 1, 0, None, 50)],
+        + [(1, may(2), JANUARY, 2, 8, 25, 121), (2, may(1), JANUARY, 1, 0, None, 50)]
     ),
     "booking_pace": (
-        f"night_of_stay date, days_before int, rooms bigint, net_revenue {MONEY}",
         [(1, may(1), before, 1, 100) for before in (0, 7, 14)]
         + [(1, may(2), before, 2, 121) for before in (0, 7, 14, 30)]
         + [(1, may(3), before, 1, 100) for before in (0, 7, 14, 30)]
-        + [(2, may(1), before, 1, 50) for before in (0, 7, 14)],
-    ),
-    "booking_window_profile": (
-        "arrival_month date, reservations bigint, mean_lead double, median_lead int, p90_lead int, "
-        "mean_length double, median_length int, max_length int",
-        [(1, MAY, 5, 30, 30, 30, 3, 3, 3), (2, MAY, 1, 30, 30, 30, 3, 3, 3)],
-    ),
-    "cancellation_report": (
-        "arrival_month date, reservations bigint, cancelled bigint, no_shows bigint, "
-        "cancellation_rate double, no_show_rate double, cancelled_nights bigint, "
-        f"cancelled_net_revenue {MONEY}",
-        [(1, MAY, 6, 1, 1, 1 / 6, 1 / 6, 2, 100), (2, MAY, 1, 0, 0, 0, 0, 0, 0)],
+        + [(2, may(1), before, 1, 50) for before in (0, 7, 14)]
     ),
+    "booking_window_profile": [(1, MAY, 5, 30, 30, 30, 3, 3, 3), (2, MAY, 1, 30, 30, 30, 3, 3, 3)],
+    "cancellation_report": [(1, MAY, 6, 1, 1, 1 / 6, 1 / 6, 2, 100), (2, MAY, 1, 0, 0, 0, 0, 0, 0)],
     "channel_mix": (
-        "stay_month date, channel string, room_nights bigint, reservations bigint, "
-        f"net_revenue {MONEY}, adr double, night_share double",
         [(1, MAY, "web", 3, 1, 300, 100, 0.75), (1, MAY, "unknown", 1, 1, 21, 21, 0.25)]
-        + [(2, MAY, "unknown", 1, 1, 50, 50, 1)],
-    ),
-    "delivery_lateness": (
-        "versions bigint, stale_versions bigint, late_versions bigint, median_delay double, "
-        "max_delay double",
-        [(1, 7, 1, 1, 0, 172_800), (2, 1, 0, 0, 0, 0)],
+        + [(2, MAY, "unknown", 1, 1, 50, 50, 1)]
     ),
+    "delivery_lateness": [(1, 7, 1, 1, 0, 172_800), (2, 1, 0, 0, 0, 0)],
     "guest_movements": (
-        "day date, arrivals bigint, departures bigint, stay_overs bigint",
         [(1, may(1), 4, 0, 0), (1, may(2), 0, 0, 4), (1, may(3), 0, 0, 4), (1, may(4), 0, 4, 0)]
-        + [(2, may(1), 1, 0, 0), (2, may(2), 0, 0, 1), (2, may(3), 0, 0, 1), (2, may(4), 0, 1, 0)],
+        + [(2, may(1), 1, 0, 0), (2, may(2), 0, 0, 1), (2, may(3), 0, 0, 1), (2, may(4), 0, 1, 0)]
     ),
     "inventory_changes": (
-        "snapshot_at timestamp_ntz, hotel_id bigint, room_type_id string, change_kind string, "
-        "old_quantity bigint, new_quantity bigint",
         [(JANUARY, 1, "DBL", "resized", 2, 1), (JANUARY, 1, "STE", "removed", 1, None)]
-        + [(JANUARY, 1, "SGL", "added", None, 4), (JANUARY, 2, "DBL", "added", None, 0)],
-    ),
-    "inventory_mismatches": (
-        "room_type_id string, cause string, room_nights bigint, reservations bigint, "
-        f"net_revenue {MONEY}, first_night date, last_night date",
-        [(1, "STE", "retired", 3, 1, 0, may(1), may(3))],
-    ),
-    "kpi_calendar_trend": (
-        f"night_of_stay date, occupied_rooms bigint, total_net_revenue {MONEY}, rooms_7d bigint, "
-        f"revenue_7d {MONEY}, rooms_28d bigint, revenue_28d {MONEY}, adr_28d double, "
-        f"revenue_change_7d {MONEY}",
-        [
-            (1, may(1), 1, 100, 1, 100, 1, 100, 100, None),
-            (1, may(2), 2, 121, 3, 221, 3, 221, 221 / 3, None),
-            (1, may(3), 1, 100, 4, 321, 4, 321, 80.25, None),
-            (2, may(1), 1, 50, 1, 50, 1, 50, 50, None),
-        ],
-    ),
+        + [(JANUARY, 1, "SGL", "added", None, 4), (JANUARY, 2, "DBL", "added", None, 0)]
+    ),
+    "inventory_mismatches": [(1, "STE", "retired", 3, 1, 0, may(1), may(3))],
+    "kpi_calendar_trend": [
+        (1, may(1), 1, 100, 1, 100, 1, 100, 100, None),
+        (1, may(2), 2, 121, 3, 221, 3, 221, 221 / 3, None),
+        (1, may(3), 1, 100, 4, 321, 4, 321, 80.25, None),
+        (2, may(1), 1, 50, 1, 50, 1, 50, 50, None),
+    ],
     "kpi_period_rollup": (
-        "rollup_level string, hotel_id bigint, stay_month date, room_nights bigint, "
-        f"reservations bigint, total_net_revenue {MONEY}, adr double",
         [("hotel_month", 1, MAY, 4, 2, 321, 80), ("hotel_month", 2, MAY, 1, 1, 50, 50)]
         + [("hotel", 1, None, 4, 2, 321, 80), ("hotel", 2, None, 1, 1, 50, 50)]
-        + [("month", None, MAY, 5, 3, 371, 74), ("total", None, None, 5, 3, 371, 74)],
-    ),
-    "overlapping_reservations": (
-        "reservation_id string, nights bigint, repeated_nights bigint, first_repeated_night date, "
-        f"net_revenue {MONEY}",
-        [(1, "D", 3, 1, may(2), 300)],
+        + [("month", None, MAY, 5, 3, 371, 74), ("total", None, None, 5, 3, 371, 74)]
     ),
+    "overlapping_reservations": [(1, "D", 3, 1, may(2), 300)],
     "portfolio_rate_index": (
-        "night_of_stay date, hotel_rate double, other_hotels bigint, others_rate double, "
-        "rate_index double",
         [(1, may(1), 100, 1, 50, 200), (2, may(1), 50, 1, 100, 50)]
-        + [(1, may(2), 60.5, 0, None, None), (1, may(3), 100, 0, None, None)],
-    ),
-    "rate_outliers": (
-        "reservation_id string, stay_date_hash string, room_type_id string, start_date date, "
-        "revenue_net_amount decimal(18,2), median_rate double, finding string",
-        [
-            (1, "B", digest("DBL", 2, 2, 21), "DBL", may(2), 21, 75, "low"),
-            (1, "E", digest("STE", 1, 3, 0), "STE", may(1), 0, None, "not_positive"),
-        ],
+        + [(1, may(2), 60.5, 0, None, None), (1, may(3), 100, 0, None, None)]
     ),
+    "rate_outliers": [
+        (1, "B", digest("DBL", 2, 2, 21), "DBL", may(2), 21, 75, "low"),
+        (1, "E", digest("STE", 1, 3, 0), "STE", may(1), 0, None, "not_positive"),
+    ],
     "revenue_breakdown": (
-        f"stay_month date, room_gross {MONEY}, room_net {MONEY}, fnb_gross {MONEY}, "
-        f"fnb_net {MONEY}, tax {MONEY}, adult_nights bigint, child_nights bigint, "
-        "net_per_guest_night double",
-        [(1, MAY, 440, 321, 36, 30, 125, 8, 3, 351 / 11), (2, MAY, 110, 50, 0, 0, 60, 2, 0, 25)],
+        [(1, MAY, 440, 321, 36, 30, 125, 8, 3, 351 / 11), (2, MAY, 110, 50, 0, 0, 60, 2, 0, 25)]
     ),
     "revenue_reconciliation": (
-        f"fate string, segments bigint, room_nights bigint, net_revenue {MONEY}",
         [(1, "no_header", 1, 1, 5), (1, "superseded", 1, 2, 180), (1, "copy", 1, 3, 300)]
         + [(1, "overlap", 2, 4, 300), (1, "cancelled", 1, 2, 100), (1, "mismatched", 1, 3, 0)]
-        + [(1, "counted", 2, 4, 321), (2, "counted", 1, 1, 50)],
-    ),
-    "room_capacity": (
-        "active_rows bigint, rooms bigint, room_types bigint, all_active_rows bigint",
-        [(1, 3, 8, 2, 4), (2, 1, 0, 1, 4)],
+        + [(1, "counted", 2, 4, 321), (2, "counted", 1, 1, 50)]
     ),
+    "room_capacity": [(1, 3, 8, 2, 4), (2, 1, 0, 1, 4)],
     "room_type_occupancy": (
-        "room_type_id string, night_of_stay date, occupied_rooms bigint, quantity bigint, "
-        f"rooms_left bigint, occupancy_percentage double, net_revenue {MONEY}",
         [(1, "DBL", may(day), 1, 1, 0, 100, 100) for day in (1, 3)]
-        + [(1, "DBL", may(2), 2, 1, -1, 200, 121), (2, "DBL", may(1), 1, 0, -1, None, 50)],
+        + [(1, "DBL", may(2), 2, 1, -1, 200, 121), (2, "DBL", may(1), 1, 0, -1, None, 50)]
     ),
     "sold_out_streaks": (
-        "room_type_id string, first_night date, last_night date, nights int, "
-        f"max_overbooked bigint, net_revenue {MONEY}",
-        [(1, "DBL", may(1), may(3), 3, 1, 321), (2, "DBL", may(1), may(1), 1, 1, 50)],
-    ),
-    "status_transitions": (
-        "from_status string, to_status string, transitions bigint, share double, mean_hours double",
-        [(1, "provisional", "confirmed", 1, 1, 3)],
+        [(1, "DBL", may(1), may(3), 3, 1, 321), (2, "DBL", may(1), may(1), 1, 1, 50)]
     ),
+    "status_transitions": [(1, "provisional", "confirmed", 1, 1, 3)],
     "stay_coverage_gaps": (
-        "reservation_id string, gap_start date, gap_end date, gap_nights int",
         [(1, "B", may(1), may(1), 1), (1, "B", may(3), may(3), 1)]
-        + [(1, "F", may(1), may(3), 3), (2, "H", may(2), may(3), 2)],
-    ),
-    "store_integrity_audit": (
-        "reservation_id string, reservation_hash string, problem string, affected_rows bigint, "
-        "is_current boolean",
-        [
-            (1, "A", A1["reservation_hash"], "segment_copies", 1, True),
-            (1, "B", B["reservation_hash"], "header_copies", 1, True),
-            (1, "F", F["reservation_hash"], "no_segments", 1, True),
-            (1, "G", G["reservation_hash"], "no_header", 1, False),
-        ],
-    ),
+        + [(1, "F", may(1), may(3), 3), (2, "H", may(2), may(3), 2)]
+    ),
+    "store_archival": [(1, "live", 7, 8, 9, 321), (2, "live", 1, 1, 1, 50)],
+    "store_integrity_audit": [
+        (1, "A", A1["reservation_hash"], "segment_copies", 1, True),
+        (1, "B", B["reservation_hash"], "header_copies", 1, True),
+        (1, "F", F["reservation_hash"], "no_segments", 1, True),
+        (1, "G", G["reservation_hash"], "no_header", 1, False),
+    ],
     "top_revenue_nights": (
-        f"revenue_rank int, night_of_stay date, total_net_revenue {MONEY}, adr double",
         [(1, 1, may(2), 121, 61), (1, 2, may(3), 100, 100), (1, 3, may(1), 100, 100)]
-        + [(2, 1, may(1), 50, 50)],
-    ),
-    "version_changes": (
-        "reservation_id string, version_no int, old_status string, new_status string, "
-        f"arrival_shift int, length_change int, value_change {MONEY}",
-        [(1, "A", 2, "provisional", "confirmed", -1, 1, 120)],
+        + [(2, 1, may(1), 50, 50)]
     ),
+    "version_changes": [(1, "A", 2, "provisional", "confirmed", -1, 1, 120)],
 }
 
 
@@ -229,11 +158,9 @@ def example(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_columns_types_and_rows(spark, example, name):
-    columns, rows = EXPECTED[name]
-    schema = StructType.fromDDL(columns if "hotel_id" in columns else f"hotel_id bigint, {columns}")
-    result = catalog.queries()[name](spark, example)
-    assert result.schema.simpleString() == schema.simpleString()
-    assert_same_rows(result, [dict(zip(schema.names, row, strict=True)) for row in rows])
+    result = run(catalog.queries()[name], spark, example)
+    expected = [dict(zip(result.columns, row, strict=True)) for row in EXPECTED[name]]
+    assert_same_rows(result, expected)
 
 
 def test_a_silence_counts_once_ten_reservations_were_due(spark, tmp_path):
@@ -261,11 +188,7 @@ def test_only_reports_that_change_are_issued_again(spark, tmp_path):
     ]
     files = {"reservation_files": [delivered(1, text)], "report_requests": requests}
     folder, exports = extracts.write(tmp_path / "data", **TABLES, **files), tmp_path / "exports"
-    reissued = reporting.report_reissue(spark, folder, str(exports))
-    assert reissued.schema.simpleString() == (
-        "struct<request_id:bigint,file_name:string,nights_added:int,nights_removed:int,"
-        f"nights_changed:int,old_revenue:{MONEY},new_revenue:{MONEY}>"
-    )
+    reissued = run(reporting.report_reissue, spark, folder, str(exports))
     assert tuples_of(reissued) == [
         (0, "kpi_1_2026_05_01_to_2026_05_04.csv", 1, 1, 1, 321, 331),
         (1, "kpi_1_2026_05_01_to_2026_05_01.html", 0, 1, 0, 100, 0),
@@ -288,9 +211,7 @@ def test_archiving_moves_whole_reservations_once_even_after_a_failure(spark, exa
 
     for _ in range(2):
         archival.archive_closed(store, datetime(2026, 5, 4, 0, 1))
-    tiers = tallies.rows_per_tier(store)
-    assert dict(tiers.dtypes)["net_revenue"] == MONEY
-    assert tuples_of(tiers) == [
+    assert tuples_of(tallies.rows_per_tier(store)) == [
         (1, "archive", 6, 8, 8, 321),
         (1, "live", 1, 0, 1, 0),
         (2, "archive", 1, 1, 1, 50),
