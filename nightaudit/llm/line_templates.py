@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.llm.frames import broadcast_if_small, staged, staging
@@ -28,11 +28,15 @@ _PLAIN_WORD = r"(?<!\S)[^\s\d@/\p{L}]*+\p{L}[^\s\d@/]*+(?!\S)"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """``similarity`` is the share of a line's further words that have to stay in its template."""
+    """``similarity`` is the share of a line's further words that have to stay in its template.
+
+    The tokens of a leaf are counted in one task, and across all if it has over ``max_leaf_tokens``.
+    """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    max_leaf_tokens: int = 2_000_000
 
     def recurring_lines(self, docs: DataFrame) -> DataFrame:
         """Every line whose ``template`` occurs in ``min_documents`` or more different texts.
@@ -45,18 +49,21 @@ class TemplateTree:
             F.xxhash64("text").alias("text_hash"),
             F.split("text", "\n").alias("lines"),
         ).select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line_no", "line"))
-        lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", self._leaf())
+        lines = lines.where(F.col("line").rlike(r"\S")).withColumn("width", F.size(_tokens("line")))
+        lines = lines.withColumn("leaf", self._leaf())
 
         with staging(docs.sparkSession) as stage:
-            leaves = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
-            leaves = broadcast_if_small(stage(leaves.select("leaf")))
+            is_crowded = (F.sum("width") > self.max_leaf_tokens).alias("is_crowded")
+            leaves = lookup_table(lines, ["leaf"], F.count("*").alias("lines"), is_crowded)
+            leaves = stage(leaves.where(F.col("lines") >= self.min_documents).drop("lines"))
             form = F.array_join(_tokens(_masked(F.col("line"))), " ")
             candidates = stage(
-                lines.join(leaves, "leaf")
+                lines.join(broadcast_if_small(leaves), "leaf")
                 .withColumn("line", form)
                 .withColumn("form", F.xxhash64("line"))
             )
-            templates = stage(self._templates(candidates.select("leaf", "form", "line").distinct()))
+            forms = candidates.select("leaf", "is_crowded", "form", "line").distinct()
+            templates = stage(self._templates(forms))
             uses = candidates.drop("line").join(templates.drop("template"), ["leaf", "form"])
             texts = uses.groupBy("leaf", "shape", "text_hash").agg(F.min("doc_id").alias("doc_id"))
             recurring = lookup_table(
@@ -75,10 +82,10 @@ class TemplateTree:
     def drop_recurring(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """Remove the :meth:`recurring_lines` from ``text``, and add ``n_dropped_lines``.
 
-        With ``keep_first``, a template stays in the first text that has it, so nothing vanishes from
-        the corpus altogether. Exact copies of a text count once and are treated alike: removing whole
-        documents is left to deduplication. Blank lines stay, a null text stays null, and a text may
-        become empty. Every row is returned, also one with a null or repeated id.
+        With ``keep_first``, a template stays in the first text that has it, so nothing vanishes
+        from the corpus altogether. Exact copies of a text count once and are treated alike:
+        removing whole documents is left to deduplication. Blank lines stay, a null text stays null,
+        and a text may become empty. Every row is returned, also one with a null or repeated id.
         """
         lines = self.recurring_lines(docs)
         if keep_first:
@@ -102,21 +109,28 @@ class TemplateTree:
     def _leaf(self) -> Column:
         """A hash of the line's path through the tree."""
         start = F.regexp_extract("line", rf"^(?:\s*+\S++){{0,{self.leading_tokens}}}", 0)
-        return F.xxhash64(F.size(_tokens(F.col("line"))), _tokens(_masked(start)))
+        return F.xxhash64("width", _tokens(_masked(start)))
 
-    def _templates(self, forms: DataFrame) -> DataFrame:
-        """The ``template`` of each distinct line, and its hash, the ``shape``."""
-        fields = forms.select("leaf", "form", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    def _supported(self, forms: DataFrame) -> DataFrame:
+        """Each line's ``fields``: its tokens, and how many lines of the leaf share them."""
+        field = ["leaf", "at", "token"]
+        columns = ["leaf", "form", F.posexplode(F.split("line", " ")).alias("at", "token")]
         # Leading tokens and wildcards are settled already. Their support stays null.
         is_open = (F.col("at") >= self.leading_tokens) & (F.col("token") != WILDCARD)
-        fields = fields.withColumn("field", F.xxhash64("leaf", "at", "token"))
-        support = lookup_table(fields.where(is_open), ["field"], F.count("*").alias("support"))
-        supported = (
-            fields.join(support.where("support > 1"), "field", "left")
-            .withColumn("support", F.coalesce("support", F.when(is_open, 1)))
-            .groupBy("leaf", "form")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "support", "token"))).alias("fields"))
-        )
+        entry = F.struct("at", F.when(is_open, F.col("support")).alias("support"), "token")
+
+        def by_line(tokens: DataFrame) -> DataFrame:
+            fields = F.sort_array(F.collect_list(entry)).alias("fields")
+            return tokens.groupBy("form", "leaf").agg(fields)
+
+        ordinary = forms.where("not is_crowded").repartition("leaf").select(*columns)
+        ordinary = ordinary.withColumn("support", F.count("*").over(Window.partitionBy(*field)))
+        crowded = forms.where("is_crowded").select(*columns)
+        crowded = crowded.join(lookup_table(crowded, field, F.count("*").alias("support")), field)
+        return by_line(ordinary).union(by_line(crowded))
+
+    def _templates(self, forms: DataFrame) -> DataFrame:
+        """The ``template`` of each distinct line, and its hash, the ``shape``."""
         needed = F.round(F.size("ranked") * self.similarity).cast("int")
         template = F.zip_with(
             "fields",
@@ -124,17 +138,18 @@ class TemplateTree:
             lambda field, least: F.when(field.support < least, WILDCARD).otherwise(field.token),
         )
         return (
-            supported.withColumn("ranked", F.sort_array(F.array_compact("fields.support"), False))
+            self._supported(forms)
+            .withColumn("ranked", F.sort_array(F.array_compact("fields.support"), False))
             .select("leaf", "form", F.array_join(template, " ").alias("template"))
             .withColumn("shape", F.xxhash64("template"))
         )
 
 
-def _tokens(text: Column) -> Column:
+def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
 def _masked(part: Column) -> Column:
-    """Mask the variable tokens in a part of ``line``. A line of figures alone is data, and stays."""
+    """Mask the variable tokens in a part of ``line``. A line of mere figures is data, and stays."""
     masked = F.regexp_replace(part, _VARIABLE_TOKEN, WILDCARD)
     return F.when(F.col("line").rlike(_PLAIN_WORD), masked).otherwise(part)

@@ -11,7 +11,8 @@ from tests.support.compare import tuples_of
 def test_variable_fields_become_wildcards_and_their_lines_go(spark):
     bodies = [f"{prose(i, 30)}\n\n{i} {i + 1} {i * 7}\n{prose(-i - 1, 9)}" for i in range(40)]
     texts = [
-        f"Posted by {prose(i, 1)}x{'y' * i} on 2026-05-{i} in the  daily news\r\n{body}\nPage {i} of 40"
+        f"Posted by {prose(i, 1)}x{'y' * i} on 2026-05-{i} in the  daily news\r\n"
+        f"{body}\nPage {i} of 40"
         for i, body in enumerate(bodies)
     ]
     docs = with_clashing_columns(documents(spark, [*texts, *ODD_TEXTS]))
@@ -34,7 +35,7 @@ def test_copies_count_once_and_the_first_text_can_keep_a_line(spark):
     assert tuples_of(cleaned, "text") == sorted((text,) for text in expected)
 
 
-def test_one_crowded_leaf_equals_a_line_by_line_count(spark):
+def test_ordinary_and_crowded_leaves_equal_a_line_by_line_count(spark):
     chance = random.Random(4)
 
     def line() -> tuple[str, ...]:
@@ -56,7 +57,7 @@ def test_one_crowded_leaf_equals_a_line_by_line_count(spark):
             holders[template(one)].append((doc_id, line_no, template(one)))
     expected = [use for uses in holders.values() if len({u[0] for u in uses}) >= 5 for use in uses]
     docs = documents(spark, ["\n".join(map(" ".join, text)) for text in texts])
-    found = TemplateTree().recurring_lines(docs)
+    found = TemplateTree(max_leaf_tokens=1_650).recurring_lines(docs)
     assert tuples_of(found, "doc_id", "line_no", "template") == sorted(expected)
 
 
