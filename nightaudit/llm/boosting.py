@@ -36,7 +36,7 @@ class BoostedTrees:
         cls,
         x: np.ndarray,
         label: np.ndarray,
-        trees: int = 60,
+        trees: int = 80,
         depth: int = 5,
         learning_rate: float = 0.3,
         ridge: float = 5.0,

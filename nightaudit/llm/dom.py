@@ -107,8 +107,9 @@ class Forest:
         link_density, share = self.below(self.link_chars) / chars, chars / chars[root]
         titles, mains = self.below(has["title"]), self.below(has["main"]) - has["main"]
 
-        # A cue on a wrapper of the headline, such as "has-sidebar", does not name the wrapper.
-        furniture = self.nearest(has["furniture"] & ((titles == 0) | (link_density > 0.5)))
+        # A cue such as "has-sidebar", on what holds the headline or the article, does not name it.
+        is_wrapper = (titles > 0) | (has["content"] & (has["main"] | (mains > 0)))
+        furniture = self.nearest(has["furniture"] & (~is_wrapper | (link_density > 0.5)))
         in_furniture = furniture != root
         header, main = self.nearest(has["header"]), self.nearest(has["main"] & ~has["furniture"])
         named = self.nearest(has["main"] | has["content"])
@@ -153,6 +154,7 @@ class Forest:
             self.below(prose) / np.maximum(self.below(prose)[root], 1),
             link_density[parent[holder]],
             link_density[box],
+            link_density[np.minimum(box + 1, self.stop[box] - 1)],
             blocks[box],
             np.bincount(parent, minlength=len(self))[parent[holder]],
             alike[2][alike[1]][holder],

@@ -23,10 +23,10 @@ _PARTS = {
     "comment": ("article div li", "comment comment-body reply"),
     "footer": ("footer", "footer site-footer page-footer legal copyright"),
     "main": ("main", "main content main-content container page"),
-    "article": ("article article main", "article post entry story content blog-post"),
+    "article": ("article article main", "article post entry story content post-with-comments"),
     "headline": ("header", "entry-header post-header article-head"),
     "body": ("div section", "entry-content post-body article-body story-text prose"),
-    "wrapper": ("div", "wrapper page layout row container has-sidebar"),
+    "wrapper": ("div", "wrapper page layout row container has-sidebar content-and-sidebar"),
 }
 
 
@@ -113,7 +113,16 @@ class _Layout:
             self._caption() + (self._link_list(9) if self._maybe(0.6) else self._remark(10, 90))
             for _ in range(self._between(1, 3))
         )
-        return self._part("sidebar", "".join(f"<div>{box}</div>" for box in boxes))
+        frame = self._chance.choice(["<div>{}</div>", "{}"])
+        return self._part("sidebar", "".join(map(frame.format, boxes)))
+
+    def _teasers(self) -> str:
+        tag = self._chance.choice(["article", "div"])
+        cards = (
+            f'<{tag}><h3><a>{self._words(2, 9)}</a></h3><p>{self._words(6, 40)}</p></{tag}>'
+            for _ in range(self._between(2, 5))
+        )
+        return f"<div>{self._caption()}{''.join(cards)}</div>"
 
     def _form(self) -> str:
         fields = f"{self._remark(3, 30)}<label>{self._words(1, 3)}</label><input>"
@@ -123,8 +132,8 @@ class _Layout:
         return self._part("footer", self._link_list(2) * self._maybe(0.5) + self._remark(3, 50))
 
     def _comments(self) -> str:
-        frame = self._part("comment", "{}")
-        author = self._chance.choice(['<div><a href="/">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>"])
+        frame = self._part("comment", "{}" + "<a>Reply</a>" * self._maybe(0.3))
+        author = self._chance.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
         comments = (
             frame.format(f"{author.format(self._words(1, 4))}<p>{self._words(4, 150)}</p>")
             for _ in range(self._between(1, 8))
@@ -136,7 +145,9 @@ class _Layout:
         text = self._words(least, most)
         self.main_blocks.append(text)
         words = text.split()
-        if self._maybe(0.3):
+        if tag == "p" and least == 1 and self._maybe(0.1):
+            words = [f"<a>{text}</a>"]
+        elif self._maybe(0.3):
             inline = self._chance.choice(["a", "b", "em", "span"] if len(words) > 3 else ["b"])
             start = self._chance.randrange(len(words))
             words[start] = f"<{inline}>{words[start]}"
@@ -167,23 +178,30 @@ class _Layout:
         return "".join(parts)
 
     def _article(self) -> str:
-        title = self._main("h1" if self._maybe(0.9) else "h2", 1, 14) if self._maybe(0.92) else ""
+        title = self._main("h1" if self._maybe(0.8) else "h2", 1, 14) if self._maybe(0.92) else ""
         if title and self._maybe(0.25):
             title = self._part("headline", title)
         paragraph = self._chance.choice(["p"] * 8 + ["div", ""])
         if self._maybe(0.15):
-            frame = self._part("body", "{}")
-            sections = (self._section(paragraph, self._between(1, 6)) for _ in range(3))
+            frame, parts = self._part("body", "{}"), self._between(2, 4)
+            sections = (self._section(paragraph, self._between(1, 6)) for _ in range(parts))
             body = "".join(map(frame.format, sections))
         else:
             body = self._section(paragraph, self._between(1, 60 if self._maybe(0.1) else 14))
             body = self._part("body", body) if self._maybe(0.35) else body
         within = self._some(links=0.25, comments=0.1)
+        if self._style in ("semantic", "named") and self._maybe(0.12):
+            return title + body + within
         return self._part("article", title + body + within)
 
     def page(self) -> str:
-        column = self._some(menu=0.1, advert=0.1) + self._article()
-        column += self._some(links=0.2, advert=0.15, comments=0.4, form=0.15)
+        if self._maybe(0.03):
+            return self._section(self._chance.choice(["p", "div", ""]), self._between(1, 4))
+        has_article = self._style in ("bare", "mixed") or self._maybe(0.88)
+        if not has_article and self._maybe(0.5):
+            return self._some(header=0.3, menu=0.5, advert=0.3, sidebar=0.2, footer=0.5)
+        column = self._some(menu=0.1, advert=0.1) + self._some(article=has_article)
+        column += self._some(links=0.2, advert=0.15, teasers=0.15, comments=0.4, form=0.15)
         sidebar = self._some(sidebar=0.5)
         if self._maybe(0.1):
             middle = f"<table><tr><td>{self._link_list(2)}<td>{column}<td>{sidebar}</table>"

@@ -75,7 +75,7 @@ class Extractor:
 
 
 @cache
-def default_extractor(pages: int = 1_500) -> Extractor:
+def default_extractor(pages: int = 2_000) -> Extractor:
     """An extractor for common layouts. Training takes a few seconds, once in each process."""
     return Extractor.from_examples(labelled_pages(pages))
 

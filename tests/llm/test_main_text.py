@@ -19,6 +19,7 @@ TITLE, FIRST, SECOND, OTHER = "A day by the sea", prose(1, 70), prose(2, 45), pr
 BODY = f"<p>{FIRST}</p><h2>Later</h2><p>{SECOND}</p><p>The end.</p>"
 ARTICLE = "\n\n".join([TITLE, FIRST, "Later", SECOND, "The end."])
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
+TEASER = f"<article><h3><a href=/>Read this next</a></h3><p>{prose(4, 20)}</p></article>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>
@@ -35,6 +36,8 @@ LAYOUTS = {
         <div class=q2><h3>More</h3><ul>{LINKS}</ul></div></div><div>© 2026 <a href=/>Imprint</a>""",
     "table": f"""<table><tr><td colspan=2>The Site<tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>{BODY}
         <tr><td colspan=2>© 2026 The Site</table>""",
+    "blog": f"""<div class="content-sidebar-wrap"><article class="post tag-social"><h2>{TITLE}</h2>
+        {BODY}</article><div>{TEASER * 3}</div></div>""",
     "plain": f"<h1>{TITLE}</h1>{BODY}",
 }
 
@@ -49,6 +52,11 @@ def test_hand_written_layouts(extractor, layout):
     assert extractor.texts([LAYOUTS[layout]]) == [ARTICLE]
 
 
+def test_a_page_without_an_article_has_no_main_text(extractor):
+    page = f"<nav><ul>{LINKS}</ul></nav><article></article><footer>{OTHER}</footer>"
+    assert extractor.texts([page, '<div class="ad">Buy now</div>', "Hello"]) == ["", "", "Hello"]
+
+
 def test_held_out_layouts(extractor):
     pages, texts = zip(*labelled_pages(300, seed=1))
     assert np.mean(np.array(extractor.texts(pages), object) == np.array(texts, object)) > 0.93
