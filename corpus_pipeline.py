@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
 return the documents that they keep, with the columns that they were given.
+
+Null and empty texts go in the first stage, and texts of any length are handled whole. A null id,
+language or source is no reason to drop a document. Repeated rows are treated alike until near dedup
+keeps one of them. Further columns pass through whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations
