@@ -49,6 +49,8 @@ def compact(store: Store) -> None:
         table.replace(table.read(done).repartitionByRange(*layout, finest), done)
     for table in (store.rejects, store.ledger):
         table.replace(table.read(done).hint("rebalance"), done)
+    if store.repeats.last_batch():
+        store.repeats.replace(store.repeats.read().hint("rebalance"))
 
 
 def write_version_history(store: Store) -> DataFrame:

@@ -49,8 +49,8 @@ def rows_per_poll(store: Store) -> DataFrame:
     tables = {f"{name}_added": table for name, table in store.reservation_tables().items()}
     files = store.ledger.read().where(F.col("file_kind") == RESERVATIONS).drop(*tables)
     for name, table in tables.items():
-        held = table.read().groupBy("file_id").agg(F.count("*").alias(name))
-        files = files.join(held, "file_id", "left")
+        by_file = table.read().groupBy("file_id", F.col("ingested_at").alias("polled_at"))
+        files = files.join(by_file.agg(F.count("*").alias(name)), ["file_id", "polled_at"], "left")
     sums = (F.sum(name).alias(name) for name in tables)
     return files.groupBy("polled_at").agg(F.count("*").alias("files"), *sums).fillna(0)
 
