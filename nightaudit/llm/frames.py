@@ -59,13 +59,14 @@ def staging(spark: SparkSession) -> Iterator[folders.Stage]:
         yield lambda rows: staged(rows, stage)
 
 
-def broadcast_if_small(rows: DataFrame, values_per_row: Column | int = 1) -> DataFrame:
-    """Mark staged rows of fixed-width values for broadcast, if a count shows that they are few.
+def is_small(rows: DataFrame, values_per_row: Column | int = 1) -> bool:
+    """Whether staged rows hold few enough fixed-width values to be broadcast."""
+    return (rows.agg(F.sum(F.lit(values_per_row))).first()[0] or 0) <= MAX_BROADCAST_VALUES
 
-    That spares the texts on the other side a shuffle. More rows are joined by shuffle.
-    """
-    values = rows.agg(F.sum(F.lit(values_per_row))).first()[0] or 0
-    return F.broadcast(rows) if values <= MAX_BROADCAST_VALUES else rows
+
+def broadcast_if_small(rows: DataFrame, values_per_row: Column | int = 1) -> DataFrame:
+    """A broadcast spares the texts on the other side a shuffle. More rows are joined by shuffle."""
+    return F.broadcast(rows) if is_small(rows, values_per_row) else rows
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
@@ -107,6 +108,8 @@ def chunked(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
     for batch in batches:
         for part in chunks(pc.binary_length(batch[column]).fill_null(0)):
             yield batch[part]
+        # A worker outlives its task, and would keep this memory from the executor's other work.
+        pa.default_memory_pool().release_unused()
 
 
 class PerWorker:
@@ -120,4 +123,5 @@ class PerWorker:
         held = self._shared.value
         if "built" not in held:
             held["built"] = self._build(*held["arguments"])
+            del held["arguments"]
         return held["built"]

@@ -13,7 +13,7 @@ BPE.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from nightaudit.llm.frames import (
     PerWorker,
     chunked,
     chunks,
+    is_small,
     staged,
     staging,
     vocabulary_file,
@@ -39,20 +40,32 @@ Algorithm = Literal["bpe", "unigram"]
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _WORDS_PER_TASK = 30_000
-# For each algorithm: the gain of the empty path, of an edge, and of a path with one more edge.
+_COUNTS_PER_MERGE = 500_000
+
+
+class _Gain(NamedTuple):
+    """SQL for the gain of the empty path, of an edge, and of a path with one more edge."""
+
+    of_nothing: str
+    of_edge: str
+    with_edge: str
+    with_character: str
+
+
 _GAINS = {
-    "bpe": (
+    "bpe": _Gain(
         "cast(array() as array<bigint>)",
-        f"transform(coalesce(merges, array()), key -> -key - start * {START_STEP}L)",
-        "sort_array(concat({path}.gain, edge.gain), false)",
+        f"transform(merges, key -> -key - start * {START_STEP}L)",
+        "sort_array(concat({}.gain, edge.gain), false)",
+        "{}.gain",
     ),
-    "unigram": ("0d", "coalesce(score, -1e12)", "{path}.gain + edge.gain"),
+    "unigram": _Gain("0d", "coalesce(score, -1e12)", "{}.gain + edge.gain", "{}.gain + edge.gain"),
 }
 
 
 def segment(words: DataFrame, vocabulary: Vocabulary, algorithm: Algorithm = "bpe") -> DataFrame:
     """The best ``ids`` for each distinct, non-empty ``word``. Its ``uses`` are passed on."""
-    no_gain, edge_gain, joint_gain = _GAINS[algorithm]
+    gain = _GAINS[algorithm]
     pieces = words.sparkSession.createDataFrame(vocabulary.piece_table())
     if algorithm == "bpe":
         pieces = pieces.where("merges is not null")
@@ -69,26 +82,27 @@ def segment(words: DataFrame, vocabulary: Vocabulary, algorithm: Algorithm = "bp
         .selectExpr(
             "word",
             "uses",
-            f"""struct(stop, stop - start as size, {edge_gain} as gain,
+            f"""struct(stop, stop - start as size, {gain.of_edge} as gain,
                        if(id is null, {byte_ids}, array(id)) as ids) as edge""",
         )
     )
 
-    def extended(path: str) -> str:
-        gain = joint_gain.format(path=path)
-        return f"struct({gain} as gain, concat({path}.ids, edge.ids) as ids)"
+    def extended(path: str, how: str) -> str:
+        return f"struct({how.format(path)} as gain, concat({path}.ids, edge.ids) as ids)"
 
-    # best[k] is the best path that ends k characters back. The edge of one character comes first
-    # at each position and opens it; longer edges then compete with what is there.
+    # The state is the best path up to here, and those up to each earlier position. The edge of one
+    # character comes first at each position and opens it; longer edges then compete with it.
+    opening = extended("best.here", gain.with_character)
+    competing = extended("best.earlier[edge.stop - edge.size]", gain.with_edge)
+    empty = f"struct({gain.of_nothing} as gain, cast(array() as array<int>) as ids)"
     viterbi = f"""aggregate(
         sort_array(collect_list(edge)),
-        array(struct({no_gain} as gain, cast(array() as array<int>) as ids)),
+        struct({empty} as here, array_repeat({empty}, 0) as earlier),
         (best, edge) -> if(
             edge.size = 1,
-            concat(array({extended("best[0]")}), slice(best, 1, {longest})),
-            concat(array(greatest(best[0], {extended("best[edge.size]")})),
-                   slice(best, 2, {longest}))),
-        best -> best[0].ids)"""
+            struct({opening} as here, array_append(best.earlier, best.here) as earlier),
+            struct(greatest(best.here, {competing}) as here, best.earlier as earlier)),
+        best -> best.here.ids)"""
     grouped = edges.groupBy(F.xxhash64("word").alias("hash"), "word", "uses")
     return grouped.agg(F.expr(viterbi).alias("ids")).drop("hash")
 
@@ -131,9 +145,13 @@ def encode(
             .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
         )
 
-    # Texts cross the shuffle compressed, which halves it.
-    packed = texts.mapInArrow(_compress, "doc_id bigint, key bigint, size int, text binary")
-    joined = packed.join(rare, "key", "left")
+    if is_small(rare, F.size(F.flatten("rare.ids"))):
+        sized = texts.withColumn("size", F.octet_length("text"))
+        joined = sized.join(F.broadcast(rare), "key", "left")
+    else:
+        # Texts cross the shuffle compressed, which halves it.
+        packed = texts.mapInArrow(_compress, "doc_id bigint, key bigint, size int, text binary")
+        joined = packed.join(rare, "key", "left")
     schema = "doc_id bigint, ids array<int>" + ", round_trip boolean" * verify
     return joined.mapInArrow(lambda batches: steps.assemble(batches, verify), schema)
 
@@ -187,6 +205,13 @@ def _compress(batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "key", "size", "text"])
 
 
+def _decompressed(texts: pa.Array) -> pa.Array:
+    if pa.types.is_string(texts.type):
+        return texts
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([text and decompress(text) for text in texts.to_pylist()], pa.string())
+
+
 class _Steps:
     """What the tasks do around the lattice: find the words, and put their ids back in order."""
 
@@ -198,12 +223,20 @@ class _Steps:
         return pc.utf8_length(words).to_numpy() <= self._max_word_chars
 
     def count_words(self, batches: Batches) -> Batches:
-        for batch in batches:
-            texts = batch["text"].fill_null("")
-            for part in chunks(pc.binary_length(texts), 4 * CHUNK_BYTES):
-                words = self._vocabulary.get().split(texts[part])
-                counts = pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
-                yield counts.filter(self._fit_lattice(words.distinct))
+        def merged(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+            by_word = pa.Table.from_batches(counts).group_by("word", use_threads=False)
+            sums = by_word.aggregate([("uses", "sum")])
+            return sums.rename_columns(["word", "uses"]).to_batches()
+
+        held = []
+        for batch in chunked(batches):
+            words = self._vocabulary.get().split(batch["text"])
+            counts = pa.record_batch({"word": words.distinct, "uses": np.bincount(words.codes)})
+            held.append(counts.filter(self._fit_lattice(words.distinct)))
+            if sum(map(len, held)) >= _COUNTS_PER_MERGE:
+                yield from merged(held)
+                held = []
+        yield from merged(held) if held else []
 
     def list_rare_words(self, batches: Batches) -> Batches:
         for batch in chunked(batches):
@@ -215,18 +248,17 @@ class _Steps:
             yield pa.record_batch({"key": key, "word": word})
 
     def assemble(self, batches: Batches, verify: bool) -> Batches:
-        decompress = zstandard.ZstdDecompressor().decompress
         for whole in batches:
-            for part in chunks(whole["size"].fill_null(0)):
+            for part in chunks(whole["size"].fill_null(0), CHUNK_BYTES // 2):
                 batch = whole[part]
-                raw = [text and decompress(text) for text in batch["text"].to_pylist()]
-                texts = pa.array(raw, pa.string())
+                texts = _decompressed(batch["text"])
                 ids = self._ids(texts, batch["rare"].flatten())
                 columns = {"doc_id": batch["doc_id"], "ids": ids}
                 if verify:
                     decoded = self._vocabulary.get().decode(ids)
                     columns["round_trip"] = pc.equal(decoded, texts).fill_null(True)
                 yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
 
     def _ids(self, texts: pa.Array, rare: pa.StructArray) -> pa.ListArray:
         vocabulary = self._vocabulary.get()
