@@ -17,14 +17,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nightaudit.functions import unusual_json
-from nightaudit.functions.unusual_json import encodable
+from nightaudit.functions.unusual_json import (
+    INEXACT_NUMBER,
+    encodable,
+    members_of,
+    respell,
+    spell_object,
+)
 from nightaudit.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _CANONICAL = json.JSONEncoder(sort_keys=True, ensure_ascii=False, check_circular=False)
-_INEXACT_NUMBER = re.compile(unusual_json.INEXACT_NUMBER)
+_INEXACT_NUMBER = re.compile(INEXACT_NUMBER)
 _SAFE_NESTING = 400
 
 
@@ -47,7 +52,7 @@ def _canonical_number(written: str) -> str:
 def _canonical(text: str) -> str:
     if _is_ordinary_object(text):
         return _spell(json.loads(text))
-    return unusual_json.respell(text, _canonical_number)
+    return respell(text, _canonical_number)
 
 
 def _around(spelled: str, list_key: str, entries: list[str]) -> dict:
@@ -60,10 +65,10 @@ def _around(spelled: str, list_key: str, entries: list[str]) -> dict:
 def _cut_unusual(
     text: str, list_key: str, labels: Sequence[str], number: Callable[[str], str]
 ) -> dict:
-    members = dict(unusual_json.members_of(unusual_json.respell(text, number)))
+    members = dict(members_of(respell(text, number)))
     listed = members.get(list_key, "")
-    entries = [entry for _, entry in unusual_json.members_of(listed)] if listed[:1] == "[" else []
-    parts = _around(unusual_json.spell_object(members | {list_key: "NaN"}), list_key, entries)
+    entries = [entry for _, entry in members_of(listed)] if listed[:1] == "[" else []
+    parts = _around(spell_object(members | {list_key: "NaN"}), list_key, entries)
     for label in labels:
         if (value := members.get(label, "null")) != "null":
             parts[label] = encodable(json.loads(value)) if value[0] == '"' else value

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from nightaudit.functions import unusual_json
+from nightaudit.functions.unusual_json import INEXACT_NUMBER, checkable, list_under
 
 LIST = "array<variant>"
 
@@ -74,7 +74,7 @@ def read_list(text: Column, key: str, as_text: bool = False) -> Column:
         return F.when(is_whole, document[key])
 
     # Read as text, an element that is a string loses its quotes, and could pass for an object.
-    unusual = unusual_json.INEXACT_NUMBER + r'|[,\[]\s*+"(?:\{|\\u007[bB])' * as_text
+    unusual = INEXACT_NUMBER + r'|[,\[]\s*+"(?:\{|\\u007[bB])' * as_text
     return F.when(~text.rlike(unusual), _using(F.from_json(sealed, schema, strict), unseal))
 
 
@@ -82,8 +82,8 @@ def read_unusual_list(text: Column, key: str) -> Column:
     """Each element's ``written`` text and a ``checkable`` one, for any standard JSON object."""
 
     def split(document: str | None) -> list[tuple[str, str]] | None:
-        elements = unusual_json.list_under(document, key) if document else None
-        return elements and [(element, unusual_json.checkable(element)) for element in elements]
+        elements = list_under(document, key) if document else None
+        return elements and [(element, checkable(element)) for element in elements]
 
     def split_all(documents: pa.Array) -> pa.Array:
         element = pa.struct({"written": pa.string(), "checkable": pa.string()})

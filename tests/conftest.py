@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -16,17 +17,17 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving, to show that no result depends on the zone.
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        },
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving, to show that no result depends on the zone.
+        "spark.sql.session.timeZone": "Europe/Berlin",
+    }
+    # Started elsewhere, the Python workers cannot import the library, as on a plain cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

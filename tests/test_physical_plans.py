@@ -121,7 +121,7 @@ def test_validation_shuffles_nothing_and_splits_each_document_once(spark, extrac
 
 
 def test_ordinary_documents_are_validated_without_python(spark, monkeypatch):
-    monkeypatch.setattr("nightaudit.functions.unusual_json.list_under", None)
+    monkeypatch.setattr("nightaudit.functions.json_values.list_under", None)
     file = samples.delivered(1, samples.document(samples.raw_record(), None))
     scanned = records.scan_records(samples.frame(spark, RESERVATION_FILES, [file]))
     assert tuples_of(validation.validate(scanned), "outcome") == [("accepted",), ("rejected",)]
