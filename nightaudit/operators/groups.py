@@ -81,10 +81,14 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Filter:
     """A filter that keeps the rows whose keys are in ``wanted``, whatever its size.
 
     It is a semi join on the distinct keys, for which Spark chooses a broadcast, a Bloom filter or a
-    shuffle by their size.
+    shuffle by their size. Both sides must have the same key types.
     """
-    distinct = lookup_table(wanted, keys)
-    return lambda rows: rows.join(distinct, list(keys), "left_semi").select(rows.columns)
+    names = [f"_wanted_{key}" for key in keys]
+    distinct = wanted.select(*keys).distinct().toDF(*names)
+    # Spark does not split a hot key if later steps can reuse the join's partitioning. With the hash
+    # among the join's keys, they cannot.
+    same = [F.hash(*keys) == F.hash(*names), *(F.col(a) == F.col(b) for a, b in zip(keys, names))]
+    return lambda rows: rows.join(distinct, same, "left_semi")
 
 
 def without_known(

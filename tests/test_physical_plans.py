@@ -144,6 +144,11 @@ def test_a_hot_key_is_split_when_its_lookup_table_cannot_be_broadcast(spark, con
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
 
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    summed = groups.key_filter(rows, ["key"])(rows).groupBy("key").sum("id")
+    assert len(summed.collect()) == 501
+    assert "skew=true" in plan_of(summed)
+
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
 def test_keys_are_filtered_with_or_without_a_broadcast(spark, configure, plan_of, threshold):
