@@ -164,15 +164,25 @@ def fit(
         ids, grade = (column.to_numpy() for column in rated.columns)
         entries = examples.select("doc_id", "grade", F.inline(F.arrays_zip("hashes", "values")))
         features = _most_telling(entries, grade, max_features, max_entries)
-        chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"hashes": features})))
-        matrix = entries.join(chosen, "hashes").select("doc_id", "hashes", "values").toArrow()
-
-    matrix = matrix.sort_by([("doc_id", "ascending"), ("hashes", "ascending")])
-    doc_id, feature, value = (column.to_numpy() for column in matrix.columns)
-    x = SparseRows(np.searchsorted(ids, doc_id), np.searchsorted(features, feature), value)
+        x = _design_matrix(entries, ids, features)
+    pa.default_memory_pool().release_unused()
     return GradeModel(features, *ordinal.fit(x, grade, len(features), grades, penalty))
 
 
+def _design_matrix(entries: DataFrame, ids: np.ndarray, features: np.ndarray) -> SparseRows:
+    """The entries of the chosen features, in a fixed order so that the fit is repeatable."""
+    rows, columns = (
+        entries.sparkSession.createDataFrame(
+            pa.table({key: values, place: np.arange(len(values), dtype=np.int32)})
+        )
+        for key, values, place in (("doc_id", ids, "row"), ("hashes", features, "column"))
+    )
+    placed = entries.join(F.broadcast(columns), "hashes").join(F.broadcast(rows), "doc_id")
+    matrix = placed.select("row", "column", "values").toArrow()
+    matrix = matrix.sort_by([("row", "ascending"), ("column", "ascending")])
+    return SparseRows(*(column.to_numpy() for column in matrix.columns))
+
+
 def _as_lists(texts: pa.Array) -> dict[str, pa.Array]:
     x = hashed_features(texts)
     offsets = offsets_of(np.bincount(x.row, minlength=len(texts))).astype(np.int32)

@@ -48,6 +48,7 @@ COVERED_SCRIPTS = ("none", "latin", "greek", "cyrillic", "hebrew", "arabic")
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WIDTH = 8
+_CACHE_BYTES = 16 << 20
 # How byte-level BPE vocabularies split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MEASURES = (
@@ -94,9 +95,9 @@ class _Meter:
             "fertility", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self._is_byte = np.array(pieces.is_byte(list(range(len(pieces)))))
-        self._pieces = WordCache(lambda words: pieces.encode(words, num_threads=1), 32 << 20)
+        self._pieces = WordCache(lambda words: pieces.encode(words, num_threads=1), _CACHE_BYTES)
         self._tokens = WordCache(
-            lambda words: [tokens.encode_ordinary(f" {word}") for word in words], 32 << 20
+            lambda words: [tokens.encode_ordinary(f" {word}") for word in words], _CACHE_BYTES
         )
         self._script_names = pa.array(["none", *SCRIPTS])
         self._script_of = np.zeros(0x110000, np.uint8)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -21,7 +22,12 @@ from nightaudit.sources import folders
 CHUNK_BYTES = 2 << 20
 MAX_BROADCAST_VALUES = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    # Frees the shuffle files of a write when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
 
 def vocabulary_file(path: str | None, default_name: str) -> bytes:
@@ -34,21 +40,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of a write when it ends, not at some later collection."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings that the session has no value of its own for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def staged(rows: DataFrame, stage: folders.Stage = folders.materialize) -> DataFrame:
     """Write rows to the shared scratch folder, where they outlive any executor, and read them."""
-    with releasing_shuffles(rows.sparkSession):
+    with _defaults(rows.sparkSession, _STAGING_SETTINGS):
         return stage(rows)
 
 
@@ -100,7 +106,10 @@ def chunks(sizes: pa.Array | np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[s
     sizes = np.asarray(sizes, np.int64)
     chunk_no = (np.cumsum(sizes) - sizes) // limit
     starts = np.flatnonzero(np.diff(chunk_no, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+    for start, stop in pairwise([*starts, len(sizes)]):
+        yield slice(start, stop)
+        # A worker outlives its task, and would keep this memory from the executor's other work.
+        pa.default_memory_pool().release_unused()
 
 
 def chunked(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -108,8 +117,6 @@ def chunked(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
     for batch in batches:
         for part in chunks(pc.binary_length(batch[column]).fill_null(0)):
             yield batch[part]
-        # A worker outlives its task, and would keep this memory from the executor's other work.
-        pa.default_memory_pool().release_unused()
 
 
 class PerWorker:
@@ -122,6 +129,8 @@ class PerWorker:
     def get(self) -> Any:
         held = self._shared.value
         if "built" not in held:
+            # What an earlier job built in this worker may be waiting in a reference cycle.
+            gc.collect()
             held["built"] = self._build(*held["arguments"])
             del held["arguments"]
         return held["built"]
