@@ -173,9 +173,12 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def _least_uses(lexicon: DataFrame, budget: int) -> float:
-    """How often a word must be used to be among those that fit in ``budget`` bytes."""
+    """How often a word must be used to be among those that fit in ``budget`` bytes.
+
+    A word that only one task needs is never worth sending to all, however small the corpus.
+    """
     octave = F.length(F.bin("uses")) - 1
-    sizes = lexicon.groupBy(octave).agg(F.sum(16 + 4 * F.size("ids"))).take(64)
+    sizes = lexicon.where("uses > 1").groupBy(octave).agg(F.sum(16 + 4 * F.size("ids"))).take(64)
     least = float("inf")
     for exponent, size in sorted(sizes, reverse=True):
         budget -= size
@@ -258,7 +261,6 @@ class _Steps:
                     decoded = self._vocabulary.get().decode(ids)
                     columns["round_trip"] = pc.equal(decoded, texts).fill_null(True)
                 yield pa.record_batch(columns)
-            pa.default_memory_pool().release_unused()
 
     def _ids(self, texts: pa.Array, rare: pa.StructArray) -> pa.ListArray:
         vocabulary = self._vocabulary.get()
