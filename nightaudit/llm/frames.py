@@ -129,8 +129,9 @@ class PerWorker:
     def get(self) -> Any:
         held = self._shared.value
         if "built" not in held:
-            # What an earlier job built in this worker may be waiting in a reference cycle.
-            gc.collect()
             held["built"] = self._build(*held["arguments"])
             del held["arguments"]
+            # Give back what building it, and earlier jobs in this worker, left behind.
+            gc.collect()
+            pa.system_memory_pool().release_unused()
         return held["built"]

@@ -33,16 +33,16 @@ class _Encoder:
     def __init__(self, definition: bytes) -> None:
         # Spark already runs one task for each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._encode([self._PROBE, *self._PROBE.split()])
-        by_word = whole == [token for word in words for token in word]
-        self._cache = WordCache(self._encode) if by_word else None
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [text.ids for text in encoded]
+        whole, *words = encode([self._PROBE, *self._PROBE.split()])
+        by_word = whole == [token for word in words for token in word]
+        self._encode, self._cache = encode, WordCache(encode) if by_word else None
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
