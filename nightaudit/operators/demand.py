@@ -102,9 +102,11 @@ def pickup_since(
     touched = key_filter(recent_headers.union(recent_segments), RESERVATION)
     now = touched(headers), touched(segments)
     then = (loaded_before(rows, moment) for rows in now)
+    # Reservations are sized before the filter. After it, their bare keys would cross its shuffle,
+    # where a hot one compresses so well that Spark sees no skew to split.
     return nightly_gains(
-        old=nightly_totals(nights.counted_stays(*then, inventory)),
-        new=nightly_totals(nights.counted_stays(*now, inventory)),
+        old=nightly_totals(nights.counted_stays(*then, inventory, sized_by=segments)),
+        new=nightly_totals(nights.counted_stays(*now, inventory, sized_by=segments)),
     )
 
 

@@ -89,12 +89,17 @@ def current_segments(headers: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def sound_stays(versions: DataFrame, segments: DataFrame) -> DataFrame:
-    """:func:`stays_of` without reversed segments, and without versions that have a night twice."""
+def sound_stays(
+    versions: DataFrame, segments: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """:func:`stays_of` without reversed segments, and without versions that have a night twice.
+
+    Large reservations are found in the segments, or in ``sized_by``, a table that holds them all.
+    """
     has_nights = F.expr("start_date <= end_date")
     # The ids are far cheaper to count than the hashes, and no version is larger than its
     # reservation.
-    large = LargeGroups(RESERVATION, segments)
+    large = LargeGroups(RESERVATION, segments if sized_by is None else sized_by)
     # Two segments with the same first night already prove an overlap. Keeping no more than that
     # changes no result, and lets the calendar bound the rows of a version.
     distinct = distinct_segments(large.within(segments)).where(has_nights)
@@ -121,9 +126,15 @@ def live_stays(headers: DataFrame, segments: DataFrame) -> DataFrame:
     return sound_stays(live_versions(headers), segments)
 
 
-def counted_stays(headers: DataFrame, segments: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The stays that count as occupied rooms. No-shows and provisional bookings do count."""
-    return live_stays(headers, segments).join(listed_room_types(inventory), ROOM_TYPE)
+def counted_stays(
+    headers: DataFrame, segments: DataFrame, inventory: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """The stays that count as occupied rooms. No-shows and provisional bookings do count.
+
+    ``sized_by`` is as for :func:`sound_stays`.
+    """
+    stays = sound_stays(live_versions(headers), segments, sized_by)
+    return stays.join(listed_room_types(inventory), ROOM_TYPE)
 
 
 def by_night(stays: DataFrame) -> DataFrame:
