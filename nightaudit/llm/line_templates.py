@@ -8,6 +8,9 @@ tokens that most other lines share at the same position, and the rest become ``<
 
 This rests on counts alone, so it does not depend on the order of the lines, and no leaf has to fit
 in one task.
+
+A short template has to recur in several texts before it counts as boilerplate. A long line does not
+come twice by chance, so a second text that has it word for word is enough.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from nightaudit.operators.groups import lookup_table
 
 WILDCARD = "<*>"
 
+_PLACE = ("doc_id", "text_hash", "line_no")
+_BLANKS = " \t\v\f\r"
 _VARIABLE_TOKEN = r"(?<!\S)[^\s\d@/]*+[\d@/]\S*+"
 _PLAIN_WORD = r"(?<!\S)[^\s\d@/\p{L}]*+\p{L}[^\s\d@/]*+(?!\S)"
 
@@ -31,12 +36,14 @@ class TemplateTree:
     """``similarity`` is the share of a line's further words that have to stay in its template.
 
     The tokens of a leaf are counted in one task, and across all if it has over ``max_leaf_tokens``.
+    A line of over ``passage_tokens`` is a passage. With None, only templates are looked for.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
     max_leaf_tokens: int = 2_000_000
+    passage_tokens: int | None = 50
 
     def recurring_lines(self, docs: DataFrame) -> DataFrame:
         """Every line whose ``template`` occurs in ``min_documents`` or more different texts.
@@ -44,13 +51,8 @@ class TemplateTree:
         Returns ``doc_id``, ``text_hash``, ``line_no`` (from 0), ``template``, the number of such
         ``texts``, and whether this text ``is_first`` among them, by id.
         """
-        lines = docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            F.split("text", "\n").alias("lines"),
-        ).select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line_no", "line"))
-        lines = lines.where(F.col("line").rlike(r"\S")).withColumn("width", F.size(_tokens("line")))
-        lines = lines.withColumn("leaf", self._leaf())
+        lines = _lines(docs).where(F.col("line").rlike(r"\S"))
+        lines = lines.withColumn("width", F.size(_tokens("line"))).withColumn("leaf", self._leaf())
 
         with staging(docs.sparkSession) as stage:
             is_crowded = (F.sum("width") > self.max_leaf_tokens).alias("is_crowded")
@@ -67,20 +69,17 @@ class TemplateTree:
             uses = candidates.drop("line").join(templates.drop("template"), ["leaf", "form"])
             texts = uses.groupBy("leaf", "shape", "text_hash").agg(F.min("doc_id").alias("doc_id"))
             recurring = lookup_table(
-                texts,
-                ["leaf", "shape"],
-                F.count("*").alias("texts"),
-                F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text"),
+                texts, ["leaf", "shape"], F.count("*").alias("texts"), _first_text()
             ).where(F.col("texts") >= self.min_documents)
             return staged(
                 candidates.drop("line")
                 .join(templates.join(recurring, ["leaf", "shape"]), ["leaf", "form"])
                 .withColumn("is_first", F.expr("text_hash = first_text"))
-                .select("doc_id", "text_hash", "line_no", "template", "texts", "is_first")
+                .select(*_PLACE, "template", "texts", "is_first")
             )
 
     def drop_recurring(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
-        """Remove the :meth:`recurring_lines` from ``text``, and add ``n_dropped_lines``.
+        """Remove :meth:`recurring_lines` and :func:`repeated_passages`; add ``n_dropped_lines``.
 
         With ``keep_first``, a template stays in the first text that has it, so nothing vanishes
         from the corpus altogether. Exact copies of a text count once and are treated alike:
@@ -90,6 +89,8 @@ class TemplateTree:
         lines = self.recurring_lines(docs)
         if keep_first:
             lines = lines.where("not is_first")
+        if self.passage_tokens is not None:
+            lines = lines.select(*_PLACE).union(repeated_passages(docs, self.passage_tokens))
         identity = F.struct("doc_id", "text_hash").alias("identity")
         drops = staged(lines.groupBy(identity).agg(F.collect_set("line_no").alias("drops")))
 
@@ -145,6 +146,34 @@ class TemplateTree:
         )
 
 
+def repeated_passages(docs: DataFrame, passage_tokens: int = 50) -> DataFrame:
+    """The ``doc_id``, ``text_hash`` and ``line_no`` of each passage that an earlier text has.
+
+    A passage is a line of over ``passage_tokens``, without the white space around it. Texts are
+    ordered by their smallest id, with null first.
+    """
+    is_passage = F.col("line").rlike(rf"^(?:\s*+\S++){{{passage_tokens + 1}}}+")
+    wording = F.xxhash64(F.btrim("line", F.lit(_BLANKS))).alias("wording")
+    passages = _lines(docs).where(is_passage).select(*_PLACE, wording)
+    with staging(docs.sparkSession) as stage:
+        passages = stage(passages)
+        is_shared = (F.min("text_hash") != F.max("text_hash")).alias("is_shared")
+        shared = lookup_table(passages, ["wording"], _first_text(), is_shared).where("is_shared")
+        return staged(
+            passages.join(shared, "wording").where("text_hash != first_text").select(*_PLACE)
+        )
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines")
+    ).select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line_no", "line"))
+
+
+def _first_text() -> Column:
+    return F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text")
+
+
 def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 

@@ -58,7 +58,10 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs in five or more different texts."""
+    """Every document without the lines whose template recurs in five or more different texts.
+
+    A line of over 50 words that fewer texts share stays in the first of them only.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return TemplateTree().drop_recurring(docs)
 

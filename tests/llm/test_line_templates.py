@@ -25,7 +25,7 @@ def test_variable_fields_become_wildcards_and_their_lines_go(spark):
     ]
 
 
-def test_copies_count_once_and_the_first_text_can_keep_a_line(spark):
+def test_copies_count_once_and_the_first_text_can_keep_a_line(spark, either_join):
     passage = prose("passage", 5_000)
     sharing = [f"{prose(i, 10)}\n{passage}\n{passage}" for i in range(4)]
     texts = [*sharing, passage, passage, *[prose("copied")] * 50]
@@ -35,6 +35,27 @@ def test_copies_count_once_and_the_first_text_can_keep_a_line(spark):
     assert tuples_of(cleaned, "text") == sorted((text,) for text in expected)
 
 
+def test_a_passage_of_over_fifty_words_stays_in_its_first_text_only(spark, either_join):
+    passage, shorter, refrain = prose("passage", 51), prose("shorter", 50), prose("refrain", 60)
+    first = f"{prose(1, 9)}\n{passage}\n{shorter}"
+    later = f"{shorter}\n\t{passage} \r\n{prose(2, 9)}\n{passage}"
+    alone = f"{refrain}\n{refrain}"
+    docs = documents(spark, [first, later, later, alone, alone, first], [1, 2, 2, 3, 4, 5])
+    assert tuples_of(TemplateTree().drop_recurring(docs), "doc_id", "text", "n_dropped_lines") == [
+        (1, first, 0),
+        *[(2, f"{shorter}\n{prose(2, 9)}", 2)] * 2,
+        (3, alone, 0),
+        (4, alone, 0),
+        (5, first, 0),
+    ]
+
+
+def test_passages_can_be_left_alone(spark):
+    texts = [f"{prose(i, 9)}\n{prose('passage', 80)}" for i in range(2)]
+    cleaned = TemplateTree(passage_tokens=None).drop_recurring(documents(spark, texts))
+    assert tuples_of(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_ordinary_and_crowded_leaves_equal_a_line_by_line_count(spark):
     chance = random.Random(4)
 
