@@ -32,9 +32,13 @@ def keep_fertile(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring line template in one text only, and drop documents with no word left."""
+    """Leave each recurring line template in one text only, and drop documents with no word left.
+
+    Passages that only a few texts share stay. Those texts are mostly near copies, which the next
+    stage removes whole, but would no longer recognize with their long lines cut out.
+    """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    stripped = TemplateTree().drop_recurring(rows, keep_first=True)
+    stripped = TemplateTree(passage_tokens=None).drop_recurring(rows, keep_first=True)
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("bigint"))
     return stripped.where(F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
