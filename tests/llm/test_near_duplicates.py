@@ -76,7 +76,7 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert tuples_of(found) == expected
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, either_join):
     one, other = prose(1), prose(2)
     texts = [one, edited(one, 1, 0), one, other, other, None, None, one]
     docs = with_clashing_columns(documents(spark, texts, [5, 3, 9, 4, 4, 6, 7, None]))

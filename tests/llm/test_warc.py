@@ -21,7 +21,7 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(capture_index.loser_tree_merge(runs)) == sorted(sum(runs, []))
 
 
-def test_the_query_equals_its_sql_on_copies_and_odd_pages(spark, tmp_path):
+def test_the_query_equals_its_sql_on_copies_and_odd_pages(spark, either_join, tmp_path):
     # The last payload is made up to look like the end of a record and the start of another.
     payloads = [*ODD_TEXTS, "x" * 99, "é" * 50, prose(0, 60_000), "\r\n\r\nWARC/1.1\r\n" * 9] * 3
     urls = [None, "", "http://a.example/x y\r\nWARC-Type: revisit", "https://b.example/ü"]
