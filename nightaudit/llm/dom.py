@@ -38,11 +38,12 @@ CUES = {
         "topbar masthead banner footer foot contentinfo copyright legal colophon "
         "aside sidebar side rail widget widgets complementary "
         "related recommended recommendations popular trending teaser "
-        "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion "
+        "ad ads adsbygoogle advert adverts advertisement advertising "
+        "sponsor sponsored promo promotion "
         "cookie cookies consent gdpr notice alert popup modal overlay dialog alertdialog "
         "paywall disclaimer form fieldset search login signup subscribe subscription newsletter "
         "cta share sharing social tags byline meta bio "
-        "comment comments commentlist reply replies respond responses discussion feedback"
+        "comment comments reply replies respond responses discussion disqus feedback"
     ),
     "header": "header head top",
     "main": "article main",
@@ -57,7 +58,20 @@ _BIT = {name: 1 << place for place, name in enumerate(CUES)}
 _CUE_OF = {token: _BIT[name] for name, tokens in CUES.items() for token in tokens.split()}
 _NAMING = _BIT["furniture"] | _BIT["header"] | _BIT["main"] | _BIT["content"]
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that run together with a cue and leave its meaning alone, as in "sharebar" or "usercomments".
+_FILLERS = (
+    "area bar block bottom box container inner item left links list main page panel post reader "
+    "right section site slot thread top unit user wrap wrapper"
+)
+# Names that say what an element has or is about, such as "has-sidebar", and not what it is.
+_DESCRIPTION = re.compile(r"^(?:has|with|no|tag|category)-(?!list|cloud|links)|^comments-open$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMPOUNDS = {
+    compound
+    for cue in CUES["furniture"].split()
+    for other in f"{_FILLERS} banner form menu nav notice widget".split()
+    for compound in (cue + other, other + cue)
+}
 
 
 class Forest:
@@ -107,12 +121,18 @@ class Forest:
         link_density, share = self.below(self.link_chars) / chars, chars / chars[root]
         titles, mains = self.below(has["title"]), self.below(has["main"]) - has["main"]
 
-        # A cue such as "has-sidebar", on what holds the headline or the article, does not name it.
-        is_wrapper = (titles > 0) | (has["content"] & (has["main"] | (mains > 0)))
-        furniture = self.nearest(has["furniture"] & (~is_wrapper | (link_density > 0.5)))
-        in_furniture = furniture != root
         header, main = self.nearest(has["header"]), self.nearest(has["main"] & ~has["furniture"])
         named = self.nearest(has["main"] | has["content"])
+        under_cue = self.nearest(has["furniture"]) != root
+
+        # A cue such as "sidebar-layout" does not name what holds the headline, the article or the
+        # whole page. If a headline stands clear of all such cues, other titles are mere captions.
+        is_headline = has["title"] & (named != root) & (header <= named) & ~under_cue
+        is_wrapper = (titles > 0) & (self.below(is_headline)[root] == 0)
+        is_wrapper |= has["content"] & (has["main"] | (mains > 0))
+        is_wrapper |= (share == 1) & (self.below(has["furniture"]) > 2)
+        furniture = self.nearest(has["furniture"] & (~is_wrapper | (link_density > 0.5)))
+        in_furniture = furniture != root
 
         # Prose counts for the nearest element that is more than a paragraph, a list or a table row.
         is_part = is_text | (self.cues & ~_NAMING & ~_BIT["table"] > 0) | (blocks == 1)
@@ -133,7 +153,7 @@ class Forest:
             *(marks | marks[holder] for marks in has.values()),
             in_furniture,
             share[furniture],
-            self.nearest(has["furniture"]) != root,
+            under_cue,
             header != root,
             np.where(header != root, link_density[header], -1),
             main != root,
@@ -209,7 +229,7 @@ class _Parser(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in _VOID or tag in _BLOCKS:
             self.handle_starttag(tag, attrs)
-            self.handle_endtag(tag)
+            self._close(tag)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._run_tags += 1
@@ -220,10 +240,11 @@ class _Parser(HTMLParser):
             elif tag == "br":
                 self._run.append(" ")
             return
-        names, hidden = _describe(attrs) if attrs else ("", False)
-        cues = 0
-        for token in _TOKEN.findall(names):
-            cues |= _CUE_OF.get(token.lower(), 0) & _NAMING
+        values = {name: value or "" for name, value in attrs}
+        if tag == "a" and "href" not in values and values.keys() & {"name", "id"}:
+            # The target of a link is no link, and is often left open.
+            return
+        names, cues, hidden = _describe(values) if values else ("", 0, False)
         if tag in _BLOCKS:
             self._end_run()
             self._close_implied(tag)
@@ -239,6 +260,15 @@ class _Parser(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        # Browsers read these two stray end tags as a line break and as an empty paragraph.
+        if tag == "br":
+            self.handle_starttag(tag, [])
+        elif tag == "p" and not self._open_tags[tag]:
+            self._end_run()
+        else:
+            self._close(tag)
+
+    def _close(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
         place = len(self._open) - 1
@@ -259,7 +289,7 @@ class _Parser(HTMLParser):
             self._run_links += len(data.strip()) if self._open_tags["a"] else 0
 
     def _close_implied(self, tag: str) -> None:
-        self.handle_endtag("p")
+        self._close("p")
         while tag in _ENDS:
             place = len(self._open) - 1
             while place and self._open[place][0] not in _BLOCKS:
@@ -294,8 +324,13 @@ class _Parser(HTMLParser):
         self._start_run()
 
 
-def _describe(attrs: list[tuple[str, str | None]]) -> tuple[str, bool]:
-    """The names that an element goes by, and whether it is hidden."""
-    values = {name: value or "" for name, value in attrs}
+def _describe(values: dict[str, str]) -> tuple[str, int, bool]:
+    """From an element's attributes: the names it goes by, their cues, and whether it is hidden."""
+    names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop", "id"))
+    cues = _BIT["furniture"] if values.get("aria-hidden") == "true" else 0
+    for name in names.split():
+        if not _DESCRIPTION.match(name):
+            for token in map(str.lower, _TOKEN.findall(name)):
+                cues |= _BIT["furniture"] if token in _COMPOUNDS else _CUE_OF.get(token, 0)
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return " ".join(values.get(name, "") for name in ("class", "role", "itemprop", "id")), hidden
+    return names, cues & _NAMING, hidden

@@ -26,7 +26,7 @@ _PARTS = {
     "article": ("article article main", "article post entry story content post-with-comments"),
     "headline": ("header", "entry-header post-header article-head"),
     "body": ("div section", "entry-content post-body article-body story-text prose"),
-    "wrapper": ("div", "wrapper page layout row container has-sidebar content-and-sidebar"),
+    "wrapper": ("div", "wrapper page layout row container sidebar-layout content-and-sidebar"),
 }
 
 

@@ -19,6 +19,7 @@ TITLE, FIRST, SECOND, OTHER = "A day by the sea", prose(1, 70), prose(2, 45), pr
 BODY = f"<p>{FIRST}</p><h2>Later</h2><p>{SECOND}</p><p>The end.</p>"
 ARTICLE = "\n\n".join([TITLE, FIRST, "Later", SECOND, "The end."])
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
+MENU, FOOTER = f"<nav><ul>{LINKS}</ul></nav>", "<footer>© 2026 The Site</footer>"
 TEASER = f"<article><h3><a href=/>Read this next</a></h3><p>{prose(4, 20)}</p></article>"
 
 LAYOUTS = {
@@ -39,6 +40,14 @@ LAYOUTS = {
     "blog": f"""<div class="content-sidebar-wrap"><article class="post tag-social"><h2>{TITLE}</h2>
         {BODY}</article><div>{TEASER * 3}</div></div>""",
     "plain": f"<h1>{TITLE}</h1>{BODY}",
+    "described": f"""{MENU}<h1>{TITLE}</h1><div class="post comments-open">{BODY}</div>{FOOTER}""",
+    "within a form": f"<form>{MENU}<div><h2>{TITLE}</h2>{BODY}</div>{FOOTER}</form>",
+    "titled comments": f"""{MENU}<article><h1>{TITLE}</h1>{BODY}</article><section class=comments>
+        <h1>Comments</h1><p>{OTHER}</p><p>{OTHER} too</p></section>{FOOTER}""",
+    "compound names": f"""{MENU}<article><h1>{TITLE}</h1><div class=sharebar>Tell your friends</div>
+        {BODY}<div class=cookiebanner>We use cookies</div><div class=usercomments><p>{OTHER}</p>
+        </div><div aria-hidden=true>Loading more stories</div></article>{FOOTER}""",
+    "open link target": f"{MENU}<a name=top><div><h1>{TITLE}</h1>{BODY}</div>{FOOTER}",
 }
 
 
@@ -81,6 +90,11 @@ def test_blocks_of_broken_markup():
     assert blocks == ["A & bolder line", "two", "three", "x", "y <z>", "tail"]
 
 
+def test_stray_end_tags_keep_words_apart():
+    texts = Forest(["<div>one</p>two</br>three<br/>four</div>"]).texts
+    assert [text for text in texts if text] == ["one", "two three four"]
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     forest = Forest(["<div><p>a</p>b<div><p>c</p>d</div></div>e", "f"])
     parent, inner = forest.parent, np.flatnonzero(forest.chars == 0)
