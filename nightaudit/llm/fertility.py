@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.llm.frames import (
@@ -43,8 +43,26 @@ SCRIPTS = {
     "cjk": [(0x3040, 0x9FFF)],
     "hangul": [(0xAC00, 0xD7AF)],
 }
-# Scripts that the vocabularies cover, in which falling back to bytes points to damaged text.
-COVERED_SCRIPTS = ("none", "latin", "greek", "cyrillic", "hebrew", "arabic")
+# The last resort: what prose of each script measures with the default vocabularies, with a margin
+# and with room for Latin words among its own.
+_SCRIPT_MEASURES = ("chars_per_piece", "chars_per_token", "fallback_share", "token_entropy")
+_SCRIPT_BANDS = {
+    "latin": ((0.95, 6.0), (1.2, 6.0), (0.0, 0.2), (3.5, 12.0)),
+    "greek": ((0.7, 1.9), (1.2, 3.5), (0.0, 0.2), (3.7, 7.5)),
+    "cyrillic": ((0.9, 5.0), (0.9, 6.0), (0.0, 0.3), (4.0, 12.0)),
+    "armenian": ((0.65, 1.8), (0.6, 1.7), (0.0, 0.3), (3.8, 7.5)),
+    "hebrew": ((0.65, 2.3), (0.75, 3.3), (0.0, 0.3), (3.8, 7.5)),
+    "arabic": ((0.55, 2.0), (0.7, 3.5), (0.0, 0.4), (3.4, 7.5)),
+    "indic": ((0.27, 2.5), (0.27, 3.1), (0.0, 1.0), (2.9, 7.5)),
+    "southeast_asian": ((0.27, 2.1), (0.27, 2.5), (0.0, 1.0), (2.9, 8.0)),
+    "georgian": ((0.7, 1.9), (0.3, 0.8), (0.0, 0.2), (3.6, 7.5)),
+    "ethiopic": ((0.27, 0.8), (0.27, 0.7), (0.0, 1.0), (3.3, 6.5)),
+    "cjk": ((0.54, 2.4), (0.6, 2.8), (0.0, 0.5), (4.4, 12.0)),
+    "hangul": ((0.53, 1.6), (0.85, 2.6), (0.0, 0.5), (4.3, 9.5)),
+}
+# So many different documents show how far a language lies from the others of its script.
+_MIN_OWN_PEERS = 5
+_CELL = ["lang", "script", "length_class"]
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WIDTH = 8
@@ -64,8 +82,8 @@ class Band:
 
     A fitted band reaches ``deviations`` robust standard deviations to both sides of the median, and
     at least ``least_share`` of the median plus ``least_reach``. So a flood of equal documents
-    cannot narrow it. Where there is too little to fit, ``low`` and ``high`` hold for the covered
-    scripts.
+    cannot narrow it. ``growth`` is the most that the measure gains when a text is twice as long.
+    ``low`` and ``high`` are the fixed band wherever the script has none of its own.
     """
 
     measure: str
@@ -74,13 +92,14 @@ class Band:
     least_share: float = 0.0
     least_reach: float = 0.0
     deviations: float = 4.5
+    growth: float = 0.0
 
 
 BANDS = (
     Band("chars_per_piece", low=0.7, high=8.0, least_share=0.15),
     Band("chars_per_token", low=1.2, high=8.0, least_share=0.15),
     Band("fallback_share", low=0.0, high=0.2, least_reach=0.1),
-    Band("token_entropy", low=3.5, high=16.0, least_share=0.1),
+    Band("token_entropy", low=3.5, high=16.0, least_share=0.1, growth=1.0),
 )
 
 
@@ -184,10 +203,13 @@ def judge(
     Takes the rows of :func:`measure` with a ``lang`` column. They are staged, so drop the text
     first. Too few words or too many repeated ones fail the base rules. The others are held against
     their peers: the documents of the same language and script that have up to twice or half as many
-    words. A null language is one of its own. With fewer than ``min_peers``, the script's fixed band
-    holds.
+    words. A null language is one of its own.
+
+    With fewer than ``min_peers`` different ones, the nearest lengths of that language and script
+    join in. If all of them are too few, the whole script gives the band, moved to where the
+    language lies; a language of under five documents may lie wherever another of its script does.
+    The script's fixed band holds only if the script itself has too few documents.
     """
-    cell = ["lang", "script", "length_class"]
     rows = staged(measured.drop("base_failed", "out_of_band", "kept")).select(
         F.struct("*").alias("row"),
         F.coalesce("lang", F.lit("")).alias("lang"),
@@ -198,41 +220,149 @@ def judge(
             | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
         ).alias("base_failed"),
     )
-    fitted = _fitted_bands(rows.where("not base_failed"), cell, bands, min_peers)
+    fitted = _fitted_bands(rows, bands, min_peers)
 
     verdicts = []
     for band in bands:
-        value, covered = F.col("row")[band.measure], F.col("script").isin(*COVERED_SCRIPTS)
-        low = F.coalesce(F.col(band.measure)["low"], F.when(covered, band.low))
-        high = F.coalesce(F.col(band.measure)["high"], F.when(covered, band.high))
+        value, (fixed_low, fixed_high) = F.col("row")[band.measure], _fixed_limits(band)
+        low = F.coalesce(F.col(band.measure)["low"], fixed_low)
+        high = F.coalesce(F.col(band.measure)["high"], fixed_high)
         verdicts.append(F.when(~value.between(low, high), band.measure))
     return (
-        rows.join(fitted, cell, "left")
+        rows.join(fitted, _CELL, "left")
         .select("row.*", "base_failed", F.array_compact(F.array(*verdicts)).alias("out_of_band"))
         .withColumn("kept", F.expr("not base_failed and size(out_of_band) = 0"))
     )
 
 
-def _fitted_bands(
-    rows: DataFrame, cell: list[str], bands: tuple[Band, ...], min_peers: int
-) -> DataFrame:
-    """For each cell with enough different documents, the ``low`` and ``high`` of each measure."""
-    measures = [band.measure for band in bands]
-    different = rows.select(*cell, "row.word_chars", *(f"row.{m}" for m in measures)).distinct()
-    # Spark's exact percentile counts each distinct value, so rounding bounds its state.
-    quartiles = [F.percentile(F.round(m, 2), [0.25, 0.5, 0.75]).alias(m) for m in measures]
-    cells = lookup_table(different, cell, F.count("*").alias("peers"), *quartiles)
+def _fixed_limits(band: Band) -> tuple[Column, Column]:
+    """The low and high end of the fixed band of a row's ``script``."""
+    limits = F.lit([float(band.low), float(band.high)])
+    if band.measure in _SCRIPT_MEASURES:
+        at = _SCRIPT_MEASURES.index(band.measure)
+        own = F.lit([list(ranges[at]) for ranges in _SCRIPT_BANDS.values()])
+        of_scripts = F.map_from_arrays(F.lit(list(_SCRIPT_BANDS)), own)
+        limits = F.coalesce(F.try_element_at(of_scripts, "script"), limits)
+    return limits[0], limits[1]
+
+
+def _fitted_bands(rows: DataFrame, bands: tuple[Band, ...], min_peers: int) -> DataFrame:
+    """For each cell that finds enough peers, the ``low`` and ``high`` of each measure."""
+    histogram = staged(_histogram(rows, [band.measure for band in bands]))
+    of_language = _nearest_pools(histogram, ["lang", "script"], min_peers).withColumns(
+        {"least_offset": F.lit(0.0), "greatest_offset": F.lit(0.0), "choice": F.lit(1)}
+    )
+    # Texts without a known script have nothing in common across languages.
+    of_script = _script_pools(histogram.where("script != 'none'"), min_peers)
+    pools = of_language.unionByName(of_script.withColumn("choice", F.lit(2)))
 
     limits = []
     for band in bands:
-        lower, median, upper = (F.col(band.measure)[i] for i in range(3))
-        deviation = (upper - lower) / 1.349
-        reach = F.greatest(
-            band.deviations * deviation, band.least_share * median + band.least_reach
-        )
-        both = F.struct((median - reach).alias("low"), (median + reach).alias("high"))
-        limits.append(both.alias(band.measure))
-    return cells.where(F.col("peers") >= min_peers).select(*cell, *limits)
+        choice = F.when(F.col("measure") == band.measure, F.col("choice"))
+        limits.append(F.min_by(_limits(band), choice).alias(band.measure))
+    return lookup_table(pools, _CELL, *limits)
+
+
+def _histogram(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """For each cell, ``measure`` and ``value``, the different documents that are ``peers``."""
+    fields = (f"row.{name}" for name in ("word_chars", *measures))
+    different = rows.select(*_CELL, "base_failed", *fields).distinct()
+    # Spark's exact percentile counts each distinct value, so rounding bounds its state.
+    values = F.map_from_arrays(F.lit(measures), F.array(*(F.round(m, 2) for m in measures)))
+    each = F.explode(values.cast("map<string, double>")).alias("measure", "value")
+    return (
+        different.select(*_CELL, "base_failed", each)
+        .groupBy(*_CELL, "measure", "value")
+        .agg(F.count_if(~F.col("base_failed")).alias("peers"))
+    )
+
+
+def _summary() -> list[Column]:
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("peers"))
+    return [F.sum("peers").alias("pooled"), quartiles.alias("quartiles")]
+
+
+def _nearest_pools(histogram: DataFrame, group: list[str], min_peers: int) -> DataFrame:
+    """For each length class of a group, the ``quartiles`` of the nearest classes that suffice.
+
+    ``longer_by`` is the number of classes by which those peers are longer, on average.
+    """
+    key = [*group, "measure"]
+    counts = histogram.groupBy(*key, "length_class", "value").agg(F.sum("peers").alias("peers"))
+    classes = counts.groupBy(*key, F.col("length_class").alias("peer_class")).agg(
+        F.sum("peers").alias("size"), F.collect_list(F.struct("value", "peers")).alias("values")
+    )
+    gap = F.col("peer_class") - F.col("length_class")
+    by_distance = Window.partitionBy(*key, "length_class").orderBy(F.abs(gap))
+    nearer = F.sum("size").over(by_distance.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        classes.withColumn("all", F.collect_list("peer_class").over(Window.partitionBy(*key)))
+        .withColumn("length_class", F.explode("all"))
+        .withColumn("nearer", F.coalesce(nearer, F.lit(0)))
+        .where((gap == 0) | (F.col("nearer") < min_peers))
+        .select(*key, "length_class", gap.alias("gap"), F.inline("values"))
+        .groupBy(*key, "length_class")
+        .agg(*_summary(), F.expr("try_divide(sum(gap * peers), sum(peers)) as longer_by"))
+        .where(F.col("pooled") >= max(min_peers, 1))
+        .drop("pooled")
+    )
+
+
+def _script_pools(histogram: DataFrame, min_peers: int) -> DataFrame:
+    """For each cell, the pool of its whole script, and the offsets that its language may have.
+
+    Each language's offset is taken out before pooling. Otherwise the differences between languages
+    would widen the band until junk passes, or one large language would rule out all the others.
+    """
+    place, language = ["script", "measure", "length_class"], ["lang", "script", "measure"]
+    lower, median, upper = (F.col("quartiles")[i] for i in range(3))
+    # Only as far as three quarters of the documents go, so that junk does not pull the band along.
+    offset = F.greatest(lower, F.least(upper, F.lit(0.0)))
+    offsets = staged(
+        histogram.join(_nearest_pools(histogram, ["script"], min_peers), place)
+        .withColumn("value", F.round(F.col("value") - median, 2))
+        .groupBy(*language)
+        .agg(*_summary())
+        .where(F.col("pooled") >= _MIN_OWN_PEERS)
+        .select(*language, offset.alias("offset"))
+    )
+    extremes = offsets.groupBy("script", "measure").agg(
+        F.min("offset").alias("least_offset"), F.max("offset").alias("greatest_offset")
+    )
+    with_offsets = histogram.join(offsets, language, "left")
+    aligned = with_offsets.withColumn("value", F.expr("round(value - coalesce(offset, 0), 2)"))
+    ends = {end: F.coalesce("offset", end, F.lit(0.0)) for end in extremes.columns[2:]}
+    return (
+        with_offsets.select(*_CELL, "measure", "offset")
+        .distinct()
+        .join(_nearest_pools(aligned, ["script"], min_peers), place)
+        .join(F.broadcast(extremes), ["script", "measure"], "left")
+        .withColumns(ends)
+        .drop("offset")
+    )
+
+
+def _limits(band: Band) -> Column:
+    """The ``low`` and ``high`` that a pool gives a cell, allowing for its length and language."""
+    lower, median, upper = (F.col("quartiles")[i] for i in range(3))
+    spread = band.deviations * ((upper - lower) / 1.349)
+    halvings, doublings = (F.greatest(sign * F.col("longer_by"), F.lit(0.0)) for sign in (1, -1))
+
+    def least_reach(centre: Column) -> Column:
+        return band.least_share * centre + band.least_reach
+
+    # A measure of half as many words has twice the variance.
+    own_spread = spread * F.pow(2.0, halvings / 2)
+    least, greatest = median + F.col("least_offset"), median + F.col("greatest_offset")
+    low = least - F.greatest(own_spread, least_reach(least) + band.growth * halvings)
+    high = greatest + F.greatest(own_spread, least_reach(greatest) + band.growth * doublings)
+
+    # These allowances admit nothing that both the pool's own band and the fixed one rule out.
+    reach, (fixed_low, fixed_high) = F.greatest(spread, least_reach(median)), _fixed_limits(band)
+    return F.struct(
+        F.greatest(low, F.least(median - reach, fixed_low)).alias("low"),
+        F.least(high, F.greatest(median + reach, fixed_high)).alias("high"),
+    )
 
 
 def drop_rejected(docs: DataFrame, bands: tuple[Band, ...] = BANDS) -> DataFrame:
