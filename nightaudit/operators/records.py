@@ -10,6 +10,7 @@ from nightaudit.functions.fingerprints import canonical_json, fingerprint
 from nightaudit.functions.json_values import LIST
 from nightaudit.operators.groups import lookup_table
 from nightaudit.schemas import RECORD
+from nightaudit.session import limit_python_batches
 from nightaudit.sources.folders import materialize
 
 FILE_SUFFIX = ".json"
@@ -28,6 +29,7 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     Each document is split once, in the JVM; only those it refuses are handed to Python.
     """
     json_values.allow_repeated_keys(files.sparkSession)
+    limit_python_batches(files.sparkSession)
     text = F.when(is_json(), F.col("file_text"))
     refused = F.when(F.isnull("ordinary"), text)
     file_status = (

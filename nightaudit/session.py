@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+PYTHON_BATCH_BYTES = 1 << 20
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,6 +56,14 @@ def run_together(spark: SparkSession, first: Callable, *others: Callable) -> lis
         return [first(), *(step.result() for step in running)]
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """End each batch that the session hands to Python once it has ``PYTHON_BATCH_BYTES``.
+
+    A worker holds a batch of texts many times over, and by default Spark lets one reach 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(PYTHON_BATCH_BYTES))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
