@@ -79,15 +79,22 @@ def read_list(text: Column, key: str, as_text: bool = False) -> Column:
 
 
 def read_unusual_list(text: Column, key: str) -> Column:
-    """Each element's ``written`` text and a ``checkable`` one, for any standard JSON object."""
+    """Each element's ``written`` text, for any standard JSON object.
 
-    def split(document: str | None) -> list[tuple[str, str]] | None:
-        elements = list_under(document, key) if document else None
-        return elements and [(element, checkable(element)) for element in elements]
+    Where Spark cannot take an element as it is written, it also gets a ``checkable`` text.
+    """
+
+    def spellings(written: str) -> tuple[bytes, str | None]:
+        respelled = checkable(written)
+        return written.encode(), None if respelled == written else respelled
+
+    def split(document: pa.Scalar) -> list[tuple[bytes, str | None]] | None:
+        elements = list_under(document.as_py(), key) if document.is_valid else None
+        return elements and list(map(spellings, elements))
 
     def split_all(documents: pa.Array) -> pa.Array:
         element = pa.struct({"written": pa.string(), "checkable": pa.string()})
-        return pa.array(map(split, documents.to_pylist()), pa.list_(element))
+        return pa.array(map(split, documents), pa.list_(element))
 
     splitter = F.arrow_udf(split_all, "array<struct<written: string, checkable: string>>")
     return splitter.asNondeterministic()(text)

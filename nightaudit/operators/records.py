@@ -45,7 +45,8 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
             "record_json": F.col("element.written"),
         }
     else:
-        elements = "coalesce(ordinary, transform(unusual, x -> try_parse_json(x.checkable)))"
+        parsed = "try_parse_json(coalesce(x.checkable, x.written))"
+        elements = f"coalesce(ordinary, transform(unusual, x -> {parsed}))"
         columns = {"record": F.col("element")}
     return (
         files.withColumn("ordinary", json_values.read_list(text, RECORDS_KEY, with_text))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from nightaudit.functions import json_values, unusual_json
 from nightaudit.operators import records, validation
 from nightaudit.schemas import RESERVATION_FILES
 from tests.support.samples import delivered, document, frame, raw_record
@@ -35,3 +38,36 @@ def test_documents_and_records_reach_python_in_small_batches(spark, monkeypatch)
     files = frame(spark, RESERVATION_FILES, [delivered(n, text) for n in range(60)])
     headers = validation.header_rows(validation.prepare(files))
     assert [row["count"] for row in headers.groupBy("reservation_hash").count().collect()] == [60]
+
+
+def test_splitting_a_document_copies_it_once():
+    text = document(*[raw_record(notes="x" * 2000)] * 1000)
+    tracemalloc.start()
+    try:
+        elements = unusual_json.list_under(text, "data")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(elements) == 1000 and peak < 1.5 * len(text)
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('{"data": [1], "data": [2], "more": [3]}', ["2"]),
+        ('{"data": [1], "data": null}', None),
+        ('{"data": [1]} {}', None),
+        ("[[1]]", None),
+    ],
+)
+def test_only_the_last_list_of_a_single_object_is_split(text, expected):
+    assert unusual_json.list_under(text, "data") == expected
+
+
+def test_an_element_comes_back_twice_only_if_it_is_respelled(spark):
+    text = F.lit('{"data": [{"a": "é"}, 1234567890123456.78e0]}')
+    (elements,) = spark.range(1).select(json_values.read_unusual_list(text, "data")).first()
+    assert list(map(tuple, elements)) == [
+        ('{"a": "é"}', None),
+        ("1234567890123456.78e0", "1234567890123456.78"),
+    ]
