@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nightaudit.session import ship_with_tasks
+from nightaudit.session import PYTHON_BATCH_BYTES, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -100,12 +100,9 @@ def list_files(sub_folders: DataFrame) -> DataFrame:
     )
 
 
-def _from_each_file(
-    folder: Column | str,
-    entry_name: Column | str,
-    read: Callable[[pa.NativeFile], object],
-    result: pa.DataType,
-) -> Column:
+def _read_each(
+    uris: pa.Array, names: pa.Array, read: Callable[[pa.NativeFile], object]
+) -> Iterator[object]:
     def read_one(files: fs.FileSystem, path: str, name: str) -> object:
         try:
             with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
@@ -113,10 +110,19 @@ def _from_each_file(
         except (FileNotFoundError, PermissionError):
             return None
 
+    opened = {uri: open_folder(uri) for uri in uris.unique().to_pylist()}
+    named = zip(uris.to_pylist(), names.to_pylist())
+    return (name and read_one(*opened[uri], name) for uri, name in named)
+
+
+def _from_each_file(
+    folder: Column | str,
+    entry_name: Column | str,
+    read: Callable[[pa.NativeFile], object],
+    result: pa.DataType,
+) -> Column:
     def read_all(uris: pa.Array, names: pa.Array) -> pa.Array:
-        opened = {uri: open_folder(uri) for uri in uris.unique().to_pylist()}
-        named = zip(uris.to_pylist(), names.to_pylist())
-        return pa.array([name and read_one(*opened[uri], name) for uri, name in named], result)
+        return pa.array(list(_read_each(uris, names, read)), result)
 
     return F.arrow_udf(read_all, from_arrow_type(result)).asNondeterministic()(folder, entry_name)
 
@@ -136,18 +142,41 @@ def content_hash(folder: Column | str, entry_name: Column | str) -> Column:
 
 
 def read_document(folder: Column | str, entry_name: Column | str) -> Column:
-    """A struct of a file's ``content_hash`` and whole ``file_text``, null unless it is UTF-8."""
+    """A struct of a file's ``content_hash`` and whole ``file_text``, null unless it is UTF-8.
+
+    A batch of names can stand for any amount of text, so the texts go back in batches of their own.
+    """
+    result = pa.struct({"content_hash": pa.string(), "file_text": pa.string()})
 
-    def read(stream: pa.NativeFile) -> tuple[str, str | None]:
+    def read(stream: pa.NativeFile) -> tuple[str, bytes | None]:
         content = stream.read()
-        try:
-            text = content.decode()
-        except UnicodeDecodeError:
-            text = None
-        return hashlib.sha256(content).hexdigest(), text
+        return hashlib.sha256(content).hexdigest(), content if _is_utf8(content) else None
+
+    def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for uris, names in batches:
+            held, size = [], 0
+            for document in _read_each(uris, names, read):
+                held.append(document)
+                size += len(document[1] or b"") if document else 0
+                if size >= PYTHON_BATCH_BYTES:
+                    yield pa.array(held, result)
+                    held, size = [], 0
+            if held:
+                yield pa.array(held, result)
 
-    result = pa.struct({"content_hash": pa.string(), "file_text": pa.string()})
-    return _from_each_file(folder, entry_name, read, result)
+    return F.arrow_udf(read_all, from_arrow_type(result)).asNondeterministic()(folder, entry_name)
+
+
+def _is_utf8(content: bytes) -> bool:
+    """Checked block by block, since a decoded text can take four times the room of its bytes."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        for start in range(0, len(content), _BLOCK_BYTES):
+            decoder.decode(content[start : start + _BLOCK_BYTES])
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def read_lines(files: DataFrame, folder: str, separator: str) -> DataFrame:

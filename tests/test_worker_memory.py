@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tracemalloc
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from nightaudit.functions import json_values, unusual_json
 from nightaudit.operators import records, validation
 from nightaudit.schemas import RESERVATION_FILES
+from nightaudit.sources import documents
 from tests.support.samples import delivered, document, frame, raw_record
 
 MB = 1 << 20
@@ -71,3 +74,25 @@ def test_an_element_comes_back_twice_only_if_it_is_respelled(spark):
         ('{"a": "é"}', None),
         ("1234567890123456.78e0", "1234567890123456.78"),
     ]
+
+
+def test_files_are_read_in_small_batches(tmp_path, monkeypatch):
+    class InProcess:
+        def __init__(self, function, result):
+            self.asNondeterministic = lambda: lambda *columns: function(iter([columns]))
+
+    texts = [json.dumps(f"{n}é" * 100_000, ensure_ascii=False) for n in range(20)]
+    # The last file is cut off in the middle of a character.
+    contents = [*(text.encode() for text in texts), b"", "é".encode()[:1]]
+    for n, content in enumerate(contents):
+        (tmp_path / str(n)).write_bytes(content)
+    names = pa.array([*map(str, range(len(contents))), "gone", None])
+    monkeypatch.setattr(F, "arrow_udf", InProcess)
+    monkeypatch.setattr(documents, "_BLOCK_BYTES", 1000)
+    batches = list(documents.read_document(pa.repeat(f"file:{tmp_path}", len(names)), names))
+    assert max(batch.nbytes for batch in batches) < 2 * MB
+    expected = [
+        {"content_hash": hashlib.sha256(content).hexdigest(), "file_text": text}
+        for content, text in zip(contents, [*texts, "", None])
+    ]
+    assert pa.concat_arrays(batches).to_pylist() == [*expected, None, None]
