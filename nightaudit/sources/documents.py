@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nightaudit.session import PYTHON_BATCH_BYTES, ship_with_tasks
+from nightaudit.session import PYTHON_BATCH_BYTES, limit_python_batches, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -228,6 +228,7 @@ def written(documents: DataFrame, folder: str) -> DataFrame:
                     stream.write(content.as_buffer())
             yield batch
 
+    limit_python_batches(documents.sparkSession)
     return documents.mapInArrow(write, documents.schema)
 
 

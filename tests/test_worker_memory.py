@@ -96,3 +96,22 @@ def test_files_are_read_in_small_batches(tmp_path, monkeypatch):
         for content, text in zip(contents, [*texts, "", None])
     ]
     assert pa.concat_arrays(batches).to_pylist() == [*expected, None, None]
+
+
+def test_files_are_written_from_small_batches(spark, tmp_path, monkeypatch):
+    rows = spark.range(60, numPartitions=1).selectExpr(
+        "string(id) as entry_name", "repeat('x', 100000) as content"
+    )
+    map_in_arrow = type(rows).mapInArrow
+
+    def small(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > 2 * MB:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def refusing_large_batches(self, function, schema):
+        return map_in_arrow(self, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", refusing_large_batches)
+    documents.write_documents(rows, f"file:{tmp_path}")
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [100_000] * 60
