@@ -2,7 +2,7 @@
 
 A new version can take back any night of its predecessor, however old. So a refresh works out
 what the touched reservations contributed before and contribute now, and applies the difference.
-Only their rows are evaluated.
+Few rows but theirs are evaluated.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators import kpi, nights
-from nightaudit.operators.groups import Filter, key_filter
+from nightaudit.operators.groups import Filter, key_filter, rough_key_filter
 from nightaudit.schemas import HOTEL_NIGHT, RESERVATION, TOTAL, TableSchema
 from nightaudit.sources.folders import staging
 from nightaudit.sources.store import Store
@@ -80,12 +80,15 @@ def refresh(store: Store) -> DataFrame:
 
 
 def _touched(store: Store, first: int, last: int) -> Filter:
-    """A filter for the reservations that gained a header or a segment in some batches."""
+    """A filter for the reservations that gained a header or a segment in some batches.
+
+    Any other reservation that passes counts the same before and after, and so changes no night.
+    """
     headers, segments = (
         table.read_batches(first, last).select(*RESERVATION)
         for table in (store.headers, store.segments)
     )
-    return key_filter(headers.union(segments), RESERVATION)
+    return rough_key_filter(headers.union(segments), RESERVATION)
 
 
 def _totals(store: Store, batch: int, narrow: Filter = lambda rows: rows) -> DataFrame:

@@ -18,6 +18,9 @@ _DEFAULT_LIMITS = {MAX_WINDOW_ROWS: 100_000, MAX_BROADCAST_ROWS: 2_000_000}
 # A large group is cut into at most 2 ** _SEARCH_STEPS chunks, and usually half as many.
 _SEARCH_STEPS = 11
 
+# A rough filter has at most so many words of 64 bits.
+_FILTER_WORDS = 1 << 20
+
 
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
@@ -91,15 +94,31 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Filter:
     return lambda rows: rows.join(distinct, same, "left_semi")
 
 
-def without_known(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
-) -> DataFrame:
+def rough_key_filter(wanted: DataFrame, keys: Sequence[str]) -> Filter:
+    """A filter that keeps all rows of the keys in ``wanted``, and all rows of some other keys.
+
+    It is a Bloom filter of bounded size, so it is always broadcast and the rows are never shuffled.
+    Few other keys pass until ``wanted`` has tens of millions. Both sides must have the same key
+    types.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+        for place in (F.shiftrightunsigned(hashed, shift) % 64 for shift in (46, 52, 58))
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    return lambda rows: rows.join(words, passes, "left_semi")
+
+
+def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not in ``known``, a table that may be far larger.
 
     A plain anti join would shuffle all of ``known``; for a small batch it is only scanned here.
-    ``keys_from`` may offer the same keys as ``rows`` at a lower cost.
     """
-    narrow = key_filter(rows if keys_from is None else keys_from, keys)
+    narrow = key_filter(rows, keys)
     return rows.join(narrow(known.select(*keys)).distinct(), list(keys), "left_anti")
 
 

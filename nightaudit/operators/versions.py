@@ -13,7 +13,7 @@ from nightaudit.operators.groups import (
     first_per_key,
     next_row,
     position,
-    without_known,
+    rough_key_filter,
 )
 from nightaudit.schemas import RESERVATION, VERSION
 
@@ -73,9 +73,15 @@ def unstored(candidates: DataFrame, stored: DataFrame, hashes: Sequence[str]) ->
 
     Of several copies, the earliest file's is kept, so a redelivery never gains a later load time.
     Within that file the last is kept, so it still outranks the records before it.
+
+    The candidates are shuffled once. Stored hashes that may match go along, and outrank all copies.
     """
-    firsts = first_per_key(candidates, hashes, ["ingested_at", "file_id", F.desc("record_pos")])
-    return without_known(firsts, stored, hashes, keys_from=candidates)
+    known = stored.select(*hashes).dropna().transform(rough_key_filter(candidates, hashes))
+    together = candidates.withColumn("_is_new", F.lit(True)).unionByName(
+        known.withColumn("_is_new", F.lit(False)), allowMissingColumns=True
+    )
+    order = ["_is_new", "ingested_at", "file_id", F.desc("record_pos")]
+    return first_per_key(together, hashes, order).where("_is_new").drop("_is_new")
 
 
 def version_history(headers: DataFrame) -> DataFrame:
