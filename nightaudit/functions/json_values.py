@@ -79,25 +79,39 @@ def read_list(text: Column, key: str, as_text: bool = False) -> Column:
 
 
 def read_unusual_list(text: Column, key: str) -> Column:
-    """Each element's ``written`` text, for any standard JSON object.
+    """Each element's ``written`` text, for any standard JSON object and an ASCII key.
 
-    Where Spark cannot take an element as it is written, it also gets a ``checkable`` text.
+    Where Spark cannot take an element as it is written, it also gets a ``checkable`` text. No batch
+    limit cuts a single document, so Python only finds the elements, and the JVM copies them out.
     """
 
-    def spellings(written: str) -> tuple[bytes, str | None]:
+    def locate(bytewise: str, end: int) -> tuple[int, int, bytes | None]:
+        written = bytewise.encode("latin-1").decode()
         respelled = checkable(written)
-        return written.encode(), None if respelled == written else respelled
+        size = len(bytewise)
+        return end - size + 1, size, None if respelled == written else respelled.encode()
 
-    def split(document: pa.Scalar) -> list[tuple[bytes, str | None]] | None:
-        elements = list_under(document.as_py(), key) if document.is_valid else None
-        return elements and list(map(spellings, elements))
+    def split(document: pa.Scalar) -> list[tuple[int, int, bytes | None]] | None:
+        if not document.is_valid:
+            return None
+        # JSON's syntax is ASCII, so each byte can pass for a character. Decoded as UTF-8, a text
+        # takes four times the room as soon as it holds one emoji.
+        return list_under(str(document.as_buffer(), "latin-1"), key, locate)
 
     def split_all(documents: pa.Array) -> pa.Array:
-        element = pa.struct({"written": pa.string(), "checkable": pa.string()})
-        return pa.array(map(split, documents), pa.list_(element))
+        place = pa.struct({"start": pa.int32(), "size": pa.int32(), "checkable": pa.string()})
+        return pa.array(map(split, documents), pa.list_(place))
 
-    splitter = F.arrow_udf(split_all, "array<struct<written: string, checkable: string>>")
-    return splitter.asNondeterministic()(text)
+    def copy_out(found: Column) -> Column:
+        def element(place: Column) -> Column:
+            written = F.substring(found["content"], place["start"], place["size"]).cast("string")
+            return F.struct(written.alias("written"), place["checkable"].alias("checkable"))
+
+        return F.transform(found["places"], element)
+
+    splitter = F.arrow_udf(split_all, "array<struct<start: int, size: int, checkable: string>>")
+    places = splitter.asNondeterministic()(text)
+    return _using(F.struct(places.alias("places"), text.cast("binary").alias("content")), copy_out)
 
 
 def json_type(value: Column | str) -> Column:

@@ -31,7 +31,6 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     json_values.allow_repeated_keys(files.sparkSession)
     limit_python_batches(files.sparkSession)
     text = F.when(is_json(), F.col("file_text"))
-    refused = F.when(F.isnull("ordinary"), text)
     file_status = (
         F.when(~is_json(), "ignored")
         .when(F.isnull("ordinary") & F.isnull("unusual"), "unreadable")
@@ -50,7 +49,8 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
         columns = {"record": F.col("element")}
     return (
         files.withColumn("ordinary", json_values.read_list(text, RECORDS_KEY, with_text))
-        .withColumn("unusual", json_values.read_unusual_list(refused, RECORDS_KEY))
+        .withColumn("refused", F.when(F.isnull("ordinary"), text))
+        .withColumn("unusual", json_values.read_unusual_list(F.col("refused"), RECORDS_KEY))
         .withColumns({"file_status": file_status, "elements": F.expr(elements)})
         .select(
             "file_id",

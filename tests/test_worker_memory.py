@@ -115,3 +115,46 @@ def test_files_are_written_from_small_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", refusing_large_batches)
     documents.write_documents(rows, f"file:{tmp_path}")
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [100_000] * 60
+
+
+@pytest.fixture
+def frugal_workers(monkeypatch):
+    """Fail a Python function that needs twice the room of a text too large for a batch."""
+    arrow_udf = F.arrow_udf
+
+    def measuring(function, result):
+        def guarded(texts: pa.Array) -> pa.Array:
+            if texts.nbytes < 2 * MB:
+                return function(texts)
+            # Arrow imports further modules on first use.
+            function(texts[:0])
+            tracemalloc.start()
+            try:
+                returned = function(texts)
+                needed = tracemalloc.get_traced_memory()[1] + returned.nbytes
+            finally:
+                tracemalloc.stop()
+            if needed > 2 * texts.nbytes:
+                raise MemoryError(f"{needed} bytes for a text of {texts.nbytes}")
+            return returned
+
+        return arrow_udf(guarded, result)
+
+    monkeypatch.setattr(F, "arrow_udf", measuring)
+
+
+def resent_records() -> list[str]:
+    """More records than fit in a batch, with characters of every width in UTF-8."""
+    sent = (raw_record(f"é€🛎{n}", notes="x" * 5000) for n in range(500))
+    return [json.dumps(record, ensure_ascii=False) for record in sent]
+
+
+def file_of(spark, *elements: str):
+    text = f'{{"é": "🛎", "data": [ {" , ".join(elements)}\n]}}'
+    return frame(spark, RESERVATION_FILES, [delivered(1, text)])
+
+
+def test_a_large_unusual_document_is_split_without_copies_of_its_elements(spark, frugal_workers):
+    elements = ["7", *resent_records(), '"\\u00e9é"']
+    scanned = records.scan_records(file_of(spark, *elements), with_text=True)
+    assert dict(scanned.select("record_pos", "record_json").collect()) == dict(enumerate(elements))
