@@ -158,3 +158,13 @@ def test_a_large_unusual_document_is_split_without_copies_of_its_elements(spark,
     elements = ["7", *resent_records(), '"\\u00e9é"']
     scanned = records.scan_records(file_of(spark, *elements), with_text=True)
     assert dict(scanned.select("record_pos", "record_json").collect()) == dict(enumerate(elements))
+
+
+def test_headers_of_a_large_document_need_little_room_despite_a_stray_element(
+    spark, frugal_workers
+):
+    ordinary, unusual = (
+        validation.header_rows(validation.prepare(file_of(spark, *elements))).collect()
+        for elements in (resent_records(), [*resent_records(), "7"])
+    )
+    assert len(ordinary) == 500 and unusual == ordinary
