@@ -8,7 +8,7 @@ moved or deleted, which also suits object stores. A table takes one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.operators.groups import first_per_key
 from nightaudit.schemas import TableSchema
-from nightaudit.session import ship_with_tasks
+from nightaudit.session import PYTHON_BATCH_BYTES, ship_with_tasks
 from nightaudit.sources.documents import open_folder
 from nightaudit.sources.folders import Folder
 
@@ -89,12 +89,17 @@ def _files_of_batches(table: str, log: str, through: int | None, announced: Batc
     yield pa.record_batch({"file": pa.array(found, pa.string())})
 
 
-def _rows_of_files(named: Batches) -> Batches:
+def _rows_of_files(named: Batches, columns: Sequence[str] | None = None) -> Batches:
+    """A row can be a whole document, so batches are sized by the stored width of the rows."""
     for uri in (uri for batch in named for uri in batch["file"].to_pylist()):
         files, path = open_folder(uri)
-        with pq.ParquetFile(path, filesystem=files) as file:
+        with pq.ParquetFile(
+            path, filesystem=files, buffer_size=PYTHON_BATCH_BYTES, pre_buffer=False
+        ) as file:
             for group in range(file.num_row_groups):
-                yield from file.iter_batches(8192, [group])
+                stored = file.metadata.row_group(group)
+                fitting = PYTHON_BATCH_BYTES * stored.num_rows // max(stored.total_byte_size, 1)
+                yield from file.iter_batches(min(max(fitting, 1), 8192), [group], columns)
 
 
 def _scan(
@@ -117,10 +122,13 @@ class PlainParquet:
     def read(self, through: int | None = None, months: Months = None) -> DataFrame:
         return _scan(self._spark, self._schema, [self._path])
 
-    def read_stream(self, through: int | None = None, **options: str) -> DataFrame:
+    def read_stream(
+        self, through: int | None = None, *, columns: Sequence[str] | None = None, **options: str
+    ) -> DataFrame:
         # A file stream takes a single file only through a glob pattern.
         pattern = f"{self._path[:-1]}[{self._path[-1]}]"
-        return self._spark.readStream.schema(self._schema.ddl).options(**options).parquet(pattern)
+        rows = self._spark.readStream.schema(self._schema.ddl).options(**options).parquet(pattern)
+        return rows.select(*columns) if columns else rows
 
 
 class Base(NamedTuple):
@@ -188,15 +196,21 @@ class Table:
         return self._rows_of([w for w in writes if w.kind == _ADDED and w.batch >= first])
 
     def read_stream(
-        self, through: int | None = None, batches_per_trigger: int = 64, **options: str
+        self,
+        through: int | None = None,
+        batches_per_trigger: int = 64,
+        *,
+        columns: Sequence[str] | None = None,
+        **options: str,
     ) -> DataFrame:
         """The table's rows, and those of each further batch once it shows in :meth:`read`.
 
         Spark's file stream follows the commit markers of the ledger, and tasks read the files that
         these stand for. A stream that is behind a compaction gets the compacted contents, so rows
         may come again. The options, such as ``maxBytesPerTrigger``, are for a base of plain
-        Parquet.
+        Parquet. Only ``columns`` are read if they are given; a later ``select`` saves no reading.
         """
+        shape = self.schema.empty(self.spark).select(*(columns or ["*"])).schema
         uri, log = (Folder(self.spark, table.path).uri() for table in (self, self._ledger or self))
         # Through a glob pattern, the folder need not exist yet.
         markers = self.spark.readStream.option("maxFilesPerTrigger", batches_per_trigger).text(
@@ -207,11 +221,12 @@ class Table:
             .coalesce(1)
             .mapInArrow(lambda names: _files_of_batches(uri, log, through, names), "file string")
             .repartition("file")
-            .mapInArrow(_rows_of_files, self.schema.ddl)
+            .mapInArrow(lambda named: _rows_of_files(named, columns), shape)
         )
         if not self._base:
             return stream
-        return self._base.rows.read_stream(self._base.through, **options).union(stream)
+        earlier = self._base.rows.read_stream(self._base.through, columns=columns, **options)
+        return earlier.union(stream)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as the given batch, in place of any earlier attempt at that batch."""

@@ -104,6 +104,6 @@ def start_daily_kpi(
                 kpi_table.refresh(store)
 
     kpi_table.refresh(store)
-    arrivals = reservation_files.read_stream(**options).select("polled_at", "file_id")
+    arrivals = reservation_files.read_stream(columns=["polled_at", "file_id"], **options)
     name = kpi_table.DAILY_KPI.name
     return batches.start(arrivals, load_through_horizon, store, name, interval_minutes)

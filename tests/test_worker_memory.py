@@ -7,13 +7,15 @@ import json
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nightaudit import Store
 from nightaudit.functions import json_values, unusual_json
 from nightaudit.operators import records, validation
 from nightaudit.schemas import RESERVATION_FILES
-from nightaudit.sources import documents
+from nightaudit.sources import documents, tables
 from tests.support.samples import delivered, document, frame, raw_record
 
 MB = 1 << 20
@@ -168,3 +170,27 @@ def test_headers_of_a_large_document_need_little_room_despite_a_stray_element(
         for elements in (resent_records(), [*resent_records(), "7"])
     )
     assert len(ordinary) == 500 and unusual == ordinary
+
+
+def test_a_table_of_documents_streams_in_small_batches(tmp_path):
+    stored = pa.Table.from_pylist([delivered(n, f"{n:05}" * 20_000) for n in range(60)])
+    pq.write_table(stored, tmp_path / "rows.parquet")
+    named = pa.record_batch({"file": [f"file:{tmp_path}/rows.parquet"]})
+    batches = list(tables._rows_of_files(iter([named])))
+    assert max(batch.nbytes for batch in batches) < 2 * MB
+    assert pa.Table.from_batches(batches).to_pylist() == stored.to_pylist()
+
+
+def test_a_stream_reads_only_the_named_columns(spark, tmp_path):
+    archive = Store.create(spark, str(tmp_path / "store")).reservation_files
+    file, arrived = delivered(7, document()), []
+    blank = dict.fromkeys(archive.schema.names())
+    archive.append(spark.createDataFrame([blank | file], archive.schema.ddl), 1)
+    (
+        archive.read_stream(columns=["polled_at", "file_id"])
+        .writeStream.foreachBatch(lambda rows, _: arrived.extend(rows.collect()))
+        .trigger(availableNow=True)
+        .start(checkpointLocation=str(tmp_path / "progress"))
+        .awaitTermination()
+    )
+    assert arrived == [(file["polled_at"], 7)]
