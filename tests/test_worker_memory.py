@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import tracemalloc
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from nightaudit import Store
 from nightaudit.functions import json_values, unusual_json
+from nightaudit.jobs import load
 from nightaudit.operators import records, validation
 from nightaudit.schemas import RESERVATION_FILES
 from nightaudit.sources import documents, tables
-from tests.support.samples import delivered, document, frame, raw_record
+from nightaudit.sources.folders import materialize
+from tests.support.samples import delivered, document, frame, raw_record, raw_segment
 
 MB = 1 << 20
 
@@ -194,3 +197,15 @@ def test_a_stream_reads_only_the_named_columns(spark, tmp_path):
         .awaitTermination()
     )
     assert arrived == [(file["polled_at"], 7)]
+
+
+def test_segments_of_a_large_document_need_little_room_despite_a_long_number(
+    spark, frugal_workers, tmp_path
+):
+    amount = "1234567890123456.78e0"
+    costly = json.dumps(raw_record("costly", raw_segment(net="@"))).replace('"@"', amount)
+    prepared = materialize(validation.prepare(file_of(spark, *resent_records(), costly)))
+    store = Store.create(spark, str(tmp_path))
+    load.append_segments(store, prepared, 1)
+    stored = store.segments.read_batches(1).select("reservation_id", "revenue_net_amount").collect()
+    assert len(stored) == 501 and dict(stored)["costly"] == Decimal(amount)
