@@ -109,6 +109,7 @@ def explode_segments(records: DataFrame) -> DataFrame:
 
 def fingerprint_records(records: DataFrame) -> DataFrame:
     """Each record's content ``fingerprint``, and how many records (``copies``) share it."""
+    limit_python_batches(records.sparkSession)
     hashed = materialize(
         records.select(*RECORD, fingerprint(canonical_json("record_json")).alias("fingerprint"))
     )

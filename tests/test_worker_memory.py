@@ -209,3 +209,12 @@ def test_segments_of_a_large_document_need_little_room_despite_a_long_number(
     load.append_segments(store, prepared, 1)
     stored = store.segments.read_batches(1).select("reservation_id", "revenue_net_amount").collect()
     assert len(stored) == 501 and dict(stored)["costly"] == Decimal(amount)
+
+
+def test_records_from_any_source_are_fingerprinted_in_small_batches(spark, frugal_workers):
+    text = json.dumps({"notes": "x" * 100_000})
+    kept = spark.range(60, numPartitions=1).select(
+        F.col("id").alias("file_id"), F.lit(0).alias("record_pos"), F.lit(text).alias("record_json")
+    )
+    hashed = records.fingerprint_records(kept).select("fingerprint", "copies")
+    assert hashed.collect() == [(hashlib.sha256(text.encode()).hexdigest(), 60)] * 60
