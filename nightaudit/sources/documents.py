@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import os
 import posixpath
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -52,6 +55,15 @@ def _name_of(entry: fs.FileInfo) -> str:
         return problem.object.decode(errors="backslashreplace")
 
 
+def _entries_in(files: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """Arrow returns a listing only whole, so a mounted folder is read entry by entry instead."""
+    if isinstance(files, fs.LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(path.encode()) as entries:
+            yield from (files.get_file_info([entry.path])[0] for entry in entries)
+    else:
+        yield from files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+
 def list_sub_folders(folders: DataFrame) -> DataFrame:
     """Repeat each row for the ``sub_folder`` '' and for each dated one in its ``folder``."""
 
@@ -70,18 +82,17 @@ def list_sub_folders(folders: DataFrame) -> DataFrame:
 def list_files(sub_folders: DataFrame) -> DataFrame:
     """Repeat each row for the ``entry_name``, size and time of each file in its ``sub_folder``."""
 
-    def entries_of(folder: str, sub_folder: str) -> list[fs.FileInfo]:
+    def entries_of(folder: str, sub_folder: str) -> Iterator[fs.FileInfo]:
         files, path = open_folder(posixpath.join(folder, sub_folder))
         # Only a marker that was there before the listing began proves the listing complete.
         was_closed = files.get_file_info(f"{path}/{CLOSING_MARKER}").is_file
-        entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return [e for e in entries if e.is_file and (was_closed or _name_of(e) != CLOSING_MARKER)]
+        entries = _entries_in(files, path)
+        return (e for e in entries if e.is_file and (was_closed or _name_of(e) != CLOSING_MARKER))
 
     def list_all(batches: Batches) -> Batches:
         for row in (row for batch in batches for row in batch.to_pylist()):
             entries = entries_of(row["folder"], row["sub_folder"])
-            for start in range(0, len(entries), 10_000):
-                part = entries[start : start + 10_000]
+            while part := list(islice(entries, 10_000)):
                 names = [posixpath.join(row["sub_folder"], _name_of(entry)) for entry in part]
                 yield pa.record_batch(
                     {

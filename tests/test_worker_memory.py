@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import tracemalloc
 from decimal import Decimal
 
@@ -218,3 +219,35 @@ def test_records_from_any_source_are_fingerprinted_in_small_batches(spark, fruga
     )
     hashed = records.fingerprint_records(kept).select("fingerprint", "copies")
     assert hashed.collect() == [(hashlib.sha256(text.encode()).hexdigest(), 60)] * 60
+
+
+def test_a_crowded_folder_is_not_listed_whole_before_its_first_files_go_on(tmp_path):
+    class InProcess:
+        def __init__(self, **row):
+            batches = [pa.RecordBatch.from_pylist([row])]
+            self.mapInArrow = lambda function, schema: function(iter(batches))
+
+    names = {f"{n}.json" for n in range(10_050)}
+    for name in names:
+        (tmp_path / name).touch()
+    folder = InProcess(file_kind="reservations", folder=f"file:{tmp_path}", sub_folder="")
+    listing = documents.list_files(folder)
+    later = names - set(next(listing)["entry_name"].to_pylist())
+    for name in later:
+        (tmp_path / name).write_text("{}")
+    (rest,) = (batch.to_pydict() for batch in listing)
+    assert set(rest["entry_name"]) == later and rest["size_bytes"] == [2] * 50
+
+
+def test_a_listing_follows_links_and_survives_odd_entries(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}")
+    (tmp_path / os.fsdecode(b"\xff.json")).touch()
+    (tmp_path / "folder").mkdir()
+    for name, target in {"link": "a.json", "broken": "gone", "loop": "loop"}.items():
+        (tmp_path / name).symlink_to(target)
+    folders = spark.createDataFrame(
+        [("reservations", f"file:{tmp_path}", name) for name in ("", "gone")],
+        "file_kind string, folder string, sub_folder string",
+    )
+    listed = documents.list_files(folders).select("entry_name", "size_bytes").collect()
+    assert sorted(listed) == [("\\xff.json", 0), ("a.json", 2), ("link", 2)]
