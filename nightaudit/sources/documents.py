@@ -159,26 +159,37 @@ def read_document(folder: Column | str, entry_name: Column | str) -> Column:
     """
     result = pa.struct({"content_hash": pa.string(), "file_text": pa.string()})
 
-    def read(stream: pa.NativeFile) -> tuple[str, bytes | None]:
-        content = stream.read()
+    def read(stream: pa.NativeFile) -> tuple[str, bytearray | None]:
+        content = bytearray()
+        while block := stream.read(_BLOCK_BYTES):
+            content += block
         return hashlib.sha256(content).hexdigest(), content if _is_utf8(content) else None
 
+    def in_place(digest: str, content: bytearray) -> pa.Array:
+        offsets = pa.array([0, len(content)], pa.int32()).buffers()[1]
+        text = pa.StringArray.from_buffers(1, offsets, pa.py_buffer(content))
+        return pa.StructArray.from_arrays([pa.array([digest]), text], fields=list(result))
+
     def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for uris, names in batches:
             held, size = [], 0
             for document in _read_each(uris, names, read):
-                held.append(document)
                 size += len(document[1] or b"") if document else 0
-                if size >= PYTHON_BATCH_BYTES:
+                if size < PYTHON_BATCH_BYTES:
+                    held.append(document)
+                    continue
+                if held:
                     yield pa.array(held, result)
-                    held, size = [], 0
+                # The text that fills a batch may be of any size, so it goes alone and uncopied.
+                yield in_place(*document)
+                held, size = [], 0
             if held:
                 yield pa.array(held, result)
 
     return F.arrow_udf(read_all, from_arrow_type(result)).asNondeterministic()(folder, entry_name)
 
 
-def _is_utf8(content: bytes) -> bool:
+def _is_utf8(content: bytearray) -> bool:
     """Checked block by block, since a decoded text can take four times the room of its bytes."""
     decoder = codecs.getincrementaldecoder("utf-8")()
     try:

@@ -251,3 +251,22 @@ def test_a_listing_follows_links_and_survives_odd_entries(spark, tmp_path):
     )
     listed = documents.list_files(folders).select("entry_name", "size_bytes").collect()
     assert sorted(listed) == [("\\xff.json", 0), ("a.json", 2), ("link", 2)]
+
+
+def test_a_large_file_goes_back_uncopied_and_in_its_place(tmp_path, monkeypatch):
+    class InProcess:
+        def __init__(self, function, result):
+            self.asNondeterministic = lambda: lambda *columns: function(iter([columns]))
+
+    texts = ["[]", json.dumps("é" * 2 * MB, ensure_ascii=False), json.dumps("x" * 2 * MB), "{}"]
+    for n, text in enumerate(texts):
+        (tmp_path / str(n)).write_bytes(text.encode())
+    names = pa.array(map(str, range(len(texts))))
+    monkeypatch.setattr(F, "arrow_udf", InProcess)
+    before = pa.total_allocated_bytes()
+    batches = list(documents.read_document(pa.repeat(f"file:{tmp_path}", len(names)), names))
+    assert pa.total_allocated_bytes() - before < MB
+    assert pa.concat_arrays(batches).to_pylist() == [
+        {"content_hash": hashlib.sha256(text.encode()).hexdigest(), "file_text": text}
+        for text in texts
+    ]
