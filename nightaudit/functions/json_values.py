@@ -5,13 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from nightaudit.functions.unusual_json import INEXACT_NUMBER, checkable, list_under
+from pyspark.sql.pandas.types import from_arrow_type
+
+from nightaudit.functions.unusual_json import (
+    INEXACT_NUMBER,
+    ListInPieces,
+    bytewise,
+    checkable,
+    decoded,
+    list_under,
+)
+from nightaudit.session import PYTHON_BATCH_BYTES
 
 LIST = "array<variant>"
 
+_PIECE_BYTES = PYTHON_BATCH_BYTES // 2
+
 # The first letters of a variant's SQL type, and the JSON type that it stands for. Dates and
 # timestamps occur only in variants that were made from typed columns.
 _SCALAR_TYPES = """map(
@@ -55,7 +66,7 @@ def read_list(text: Column, key: str, as_text: bool = False) -> Column:
     """The list under a key of an ordinary JSON object, as variants or as JSON texts; else null.
 
     Each element becomes a value of its own, so the text may be larger than a variant can be. What
-    this refuses, or would not keep exact, is left to :func:`read_unusual_list`.
+    this refuses, or would not keep exact, is left to :func:`with_unusual_list`.
     """
     sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
     elements = "array<string>" if as_text else LIST
@@ -78,40 +89,74 @@ def read_list(text: Column, key: str, as_text: bool = False) -> Column:
     return F.when(~text.rlike(unusual), _using(F.from_json(sealed, schema, strict), unseal))
 
 
-def read_unusual_list(text: Column, key: str) -> Column:
-    """Each element's ``written`` text, for any standard JSON object and an ASCII key.
+def _piece(content: Column, turn: Column, count: Column) -> Column:
+    return F.struct(content.alias("content"), turn.alias("turn"), count.alias("count"))
+
+
+def _pieces(content: Column) -> Column:
+    """Short content as one piece; any other in pieces, twice over, for :class:`ListInPieces`."""
+    count = F.greatest(F.ceil(F.length(content) / _PIECE_BYTES).cast("int"), F.lit(1))
 
-    Where Spark cannot take an element as it is written, it also gets a ``checkable`` text. No batch
-    limit cuts a single document, so Python only finds the elements, and the JVM copies them out.
+    def piece(turn: Column) -> Column:
+        start = turn % count * _PIECE_BYTES + 1
+        return _piece(F.substring(content, start, _PIECE_BYTES), turn, count)
+
+    return F.transform(F.sequence(F.lit(0), F.when(count > 1, 2 * count - 1).otherwise(0)), piece)
+
+
+def _read_piece(piece: Column, key: str) -> Column:
+    """The ``elements`` that a piece completes and the ``position`` of the first, if there is news.
+
+    The pieces of a text must follow each other in one task.
     """
+    element = pa.struct({"written": pa.string(), "checkable": pa.string()})
+    result = pa.struct({"position": pa.int32(), "elements": pa.list_(element)})
+    reading = None
 
-    def locate(bytewise: str, end: int) -> tuple[int, int, bytes | None]:
-        written = bytewise.encode("latin-1").decode()
+    def describe(written: str) -> tuple[str, str | None]:
         respelled = checkable(written)
-        size = len(bytewise)
-        return end - size + 1, size, None if respelled == written else respelled.encode()
-
-    def split(document: pa.Scalar) -> list[tuple[int, int, bytes | None]] | None:
-        if not document.is_valid:
+        return written, None if respelled == written else respelled
+
+    def read(content: bytes | None, turn: int, count: int) -> tuple[int, list | None] | None:
+        nonlocal reading
+        if count == 1:
+            return 0, None if content is None else list_under(bytewise(content), key, decoded)
+        if turn == 0:
+            reading = ListInPieces(key, count)
+        return reading.read(turn, content)
+
+    def split(piece: dict) -> tuple[int, list | None] | None:
+        if (news := read(**piece)) is None:
             return None
-        # JSON's syntax is ASCII, so each byte can pass for a character. Decoded as UTF-8, a text
-        # takes four times the room as soon as it holds one emoji.
-        return list_under(str(document.as_buffer(), "latin-1"), key, locate)
+        position, texts = news
+        return position, texts and list(map(describe, texts))
 
-    def split_all(documents: pa.Array) -> pa.Array:
-        place = pa.struct({"start": pa.int32(), "size": pa.int32(), "checkable": pa.string()})
-        return pa.array(map(split, documents), pa.list_(place))
+    def split_all(pieces: pa.Array) -> pa.Array:
+        return pa.array(list(map(split, pieces.to_pylist())), result)
 
-    def copy_out(found: Column) -> Column:
-        def element(place: Column) -> Column:
-            written = F.substring(found["content"], place["start"], place["size"]).cast("string")
-            return F.struct(written.alias("written"), place["checkable"].alias("checkable"))
+    return F.arrow_udf(split_all, from_arrow_type(result)).asNondeterministic()(piece)
 
-        return F.transform(found["places"], element)
 
-    splitter = F.arrow_udf(split_all, "array<struct<start: int, size: int, checkable: string>>")
-    places = splitter.asNondeterministic()(text)
-    return _using(F.struct(places.alias("places"), text.cast("binary").alias("content")), copy_out)
+def read_unusual_list(text: Column, key: str) -> Column:
+    """Each element's ``written`` text, for any standard JSON object and an ASCII key.
+
+    Where Spark cannot take an element as it is written, it also gets a ``checkable`` text. Python
+    gets each text whole; for texts that may be long, use :func:`with_unusual_list`.
+    """
+    return _read_piece(_piece(text.cast("binary"), F.lit(0), F.lit(1)), key)["elements"]
+
+
+def with_unusual_list(rows: DataFrame, name: str, text: Column, key: str) -> DataFrame:
+    """Add a struct of the ``elements`` of :func:`read_unusual_list`, from a ``position`` on.
+
+    No batch limit cuts a single value, so a long text goes to Python in pieces, and its elements
+    come back over several rows. A row without elements stays one row.
+    """
+    return (
+        rows.withColumn(name, F.explode_outer(_using(text.cast("binary"), _pieces)))
+        .withColumn(name, _read_piece(F.col(name), key))
+        .where(F.isnotnull(name))
+    )
 
 
 def json_type(value: Column | str) -> Column:

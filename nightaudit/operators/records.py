@@ -26,7 +26,7 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
     """Like :func:`scan_records`, but a file without records keeps a row with null ``record_pos``.
 
     ``file_status`` is 'ignored', 'unreadable' or 'readable'. One pass thus accounts for all files.
-    Each document is split once, in the JVM; only those it refuses are handed to Python.
+    Each document is split once, in the JVM; only those it refuses go to Python, in pieces.
     """
     json_values.allow_repeated_keys(files.sparkSession)
     limit_python_batches(files.sparkSession)
@@ -47,20 +47,22 @@ def scan_files(files: DataFrame, *, with_text: bool = False) -> DataFrame:
         parsed = "try_parse_json(coalesce(x.checkable, x.written))"
         elements = f"coalesce(ordinary, transform(unusual, x -> {parsed}))"
         columns = {"record": F.col("element")}
+    tried = files.withColumn("ordinary", json_values.read_list(text, RECORDS_KEY, with_text))
+    refused = F.when(F.isnull("ordinary"), text)
     return (
-        files.withColumn("ordinary", json_values.read_list(text, RECORDS_KEY, with_text))
-        .withColumn("refused", F.when(F.isnull("ordinary"), text))
-        .withColumn("unusual", json_values.read_unusual_list(F.col("refused"), RECORDS_KEY))
+        json_values.with_unusual_list(tried, "part", refused, RECORDS_KEY)
+        .withColumns({"unusual": F.col("part.elements"), "first_pos": F.col("part.position")})
         .withColumns({"file_status": file_status, "elements": F.expr(elements)})
         .select(
             "file_id",
             F.expr("file_name as source_filename"),
             F.expr("polled_at as ingested_at"),
             "file_status",
+            "first_pos",
             F.posexplode_outer("elements").alias("record_pos", "element"),
         )
-        .withColumns(columns)
-        .drop("element")
+        .withColumns({"record_pos": F.expr("first_pos + record_pos"), **columns})
+        .drop("first_pos", "element")
         .withColumn("raw_segments", json_values.member("record", SEGMENTS_KEY, LIST))
     )
 

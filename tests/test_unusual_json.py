@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from nightaudit.functions import unusual_json
+from nightaudit.functions import json_values, unusual_json
 from nightaudit.operators import records, validation
 from nightaudit.schemas import RESERVATION_FILES
 from tests.support.compare import tuples_of
@@ -79,3 +79,52 @@ def test_the_split_passes_on_only_good_segments(spark):
     assert contents(accepted) == [sent[0], raw_record("B", good, notes=None)]
     assert tuples_of(accepted.selectExpr("size(raw_segments)")) == [(1,), (1,)]
     assert contents(quarantined) == sent[1:]
+
+
+def list_in_pieces(text: str, size: int) -> list[str] | None:
+    content = text.encode()
+    pieces = [content[at : at + size] for at in range(0, len(content), size)]
+    reading = unusual_json.ListInPieces("data", len(pieces))
+    parts = [part for piece in enumerate(pieces * 2) if (part := reading.read(*piece))]
+    return None if parts == [(0, None)] else [text for _, texts in parts for text in texts]
+
+
+# Those from the fourth on are spoiled on purpose.
+AWKWARD_DOCUMENTS = [
+    r'{"é": {"data": [0]}, "data": [-12.5e+10, false, "é🛎🛎\\\" and so on", [{}]]} ',
+    '{"data": [1, 2], "data": [{"a": [null, "a rather long \\" text"]}, 4], "more": [5]}',
+    '{"data": [1234567890123456789], "data": []}',
+    '{"data": [1], "data": {"data": [2]}}',
+    '{"data": [1, 2]} {"data": [3, 4, 5]}',
+    '{"data": [1, 2, NaN, 3, 4, 5, 6, 7]}',
+    '{"data": [1, 2,], "more": [3, 4, 5]}',
+    '{"data": [1, 2], "more": [3, 4, 5}}',
+    '{"data": [1, 2], "more": [3, 4, 5]',
+    '[{"data": [1, 2]}]',
+    " " * 20,
+]
+
+
+@pytest.mark.parametrize("text", AWKWARD_DOCUMENTS)
+def test_a_document_may_be_cut_anywhere(text):
+    for size in range(1, len(text.encode()) + 1):
+        assert list_in_pieces(text, size) == unusual_json.list_under(text, "data")
+
+
+@given(st.lists(VALUES, max_size=3), st.booleans(), st.integers(1, 50))
+def test_pieces_give_the_elements_of_the_whole(values, escaped, size):
+    text = json.dumps({"a": values, "data": values}, ensure_ascii=escaped)
+    assert list_in_pieces(text, size) == [json.dumps(one, ensure_ascii=escaped) for one in values]
+
+
+@pytest.mark.parametrize("with_text", [False, True])
+def test_files_scan_alike_whole_and_in_pieces(spark, configure, monkeypatch, with_text):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    files = files_of(spark, *AWKWARD_DOCUMENTS, document(raw_record()), "", None).coalesce(2)
+
+    def scanned() -> list[str]:
+        return sorted(records.scan_files(files, with_text=with_text).toJSON().collect())
+
+    whole = scanned()
+    monkeypatch.setattr(json_values, "_PIECE_BYTES", 7)
+    assert scanned() == whole and len(whole) == 18

@@ -270,3 +270,47 @@ def test_a_large_file_goes_back_uncopied_and_in_its_place(tmp_path, monkeypatch)
         {"content_hash": hashlib.sha256(text.encode()).hexdigest(), "file_text": text}
         for text in texts
     ]
+
+
+@pytest.fixture
+def small_workers(monkeypatch):
+    """Fail a Python function that gets over 2 MB at once."""
+    arrow_udf = F.arrow_udf
+
+    def measuring(function, result):
+        def guarded(values: pa.Array) -> pa.Array:
+            if values.nbytes > 2 * MB:
+                raise MemoryError(f"a batch of {values.nbytes} bytes")
+            return function(values)
+
+        return arrow_udf(guarded, result)
+
+    monkeypatch.setattr(F, "arrow_udf", measuring)
+
+
+def test_headers_come_from_a_document_that_no_worker_gets_whole(spark, small_workers):
+    sent = resent_records()
+    headers = validation.header_rows(validation.prepare(file_of(spark, "7", *sent)))
+    canonical = (json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False) for text in sent)
+    hashes = [hashlib.sha256(text.encode()).hexdigest() for text in canonical]
+    found = headers.select("record_pos", "reservation_hash").collect()
+    assert sorted(found) == list(enumerate(hashes, 1))
+
+
+# All but the first layout are spoiled on purpose.
+@pytest.mark.parametrize(
+    ("layout", "expected"),
+    [('{"data": [@]}', 4000), ('{"data": [@', 0), ('{"data": [{?}, @]}', 0), ('{"rows": [@]}', 0)],
+)
+def test_reading_in_pieces_holds_little_of_a_document(layout, expected):
+    content = layout.replace("@", ",".join([json.dumps({"notes": "x" * 1000})] * 4000)).encode()
+    pieces = [content[at : at + 20_000] for at in range(0, len(content), 20_000)]
+    reading = unusual_json.ListInPieces("data", len(pieces))
+    tracemalloc.start()
+    try:
+        parts = filter(None, (reading.read(*piece) for piece in enumerate(pieces * 2)))
+        elements = sum(len(texts or ()) for _, texts in parts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert elements == expected and peak < len(content) / 10
