@@ -65,9 +65,12 @@ def _around(spelled: str, list_key: str, entries: list[str]) -> dict:
 def _cut_unusual(
     text: str, list_key: str, labels: Sequence[str], number: Callable[[str], str]
 ) -> dict:
-    members = dict(members_of(respell(text, number)))
-    listed = members.get(list_key, "")
-    entries = [entry for _, entry in members_of(listed)] if listed[:1] == "[" else []
+    members = dict(members_of(text))
+    entries = []
+    # The list is nearly all of a long record, so its entries are respelled one at a time.
+    if (listed := members.pop(list_key, ""))[:1] == "[":
+        entries = [respell(entry, number) for _, entry in members_of(listed)]
+    members = {key: respell(value, number) for key, value in members.items()}
     parts = _around(spell_object(members | {list_key: "NaN"}), list_key, entries)
     for label in labels:
         if (value := members.get(label, "null")) != "null":
@@ -79,8 +82,18 @@ def _cut_around(text: str | None, list_key: str, labels: Sequence[str]) -> dict
     if not text or text[0] != "{":
         return None
     if not _is_ordinary_object(text):
-        written = _cut_unusual(text, list_key, (), str)
-        return _cut_unusual(text, list_key, labels, _canonical_number) | {"written": written}
+        alters_a_number = False
+
+        def number(written: str) -> str:
+            nonlocal alters_a_number
+            spelled = _canonical_number(written)
+            alters_a_number |= spelled != written
+            return spelled
+
+        parts = _cut_unusual(text, list_key, labels, number)
+        if alters_a_number:
+            parts["written"] = _cut_unusual(text, list_key, (), str)
+        return parts
     record = json.loads(text)
     listed = record.get(list_key)
     entries = list(map(_spell, listed)) if isinstance(listed, list) else []

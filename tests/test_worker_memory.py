@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightaudit import Store
-from nightaudit.functions import json_values, unusual_json
+from nightaudit.functions import fingerprints, json_values, unusual_json
 from nightaudit.jobs import load
 from nightaudit.operators import records, validation
 from nightaudit.schemas import RESERVATION_FILES
@@ -314,3 +314,35 @@ def test_reading_in_pieces_holds_little_of_a_document(layout, expected):
     finally:
         tracemalloc.stop()
     assert elements == expected and peak < len(content) / 10
+
+
+def test_segments_load_from_a_large_document_full_of_long_amounts(spark, small_workers, tmp_path):
+    amounts = {f"r{n}": f"1234567890123{n:03}.78e0" for n in range(500)}
+    sent = (
+        json.dumps(raw_record(name, raw_segment(net="@"), notes="x" * 5000)).replace('"@"', amount)
+        for name, amount in amounts.items()
+    )
+    store = Store.create(spark, str(tmp_path))
+    load.append_segments(store, materialize(validation.prepare(file_of(spark, *sent))), 1)
+    stored = store.segments.read_batches(1).select("reservation_id", "revenue_net_amount").collect()
+    assert sorted(stored) == sorted((name, Decimal(amount)) for name, amount in amounts.items())
+
+
+def test_a_record_of_many_segments_is_spelled_one_segment_at_a_time():
+    segments = [raw_segment(net=f"{n}.50") for n in range(2000)]
+    text = json.dumps(raw_record("block", *segments))
+    tracemalloc.start()
+    try:
+        parts = fingerprints._cut_around(text, "stay_dates", ())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert parts["entries"] == [json.dumps(segment, sort_keys=True) for segment in segments]
+    assert peak < 3 * len(text)
+
+
+def test_a_record_of_many_segments_still_keeps_its_numbers_as_written():
+    text = json.dumps(raw_record("block", *[raw_segment(net="@")] * 500)).replace('"@"', "1.50")
+    parts = fingerprints._cut_around(text, "stay_dates", ())
+    assert '"room_revenue_net_amount": 1.5,' in parts["entries"][-1]
+    assert '"room_revenue_net_amount": 1.50,' in parts["written"]["entries"][-1]
